@@ -1,0 +1,98 @@
+"""The watched folder into which listeners' library files are dropped.
+
+Files are streamed as lines rather than through Spark's CSV source, which on a wrong header either
+shifts values or stops the stream. Lines also let a large file be split between tasks.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tracklake.functions.payloads import with_csv_fields, without_carriage_return
+from tracklake.operators.joins import lookup
+from tracklake.schemas import LIBRARY_HEADER, SAVED_TRACK
+from tracklake.scratch import checkpoint
+from tracklake.sources.archive import scanned_name
+from tracklake.sources.parquet import FILE_STREAM_OPTIONS
+from tracklake.streaming.runner import for_each_batch
+
+# The owner of a file that names no listener, as in a lake with a single user.
+SOLE_LISTENER = 0
+_LISTENER_IN_NAME = r"^saved_(-?\d+)_"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """One batch of files. All three tables have ``path``, ``listener_id`` and ``arrived_at``."""
+
+    admitted: DataFrame
+    """One row per file with the right header."""
+    records: DataFrame
+    """Their non-blank later lines: the ``line``, its four fields and whether it is ``corrupt``."""
+    refused: DataFrame
+    """The first ``line`` of each other file."""
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """A folder of library files. Subfolders and empty files are ignored.
+
+    ``uploads`` gives the ``path``, ``listener_id`` and ``arrived_at`` of each ``file``. Any file
+    it does not list belongs to the listener in its name, ``saved_<listener>_...``, and arrived
+    when it was last modified.
+    """
+
+    spark: SparkSession
+    folder: str
+    uploads: DataFrame | None = None
+
+    def watch(
+        self, pattern: str, handle: Callable[[Arrivals, int], None], out: str, interval: str | None
+    ) -> StreamingQuery:
+        """Pass the files that match ``pattern`` to ``handle`` in batches, backlog first."""
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        lines = reader.text(self.folder, lineSep="\n", pathGlobFilter=pattern).select(
+            scanned_name(self.spark, self.folder).alias("file"),
+            "_metadata.file_block_start",
+            "_metadata.file_size",
+            "_metadata.file_modification_time",
+            "value",
+        )
+        return for_each_batch(
+            lines, lambda batch, batch_id: handle(self._sort(batch), batch_id), out, interval
+        )
+
+    def _sort(self, batch: DataFrame) -> Arrivals:
+        lines = checkpoint(batch.withColumn("place", F.monotonically_increasing_id()))
+        lines = lines.withColumn("line", without_carriage_return("value"))
+        early_place = F.when(F.col("file_block_start") == 0, F.col("place"))
+        header_place = F.when(F.col("line") == LIBRARY_HEADER, early_place)
+        # The reader drops a byte order mark silently, leaving bytes unaccounted for.
+        unmarked = F.sum(F.octet_length("value") + 1) >= F.max("file_size")
+        files = lines.groupBy("file").agg(
+            F.min(early_place).alias("first_place"),
+            (F.min(header_place).eqNullSafe(F.min(early_place)) & unmarked).alias("has_header"),
+            F.max("file_modification_time").alias("modified_at"),
+        )
+        files = checkpoint(self._with_origin(files))
+        lines = lookup(lines.select("file", "place", "line"), files, ["file"])
+        return Arrivals(
+            admitted=files.where("has_header").select("path", "listener_id", "arrived_at"),
+            records=with_csv_fields(lines.where("has_header AND place <> first_place"), SAVED_TRACK),
+            refused=lines.where("NOT has_header AND place = first_place"),
+        )
+
+    def _with_origin(self, files: DataFrame) -> DataFrame:
+        named = F.regexp_extract("file", _LISTENER_IN_NAME, 1).try_cast("bigint")
+        origin = {
+            "path": F.col("file"),
+            "listener_id": F.coalesce(named, F.lit(SOLE_LISTENER)),
+            "arrived_at": F.col("modified_at"),
+        }
+        if self.uploads is None:
+            return files.withColumns(origin)
+        listed = files.join(self.uploads, "file", "left")
+        return listed.withColumns({name: F.coalesce(name, own) for name, own in origin.items()})

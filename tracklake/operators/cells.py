@@ -9,8 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -105,23 +104,35 @@ def _cuts(samples: DataFrame, levels: int) -> pa.Table:
     return samples.groupBy("cell").applyInArrow(cut_cell, from_arrow_schema(_CUTS)).toArrow()
 
 
-def cell_of(tree: Broadcast, vector: str) -> Column:
-    """The cell of a vector column in a broadcast ``CellTree``."""
+class SharedTree:
+    """A ``CellTree`` broadcast as plain arrays, which executors can load without this package."""
 
-    def locate(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.value.locate(to_matrix(vectors)))
+    def __init__(self, spark: SparkSession, tree: CellTree):
+        self._arrays = spark.sparkContext.broadcast((tree.axis, tree.cut))
 
-    return F.arrow_udf(locate, "bigint")(vector) if tree.value.depth else F.lit(1).cast("bigint")
+    @property
+    def value(self) -> CellTree:
+        return CellTree(*self._arrays.value)
+
+    def cell_of(self, vector: str) -> Column:
+        """The cell of a vector column."""
+
+        def locate(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.value.locate(to_matrix(vectors)))
+
+        if not self.value.depth:
+            return F.lit(1).cast("bigint")
+        return F.arrow_udf(locate, "bigint")(vector)
 
 
-def grow_tree(points: DataFrame, cell_size: int) -> Broadcast:
-    """Broadcast a ``CellTree`` whose cells hold about ``cell_size`` of the ``features`` or fewer.
+def grow_tree(points: DataFrame, cell_size: int) -> SharedTree:
+    """A tree whose cells each hold up to about ``cell_size`` of the points' ``features``.
 
     Each pass cuts every cell so far into up to a thousand, in parallel, from a bounded sample.
     """
-    context, n_points = points.sparkSession.sparkContext, points.count()
+    spark, n_points = points.sparkSession, points.count()
     depth = min(math.ceil(math.log2(max(n_points / cell_size, 1))), MAX_DEPTH)
-    tree = context.broadcast(CellTree(np.zeros(1, dtype=np.int8), np.full(1, np.inf)))
+    tree = SharedTree(spark, CellTree(np.zeros(1, dtype=np.int8), np.full(1, np.inf)))
     for reached in range(0, depth, LEVELS_PER_PASS):
         levels = min(LEVELS_PER_PASS, depth - reached)
         rate = (_SAMPLE_PER_CELL << (reached + levels)) / n_points
@@ -129,7 +140,7 @@ def grow_tree(points: DataFrame, cell_size: int) -> Broadcast:
             points.select("features")
             .where(F.pmod(F.xxhash64("features"), _SAMPLE_BUCKETS) < rate * _SAMPLE_BUCKETS)
             .distinct()
-            .withColumn("cell", cell_of(tree, "features"))
+            .withColumn("cell", tree.cell_of("features"))
         )
-        tree = context.broadcast(tree.value.deepened(levels, _cuts(samples, levels)))
+        tree = SharedTree(spark, tree.value.deepened(levels, _cuts(samples, levels)))
     return tree

@@ -11,15 +11,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tracklake.operators.cells import cell_of, grow_tree
+from tracklake.operators.cells import SharedTree, grow_tree
 from tracklake.operators.joins import TILE, lookup, tile
 from tracklake.operators.kernels import ship_with_tasks, squared_gaps, to_groups, to_matrix
 from tracklake.operators.ranking import MAX_PRUNED_RANK, top_per_group
+from tracklake.schemas import BIGINT, DOUBLE, record
 from tracklake.scratch import checkpoint
 
 ship_with_tasks(__name__)
@@ -30,7 +30,7 @@ _PRODUCT_ERROR = 1e-13
 
 
 def _route(
-    tree: Broadcast, reach: float | None, batches: Iterator[pa.RecordBatch]
+    tree: SharedTree, reach: float | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add ``cells``: those of a query's anchors, or, given ``reach``, the others in its range."""
     cells = tree.value
@@ -111,7 +111,7 @@ class NeighbourIndex:
         self._tile_side = 4 * cell_size
         self._tree = grow_tree(points, cell_size)
         self._points = checkpoint(
-            points.select("id", "features", cell_of(self._tree, "features").alias("cell"))
+            points.select("id", "features", self._tree.cell_of("features").alias("cell"))
         )
         sizes = self._points.groupBy("cell").count()
         self._has_overfull_cell = not sizes.where(F.col("count") > 2 * cell_size).isEmpty()
@@ -146,15 +146,14 @@ class NeighbourIndex:
         return best(first.drop("rank").unionByName(further))
 
     def _with_cells(self, queries: DataFrame, reach: float | None) -> DataFrame:
-        schema = queries.withColumn("cells", F.array(F.lit(1).cast(LongType()))).schema
-        route = partial(_route, self._tree, reach)
-        return checkpoint(queries.mapInArrow(route, schema.simpleString()))
+        schema = StructType([*queries.schema, *record(cells=ArrayType(BIGINT))])
+        return checkpoint(queries.mapInArrow(partial(_route, self._tree, reach), schema))
 
     def _visit(self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int) -> DataFrame:
         visits = queries.select("owner", "anchors", "bound", F.explode("cells").alias("cell"))
         requests = visits.unionByName(barred, allowMissingColumns=True)
         requests, points = tile(requests, points, ["cell"], ["owner"], ["id"], self._tile_side)
-        schema = StructType([visits.schema["owner"], points.schema["id"]]).add("dist", DoubleType())
+        schema = StructType([visits.schema["owner"], points.schema["id"], *record(dist=DOUBLE)])
         return (
             requests.groupBy("cell", *TILE)
             .cogroup(points.groupBy("cell", *TILE))

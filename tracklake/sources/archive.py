@@ -10,11 +10,10 @@ from tracklake import filesystem
 from tracklake.sources.named_files import write_files
 from tracklake.sources.tables import read_table
 
-# What Spark would take for a URI scheme, a partition folder, a hidden file or the root.
+# What Spark would take for a URI scheme, a hidden file or the root.
 _ESCAPES = {
     "%": "%25",
     ":": "%3A",
-    "=": "%3D",
     r"(?<![^/])\.": "%2E",
     r"(?<![^/])_": "%5F",
     r"(?<![^/])(?![^/])": "%2F",

@@ -53,7 +53,9 @@ class DropFolder:
         self, pattern: str, handle: Callable[[Arrivals, int], None], out: str, interval: str | None
     ) -> StreamingQuery:
         """Pass the files that match ``pattern`` to ``handle`` in batches, backlog first."""
-        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        # Without recursive lookup, a subfolder named like a partition hides every other file,
+        # and a bracket in one file's name makes Spark read the others twice.
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS, recursiveFileLookup=True)
         lines = reader.text(self.folder, lineSep="\n", pathGlobFilter=pattern).select(
             scanned_name(self.spark, self.folder).alias("file"),
             "_metadata.file_block_start",
@@ -61,8 +63,9 @@ class DropFolder:
             "_metadata.file_modification_time",
             "value",
         )
+        top_level = lines.where(~F.col("file").contains("/"))
         return for_each_batch(
-            lines, lambda batch, batch_id: handle(self._sort(batch), batch_id), out, interval
+            top_level, lambda batch, batch_id: handle(self._sort(batch), batch_id), out, interval
         )
 
     def _sort(self, batch: DataFrame) -> Arrivals:

@@ -214,11 +214,12 @@ def _odd_library_files() -> list[dict]:
 def _odd_catalog_files() -> list[dict]:
     mistyped = track("m", popularity=41.5, duration_ms=2**32 - 1, tempo="fast", energy="0,5")
     return [
-        catalog_file("one.csv", 1, *(track(f"t{n}") for n in range(25)), track("new"), track("new")),
+        catalog_file("one.csv", 1, *(track(f"t{n}") for n in range(25)), *[track("new")] * 2),
         catalog_file("two.csv", 2, track("t3", name="Revised"), [], ["short", 0.5], ending="\r\n"),
         catalog_file("two b.csv", 2, track("t3", name="Loses the tie"), track("t4", tempo=None)),
         catalog_file("sub/_odd:name.csv", 3, mistyped, [*track("wide").values(), "surplus"]),
-        catalog_file("forms.csv", 3, track("e", valence="2.5e-05"), track("f", tempo="NaN", key=2**70)),
+        catalog_file("forms.csv", 3, track("e", valence="2.5e-05"), track("f", tempo="NaN")),
+        catalog_file("huge.csv", 3, track("g", key=2**70)),
         catalog_file("titles.csv", 3, *(track(title, name=title) for title in AWKWARD_TITLES)),
         catalog_file("no records.csv", 4),
     ]

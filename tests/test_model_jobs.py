@@ -86,7 +86,8 @@ def test_fewer_distinct_tracks_than_clusters(spark, tmp_path):
     assert sorted(clusters) == [(0, 4, 0.0), (1, 4, 0.0), (2, 4, 0.0)]
     models = sound.choose_cluster_count(spark, data_dir).select("k", "chosen").collect()
     assert sorted(models) == [(2, False), (3, True)]
-    with_tempo = trends.feature_correlations(spark, data_dir).where("'tempo' IN (feature_a, feature_b)")
+    pairs = trends.feature_correlations(spark, data_dir)
+    with_tempo = pairs.where("'tempo' IN (feature_a, feature_b)")
     assert {row.correlation for row in with_tempo.collect()} == {None}
 
 
@@ -110,11 +111,16 @@ def test_predicted_popularity_is_as_good_as_a_fit_on_everything(spark, sample_di
 
 
 def test_a_fold_is_predicted_without_its_own_popularity(spark, tmp_path):
+    def predict(name: str, tracks: list[dict]) -> list[dict]:
+        data_dir = made_up.write_tables(tmp_path / name, track_catalog=tracks)
+        return by_id(sound.predict_popularity(spark, data_dir))
+
     catalog = [made_up.track(f"t{number:02}") for number in range(80)]
-    before = by_id(sound.predict_popularity(spark, made_up.write_tables(tmp_path / "a", track_catalog=catalog)))
+    before = predict("before", catalog)
     altered = [{**t, "popularity": 0} if r["fold"] == 0 else t for t, r in zip(catalog, before)]
-    after = by_id(sound.predict_popularity(spark, made_up.write_tables(tmp_path / "b", track_catalog=altered)))
-    moved = {a["fold"] for a, b in zip(before, after) if abs(a["predicted"] - b["predicted"]) > 1e-9}
+    after = predict("after", altered)
+    both = zip(before, after)
+    moved = {old["fold"] for old, new in both if abs(old["predicted"] - new["predicted"]) > 1e-9}
     assert moved == {1, 2, 3, 4}
     assert all(0 <= row["predicted"] <= 100 for row in after)
 
@@ -168,7 +174,8 @@ def test_collaborative_recommendations_are_the_true_top_of_their_model(spark, da
     np.put_along_axis(affinity, beyond, 0, axis=1)
     scores = held @ affinity + holders / len(early)
 
-    found = grouped(records(recommendations.recommend_collaborative(spark, data_dir)), "listener_id")
+    offered = recommendations.recommend_collaborative(spark, data_dir)
+    found = grouped(records(offered), "listener_id")
     assert found.keys() == early.keys()
     for (listener, library), own_scores in zip(early.items(), scores):
         offers = {track: score for track, score in zip(ids, own_scores) if track not in library}
@@ -189,7 +196,8 @@ def test_collaborative_recommendations_hit_later_saves_with_more_variety_than_a_
         for listener, library in early.items()
         for track in [track for track in chart[: len(library) + 10] if track not in library][:10]
     ]
-    offered = recommendations.recommend_collaborative(spark, data_dir)["listener_id", "id"].collect()
+    ranked = recommendations.recommend_collaborative(spark, data_dir)
+    offered = ranked.select("listener_id", "id").collect()
 
     def hits(offers) -> int:
         return sum(track in later.get(listener, ()) for listener, track in offers)
@@ -199,7 +207,7 @@ def test_collaborative_recommendations_hit_later_saves_with_more_variety_than_a_
 
 
 def test_approx_feature_quantiles(spark, data_dir):
-    with_era = f"SELECT *, release_year::INT AS annee, {ERA_SQL} AS era FROM ({CANONICAL_TRACKS_SQL})"
+    with_era = f"SELECT *, release_year::INT annee, {ERA_SQL} era FROM ({CANONICAL_TRACKS_SQL})"
     eras = grouped(query(data_dir, with_era), "era")
     rows = trends.approx_feature_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((e, f) for e in eras for f in FEATURES)
@@ -220,7 +228,7 @@ def test_artist_audience_is_exact_while_small(spark, data_dir):
 
 
 def test_large_artist_audience_is_close_and_ignores_repeats(spark, tmp_path):
-    fans = spark.range(200_000).selectExpr("id AS listener_id", "'Ada' artist", "hex(id) spotify_id")
+    fans = spark.range(200_000).selectExpr("id listener_id", "'Ada' artist", "hex(id) spotify_id")
     estimates = []
     for rows in (fans, fans.where("listener_id % 3 = 0").repartition(5)):
         rows.write.parquet(str(tmp_path / "saved_tracks.parquet"), mode="append")

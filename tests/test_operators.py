@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tracklake.operators import cells, graphs, joins, kmeans, overlap, ranking
+from tracklake.operators import cells, graphs, joins, kmeans, neighbours, overlap, ranking
 from tracklake.operators.edits import within_edits
 from tracklake.operators.neighbours import NeighbourIndex
 from tracklake.operators.two_means import two_means_per_owner
@@ -52,7 +52,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) k", "md5(hex(id)) v")
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(hex(id)) AS v")
     counts = rows.groupBy("k").count()
     plain, split = rows.join(counts, "k"), joins.lookup(rows, counts, ["k"])
     assert "skew=true" not in final_plan(plain)
@@ -60,6 +61,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings):
     assert sorted(split.collect()) == sorted(plain.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_exact_copies_and_changes_no_match(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
+    rows = spark.range(8000, numPartitions=8).selectExpr(key)
+    known = spark.range(0, 8000, 3).selectExpr("id AS k", "id AS v")
+    salted = joins.lookup(rows, known, ["k"], how, joins.hot_keys(rows, ["k"], rows_per_slice=100))
+    assert_same_rows(salted.collect(), rows.join(known, "k", how).collect())
+    loads = salted.groupBy("k", F.spark_partition_id()).count()
+    assert loads.agg(F.max("count")).first()[0] <= 1000
+
+
 def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     left, right = (spark.range(600).selectExpr("if(id % 3 = 0, 0, id) k", f"id {n}") for n in "ab")
     tiled = joins.tiled_join(left, right, ["k"], side=20)
@@ -72,8 +84,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = list(range(3000))
     random.Random(1).shuffle(nodes)
     edges = [*pairwise(nodes[:1500]), *((nodes[1500], leaf) for leaf in nodes[1500:2500])]
-    found = graphs.connected_components(table(spark, zip(nodes), "node"), table(spark, edges, "a b"))
-    assert_same_rows(found.collect(), brute_force.components(nodes, [nodes[:1500], nodes[1500:2500]]))
+    graph = table(spark, zip(nodes), "node"), table(spark, edges, "a b")
+    expected = brute_force.components(nodes, [nodes[:1500], nodes[1500:2500]])
+    assert_same_rows(graphs.connected_components(*graph).collect(), expected)
 
 
 def test_page_rank_with_a_sliced_hub(spark):
@@ -85,10 +98,11 @@ def test_page_rank_with_a_sliced_hub(spark):
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_edit_join_misses_no_pair(spark, max_edits):
     dice = random.Random(max_edits)
-    probes, targets = (
-        {(dice.choice("xy"), "".join(dice.choices("abé🎵", k=dice.randrange(9)))) for _ in range(250)}
-        for _ in range(2)
-    )
+
+    def word() -> str:
+        return "".join(dice.choices("abé🎵", k=dice.randrange(9)))
+
+    probes, targets = ({(dice.choice("xy"), word()) for _ in range(250)} for _ in range(2))
     expected = [
         (scope, probe, target, edits)
         for (scope, probe), (other_scope, target) in product(probes, targets)
@@ -102,13 +116,18 @@ def test_edit_join_misses_no_pair(spark, max_edits):
 def sets() -> list[set[int]]:
     """Random sets over skewed elements, near copies, a group of exact copies and two giants."""
     dice = random.Random(3)
-    drawn = [{int(300 * dice.random() ** 3) for _ in range(dice.randrange(1, 30))} for _ in range(90)]
-    near = [{e for e in original if dice.random() < 0.8} | {dice.randrange(300)} for original in drawn]
+
+    def draw() -> set[int]:
+        return {int(300 * dice.random() ** 3) for _ in range(dice.randrange(1, 30))}
+
+    drawn = [draw() for _ in range(90)]
+    near = [{e for e in whole if dice.random() < 0.8} | {dice.randrange(300)} for whole in drawn]
     return [*drawn, *near, *[drawn[0]] * 40, set(range(300)), set(range(100, 320))]
 
 
 def members(spark, sets):
-    return table(spark, [(n, e) for n, elements in enumerate(sets) for e in elements], "set_id element")
+    rows = [(number, element) for number, elements in enumerate(sets) for element in elements]
+    return table(spark, rows, "set_id element")
 
 
 def test_pairs_sharing_several(spark, sets):
@@ -118,7 +137,7 @@ def test_pairs_sharing_several(spark, sets):
 
 
 def test_an_element_in_every_set_pairs_nothing(spark):
-    rows = spark.range(100_000).selectExpr("id AS set_id", "explode(array(-1, id DIV 2)) AS element")
+    rows = spark.range(100_000).selectExpr("id set_id", "explode(array(-1, id DIV 2)) element")
     assert overlap.pairs_sharing_several(rows).count() == 50_000
 
 
@@ -132,7 +151,9 @@ def test_similar_sets_misses_no_pair(spark, sets, threshold):
 
 @pytest.mark.parametrize("stretch", [1, 100_000])
 def test_neighbour_search_is_exact(spark, monkeypatch, stretch):
+    """A third of the points are equal, and two owners bar nearly all of them."""
     monkeypatch.setattr(cells, "LEVELS_PER_PASS", 3)
+    monkeypatch.setattr(neighbours, "MAX_PRUNED_RANK", 100)
     dice = np.random.default_rng(4)
     points = dice.normal(size=(1500, 10)).round(1) * [stretch, *[1] * 9]
     points[::3] = points[0]
@@ -162,11 +183,16 @@ def test_cells_are_about_equally_full(spark):
 def test_two_means_is_the_same_within_and_across_tasks(spark, max_points_in_task):
     dice = np.random.default_rng(5)
     groups = [dice.normal(size=(size, 10)) for size in (1, 2, 3, 9, 40)] + [np.ones((12, 10))]
-    rows = [(o, n, point) for o, points in enumerate(groups) for n, point in enumerate(points.tolist())]
+    rows = [
+        (owner, number, point)
+        for owner, group in enumerate(groups)
+        for number, point in enumerate(group.tolist())
+    ]
     random.Random(5).shuffle(rows)
     points = table(spark, rows, "owner id features")
     expected = [(o, *fit) for o, group in enumerate(groups) for fit in brute_force.two_means(group)]
-    assert_same_rows(two_means_per_owner(points, DURATION_AXIS, max_points_in_task).collect(), expected)
+    fitted = two_means_per_owner(points, DURATION_AXIS, max_points_in_task)
+    assert_same_rows(fitted.collect(), expected)
 
 
 def test_settling_revives_empty_and_missing_clusters(spark):

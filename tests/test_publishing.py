@@ -1,6 +1,7 @@
 """What batch jobs leave behind, and what running them again does."""
 
 import csv
+import io
 from datetime import date
 from pathlib import Path
 
@@ -49,6 +50,19 @@ def test_a_second_run_leaves_the_same_rows(spark, odd_dir, out, name):
     assert_same_rows(records(JOBS[name](spark, odd_dir, out)), query(odd_dir, STATEMENTS[name]))
 
 
+def test_landing_under_inferred_types_loses_no_value(spark, data_dir):
+    landed = JOBS["land_catalog_inferred"](spark, data_dir)
+    parsers = [{"string": str, "double": float}.get(kind, int) for _, kind in landed.dtypes]
+    expected = [
+        [parse(field) if field else None for parse, field in zip(parsers, fields + [""] * 19)]
+        for file in query(data_dir, "FROM catalog_files")
+        for fields in list(csv.reader(io.StringIO(file["content"])))[1:]
+        if fields
+    ]
+    assert landed.columns == CATALOG.names and {int, float} < set(parsers)
+    assert_same_rows(landed.collect(), expected)
+
+
 def test_a_filter_on_the_era_reads_only_its_folder(spark, odd_dir, out):
     oldest = JOBS["land_catalog_by_era"](spark, odd_dir, out).where("periode_30_ans = '1920-1950'")
     for file in Path(out, "bronze/catalog_by_era").glob("periode_30_ans=inconnue/*.parquet"):

@@ -35,9 +35,9 @@ def streamed_recommendations(data_dir: str) -> list[tuple]:
         WHERE status = 'admitted' GROUP BY listener_id""",
     )
     return [
-        (file["listener_id"], t["rank"], file["path"], t["id"], t["name"], t["artists"], t["min_dist"])
-        for file in newest
-        for t in tracks.recommend(ids.get(file["path"], set()))
+        (listener, row["rank"], path, row["id"], row["name"], row["artists"], row["min_dist"])
+        for listener, path in map(dict.values, newest)
+        for row in tracks.recommend(ids.get(path, set()))
     ]
 
 
@@ -71,9 +71,10 @@ def test_recommend_tracks_exports_the_nearest_unsaved(spark, data_dir, out):
     best = sorted(jobs.recommend_tracks(spark, data_dir, out, date(2026, 3, 4)).collect())
     centres = best[0].centroids
     assert brute_force.gain_from_moving(vectors(query(data_dir, SAVED_POINTS)), centres) <= 0.002
-    unsaved = query(data_dir, f"FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id = spotify_id")
+    candidates = f"FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id = spotify_id"
+    unsaved = query(data_dir, candidates)
     apart = distances(vectors(unsaved), centres).min(axis=1).tolist()
-    nearest = sorted((dist, [row[name] for name in TRACK_DETAILS]) for dist, row in zip(apart, unsaved))
+    nearest = sorted(zip(apart, ([row[name] for name in TRACK_DETAILS] for row in unsaved)))
     ranked = enumerate(nearest[:10], 1)
     assert_same_rows(best, [(rank, *details, dist, centres) for rank, (dist, details) in ranked])
 

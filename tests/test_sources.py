@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tests import made_up
 from tests.comparison import assert_same_rows, records
 from tracklake import filesystem, scratch
+from tracklake.plans import audio_features, pages
 from tracklake.schemas import BIGINT, DOUBLE, INT, STRING, record
 from tracklake.session import default_settings
 from tracklake.sources import archive, broker, parquet, text_formats
@@ -59,8 +60,8 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_json_records_bind_by_key(spark, tmp_path):
     (tmp_path / "records.json").write_text('{"Track ID": "x", "Title": ""}\n{"Title": "y"}\n')
-    keys = {"title": "Title", "id": "Track ID"}
-    loaded = text_formats.read_json_records(spark, str(tmp_path), record(title=STRING, id=STRING), keys)
+    schema, keys = record(title=STRING, id=STRING), {"title": "Title", "id": "Track ID"}
+    loaded = text_formats.read_json_records(spark, str(tmp_path), schema, keys)
     assert records(loaded) == [{"title": "", "id": "x"}, {"title": "y", "id": None}]
 
 
@@ -71,6 +72,14 @@ def test_replacing_a_partitioned_dataset_drops_old_partitions(spark, settings, o
     assert stored.collect() == [("007", 1)]
 
 
+@pytest.mark.parametrize("replace", [parquet.replace_parquet, text_formats.write_csv])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, replace):
+    (tmp_path / "thesis.txt").write_text("precious")
+    with pytest.raises(FileExistsError):
+        replace(spark.range(1), str(tmp_path))
+    assert os.listdir(tmp_path) == ["thesis.txt"]
+
+
 def test_leftovers_of_a_crash_are_files_but_not_committed(spark, odd_dir, out):
     committed = append_parquet(stream_table(spark, odd_dir, "songs"), out, None).result()
     read_table(spark, odd_dir, "songs").where("id = 3").write.parquet(out, mode="append")
@@ -88,6 +97,16 @@ def test_an_archive_restores_inside_its_folder_and_packs_again(spark, odd_dir, t
     assert_same_rows(archive.pack(spark, folder)["path", "content"].collect(), expected)
 
 
+def test_responses_landed_as_json_files_can_be_flattened(spark, tmp_path):
+    (tmp_path / "page.json").write_text(made_up.page("a", "b"))
+    response = '{"audio_features": [\nnull,\n{"id": "a", "tempo": 90}]}'
+    (tmp_path / "features.json").write_text(response)
+    bodies = archive.pack(spark, str(tmp_path)).withColumnRenamed("content", "body")
+    items = pages.items(pages.decode(bodies))["path", "artist", "spotify_id"]
+    assert items.collect() == [("page.json", "Ada", "a"), ("page.json", "Ada", "b")]
+    assert audio_features.flatten(bodies)["element_no", "id", "tempo"].collect() == [(2, "a", 90.0)]
+
+
 def test_named_files_cannot_leave_their_folder(spark, out):
     with pytest.raises(Exception, match="outside the target folder"):
         write_files(spark.sql("SELECT '../x' AS file, '' AS text"), out)
@@ -108,7 +127,14 @@ def test_a_batch_appears_whole_and_once(spark, out):
 
 def test_keyed_table_follows_a_dict_through_replays_and_compaction(spark, out):
     table = KeyedTable(spark, out, ["k"], record(k=STRING, v=BIGINT), max_batches=3)
-    batches = [{"a": 1, None: 1, "x": None}, {"a": 2, "b": 2}, {None: 3}, {"a": None}, {"a": 5}, {None: None}]
+    batches = [
+        {"a": 1, None: 1, "x": None},
+        {"a": 2, "b": 2},
+        {None: 3},
+        {"a": None},
+        {"a": 5},
+        {None: None},
+    ]
     expected = {}
     for batch_id, batch in enumerate(batches):
         assert table.next_batch_id() == batch_id
@@ -136,7 +162,14 @@ def test_a_database_table_keeps_nulls_long_text_and_unicode(spark, awkward):
     for rows in (awkward.limit(1), awkward.drop("number"), awkward):
         database.replace("awkward", rows)
         assert_same_rows(database.read("awkward").collect(), rows.collect())
-    assert database.read("awkward").rdd.getNumPartitions() > 1
+
+
+def test_a_large_database_table_is_read_whole_and_in_parallel(spark):
+    database = Database.embedded(spark)
+    rows = spark.range(40_000).selectExpr("nullif(id % 9, 5) / 8 AS share", "id")
+    database.replace("large", rows)
+    assert database.read("large").rdd.getNumPartitions() > 1
+    assert_same_rows(database.read("large").collect(), rows.collect())
 
 
 def test_a_database_write_that_doubles_rows_is_redone(spark, monkeypatch):
@@ -161,12 +194,14 @@ def test_credentials_come_from_the_environment(spark):
 
 
 def test_broker_records_feed_the_landing_stream(spark, tmp_path, out):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = "key binary, value binary, topic string, partition int, offset long, "
+    columns += "timestamp timestamp"
     sent = spark.createDataFrame([(None, made_up.payment("a"), "t", 3, 9, made_up.at(0))], columns)
     sent.write.parquet(str(tmp_path / "topic"))
     stream = parquet.stream_parquet(spark, str(tmp_path / "topic"), sent.schema)
     landed = transactions.land(broker.as_messages(stream), out).result()
-    assert landed["log_shard", "log_offset", "transaction_id", "annee"].collect() == [(3, 9, "a", 2026)]
+    message = landed.select("log_shard", "log_offset", "transaction_id", "annee")
+    assert message.collect() == [(3, 9, "a", 2026)]
     assert broker.subscription("host:9092", "t")["startingOffsets"] == "earliest"
 
 
@@ -181,7 +216,8 @@ def test_checkpoints_lie_in_the_shared_folder_until_their_scope_ends(spark):
 
 
 def test_a_cluster_gets_no_machine_local_fallback():
-    assert scratch.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///c"})) == "hdfs:///c"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster_session({}))
     with pytest.raises(ValueError, match="JDBC address"):

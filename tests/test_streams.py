@@ -79,7 +79,8 @@ def test_each_save_is_announced_once(spark, odd_dir, tmp_path, out):
 
 def test_each_unseen_song_is_inserted_once(spark, odd_dir, tmp_path, out):
     songs = records(run_in_pieces(spark, "stream_song_table", "saved_tracks", tmp_path, out))
-    found, expected = grouped(songs, "is_new"), grouped(query(odd_dir, INSERT_NEW_SONGS_SQL), "is_new")
+    found = grouped(songs, "is_new")
+    expected = grouped(query(odd_dir, INSERT_NEW_SONGS_SQL), "is_new")
     assert_same_rows(found[False], expected[False])
     assert_same_rows(*([song["spotify_id"] for song in rows[True]] for rows in (found, expected)))
     assert len({song["id"] for song in songs}) == len(songs)
@@ -138,15 +139,13 @@ def test_a_running_stream_picks_up_new_files_and_names_their_listeners(spark, tm
 
     drop("saved_17_monday.csv")
     drop("day=1/ignored.csv")
-    running = library_files.ingest(DropFolder(spark, str(folder)), out, f"{out}-rejects", "1 second")
-    try:
+    dropped = DropFolder(spark, str(folder))
+    with library_files.ingest(dropped, out, f"{out}-rejects", "1 second") as running:
         running.queries[0].processAllAvailable()
         drop("saved_tracks.csv")
         deadline = time.monotonic() + 60
         while running.read().count() < 2 and time.monotonic() < deadline:
             running.queries[0].processAllAvailable()
-    finally:
-        running.stop()
     landed = sorted(running.read()["path", "listener_id"].collect())
     assert landed == [("saved_17_monday.csv", 17), ("saved_tracks.csv", SOLE_LISTENER)]
 

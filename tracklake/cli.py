@@ -13,7 +13,6 @@ from tracklake.publishing.layers import row_counts, run_layers
 from tracklake.session import build_session
 from tracklake.sources.broker import TRANSACTION_TOPIC
 from tracklake.sources.database import Database
-from tracklake.sources.parquet import replace_parquet
 from tracklake.streaming.transactions import consume_topic
 
 
@@ -68,7 +67,7 @@ def build_parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(option, default=parameter.default, help="%(default)s", **kind)
-        command.add_argument("--save", metavar="FOLDER", help="store the result here as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="store the result in a new folder")
     return parser
 
 
@@ -78,4 +77,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(build_parser(commands).parse_args(argv))
     job, folder = commands[arguments.pop("command")], arguments.pop("save")
     result = job(spark or build_session(), **arguments)
-    (replace_parquet(result, folder) if folder else result).show()
+    if folder:
+        result.write.parquet(folder)
+        result = result.sparkSession.read.parquet(folder)
+    result.show()

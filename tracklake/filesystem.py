@@ -1,8 +1,12 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging|\w+=")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object behind ``path``."""
@@ -41,3 +45,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, location = resolve(spark, target)
     if system.exists(location) or not system.rename(resolve(spark, source)[1], location):
         raise OSError(f"cannot rename {source} to {target}")
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let a mistaken path be overwritten: it may hold only what Spark's writers leave."""
+    for name in list_names(spark, folder):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{folder} holds {name}, so it is no dataset to replace")

@@ -67,6 +67,17 @@ def land_catalog(spark: SparkSession, data_dir: str, out: str | None = None) ->
 LAND_CATALOG_SQL = f"SELECT * EXCLUDE (path, arrived_at) FROM ({CATALOG_RECORDS_SQL})"
 
 
+def land_catalog_inferred(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Land the catalog files under inferred types, so that no value is lost to a fixed schema.
+
+    One stray word widens its whole column to text. ``infer_catalog_types`` shows where it stands.
+    """
+    out = output_root(spark, out)
+    inbox, files = restore_table(spark, data_dir, "catalog_files", out)
+    rows = read_csv(spark, inbox, CATALOG if files.isEmpty() else None)
+    return replace_parquet(rows, f"{out}/bronze/catalog_inferred")
+
+
 def land_catalog_by_era(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the catalog in one folder per 30-year era, so that a query on an era reads only it."""
     out = output_root(spark, out)

@@ -108,7 +108,8 @@ def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalog rows that nobody has ever saved."""
     raw = read_table(spark, data_dir, "track_catalog").select("id", "name", "artists", "popularity")
-    return matching.unsaved(raw, read_table(spark, data_dir, "saved_tracks"))
+    ids = matching.saved_ids(read_table(spark, data_dir, "saved_tracks"))
+    return matching.unsaved(raw, ids, has_copies=True)
 
 
 EXCLUDE_SAVED_SQL = """

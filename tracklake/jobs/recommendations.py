@@ -15,8 +15,9 @@ from tracklake.publishing.exports import export_recommendations
 from tracklake.schemas import FEATURES
 from tracklake.scratch import checkpoint, output_root
 from tracklake.sources.archive import restore_table
-from tracklake.sources.parquet import replace_parquet
+from tracklake.sources.database import Database
 from tracklake.sources.tables import read_table, stream_table
+from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming import library_files
 from tracklake.streaming.drop_folder import DropFolder
 from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
@@ -25,7 +26,8 @@ from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
 def _points_and_candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     saved = read_table(spark, data_dir, "saved_tracks")
     raw = read_table(spark, data_dir, "track_catalog")
-    return taste.saved_points(saved, raw), matching.unsaved(catalog.clean(raw), saved)
+    candidates = matching.unsaved(catalog.clean(raw), matching.saved_ids(saved))
+    return taste.saved_points(saved, raw), candidates
 
 
 def _libraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +91,20 @@ def recommend_per_listener(
     out: str | None = None,
     run_date: date | None = None,
     n: int = N_RECOMMENDATIONS,
+    database: str | None = None,
+    url: str | None = None,
 ) -> DataFrame:
     """Store, for every listener, the unsaved tracks nearest to their own two tastes.
 
-    The table is sorted by listener, so Parquet's statistics lead a lookup to a single row group.
+    The table ``recommendations`` is replaced in the warehouse, or at the JDBC address ``url``. It
+    is sorted by listener, so Parquet's statistics lead a lookup straight to their rows.
     """
-    recommender = Recommender(canonical_tracks(spark, data_dir))
-    best = recommender.recommend(_libraries(spark, data_dir), n)
-    stamped = best.withColumn("run_date", F.lit(run_stamp(run_date))).orderBy("listener_id", "rank")
-    stored = replace_parquet(stamped, f"{output_root(spark, out)}/gold/recommendations")
-    return stored.drop("run_date")
+    gold = f"{output_root(spark, out)}/gold"
+    store = Database.at(spark, url) if url else Warehouse(spark, gold, database)
+    best = Recommender(canonical_tracks(spark, data_dir)).recommend(_libraries(spark, data_dir), n)
+    stamped = best.withColumn("run_date", F.lit(run_stamp(run_date)))
+    store.replace("recommendations", stamped.orderBy("listener_id", "rank"))
+    return store.read("recommendations").drop("run_date")
 
 
 def recommend_standardized(

@@ -9,9 +9,9 @@ from tracklake.jobs.catalog import (
     canonical_tracks,
 )
 from tracklake.jobs.libraries import LATEST_ROWS_SQL
+from tracklake.operators.joins import lookup
 from tracklake.plans import audio_features, pages
 from tracklake.plans.pages import FETCH, LISTENER_DAY
-from tracklake.operators.joins import lookup
 from tracklake.publishing.exports import publish_snapshots, replace_daily_exports
 from tracklake.schemas import AUDIO_FEATURES, DOUBLE, INT, SAVED_TRACK, STRING
 from tracklake.scratch import checkpoint, output_root
@@ -21,7 +21,8 @@ from tracklake.sources.text_formats import write_csv
 # How the field at a path of the JSON column ``doc`` is read, by its type.
 JSON_FIELD_SQL = {
     STRING: "json_extract_string(doc, '$.{0}')",
-    INT: "try_cast(if(json_type(doc, '$.{0}') LIKE '%INT', json_extract(doc, '$.{0}'), NULL) AS INT)",
+    INT: """try_cast(if(json_type(doc, '$.{0}') IN ('BIGINT', 'UBIGINT'),
+        json_extract(doc, '$.{0}'), NULL) AS INT)""",
     DOUBLE: """if(json_type(doc, '$.{0}') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
         json_extract(doc, '$.{0}'), NULL)::DOUBLE""",
 }

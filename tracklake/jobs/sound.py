@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.jobs.catalog import canonical_tracks
 from tracklake.plans import predictions, sound
+from tracklake.plans.matching import saved_ids
 from tracklake.sources.tables import read_table
 
 
@@ -25,8 +26,8 @@ def cluster_catalog(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, max_k: int = 8) -> DataFrame:
     """Compare taste models of two and more clusters on the saved tracks, and pick the clearest."""
-    saved_ids = read_table(spark, data_dir, "saved_tracks").selectExpr("spotify_id AS id").distinct()
-    saved_points = _points(spark, data_dir).join(saved_ids, "id", "left_semi")
+    ids = saved_ids(read_table(spark, data_dir, "saved_tracks"))
+    saved_points = _points(spark, data_dir).join(ids, "id", "left_semi")
     return sound.compare_cluster_counts(saved_points, range(2, max_k + 1))
 
 

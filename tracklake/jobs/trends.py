@@ -16,7 +16,7 @@ from tracklake.jobs.marts import TREND_AVERAGES_SQL
 from tracklake.operators.linear import correlation_pairs
 from tracklake.plans import catalog, trends
 from tracklake.schemas import CATALOG, FEATURES
-from tracklake.scratch import output_root
+from tracklake.scratch import checkpoint, output_root
 from tracklake.sources.archive import restore_table
 from tracklake.sources.tables import read_table
 from tracklake.sources.text_formats import stream_csv
@@ -59,7 +59,8 @@ FROM ({CLEAN_CATALOG_SQL}) clean GROUP BY ROLLUP (clean.release_year)
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the audio features with each other and with popularity."""
-    pairs = correlation_pairs(canonical_tracks(spark, data_dir), _CORRELATED)
+    tracks = checkpoint(canonical_tracks(spark, data_dir).select(_CORRELATED))
+    pairs = correlation_pairs(tracks, _CORRELATED)
     return pairs.selectExpr("a AS feature_a", "b AS feature_b", "n_rows AS n_tracks", "correlation")
 
 

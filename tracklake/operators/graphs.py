@@ -103,8 +103,7 @@ def page_rank(
     both_ways = "inline(array(struct(a AS node, b AS target), struct(b AS node, a AS target)))"
     links = checkpoint(edges.selectExpr(both_ways, "weight"))
     nodes = checkpoint(
-        links.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
+        links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
     )
     slices = F.ceil(F.col("degree") / hub_slice)
     shares = lookup(links, nodes, ["node"]).select(

@@ -1,6 +1,6 @@
 """Equi-joins that split hot keys over many tasks.
 
-None of them hints a broadcast: Spark chooses one when it has measured a side to be small.
+Whether an input is broadcast is left to Spark, which does so only if it has found it to be small.
 """
 
 from collections.abc import Sequence
@@ -13,22 +13,89 @@ from tracklake.session import shuffle_width
 
 TILE_SIDE = 2048
 TILE = ("_tile_row", "_tile_column")
+ROWS_PER_SLICE = 100_000
+_MAX_BROADCAST_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_keys(
+    rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame | None:
+    """The keys worth salting in a ``lookup``, each with its number of slices; None without any.
+
+    Only the hottest are listed, which bounds the broadcast. Adaptive execution covers the rest.
+    """
+    spark = rows.sparkSession
+    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(shuffle_width(spark)))
+    listed = (
+        rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
+        .count()
+        .where(slices > 1)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_BROADCAST_KEYS)
+        .select("_key_hash", slices.alias("_slices"))
+        .toArrow()
+    )
+    return F.broadcast(spark.createDataFrame(listed)) if len(listed) else None
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with few rows per key.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A table just grouped by the
     key breaks the first condition and a following aggregation the second. Adding the key's hash
     to the join condition changes no match but restores both.
+
+    Partitions are sized in compressed bytes, and exact copies compress to almost nothing. Where
+    ``rows`` may be full of those, pass its ``hot_keys`` to have them salted as well.
     """
-    digest = F.xxhash64(*on)
-    return (
-        rows.withColumn("_key_hash", digest)
-        .join(table.withColumn("_key_hash", digest), [*on, "_key_hash"], how)
-        .drop("_key_hash")
+    keys = [*on, "_key_hash"]
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
+    if hot is not None:
+        slices = F.coalesce("_slices", F.lit(1))
+        # Unlike a random salt, the source partition is the same when a lost task is run again.
+        own, every = F.spark_partition_id() % slices, F.explode(F.sequence(F.lit(0), slices - 1))
+        rows, table = (
+            side.join(hot, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
+            for side, salt in ((rows, own), (table, every))
+        )
+        keys.append("_salt")
+    return rows.join(table, keys, how).drop("_key_hash", "_salt")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key no row of ``others`` has, for ``rows`` that were just reduced by that key.
+
+    The optimizer would move an anti join below that reduction and shuffle every copy of a hot
+    key. An outer join stays where it is written.
+    """
+    taken = others.select(*on).distinct().withColumn("_taken", F.lit(True))
+    return rows.join(taken, list(on), "left").where("_taken IS NULL").select(rows.columns)
+
+
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], side: int
+) -> DataFrame | None:
+    """The keys that need more than one tile, with their number of tile rows and columns."""
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    crowded = (
+        sides.groupBy(*on)
+        .agg(
+            F.ceil(F.count_if("_left") / side).alias("_tile_rows"),
+            F.ceil(F.count_if(~F.col("_left")) / side).alias("_tile_columns"),
+        )
+        .where("greatest(_tile_rows, _tile_columns) > 1")
     )
+    listed = crowded.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(listed) > _MAX_BROADCAST_KEYS:
+        return checkpoint(crowded)
+    return F.broadcast(left.sparkSession.createDataFrame(listed)) if len(listed) else None
 
 
 def tile(
@@ -45,29 +112,21 @@ def tile(
     row of one key meet in exactly one tile, and rows equal in their salt columns stay together.
     Only the rows of crowded keys are copied. Both inputs are read twice.
     """
-    row, column = TILE
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    crowded = checkpoint(
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_left") / side).alias(f"{row}s"),
-            F.ceil(F.count_if(~F.col("_left")) / side).alias(f"{column}s"),
-        )
-        .where(F.greatest(f"{row}s", f"{column}s") > 1)
-    )
+    crowded = _crowded_keys(left, right, on, side)
 
     def spread(rows: DataFrame, salt: Sequence[str], split: str, copied: str) -> DataFrame:
-        splits, copies = (F.greatest(f"{axis}s", F.lit(1)) for axis in (split, copied))
-        return (
-            rows.join(crowded, list(on), "left")
-            .select(
+        if crowded is None:
+            tiled = rows.withColumns(dict.fromkeys(TILE, F.lit(0)))
+        else:
+            splits, copies = (F.greatest(f"{axis}s", F.lit(1)) for axis in (split, copied))
+            tiled = rows.join(crowded, list(on), "left").select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*salt), splits).alias(split),
                 F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied),
             )
-            .repartition(shuffle_width(rows.sparkSession), *on, *TILE)
-        )
+        return tiled.repartition(shuffle_width(rows.sparkSession), *on, *TILE)
 
+    row, column = TILE
     return spread(left, left_salt, row, column), spread(right, right_salt, column, row)
 
 

@@ -43,7 +43,7 @@ def distinct_points(points: DataFrame, weight: Column | None = None) -> DataFram
 
 
 def assign(points: DataFrame, centroids: Vectors) -> DataFrame:
-    """Add the number of the nearest centroid as ``cluster``, ties to the first, and its ``dist``."""
+    """Add the nearest centroid's number as ``cluster``, ties to the first, and its ``dist``."""
     return (
         points.withColumn("_centroids", constant(centroids, VECTORS))
         .withColumn("_dists", squared_distances("features", "_centroids"))
@@ -88,7 +88,7 @@ def settle(points: DataFrame, centroids: Vectors, k: int, order_axis: int = 0) -
 
 
 def fit_clusters(points: DataFrame, k: int, seed: int = SEED, order_axis: int = 0) -> Clustering:
-    """``k`` clusters numbered along ``order_axis``, or one per point if there are no more points."""
+    """``k`` clusters numbered along ``order_axis``, or one per point if there are fewer."""
     few = sorted(points.take(k + 1), key=lambda row: (row.features[order_axis], row.features))
     if len(few) <= k:
         centroids = [row.features for row in few]

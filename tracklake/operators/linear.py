@@ -5,7 +5,7 @@ vectors alone, are gathered and solved with NumPy.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -43,16 +43,6 @@ def slope(outcome: str, cause: str) -> Column:
     return F.expr(f"try_divide(covar_samp({cause}, {outcome}), pow({_spread_sql(cause)}, 2))")
 
 
-def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``correlation`` of every two columns ``a < b``, and ``n_rows``, in one pass."""
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), correlation(a, b).alias("correlation"))
-        for a, b in combinations(sorted(columns), 2)
-    ]
-    totals = rows.agg(F.count("*").alias("n_rows"), F.array(*pairs).alias("pairs"))
-    return totals.select("n_rows", F.inline("pairs"))
-
-
 def _product_sums(vector: str, width: int) -> Column:
     """Aggregate to the upper triangle of the sum of each vector's outer product with itself."""
     sums = (f"sum({vector}[{i}] * {vector}[{j}])" for i, j in zip(*np.triu_indices(width)))
@@ -65,6 +55,28 @@ def _symmetric(triangle: list[float | None], width: int) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
+def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``correlation`` of every two columns ``a < b``, null unless both vary, and ``n_rows``.
+
+    ``rows`` is read twice: on standardized values plain sums of products are accurate, and they
+    are far cheaper than a running covariance for each pair.
+    """
+    names = sorted(columns)
+    place = {pair: at for at, pair in enumerate(combinations_with_replacement(names, 2))}
+    pairs = [
+        {"a": a, "b": b, "ab": place[a, b], "aa": place[a, a], "bb": place[b, b]}
+        for a, b in combinations(names, 2)
+    ]
+    pair_type = "array<struct<a: string, b: string, ab: int, aa: int, bb: int>>"
+    coefficient = "try_divide(sums[ab], sqrt(sums[aa] * sums[bb])) AS correlation"
+    return (
+        rows.select(standardized_vector(rows, names))
+        .agg(F.count("*").alias("n_rows"), _product_sums("features", len(names)).alias("sums"))
+        .select("*", F.inline(constant(pairs, pair_type)))
+        .selectExpr("a", "b", "n_rows", coefficient)
+    )
+
+
 def with_principal_components(points: DataFrame, width: int, names: Sequence[str]) -> DataFrame:
     """Add one coordinate per name, along the directions in which centred ``features`` vary most.
 

@@ -129,15 +129,38 @@ class NeighbourIndex:
         fraction of the bounding radius, which in many dimensions are numerous but hold few
         neighbours. The distances returned are exact either way.
         """
-        queries = queries.select("owner", "anchors", F.lit(np.inf).alias("bound"))
-        at_home = self._with_cells(queries, None)
-        barred = lookup(excluded.select("owner", "id"), self._points, ["id"])
-        points = self._without_surplus_twins(barred, k)
-        barred = checkpoint(barred.select("owner", "id", "cell"))
-
+        places = self._points.select("id", "cell", F.xxhash64("features").alias("twins"))
+        barred = checkpoint(lookup(excluded.select("owner", "id"), places, ["id"]))
+        if not self._has_overfull_cell:
+            return self._search(queries, barred, self._points, k, reach)
+
+        # No cut separates equal points, so a large group of them would be compared with every
+        # query. Only its least ids can win: k of them, and one more for each that an owner bars.
+        # The few owners who bar too many for that are searched against all points.
+        needs = checkpoint(
+            barred.groupBy("owner", "twins")
+            .agg((k + F.count("*")).alias("need"))
+            .groupBy("owner")
+            .agg(F.max("need").alias("need"))
+        )
+        modest = F.col("need") <= MAX_PRUNED_RANK
+        kept = needs.where(modest).agg(F.max("need")).first()[0] or k
+        thinned = checkpoint(top_per_group(self._points, ["features"], ["id"], kept).drop("rank"))
+        hoarders = needs.where(~modest)
+        found = self._search(queries.join(hoarders, "owner", "anti"), barred, thinned, k, reach)
+        if hoarders.isEmpty():
+            return found
+        others = queries.join(hoarders, "owner", "semi")
+        return found.union(self._search(others, barred, self._points, k, reach))
+
+    def _search(
+        self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int, reach: float
+    ) -> DataFrame:
         def best(hits: DataFrame) -> DataFrame:
             return top_per_group(hits, ["owner"], ["dist", "id"], k)
 
+        unbounded = queries.select("owner", "anchors", F.lit(np.inf).alias("bound"))
+        at_home = self._with_cells(unbounded, None)
         first = checkpoint(best(self._visit(at_home, barred, points, k)))
         bounded = at_home.join(first.where(F.col("rank") == k), "owner", "left").select(
             "owner", "anchors", F.coalesce("dist", "bound").alias("bound")
@@ -151,7 +174,7 @@ class NeighbourIndex:
 
     def _visit(self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int) -> DataFrame:
         visits = queries.select("owner", "anchors", "bound", F.explode("cells").alias("cell"))
-        requests = visits.unionByName(barred, allowMissingColumns=True)
+        requests = visits.unionByName(barred.drop("twins"), allowMissingColumns=True)
         requests, points = tile(requests, points, ["cell"], ["owner"], ["id"], self._tile_side)
         schema = StructType([visits.schema["owner"], points.schema["id"], *record(dist=DOUBLE)])
         return (
@@ -159,15 +182,3 @@ class NeighbourIndex:
             .cogroup(points.groupBy("cell", *TILE))
             .applyInArrow(partial(_search_tile, k), schema)
         )
-
-    def _without_surplus_twins(self, barred: DataFrame, k: int) -> DataFrame:
-        """Drop the points that can never be returned because enough equal ones have lesser ids.
-
-        No cut separates equal points, so a large group of them would be compared pair by pair.
-        """
-        if not self._has_overfull_cell:
-            return self._points
-        spare = barred.groupBy("owner", "features").count().agg(F.max("count")).first()[0] or 0
-        if k + spare > MAX_PRUNED_RANK:
-            return self._points
-        return checkpoint(top_per_group(self._points, ["features"], ["id"], k + spare).drop("rank"))

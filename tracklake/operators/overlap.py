@@ -30,39 +30,34 @@ def _with_frequency(members: DataFrame) -> DataFrame:
 
 
 def pairs_sharing_several(members: DataFrame) -> DataFrame:
-    """The sets ``set_id_a < set_id_b`` that share two or more elements, and ``n_shared``.
+    """The sets ``set_id_a < set_id_b`` with two or more ``n_shared`` elements, and their sizes.
 
     Each set drops its commonest element. Of the two elements that a pair has dropped only the
     earlier can be in both sets, so one lookup completes the count. ``members`` is read repeatedly.
     """
-    members = checkpoint(
-        _with_frequency(members)
-        .where("frequency > 1")
-        .select("set_id", "element", F.struct("frequency", "element").alias("place"))
+    placed = checkpoint(_with_frequency(members))
+    sets = placed.groupBy("set_id").agg(
+        F.count("*").alias("size"), F.max(F.struct("frequency", "element")).alias("last")
     )
-    lasts = members.groupBy("set_id").agg(F.max("place").alias("last"))
     prefixes = checkpoint(
-        lookup(members, lasts, ["set_id"])
-        .where("place < last")
-        .selectExpr("element", "set_id", "last.frequency", "last.element AS dropped")
+        lookup(placed, sets, ["set_id"])
+        .where("frequency > 1 AND element <> last.element")
+        .selectExpr("element", "set_id", "size", "last.frequency", "last.element AS dropped")
     )
     a_first = "if(frequency_a = frequency_b, dropped_a < dropped_b, frequency_a < frequency_b)"
+    pair = ["set_id_a", "set_id_b", "size_a", "size_b"]
     proposed = (
         tiled_join(_side(prefixes, "a", "element"), _side(prefixes, "b", "element"), ["element"])
         .where("set_id_a < set_id_b")
-        .groupBy(
-            "set_id_a",
-            "set_id_b",
-            F.expr(a_first).alias("ask_b"),
-            F.expr(f"if({a_first}, dropped_a, dropped_b)").alias("element"),
-        )
+        .withColumn("ask_b", F.expr(a_first))
+        .groupBy(*pair, "ask_b", F.expr("if(ask_b, dropped_a, dropped_b)").alias("element"))
         .count()
         .withColumn("set_id", F.expr("if(ask_b, set_id_b, set_id_a)"))
     )
     held = members.select("set_id", "element", F.lit(1).alias("held"))
     return (
         lookup(proposed, held, ["set_id", "element"], "left")
-        .selectExpr("set_id_a", "set_id_b", "count + coalesce(held, 0) AS n_shared")
+        .selectExpr(*pair, "count + coalesce(held, 0) AS n_shared")
         .where("n_shared >= 2")
     )
 

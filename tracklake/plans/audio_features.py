@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from tracklake.functions.payloads import json_fields, with_json
 from tracklake.functions.text import is_filled
 from tracklake.functions.vectors import feature_vector
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import hot_keys, lookup
 from tracklake.operators.ranking import first_per_group
 from tracklake.plans.libraries import latest_rows
 from tracklake.schemas import AUDIO_FEATURES, FEATURE_RESPONSE, FEATURES
 
 
 def flatten(responses: DataFrame) -> DataFrame:
-    """One typed row per non-null element. A failed response gives none."""
+    """One typed row per non-null element in each ``body``. A failed response gives none."""
+    kept = responses.drop("body").columns
     elements = F.posexplode("response.audio_features").alias("place", "element")
     return (
         with_json(responses, "body", FEATURE_RESPONSE, "response")
-        .select("response_id", "fetched_at", elements)
+        .select(*kept, elements)
         .where("element IS NOT NULL")
         .withColumn("element_no", F.col("place") + 1)
-        .select("response_id", "fetched_at", "element_no", json_fields("element", AUDIO_FEATURES))
+        .select(*kept, "element_no", json_fields("element", AUDIO_FEATURES))
     )
 
 
@@ -33,7 +34,8 @@ def for_latest_snapshots(saved: DataFrame, responses: DataFrame) -> DataFrame:
     """The newest features of each row in the listeners' latest snapshots that has any."""
     requests = latest_rows(saved).where(is_filled("spotify_id"))
     requests = requests.selectExpr("listener_id", "spotify_id AS id")
-    found = lookup(requests, _newest(flatten(responses)), ["id"])
+    hits = hot_keys(saved, ["spotify_id"])
+    found = lookup(requests, _newest(flatten(responses)), ["id"], hot=hits)
     return found.select("listener_id", *AUDIO_FEATURES.names)
 
 

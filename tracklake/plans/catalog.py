@@ -10,6 +10,7 @@ from tracklake.operators.joins import lookup
 from tracklake.operators.profile import type_name, widest_types
 from tracklake.operators.ranking import Order, first_per_group
 from tracklake.schemas import CATALOG, DOUBLE, FEATURES, STRING, record
+from tracklake.scratch import checkpoint
 
 # The raw columns that nothing after the bronze layer uses.
 UNUSED_COLUMNS = ("year", "release_date", "mode", "explicit")
@@ -71,10 +72,9 @@ def rejects(raw: DataFrame) -> DataFrame:
     )
     duplicates = lookup(complete, survivors, CLEAN_COLUMNS).where("row_key <> survivor")
     incomplete = rows.where("bad_columns IS NOT NULL")
-    return (
-        incomplete.select(*CATALOG.names, F.lit("incomplete").alias("reason"), "bad_columns")
-        .union(duplicates.select(*CATALOG.names, F.lit("duplicate"), "bad_columns"))
-    )
+    reason = F.expr("if(bad_columns IS NULL, 'duplicate', 'incomplete') AS reason")
+    discarded = incomplete.unionByName(duplicates.select(rows.columns))
+    return discarded.select(*CATALOG.names, reason, "bad_columns")
 
 
 def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def inferred_types(archive: DataFrame) -> DataFrame:
     as_text = record(**dict.fromkeys(CATALOG.names, STRING))
     records = with_csv_fields(archive.select("path", later_lines("content")), as_text)
     every_file = records.unionByName(archive.select("path"), allowMissingColumns=True)
-    per_file = widest_types(every_file, "path", CATALOG.names)
+    per_file = checkpoint(widest_types(every_file, "path", CATALOG.names))
     overall = per_file.groupBy("column_name").agg(F.max("rung").alias("overall_rung"))
     return lookup(per_file, overall, ["column_name"]).select(
         "path",

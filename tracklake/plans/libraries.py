@@ -59,14 +59,10 @@ def holding_periods(saved: DataFrame) -> DataFrame:
     return membership_periods(_changes(saved), ["listener_id"], "exported_at", "spotify_id")
 
 
-def _audiences(libraries: DataFrame) -> DataFrame:
-    return libraries.groupBy("spotify_id").agg(F.count("*").alias("n_listeners"))
-
-
 def most_saved(saved: DataFrame, tracks: DataFrame, n: int) -> DataFrame:
     """The ``n`` ids in the most libraries, with what the catalog knows of them."""
-    order = [F.desc("n_listeners"), "spotify_id"]
-    chart = checkpoint(top_rows(_audiences(current(saved)), order, n))
+    audiences = current(saved).groupBy("spotify_id").agg(F.count("*").alias("n_listeners"))
+    chart = checkpoint(top_rows(audiences, [F.desc("n_listeners"), "spotify_id"], n))
     charted = tracks.join(chart, F.col("id") == F.col("spotify_id"), "left_semi")
     details = charted.selectExpr("id AS spotify_id", "name", "artists", "popularity")
     return chart.join(details, "spotify_id", "left").select(*chart.columns, *details.columns[1:])
@@ -112,20 +108,20 @@ def profiles(saved: DataFrame, tracks: DataFrame) -> DataFrame:
 def held_together(libraries: DataFrame) -> DataFrame:
     """Each ``spotify_id`` with every ``other_id`` that two or more libraries hold with it.
 
-    ``n_both`` counts those libraries. ``libraries`` is read repeatedly.
+    ``n_both`` counts those libraries, ``n_own`` all that hold the first id and ``n_other`` all
+    that hold the second. ``libraries`` is read repeatedly.
     """
     holders = libraries.selectExpr("spotify_id AS set_id", "listener_id AS element")
-    both_ways = "stack(2, set_id_a, set_id_b, set_id_b, set_id_a) AS (spotify_id, other_id)"
+    both_ways = """stack(2, set_id_a, size_a, set_id_b, size_b, set_id_b, size_b, set_id_a, size_a)
+        AS (spotify_id, n_own, other_id, n_other)"""
     return pairs_sharing_several(holders).selectExpr(both_ways, "n_shared AS n_both")
 
 
 def companions(saved: DataFrame, n: int) -> DataFrame:
     """For each track, the ``n`` tracks most often held with it."""
-    libraries = checkpoint(current(saved))
-    order = [F.desc("n_both"), "other_id"]
-    best = top_per_group(held_together(libraries), ["spotify_id"], order, n)
-    return best.join(_audiences(libraries), "spotify_id").selectExpr(
-        "spotify_id", "rank", "other_id", "n_both", "n_both / n_listeners AS confidence"
+    pairs = held_together(checkpoint(current(saved)))
+    return top_per_group(pairs, ["spotify_id"], [F.desc("n_both"), "other_id"], n).selectExpr(
+        "spotify_id", "rank", "other_id", "n_both", "n_both / n_own AS confidence"
     )
 
 

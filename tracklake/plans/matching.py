@@ -9,7 +9,7 @@ from tracklake.functions.artists import lead_artist
 from tracklake.functions.text import is_filled, match_key
 from tracklake.operators.edits import within_edits
 from tracklake.operators.graphs import connected_components, link_to_least
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import hot_keys, lookup, without_keys_of
 from tracklake.operators.ranking import first_per_group
 from tracklake.scratch import checkpoint
 
@@ -40,11 +40,6 @@ def one_per_label(saved: DataFrame) -> DataFrame:
     return first_per_group(spellings, LABEL, order).select(*LABEL, *SAVED_COLUMNS)
 
 
-def unmatched(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows whose label no row of a labelled catalog has. A null half matches nothing."""
-    return labelled.join(catalog.select(LABEL).distinct(), LABEL, "left_anti")
-
-
 def match_library(catalog: DataFrame, saved: DataFrame, artist_key: ArtistKey) -> DataFrame:
     """The full outer join of catalog rows and deduplicated saved rows on their labels.
 
@@ -53,21 +48,27 @@ def match_library(catalog: DataFrame, saved: DataFrame, artist_key: ArtistKey) -
     """
     catalog, saved = label_catalog(catalog, artist_key), checkpoint(one_per_label(saved))
     return lookup(catalog, saved, LABEL, "left").unionByName(
-        unmatched(saved, catalog), allowMissingColumns=True
+        without_keys_of(saved, catalog, LABEL), allowMissingColumns=True
     )
 
 
 def enrich(saved: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each saved row with the columns of every catalog row that has its id."""
     own = [name for name in saved.columns if name != "spotify_id"]
-    joined = lookup(saved.withColumnRenamed("spotify_id", "id"), catalog, ["id"])
+    saved = saved.withColumnRenamed("spotify_id", "id")
+    joined = lookup(saved, catalog, ["id"], hot=hot_keys(saved, ["id"]))
     return joined.select(*own, *catalog.columns)
 
 
-def unsaved(catalog: DataFrame, saved: DataFrame, saved_id: str = "spotify_id") -> DataFrame:
-    """The catalog rows whose id nobody has saved. A null id is nobody's."""
-    ids = saved.select(F.col(saved_id).alias("id")).distinct()
-    return lookup(catalog, ids, ["id"], "left_anti")
+def saved_ids(saved: DataFrame, column: str = "spotify_id") -> DataFrame:
+    """Each ``id`` that anyone has saved, once."""
+    return saved.select(F.col(column).alias("id")).distinct()
+
+
+def unsaved(catalog: DataFrame, ids: DataFrame, has_copies: bool = False) -> DataFrame:
+    """The catalog rows whose id is not among the saved ``ids``. A null id never is."""
+    hot = hot_keys(catalog, ["id"]) if has_copies else None
+    return lookup(catalog, ids, ["id"], "left_anti", hot)
 
 
 def _most_popular_per_label(tracks: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def correct_titles(saved: DataFrame, tracks: DataFrame, max_edits: int = MAX_TYP
     """For each saved label that the catalog lacks, the artist's track with the closest title."""
     known = checkpoint(_most_popular_per_label(tracks))
     labels = label_saved(saved).where(is_filled("join_name") & is_filled("join_artist"))
-    unknown = checkpoint(labels.select(LABEL).distinct().join(known, LABEL, "left_anti"))
+    unknown = checkpoint(without_keys_of(labels.select(LABEL).distinct(), known, LABEL))
     known = known.withColumnRenamed("join_name", "target")
     close = within_edits(
         unknown.withColumnRenamed("join_name", "probe"), known, ["join_artist"], max_edits

@@ -20,9 +20,9 @@ LISTENER_DAY = ["listener_id", "snapshot_day"]
 
 
 def decode(calls: DataFrame) -> DataFrame:
-    """Replace each call's body by its ``items``, null if it failed, and ``is_last``."""
+    """Replace each call's ``body`` by its ``items``, null if it failed, and ``is_last``."""
     return with_json(calls, "body", LIBRARY_PAGE, "page").select(
-        "call_id", *FETCH, "page_no", "page.items", (~is_filled("page.next")).alias("is_last")
+        *calls.drop("body").columns, "page.items", (~is_filled("page.next")).alias("is_last")
     )
 
 

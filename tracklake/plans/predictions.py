@@ -20,7 +20,7 @@ DEFAULT_CUT = datetime(2026, 1, 1, tzinfo=UTC)
 
 MAX_POPULARITY = 100.0
 POPULARITY_FOLDS = 5
-LISTENER_FOLDS = 3
+LISTENER_FOLDS = 2
 
 # What the save model knows of a listener and a track, all from the catalog and early saves.
 SAVE_SIGNALS = (
@@ -108,13 +108,11 @@ def saves(saved: DataFrame, tracks: DataFrame, cut: datetime = DEFAULT_CUT) -> D
     return scored.drop("fold", "features")
 
 
-def _affinities(libraries: DataFrame, holders: DataFrame) -> DataFrame:
+def _affinities(libraries: DataFrame) -> DataFrame:
     """The model: each track's closest partners by a shrunk, asymmetric cosine of their holders."""
-    own = holders.selectExpr("spotify_id", "n_holders AS own")
-    other = holders.selectExpr("spotify_id AS other_id", "n_holders AS other")
-    expected = F.pow("own", 1 - POPULARITY_DISCOUNT) * F.pow("other", POPULARITY_DISCOUNT)
-    pairs = lookup(lookup(held_together(libraries), own, ["spotify_id"]), other, ["other_id"])
-    weighted = pairs.withColumn("affinity", F.col("n_both") / (expected + SHRINKAGE))
+    scale = F.pow("n_own", 1 - POPULARITY_DISCOUNT) * F.pow("n_other", POPULARITY_DISCOUNT)
+    affinity = F.col("n_both") / (scale + SHRINKAGE)
+    weighted = held_together(libraries).withColumn("affinity", affinity)
     order = [F.desc("affinity"), "other_id"]
     return top_per_group(weighted, ["spotify_id"], order, MODEL_NEIGHBOURS)
 
@@ -152,7 +150,7 @@ def collaborative(
     chart = number_rows(holders, [F.desc("n_holders"), "spotify_id"], "place")
     n_listeners = libraries.select("listener_id").distinct().count()
     # Decimals add up exactly, so equal scores stay equal whichever order the rows come in.
-    votes = lookup(libraries, _affinities(libraries, chart), ["spotify_id"]).selectExpr(
+    votes = lookup(libraries, _affinities(libraries), ["spotify_id"]).selectExpr(
         "listener_id", "other_id AS spotify_id", "CAST(affinity AS decimal(8, 7)) AS affinity"
     )
     candidates = (

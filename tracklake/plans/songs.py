@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import is_filled
+from tracklake.operators.joins import without_keys_of
 from tracklake.operators.ranking import first_per_group, number_rows
 from tracklake.schemas import SONG
 
@@ -33,5 +34,5 @@ def last_key(songs: DataFrame) -> int:
 def unseen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The first storable row of each id that is not stored, keyed in order of arrival."""
     firsts = first_per_group(incoming.where(is_storable()), ["spotify_id"], ARRIVAL_ORDER)
-    new = firsts.join(stored.select("spotify_id").distinct(), "spotify_id", "left_anti")
+    new = without_keys_of(firsts, stored, ["spotify_id"])
     return number_rows(new, ARRIVAL_ORDER, "id", start=last_key(stored) + 1).select(SONG.names)

@@ -28,10 +28,11 @@ RECOMMENDATION = [*TRACK_DETAILS, "min_dist"]
 
 
 def saved_points(saved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The sound of everything saved, weighted by how often. Saves are counted before the join."""
-    saves = saved.groupBy(F.col("spotify_id").alias("id")).count()
-    joined = lookup(feature_rows(catalog), saves, ["id"])
-    return checkpoint(distinct_points(joined, F.col("count")))
+    """The sound of everything saved, weighted by how often. Repeats are counted before the join."""
+    saves = saved.groupBy(F.col("spotify_id").alias("id")).agg(F.count("*").alias("n_saves"))
+    listings = feature_rows(catalog).groupBy("id", "features").count()
+    joined = lookup(listings, saves, ["id"])
+    return checkpoint(distinct_points(joined, F.col("n_saves") * F.col("count")))
 
 
 def enriched_points(enriched: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from tracklake.sources.database import Database
 from tracklake.sources.parquet import replace_parquet, stream_parquet
 from tracklake.sources.text_formats import read_csv, read_csv_export
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming import library_files, saved_tracks
 from tracklake.streaming.drop_folder import DropFolder
+from tracklake.streaming.library_files import enrich, ingest
+from tracklake.streaming.saved_tracks import refine
 
 
 def run_layers(
@@ -34,23 +35,25 @@ def run_layers(
     go to ``database``, or to warehouse tables without one. ``uploads`` is as for ``DropFolder``.
     """
     dropped = DropFolder(spark, saved_folder, uploads)
+    bronze, silver, rejects = f"{out}/bronze", f"{out}/silver", f"{out}/rejects"
 
-    raw = replace_parquet(read_csv(spark, catalog_folder, CATALOG), f"{out}/bronze/catalog")
-    landed = library_files.ingest(
-        dropped, f"{out}/bronze/saved_tracks", f"{out}/rejects/saved_files"
-    ).result()
+    with ingest(dropped, f"{bronze}/saved_tracks", f"{rejects}/saved_files") as landing:
+        raw = replace_parquet(read_csv(spark, catalog_folder, CATALOG), f"{bronze}/catalog")
+        landed = landing.result()
 
-    clean = replace_parquet(catalog.clean(raw), f"{out}/silver/catalog")
-    arriving = stream_parquet(spark, f"{out}/bronze/saved_tracks", BRONZE_SAVED_TRACK)
-    refined = saved_tracks.refine(arriving, f"{out}/silver/saved_tracks").result()
-    enriched = library_files.enrich(
-        dropped, lambda: raw, f"{out}/silver/enriched_saved_tracks", f"{out}/rejects/saved_lines"
-    ).result()
+    arriving = stream_parquet(spark, f"{bronze}/saved_tracks", BRONZE_SAVED_TRACK)
+    enriched_folder = f"{silver}/enriched_saved_tracks"
+    with (
+        enrich(dropped, lambda: raw, enriched_folder, f"{rejects}/saved_lines") as enriching,
+        refine(arriving, f"{silver}/saved_tracks") as refining,
+    ):
+        clean = replace_parquet(catalog.clean(raw), f"{silver}/catalog")
+        refined, enriched = refining.result(), enriching.result()
 
     marts = publish_all(clean, refined, database or Warehouse(spark, f"{out}/gold"))
 
     centroids = taste.fit(taste.enriched_points(enriched))
-    best = taste.nearest(matching.unsaved(clean, enriched, "id"), centroids)
+    best = taste.nearest(matching.unsaved(clean, matching.saved_ids(enriched, "id")), centroids)
     exported = export_recommendations(best, f"{out}/exports", run_date)
 
     return {

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklake.filesystem import check_replaceable
+
 # A backlog is worked off in batches of this size, so a failure repeats a bounded amount of work.
 # Spark would otherwise also overlook files dated a week before the newest it has seen.
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30), "maxFileAge": "36500d"}
@@ -13,6 +15,7 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30), "maxFileAge": "3650
 
 def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset and return its rows as read back."""
+    check_replaceable(rows.sparkSession, folder)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tracklake.filesystem import check_replaceable
 from tracklake.functions.payloads import CSV_DIALECT
 from tracklake.sources.parquet import FILE_STREAM_OPTIONS
 
@@ -34,6 +35,7 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder of headed CSV files. Null is an empty field and empty text is ``""``."""
+    check_replaceable(rows.sparkSession, folder)
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.csv(folder, mode="overwrite", header=True, lineSep="\n")
 

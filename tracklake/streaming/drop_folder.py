@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.functions.payloads import with_csv_fields, without_carriage_return
 from tracklake.operators.joins import lookup
@@ -17,7 +16,7 @@ from tracklake.schemas import LIBRARY_HEADER, SAVED_TRACK
 from tracklake.scratch import checkpoint
 from tracklake.sources.archive import scanned_name
 from tracklake.sources.parquet import FILE_STREAM_OPTIONS
-from tracklake.streaming.runner import for_each_batch
+from tracklake.streaming.runner import Reader, Running, for_each_batch
 
 # The owner of a file that names no listener, as in a lake with a single user.
 SOLE_LISTENER = 0
@@ -50,8 +49,13 @@ class DropFolder:
     uploads: DataFrame | None = None
 
     def watch(
-        self, pattern: str, handle: Callable[[Arrivals, int], None], out: str, interval: str | None
-    ) -> StreamingQuery:
+        self,
+        pattern: str,
+        handle: Callable[[Arrivals, int], None],
+        read: Reader,
+        out: str,
+        interval: str | None,
+    ) -> Running:
         """Pass the files that match ``pattern`` to ``handle`` in batches, backlog first."""
         # Without recursive lookup, a subfolder named like a partition hides every other file,
         # and a bracket in one file's name makes Spark read the others twice.
@@ -65,7 +69,7 @@ class DropFolder:
         )
         top_level = lines.where(~F.col("file").contains("/"))
         return for_each_batch(
-            top_level, lambda batch, batch_id: handle(self._sort(batch), batch_id), out, interval
+            top_level, lambda batch, number: handle(self._sort(batch), number), read, out, interval
         )
 
     def _sort(self, batch: DataFrame) -> Arrivals:
@@ -82,9 +86,10 @@ class DropFolder:
         )
         files = checkpoint(self._with_origin(files))
         lines = lookup(lines.select("file", "place", "line"), files, ["file"])
+        after_header = lines.where("has_header AND place <> first_place")
         return Arrivals(
             admitted=files.where("has_header").select("path", "listener_id", "arrived_at"),
-            records=with_csv_fields(lines.where("has_header AND place <> first_place"), SAVED_TRACK),
+            records=with_csv_fields(after_header, SAVED_TRACK),
             refused=lines.where("NOT has_header AND place = first_place"),
         )
 

@@ -1,6 +1,7 @@
 """Streams over the library files in a drop folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def ingest(dropped: DropFolder, out: str, rejects: str, interval: str | None = N
         publish_once(_rejected(arrivals.refused, "bad_header"), rejects, batch_name(batch_id))
         publish_once(arrivals.records.select(BRONZE_SAVED_TRACK.names), out, batch_name(batch_id))
 
-    query = dropped.watch("*", land, out, interval)
-    return Running([query], lambda: read_batches(dropped.spark, out, BRONZE_SAVED_TRACK))
+    read = partial(read_batches, dropped.spark, out, BRONZE_SAVED_TRACK)
+    return dropped.watch("*", land, read, out, interval)
 
 
 def enrich(
@@ -69,8 +70,8 @@ def enrich(
         saved = arrivals.records.where("NOT corrupt").select(BRONZE_SAVED_TRACK.names)
         publish_once(matching.enrich(saved, load_catalog()), out, batch_name(batch_id), write_csv)
 
-    query = dropped.watch("*.csv", export, out, interval)
-    return Running([query], lambda: read_csv_export(dropped.spark, out, ENRICHED_SAVED_TRACK))
+    read = partial(read_csv_export, dropped.spark, out, ENRICHED_SAVED_TRACK)
+    return dropped.watch("*.csv", export, read, out, interval)
 
 
 def _superseding(files: DataFrame, table: KeyedTable) -> DataFrame:
@@ -105,4 +106,4 @@ def recommend(
         picks = table.read().select("listener_id", "path", F.inline("picks"))
         return picks.select("listener_id", "rank", "path", "id", "name", "artists", "min_dist")
 
-    return Running([dropped.watch("*.csv", refresh, out, interval)], read)
+    return dropped.watch("*.csv", refresh, read, out, interval)

@@ -6,9 +6,9 @@ until it is stopped.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracklake.scratch import checkpoint_scope
@@ -16,6 +16,8 @@ from tracklake.session import default_settings
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.parquet import read_committed
 
+Reader = Callable[[], DataFrame]
+
 # Rows may come arbitrarily late, so no state expires. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,12 +27,24 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
 class Running:
     """The started queries of one job, and the way to ``read`` what they have stored so far."""
 
-    queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
+    def __init__(self, query: StreamingQuery, read: Reader, on_stop: ExitStack):
+        self.queries, self.read, self._on_stop = [query], read, on_stop
+        on_stop.callback(query.stop)
+
+    def __enter__(self) -> "Running":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.stop()
+
+    def alongside(self, other: "Running") -> "Running":
+        """Wait for and stop ``other`` together with this job."""
+        self.queries += other.queries
+        self._on_stop.callback(other.stop)
+        return self
 
     def result(self) -> DataFrame:
         """Wait for the queries to end and read their output. One failure stops them all."""
@@ -43,40 +57,42 @@ class Running:
 
     def stop(self) -> None:
         """Stop the queries. Starting the job again continues where they left off."""
-        for query in self.queries:
-            query.stop()
+        self._on_stop.close()
 
 
 def _start(
-    stream: DataFrame, writer: DataStreamWriter, out: str, interval: str | None
-) -> StreamingQuery:
-    spark = stream.sparkSession
+    spark: SparkSession, writer: DataStreamWriter, read: Reader, out: str, interval: str | None
+) -> Running:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # Spark would otherwise spend one task on looking up each file of a batch.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    with default_settings(spark, {**_STATE_SETTINGS, **listing}):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{out}/_checkpoint")
+    with ExitStack() as settings:
+        settings.enter_context(default_settings(spark, {**_STATE_SETTINGS, **listing}))
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{out}/_checkpoint")
+        return Running(query, read, settings.pop_all())
 
 
 def append_parquet(
     stream: DataFrame, out: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> Running:
     """Append a stream to a Parquet folder, exactly once."""
+
+    def read() -> DataFrame:
+        return read_committed(stream.sparkSession, out, stream.schema).select(stream.columns)
+
     writer = stream.writeStream.format("parquet").option("path", out).partitionBy(*partition_by)
-    return Running(
-        [_start(stream, writer, out, interval)],
-        lambda: read_committed(stream.sparkSession, out, stream.schema).select(stream.columns),
-    )
+    return _start(stream.sparkSession, writer, read, out, interval)
 
 
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    read: Reader,
     out: str,
     interval: str | None,
     mode: str = "append",
-) -> StreamingQuery:
+) -> Running:
     """Pass each batch and its id to ``handle``, which after a stop may see the last one again."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +100,7 @@ def for_each_batch(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
-    return _start(stream, writer, out, interval)
+    return _start(stream.sparkSession, writer, read, out, interval)
 
 
 def keep_up_to_date(
@@ -100,4 +116,4 @@ def keep_up_to_date(
         else:
             table.merge(batch_id, changed)
 
-    return Running([for_each_batch(aggregate, merge, out, interval, "update")], table.read)
+    return for_each_batch(aggregate, merge, table.read, out, interval, "update")

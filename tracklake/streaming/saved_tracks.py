@@ -83,14 +83,17 @@ def keep_current_libraries(saved: DataFrame, out: str, interval: str | None = No
     Rows without an id are stored under the empty one. That way a snapshot without ids is still
     remembered, and an older one arriving late cannot refill the library.
     """
-    lines = saved.fillna("", "spotify_id").select(*SAVE, "exported_at", "title", "artist", "line_no")
+    columns = [*SAVE, "exported_at", "title", "artist", "line_no"]
+    lines = saved.select(columns).fillna("", "spotify_id")
     table = KeyedTable(saved.sparkSession, out, SAVE, lines.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, _library_changes(batch, table))
 
-    query = for_each_batch(lines, merge, out, interval)
-    return Running([query], lambda: table.read().where(is_filled("spotify_id")).drop("line_no"))
+    def read() -> DataFrame:
+        return table.read().where(is_filled("spotify_id")).drop("line_no")
+
+    return for_each_batch(lines, merge, read, out, interval)
 
 
 def insert_songs(
@@ -102,4 +105,4 @@ def insert_songs(
         publish_once(batch.where(~is_storable()), rejects, batch_name(batch_id))
         table.insert_unseen(batch)
 
-    return Running([for_each_batch(saved, insert, rejects, interval)], table.read)
+    return for_each_batch(saved, insert, table.read, rejects, interval)

@@ -47,7 +47,8 @@ class Taste(NamedTuple):
         old, new = (
             part.weight * 0.5 ** ((day - part.day).days / half_life_days) for part in (self, saves)
         )
-        centroid = [(old * a + new * b) / (old + new) for a, b in zip(self.centroid, saves.centroid)]
+        pull = new / (old + new)
+        centroid = [own + pull * (mean - own) for own, mean in zip(self.centroid, saves.centroid)]
         shift = math.dist(centroid, self.centroid)
         return Taste(self.cluster, day, centroid, old + new, saves.n_saves, shift)
 
@@ -93,17 +94,21 @@ def follow_tastes(
     spark = saved.sparkSession
     sounds = checkpoint(tracks.select(F.col("id").alias("spotify_id"), feature_vector()))
 
+    def history() -> DataFrame:
+        return read_batches(spark, out, _HISTORY)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, out, _HISTORY).where(F.col("batch_id") < batch_id)
+        earlier = history().where(F.col("batch_id") < batch_id)
         newest = first_per_group(earlier, ["cluster"], [F.desc("batch_id"), F.desc("day")])
         model = {row.cluster: Taste(*row) for row in newest.select(*Taste._fields).collect()}
         # The model's clock never runs backwards: a straggling file counts on the model's own day.
         today = F.lit(max((state.day for state in model.values()), default=None)).cast("date")
         age = F.greatest(F.date_diff("day", utc_day("exported_at")), F.lit(0))
+        weight = 0.5 ** (age / half_life_days)
         saves = (
             batch.withColumn("day", F.greatest(utc_day("arrived_at"), today))
             .groupBy("spotify_id", "day")
-            .agg(F.sum(0.5 ** (age / half_life_days)).alias("weight"), F.count("*").alias("n_saves"))
+            .agg(F.sum(weight).alias("weight"), F.count("*").alias("n_saves"))
             .where("weight > 0")
         )
         points = checkpoint(lookup(saves, sounds, ["spotify_id"]))
@@ -111,5 +116,5 @@ def follow_tastes(
         states = [(batch_id, *state) for state in _updates(model, means, half_life_days)]
         publish_once(spark.createDataFrame(states, _HISTORY), out, batch_name(batch_id))
 
-    query = for_each_batch(new_saves(saved, "exported_at", "arrived_at"), update, out, interval)
-    return Running([query], lambda: read_batches(spark, out, _HISTORY))
+    arriving = new_saves(saved, "exported_at", "arrived_at")
+    return for_each_batch(arriving, update, history, out, interval)

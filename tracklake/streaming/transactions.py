@@ -8,7 +8,9 @@ from tracklake.streaming.repeats import first_sightings
 from tracklake.streaming.runner import Running, append_parquet, keep_up_to_date
 
 
-def land(messages: DataFrame, out: str, by_era: bool = True, interval: str | None = None) -> Running:
+def land(
+    messages: DataFrame, out: str, by_era: bool = True, interval: str | None = None
+) -> Running:
     """Append every decoded message: to its era's folder, or to one folder with its time as text."""
     decoded = transactions.as_sent(messages)
     if not by_era:
@@ -32,8 +34,7 @@ def keep_latest_states(
 ) -> Running:
     """Keep a table of each transaction's latest state, and quarantine invalid messages."""
     table = keep_up_to_date(transactions.latest_states(messages), ["transaction_id"], out, interval)
-    quarantine = append_parquet(transactions.invalid(messages), rejects, interval)
-    return Running([*table.queries, *quarantine.queries], table.read)
+    return table.alongside(append_parquet(transactions.invalid(messages), rejects, interval))
 
 
 def keep_hourly_totals(messages: DataFrame, out: str, interval: str | None = None) -> Running:

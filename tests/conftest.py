@@ -5,8 +5,6 @@ import pytest
 from tests import made_up
 from tracklake.session import build_session
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +12,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny queries never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.memory": "4g",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,7 +35,7 @@ def odd_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -131,9 +131,10 @@ def members(spark, sets):
 
 
 def test_pairs_sharing_several(spark, sets):
-    shared = [(a, b, len(x & y)) for (a, x), (b, y) in combinations(enumerate(sets), 2)]
+    pairs = combinations(enumerate(sets), 2)
+    shared = [(a, b, len(x), len(y), len(x & y)) for (a, x), (b, y) in pairs]
     found = overlap.pairs_sharing_several(members(spark, sets))
-    assert_same_rows(found.collect(), [pair for pair in shared if pair[2] >= 2])
+    assert_same_rows(found.collect(), [pair for pair in shared if pair[-1] >= 2])
 
 
 def test_an_element_in_every_set_pairs_nothing(spark):

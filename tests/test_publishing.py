@@ -16,7 +16,7 @@ from tracklake.publishing import layers
 from tracklake.schemas import CATALOG, LIBRARY_HEADER
 from tracklake.sources.database import USER_VARIABLE
 from tracklake.sources.text_formats import read_csv_export
-from tracklake.streaming.drop_folder import DropFolder
+from tracklake.streaming.arrivals import DropFolder
 from tracklake.streaming.library_files import ingest
 
 

@@ -207,7 +207,7 @@ def test_broker_records_feed_the_landing_stream(spark, tmp_path, out):
 
 def test_checkpoints_lie_in_the_shared_folder_until_their_scope_ends(spark):
     kept = scratch.checkpoint(spark.range(3))
-    with scratch.checkpoint_scope(spark):
+    with scratch.working_scope():
         file = scratch.checkpoint(kept).inputFiles()[0]
         shared = filesystem.qualified(spark, scratch.shared_folder(spark))
         assert filesystem.qualified(spark, file).startswith(shared)

@@ -18,11 +18,12 @@ from tracklake.jobs.songs import INSERT_NEW_SONGS_SQL
 from tracklake.schemas import SAVED_TRACK
 from tracklake.sources.batches import read_batches
 from tracklake.streaming import library_files
-from tracklake.streaming.drop_folder import SOLE_LISTENER, DropFolder
+from tracklake.streaming.arrivals import SOLE_LISTENER, DropFolder
 
 # Each streaming job whose result SQL can state, with the table that it streams.
 STREAMED_TABLES = {
     "ingest_saved_tracks": "saved_files",
+    "ingest_saved_archive": "saved_files",
     "enrich_saved_stream": "saved_files",
     "refine_saved_tracks": "saved_tracks",
     "stream_current_libraries": "saved_tracks",

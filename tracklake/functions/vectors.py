@@ -26,8 +26,7 @@ def feature_vector() -> Column:
 
 
 def _squared_distance_sql(left: str, right: str) -> str:
-    gaps = [f"({left}[{axis}] - {right}[{axis}])" for axis in AXES]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    return " + ".join(f"pow({left}[{axis}] - {right}[{axis}], 2)" for axis in AXES)
 
 
 def squared_distance(left: str, right: str) -> Column:

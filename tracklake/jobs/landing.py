@@ -13,9 +13,9 @@ from tracklake.schemas import CATALOG, DOUBLE, INT, LIBRARY_HEADER, STRING
 from tracklake.scratch import output_root
 from tracklake.sources.archive import restore_table
 from tracklake.sources.parquet import replace_parquet
-from tracklake.sources.tables import read_table
+from tracklake.sources.tables import read_table, stream_table
 from tracklake.sources.text_formats import read_csv
-from tracklake.streaming.drop_folder import DropFolder
+from tracklake.streaming.arrivals import DropFolder, FileArchive
 from tracklake.streaming.library_files import ingest
 
 # The era of the column ``annee``.
@@ -134,6 +134,16 @@ def ingest_saved_tracks(spark: SparkSession, data_dir: str, out: str | None = No
 INGEST_SAVED_TRACKS_SQL = f"SELECT * EXCLUDE (arrived_at, corrupt) FROM ({LIBRARY_RECORDS_SQL})"
 
 
+def ingest_saved_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream library files into the bronze layer straight from their archive, however many."""
+    out = output_root(spark, out)
+    archive = FileArchive(stream_table(spark, data_dir, "saved_files"))
+    return ingest(archive, f"{out}/bronze/saved_archive", f"{out}/rejects/saved_archive").result()
+
+
+INGEST_SAVED_ARCHIVE_SQL = INGEST_SAVED_TRACKS_SQL
+
+
 def triage_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each library file whether it is admitted, has corrupt lines or is a mere copy."""
     return library_files.triage(read_table(spark, data_dir, "saved_files"))

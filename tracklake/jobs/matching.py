@@ -13,7 +13,7 @@ from tracklake.sources.archive import restore_table
 from tracklake.sources.tables import read_table
 from tracklake.sources.text_formats import read_csv_export, write_csv
 from tracklake.streaming import library_files
-from tracklake.streaming.drop_folder import DropFolder
+from tracklake.streaming.arrivals import DropFolder
 
 LABELLED_SAVES_SQL = """
 SELECT *, lower(trim(title, ' ')) AS join_name, lower(trim(artist, ' ')) AS join_artist

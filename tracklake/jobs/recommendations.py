@@ -19,7 +19,7 @@ from tracklake.sources.database import Database
 from tracklake.sources.tables import read_table, stream_table
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming import library_files
-from tracklake.streaming.drop_folder import DropFolder
+from tracklake.streaming.arrivals import DropFolder
 from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
 
 

@@ -90,12 +90,11 @@ JOIN (SELECT call_id, page_no FROM ({_CHOSEN_PAGES})) USING (call_id)
 def refresh_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish a fetched library as a new file, but only if its ids have changed that day."""
     decoded = checkpoint(_decoded_pages(spark, data_dir))
-    fetches = pages.complete_fetches(decoded)
+    fetches = checkpoint(pages.complete_fetches(decoded))
     items = checkpoint(pages.fetched_items(decoded, fetches))
     verdicts = checkpoint(pages.with_changes(fetches, items))
-    changed = verdicts.where("published")
-    lines = pages.with_line_numbers(lookup(items, changed, FETCH, "left_semi"))
-    publish_snapshots(changed, lines, f"{output_root(spark, out)}/exports/snapshots")
+    changed, folder = verdicts.where("published"), f"{output_root(spark, out)}/exports/snapshots"
+    publish_snapshots(changed, lookup(items, changed, FETCH, "left_semi"), folder)
     return verdicts
 
 

@@ -6,7 +6,7 @@ the cell, tiled where a cell is crowded, so neither table is broadcast or scanne
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 
 CELL_SIZE = 1024
 _QUERIES_PER_STEP = 256
+_DISTANCES_PER_STEP = 1 << 16
 _PRODUCT_ERROR = 1e-13
 
 
@@ -48,56 +49,57 @@ def _route(
             yield queries.append_column("cells", pa.ListArray.from_arrays(offsets, visits % span))
 
 
-def _nearest(
+def _shortlists(
     points: np.ndarray, anchors: np.ndarray, bounds: np.ndarray, barred: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query number, point number and distance of each query's ``k`` nearest allowed points.
+) -> Iterator[np.ndarray]:
+    """Places in the query-by-point matrix that include each query's ``k`` nearest points.
 
-    A matrix product shortlists, with a margin for its rounding; the distances are then exact.
+    Points beyond the query's bound and ``barred`` places, which are sorted, are left out. With
+    the norms appended to the vectors, one matrix product gives all distances. It rounds worse
+    than subtracting does, hence the margins.
     """
     centre = points.mean(axis=0)
-    near_points, near_anchors = points - centre, anchors - centre
-    point_norms, anchor_norms = np.square(near_points).sum(-1), np.square(near_anchors).sum(-1)
-    rough = near_anchors @ (-2 * near_points.T)
-    rough += anchor_norms[..., None]
-    rough = rough.min(axis=0) + point_norms
-    rough[barred[0], barred[1]] = np.nan
+    points, anchors = points - centre, anchors - centre
+    point_norms, anchor_norms = np.square(points).sum(axis=-1), np.square(anchors).sum(axis=-1)
+    right = np.vstack([-2 * points.T, point_norms, np.ones_like(point_norms)])
+    left = np.dstack([anchors, np.ones_like(anchor_norms), anchor_norms])
     margins = _PRODUCT_ERROR * (anchor_norms.max(axis=0) + point_norms.max())
-    listed = rough <= (bounds + margins)[:, None]
-    overfull = np.flatnonzero(np.count_nonzero(listed, axis=1) > k)
-    if len(overfull):
-        kth = np.partition(rough[overfull], k - 1, axis=1)[:, k - 1]
-        listed[overfull] = rough[overfull] <= (kth + 2 * margins[overfull])[:, None]
-    query, point = np.divmod(np.flatnonzero(listed), len(points))
-    dist = squared_gaps(points[point], anchors[:, query]).min(axis=0)
-    order = np.lexsort((dist, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    return query[best], point[best], dist[best]
+    height = max(_DISTANCES_PER_STEP // len(points), 1)
+    for first in range(0, len(bounds), height):
+        step, offset = slice(first, first + height), first * len(points)
+        rough = reduce(np.minimum, (anchor[step] @ right for anchor in left))
+        start, end = np.searchsorted(barred, [offset, offset + rough.size])
+        rough.flat[barred[start:end] - offset] = np.nan
+        listed = np.flatnonzero(rough <= (bounds[step] + margins[step])[:, None])
+        if len(listed) > 4 * k * len(rough):
+            # The k-th least of a row's block minima bounds its k-th least value, and costs less.
+            blocks = np.arange(0, len(points), max(len(points) // (8 * k), 1))
+            kth = np.sort(np.fmin.reduceat(rough, blocks, axis=1))[:, k - 1] + margins[step]
+            listed = np.flatnonzero(rough <= (np.fmin(kth, bounds[step]) + margins[step])[:, None])
+        yield listed + offset
 
 
 def _search_tile(k: int, requests: pa.Table, points: pa.Table) -> pa.Table:
     """Answer the queries of one tile. A request with an ``id`` bars that point for its owner."""
-    queries = requests.filter(pc.is_null(requests["id"]))
-    points = points.sort_by("id")
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(points):
-        vectors, bounds = to_matrix(points["features"]), queries["bound"].to_numpy()
-        anchors, counts = to_groups(queries["anchors"])
-        slots = np.minimum(np.arange(counts.max())[:, None], counts - 1)
-        anchors = anchors[counts.cumsum() - counts + slots]
-        places = {
-            "query": pc.index_in(requests["owner"], queries["owner"]),
-            "point": pc.index_in(requests["id"], points["id"]),
-        }
-        barred = np.array([column.to_numpy() for column in pa.table(places).drop_null().columns])
-        for first in range(0, len(queries), _QUERIES_PER_STEP):
-            step = slice(first, first + _QUERIES_PER_STEP)
-            bars = barred[:, (barred[0] >= step.start) & (barred[0] < step.stop)] - [[first], [0]]
-            query, point, dist = _nearest(vectors, anchors[:, step], bounds[step], bars, k)
-            found.append((query + first, point, dist))
-    query, point, dist = map(np.concatenate, zip(*found))
+    queries, points = requests.filter(pc.is_null(requests["id"])), points.sort_by("id")
+    owners, ids = queries["owner"], points["id"]
+    if not (len(queries) and len(points)):
+        return pa.table({"owner": owners[:0], "id": ids[:0], "dist": np.empty(0)})
+
+    vectors, (anchors, counts) = to_matrix(points["features"]), to_groups(queries["anchors"])
+    # One layer per anchor; a query with fewer anchors repeats its last.
+    layers = np.minimum(np.arange(counts.max())[:, None], counts - 1)
+    anchors = anchors[counts.cumsum() - counts + layers]
+    rows = pc.multiply(pc.index_in(requests["owner"], owners), len(points))
+    barred = np.sort(pc.add(rows, pc.index_in(requests["id"], ids)).drop_null())
+
+    listed = _shortlists(vectors, anchors, queries["bound"].to_numpy(), barred, k)
+    query, point = np.divmod(np.concatenate(list(listed)), len(points))
+    dist = squared_gaps(vectors[point], anchors[:, query]).min(axis=0)
+    order = np.lexsort((dist, query))
+    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
     return pa.table(
-        {"owner": queries["owner"].take(query), "id": points["id"].take(point), "dist": dist}
+        {"owner": owners.take(query[best]), "id": ids.take(point[best]), "dist": dist[best]}
     )
 
 

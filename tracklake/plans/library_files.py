@@ -9,27 +9,32 @@ from tracklake.operators.ranking import first_per_group
 from tracklake.schemas import LIBRARY_HEADER, SAVED_TRACK
 from tracklake.scratch import checkpoint
 
+ORIGIN = ["path", "listener_id", "arrived_at"]
 
-def _in_subfolder() -> Column:
-    return F.col("path").contains("/")
 
+def in_subfolder(path: str) -> Column:
+    """Whether a path column, relative to the watched folder, leads below it."""
+    return F.col(path).contains("/")
 
-def _has_header() -> Column:
+
+def has_header() -> Column:
+    """Whether a file's ``content`` starts with exactly the library header."""
     return first_line("content") == LIBRARY_HEADER
 
 
 def _status() -> Column:
     return (
-        F.when(_in_subfolder(), "subfolder")
+        F.when(in_subfolder("path"), "subfolder")
         .when(~F.col("path").endswith(".csv"), "suffix")
         .when(F.col("content") == "", "empty")
-        .when(~_has_header(), "bad_header")
+        .when(~has_header(), "bad_header")
         .otherwise("admitted")
     )
 
 
-def _records(archive: DataFrame) -> DataFrame:
-    lines = archive.select("path", "listener_id", "arrived_at", later_lines("content"))
+def archived_records(archive: DataFrame) -> DataFrame:
+    """Each non-blank line after a file's first, split into its fields."""
+    lines = archive.select(*ORIGIN, later_lines("content"))
     return with_csv_fields(lines, SAVED_TRACK)
 
 
@@ -38,7 +43,7 @@ def triage(archive: DataFrame) -> DataFrame:
     archive = archive.withColumn("status", _status())
     admitted = F.col("status") == "admitted"
     counts = (
-        _records(archive.where(admitted))
+        archived_records(archive.where(admitted))
         .groupBy("path")
         .agg(F.count("*").alias("n_records"), F.count_if("corrupt").alias("n_corrupt"))
     )
@@ -62,7 +67,7 @@ def triage(archive: DataFrame) -> DataFrame:
 def with_recent_files(history: DataFrame, archive: DataFrame) -> DataFrame:
     """The landed rows and those that the archived files will add, told apart by ``origin``."""
     columns = ["listener_id", "arrived_at", *SAVED_TRACK.names]
-    recent = _records(archive.where(~_in_subfolder() & _has_header()))
+    recent = archived_records(archive.where(~in_subfolder("path") & has_header()))
     return history.select(F.lit("history").alias("origin"), *columns).unionByName(
         recent.select(F.lit("recent").alias("origin"), *columns)
     )

@@ -17,6 +17,7 @@ from tracklake.schemas import LIBRARY_PAGE, PAGE_ITEM
 
 FETCH = ["listener_id", "fetched_at"]
 LISTENER_DAY = ["listener_id", "snapshot_day"]
+ITEM_ORDER = ["page_no", "item_no"]
 
 
 def decode(calls: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def fetched_items(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def with_line_numbers(fetched: DataFrame) -> DataFrame:
     """Number the items of each fetch through all its pages, as ``line_no``."""
-    numbered = number_within(fetched, FETCH, ["page_no", "item_no"], "line_no")
+    numbered = number_within(fetched, FETCH, ITEM_ORDER, "line_no")
     return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 

@@ -6,38 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import file_stamp, run_stamp
+from tracklake.plans.pages import ITEM_ORDER
 from tracklake.plans.taste import RECOMMENDATION
 from tracklake.schemas import LIBRARY_HEADER, SAVED_TRACK
 from tracklake.sources.named_files import write_csv_files
 
 
 def _write_libraries(
-    fetches: DataFrame, lines: DataFrame, folder: str, name: Column, replace: bool
+    fetches: DataFrame, items: DataFrame, folder: str, name: Column, replace: bool
 ) -> int:
-    files, records = (rows.withColumn("file", name) for rows in (fetches, lines))
-    return write_csv_files(files, records, folder, LIBRARY_HEADER, SAVED_TRACK.names, replace)
+    files, records = (rows.withColumn("file", name) for rows in (fetches, items))
+    return write_csv_files(
+        files, records, folder, LIBRARY_HEADER, SAVED_TRACK.names, ITEM_ORDER, replace
+    )
 
 
-def publish_snapshots(fetches: DataFrame, lines: DataFrame, folder: str) -> int:
+def publish_snapshots(fetches: DataFrame, items: DataFrame, folder: str) -> int:
     """Drop one library file per fetch into ``folder``, and count those that were not there yet.
 
     A file stream never rereads a name, so each is named after its listener and exact fetch time.
     """
     name = F.format_string("saved_%d_%s.csv", "listener_id", file_stamp("fetched_at"))
-    return _write_libraries(fetches, lines, folder, name, replace=False)
+    return _write_libraries(fetches, items, folder, name, replace=False)
 
 
-def replace_daily_exports(fetches: DataFrame, lines: DataFrame, folder: str) -> int:
+def replace_daily_exports(fetches: DataFrame, items: DataFrame, folder: str) -> int:
     """Replace the library file of each fetch's listener and day. All others stay as they are."""
     layout = "snapshot_day=%s/listener_id=%d/saved_tracks.csv"
     name = F.format_string(layout, F.col("snapshot_day").cast("string"), "listener_id")
-    return _write_libraries(fetches, lines, folder, name, replace=True)
+    return _write_libraries(fetches, items, folder, name, replace=True)
 
 
 def export_recommendations(ranked: DataFrame, folder: str, run_date: date | None) -> str:
     """Write a ranked list as the day's recommendations file, and return that file's path."""
     name = f"recommendations_{run_stamp(run_date)}.csv"
     file = ranked.sparkSession.range(1, numPartitions=1).withColumn("file", F.lit(name))
-    records = ranked.withColumns({"file": F.lit(name), "line_no": F.col("rank")})
-    write_csv_files(file, records, folder, ",".join(RECOMMENDATION), RECOMMENDATION)
+    records = ranked.withColumn("file", F.lit(name))
+    write_csv_files(file, records, folder, ",".join(RECOMMENDATION), RECOMMENDATION, ["rank"])
     return f"{folder}/{name}"

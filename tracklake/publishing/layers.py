@@ -14,7 +14,7 @@ from tracklake.sources.database import Database
 from tracklake.sources.parquet import replace_parquet, stream_parquet
 from tracklake.sources.text_formats import read_csv, read_csv_export
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming.drop_folder import DropFolder
+from tracklake.streaming.arrivals import DropFolder
 from tracklake.streaming.library_files import enrich, ingest
 from tracklake.streaming.saved_tracks import refine
 

@@ -6,7 +6,7 @@ kept on an executor's own disk, so losing an executor never loses a checkpoint.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake import filesystem
 from tracklake.session import is_single_process
 
-_scoped_checkpoints: ContextVar[list[str]] = ContextVar("scoped_checkpoints")
+_scope: ContextVar[ExitStack] = ContextVar("working_scope")
 _application_folders: dict[str, str] = {}
 
 
@@ -48,6 +48,11 @@ def output_root(spark: SparkSession, out: str | None) -> str:
     return out or scratch_path(spark, "out")
 
 
+def _discard(spark: SparkSession, own_path: str) -> None:
+    system, location = filesystem.resolve(spark, own_path)
+    system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
@@ -56,20 +61,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "checkpoint")
-    _scoped_checkpoints.get([]).append(path)
+    if scope := _scope.get(None):
+        scope.callback(_discard, spark, path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """Keep ``rows`` on the executors until the enclosing ``working_scope`` ends.
+
+    Their lineage stays, so what a lost executor held is computed again.
+    """
+    _scope.get().callback(rows.unpersist)
+    return rows.persist()
+
+
 @contextmanager
-def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the checkpoints made inside the block, so an endless stream leaves none behind."""
-    made: list[str] = []
-    token = _scoped_checkpoints.set(made)
-    try:
+def working_scope() -> Iterator[None]:
+    """Discard the checkpoints and caches made in the block, as an endless stream has to."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped_checkpoints.reset(token)
-        for path in made:
-            system, location = filesystem.resolve(spark, path)
-            system.delete(location, True)

@@ -69,14 +69,16 @@ def write_csv_files(
     folder: str,
     header: str,
     columns: Sequence[str],
+    order: Sequence[str],
     replace: bool = True,
 ) -> int:
-    """Write one headed CSV per ``file`` in ``files``, with its ``records`` in ``line_no`` order."""
-    headers = files.select("file", F.lit(0).alias("line_no"), F.lit(header).alias("line"))
-    lines = headers.union(records.select("file", "line_no", csv_line(*columns)))
+    """Write one headed CSV per ``file`` in ``files``, with that file's ``records`` in ``order``."""
+    headers = files.select("file", F.lit(header).alias("line"))
+    lines = records.select("file", *order, csv_line(*columns).alias("line"))
     pieces = (
-        lines.repartition("file")
-        .sortWithinPartitions("file", "line_no")
+        headers.unionByName(lines, allowMissingColumns=True)
+        .repartition("file")
+        .sortWithinPartitions("file", *map(F.asc_nulls_first, order))
         .withColumn("text", F.concat("line", F.lit("\n")))
     )
     return write_files(pieces, folder, replace)

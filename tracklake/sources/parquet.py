@@ -8,9 +8,13 @@ from pyspark.sql.types import StructType
 
 from tracklake.filesystem import check_replaceable
 
-# A backlog is worked off in batches of this size, so a failure repeats a bounded amount of work.
-# Spark would otherwise also overlook files dated a week before the newest it has seen.
-FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30), "maxFileAge": "36500d"}
+# By default Spark overlooks files dated a week before the newest it has seen. And without
+# recursive lookup, a subfolder named like a partition hides every other file, while a bracket in
+# one file's name has the others read twice.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
+# A backlog is worked off in batches, so that a failure repeats a bounded amount of work.
+PARQUET_FILES_PER_BATCH = 10_000
 
 
 def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +57,7 @@ def compare_with_commit_log(
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files in and below ``folder`` as a stream, backlog first."""
     reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", PARQUET_FILES_PER_BATCH).parquet(folder)
 
 
 def row_key() -> Column:

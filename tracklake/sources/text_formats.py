@@ -11,6 +11,9 @@ from tracklake.sources.parquet import FILE_STREAM_OPTIONS
 
 _READ_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
+TEXT_FILES_PER_BATCH = 100_000
+_STREAM_OPTIONS = {**FILE_STREAM_OPTIONS, "maxFilesPerTrigger": str(TEXT_FILES_PER_BATCH)}
+
 # A file with line breaks inside fields is read by one task, so exports are kept to this length.
 _RECORDS_PER_FILE = 1_000_000
 
@@ -30,7 +33,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Like ``read_csv``, as a stream of the folder's present and future files."""
-    return spark.readStream.options(**_READ_OPTIONS, **FILE_STREAM_OPTIONS).csv(folder, schema)
+    return spark.readStream.options(**_READ_OPTIONS | _STREAM_OPTIONS).csv(folder, schema)
+
+
+def stream_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files in and below ``folder`` whose name matches ``pattern``, cut at each line feed."""
+    reader = spark.readStream.options(**_STREAM_OPTIONS)
+    return reader.text(folder, lineSep="\n", pathGlobFilter=pattern)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

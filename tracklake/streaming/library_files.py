@@ -1,4 +1,4 @@
-"""Streams over the library files in a drop folder."""
+"""Streams over arriving library files."""
 
 from collections.abc import Callable
 from functools import partial
@@ -21,11 +21,11 @@ from tracklake.schemas import (
     TIMESTAMP,
     record,
 )
-from tracklake.scratch import checkpoint
+from tracklake.scratch import cached, checkpoint
 from tracklake.sources.batches import batch_name, publish_once, read_batches
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.text_formats import read_csv_export, write_csv
-from tracklake.streaming.drop_folder import Arrivals, DropFolder
+from tracklake.streaming.arrivals import Arrivals, FileSource, watch
 from tracklake.streaming.runner import Running
 
 REJECTED_LINE = record(path=STRING, listener_id=BIGINT, reason=STRING, line=STRING)
@@ -36,23 +36,30 @@ _LISTENER_PICKS = record(
 )
 
 
-def _rejected(lines: DataFrame, reason: str) -> DataFrame:
-    return lines.withColumn("reason", F.lit(reason)).select(REJECTED_LINE.names)
+def _wrong_headers(arrivals: Arrivals) -> DataFrame:
+    report = {"reason": F.lit("bad_header"), "line": F.lit(None).cast(STRING)}
+    return arrivals.refused.withColumns(report).select(REJECTED_LINE.names)
 
 
-def ingest(dropped: DropFolder, out: str, rejects: str, interval: str | None = None) -> Running:
+def _corrupt_lines(arrivals: Arrivals) -> DataFrame:
+    corrupt = arrivals.records.where("corrupt").withColumn("reason", F.lit("corrupt"))
+    return corrupt.select(REJECTED_LINE.names)
+
+
+def ingest(source: FileSource, out: str, rejects: str, interval: str | None = None) -> Running:
     """Land every record of each file with the right header, and report the other files."""
 
     def land(arrivals: Arrivals, batch_id: int) -> None:
-        publish_once(_rejected(arrivals.refused, "bad_header"), rejects, batch_name(batch_id))
+        if not arrivals.refused.isEmpty():
+            publish_once(_wrong_headers(arrivals), rejects, batch_name(batch_id))
         publish_once(arrivals.records.select(BRONZE_SAVED_TRACK.names), out, batch_name(batch_id))
 
-    read = partial(read_batches, dropped.spark, out, BRONZE_SAVED_TRACK)
-    return dropped.watch("*", land, read, out, interval)
+    read = partial(read_batches, source.spark, out, BRONZE_SAVED_TRACK)
+    return watch(source, "", land, read, out, interval)
 
 
 def enrich(
-    dropped: DropFolder,
+    source: FileSource,
     load_catalog: Callable[[], DataFrame],
     out: str,
     rejects: str,
@@ -64,14 +71,13 @@ def enrich(
     """
 
     def export(arrivals: Arrivals, batch_id: int) -> None:
-        corrupt = _rejected(arrivals.records.where("corrupt"), "corrupt")
-        refused = _rejected(arrivals.refused, "bad_header")
-        publish_once(corrupt.union(refused), rejects, batch_name(batch_id))
-        saved = arrivals.records.where("NOT corrupt").select(BRONZE_SAVED_TRACK.names)
+        set_aside = _wrong_headers(arrivals).union(_corrupt_lines(arrivals))
+        publish_once(set_aside, rejects, batch_name(batch_id))
+        saved = cached(arrivals.records.where("NOT corrupt").select(BRONZE_SAVED_TRACK.names))
         publish_once(matching.enrich(saved, load_catalog()), out, batch_name(batch_id), write_csv)
 
-    read = partial(read_csv_export, dropped.spark, out, ENRICHED_SAVED_TRACK)
-    return dropped.watch("*.csv", export, read, out, interval)
+    read = partial(read_csv_export, source.spark, out, ENRICHED_SAVED_TRACK)
+    return watch(source, ".csv", export, read, out, interval)
 
 
 def _superseding(files: DataFrame, table: KeyedTable) -> DataFrame:
@@ -83,14 +89,14 @@ def _superseding(files: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def recommend(
-    dropped: DropFolder, recommender: Recommender, out: str, interval: str | None = None
+    source: FileSource, recommender: Recommender, out: str, interval: str | None = None
 ) -> Running:
     """Keep each listener's recommendations in step with their newest library file.
 
     The table has one row per listener, so a batch replaces only the listeners it brings. A row
     without picks remembers a file that had no known track, which an older one must not override.
     """
-    table = KeyedTable(dropped.spark, out, ["listener_id"], _LISTENER_PICKS)
+    table = KeyedTable(source.spark, out, ["listener_id"], _LISTENER_PICKS)
 
     def refresh(arrivals: Arrivals, batch_id: int) -> None:
         files = checkpoint(_superseding(arrivals.admitted, table))
@@ -106,4 +112,4 @@ def recommend(
         picks = table.read().select("listener_id", "path", F.inline("picks"))
         return picks.select("listener_id", "rank", "path", "id", "name", "artists", "min_dist")
 
-    return dropped.watch("*.csv", refresh, read, out, interval)
+    return watch(source, ".csv", refresh, read, out, interval)

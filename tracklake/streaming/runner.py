@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tracklake.scratch import checkpoint_scope
+from tracklake.scratch import working_scope
 from tracklake.session import default_settings
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.parquet import read_committed
@@ -96,7 +96,7 @@ def for_each_batch(
     """Pass each batch and its id to ``handle``, which after a stop may see the last one again."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with checkpoint_scope(stream.sparkSession):
+        with working_scope():
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)

@@ -1,10 +1,18 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import made_up
+from tracklake.jobs import all_jobs
+from tracklake.scratch import checkpoint
 from tracklake.session import build_session
 
+JOBS_AT_ONCE = 6
+# Thousands of tiny queries never repay the JVM's optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,8 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            # Thousands of tiny queries never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -35,11 +42,40 @@ def odd_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def finished_jobs(request, spark):
+    """Run the jobs of a module's selected tests side by side, since each leaves most cores idle."""
+
+    def run(test, data_dir: str):
+        mark = test.get_closest_marker("job")
+        job = all_jobs()[test.callspec.params.get("name") or mark.args[0]]
+        how = mark.kwargs.get("how", lambda job, *arguments: job(*arguments))
+        return checkpoint(how(job, spark, data_dir))
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {
+            test: pool.submit(run, test, request.getfixturevalue(test.callspec.params["data_dir"]))
+            for test in request.session.items
+            if test.module is request.module and "result" in test.fixturenames
+        }
+
+
+@pytest.fixture
+def result(request, finished_jobs, data_dir):
+    """The output for ``data_dir`` of the job in the test's mark or ``name`` parameter."""
+    return finished_jobs[request.node].result()
+
+
 @pytest.fixture
 def out(tmp_path):
     # The space and the plus sign must survive every conversion between paths and URIs.

@@ -1,25 +1,29 @@
 """The graph and fuzzy-matching jobs against brute force."""
 
+import pytest
+
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.comparison import assert_same_rows, query
 from tracklake.jobs import artists, matching
 
 
-def test_artist_circles(spark, data_dir):
+@pytest.mark.job("artist_circles")
+def test_artist_circles(result, data_dir):
     lineups = grouped(query(data_dir, artists.TRACK_ARTISTS_SQL), "id", "artist_key").values()
     expected = brute_force.components(set().union(*lineups), lineups)
-    assert_same_rows(artists.artist_circles(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
-def test_artist_influence(spark, data_dir):
+@pytest.mark.job("artist_influence")
+def test_artist_influence(result, data_dir):
     pairs = query(data_dir, artists.ARTIST_COLLABORATION_PAIRS_SQL)
     edges = [(pair["artist_a"], pair["artist_b"], pair["n_tracks"]) for pair in pairs]
-    scores = artists.artist_influence(spark, data_dir).collect()
-    assert_same_rows(scores, brute_force.page_rank(edges, iterations=20))
+    assert_same_rows(result.collect(), brute_force.page_rank(edges, iterations=20))
 
 
-def test_recording_groups(spark, data_dir):
+@pytest.mark.job("recording_groups")
+def test_recording_groups(result, data_dir):
     labels = query(
         data_dir,
         f"""SELECT id, join_name, join_artist FROM ({matching.LABELLED_TRACKS_SQL})
@@ -33,10 +37,11 @@ def test_recording_groups(spark, data_dir):
     ]
     ids = {row["id"] for row in labels}
     expected = brute_force.components(ids, grouped(whole, "label", "id").values())
-    assert_same_rows(matching.recording_groups(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
-def test_fuzzy_match_titles(spark, data_dir):
+@pytest.mark.job("fuzzy_match_titles")
+def test_fuzzy_match_titles(result, data_dir):
     by_artist = grouped(query(data_dir, matching.LABELLED_TRACKS_SQL), "join_artist")
     saved = query(data_dir, matching.DEDUP_SAVED_TRACKS_SQL)
     expected = []
@@ -52,4 +57,4 @@ def test_fuzzy_match_titles(spark, data_dir):
         if edits in (1, 2):
             expected.append((title, artist, track_id, name, edits))
     assert expected
-    assert_same_rows(matching.fuzzy_match_titles(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)

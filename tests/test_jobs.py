@@ -4,7 +4,6 @@ import sys
 
 import pytest
 
-from tests import made_up
 from tests.comparison import assert_same_rows, query, records
 from tracklake.jobs import all_jobs
 
@@ -24,18 +23,16 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
-
-
+@pytest.mark.job
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
+def test_job_returns_what_its_sql_states(result, data_dir, name):
     expected = query(data_dir, STATEMENTS[name])
     assert expected
-    assert_same_rows(records(JOBS[name](spark, data_dir)), expected)
+    assert_same_rows(records(result), expected)
 
 
+@pytest.mark.job
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(records(JOBS[name](spark, empty_dir))) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+def test_job_runs_on_empty_tables(result, name):
+    assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)

@@ -30,9 +30,10 @@ def saves_in(data_dir: str, condition: str) -> dict[int, set[str]]:
     return grouped(query(data_dir, f"FROM ({KNOWN_SAVES}) WHERE {condition}"), "listener_id", "id")
 
 
-def test_similar_tracks(spark, data_dir):
+@pytest.mark.job("similar_tracks")
+def test_similar_tracks(result, data_dir):
     tracks = Tracks(data_dir, standardize=True)
-    found = grouped(records(sound.similar_tracks(spark, data_dir)), "id")
+    found = grouped(records(result), "id")
     assert found.keys() == tracks.place.keys()
     close_enough = []
     for track, rows in found.items():
@@ -47,9 +48,10 @@ def test_similar_tracks(spark, data_dir):
     assert np.mean(close_enough) >= 0.97
 
 
-def test_cluster_catalog(spark, data_dir):
+@pytest.mark.job("cluster_catalog")
+def test_cluster_catalog(result, data_dir):
     points = Tracks(data_dir, standardize=True).points
-    rows = by_id(sound.cluster_catalog(spark, data_dir))
+    rows = by_id(result)
     labels = np.array([row["cluster"] for row in rows])
     assert set(labels) == set(range(10))
     assert [row["n_tracks"] for row in rows] == np.bincount(labels)[labels].tolist()
@@ -65,10 +67,11 @@ def test_cluster_catalog(spark, data_dir):
     assert own.sum() <= 1.25 * plain.min(axis=1).sum()
 
 
-def test_choose_cluster_count(spark, data_dir):
+@pytest.mark.job("choose_cluster_count")
+def test_choose_cluster_count(result, data_dir):
     saved = [row["spotify_id"] for row in query(data_dir, "FROM saved_tracks")]
     points = Tracks(data_dir, standardize=True).points_of(saved)
-    models = sorted(sound.choose_cluster_count(spark, data_dir).collect())
+    models = sorted(result.collect())
     assert [(model.k, len(model.centroids)) for model in models] == [(k, k) for k in range(2, 9)]
     for model in models:
         own, next_best = np.sort(distances(points, model.centroids)).T[:2]
@@ -91,9 +94,10 @@ def test_fewer_distinct_tracks_than_clusters(spark, tmp_path):
     assert {row.correlation for row in with_tempo.collect()} == {None}
 
 
-def test_map_catalog_2d(spark, data_dir):
+@pytest.mark.job("map_catalog_2d")
+def test_map_catalog_2d(result, data_dir):
     points = Tracks(data_dir, standardize=True).points
-    rows = by_id(sound.map_catalog_2d(spark, data_dir))
+    rows = by_id(result)
     for name, direction in zip("xy", np.linalg.svd(points, full_matrices=False).Vh):
         signed = direction * np.sign(max(direction, key=abs))
         assert np.allclose([row[name] for row in rows], points @ signed)
@@ -130,7 +134,8 @@ def test_a_lone_track_gets_the_middle_popularity(spark, tmp_path):
     assert sound.predict_popularity(spark, data_dir).first().predicted == 50
 
 
-def test_predict_saves_covers_every_pair_and_beats_popularity(spark, data_dir):
+@pytest.mark.job("predict_saves")
+def test_predict_saves_covers_every_pair_and_beats_popularity(result, data_dir):
     expected = query(
         data_dir,
         f"""WITH saves AS ({KNOWN_SAVES}), early AS (FROM saves WHERE is_early)
@@ -141,7 +146,7 @@ def test_predict_saves_covers_every_pair_and_beats_popularity(spark, data_dir):
         WHERE listener_id IN (
             SELECT listener_id FROM saved_tracks WHERE exported_at >= '2026-01-01 00:00:00Z')""",
     )
-    rows = records(recommendations.predict_saves(spark, data_dir))
+    rows = records(result)
     scores, labels = [row.pop("score") for row in rows], [row["saved_later"] for row in rows]
     assert_same_rows(rows, expected)
     assert all(0 <= score <= 1 for score in scores)
@@ -161,7 +166,8 @@ def test_a_listener_is_scored_without_their_own_later_saves(spark, tmp_path):
     assert [row["score"] for row in after] == pytest.approx([r["score"] for r in before], abs=1e-4)
 
 
-def test_collaborative_recommendations_are_the_true_top_of_their_model(spark, data_dir):
+@pytest.mark.job("recommend_collaborative")
+def test_collaborative_recommendations_are_the_true_top_of_their_model(result, data_dir):
     early = saves_in(data_dir, "is_early")
     ids = sorted(set().union(*early.values()))
     held = np.array([[track in library for track in ids] for library in early.values()], float)
@@ -174,8 +180,7 @@ def test_collaborative_recommendations_are_the_true_top_of_their_model(spark, da
     np.put_along_axis(affinity, beyond, 0, axis=1)
     scores = held @ affinity + holders / len(early)
 
-    offered = recommendations.recommend_collaborative(spark, data_dir)
-    found = grouped(records(offered), "listener_id")
+    found = grouped(records(result), "listener_id")
     assert found.keys() == early.keys()
     for (listener, library), own_scores in zip(early.items(), scores):
         offers = {track: score for track, score in zip(ids, own_scores) if track not in library}
@@ -206,10 +211,11 @@ def test_collaborative_recommendations_hit_later_saves_with_more_variety_than_a_
     assert len({track for _, track in offered}) >= 5 * len({track for _, track in baseline})
 
 
-def test_approx_feature_quantiles(spark, data_dir):
+@pytest.mark.job("approx_feature_quantiles")
+def test_approx_feature_quantiles(result, data_dir):
     with_era = f"SELECT *, release_year::INT annee, {ERA_SQL} era FROM ({CANONICAL_TRACKS_SQL})"
     eras = grouped(query(data_dir, with_era), "era")
-    rows = trends.approx_feature_quantiles(spark, data_dir).collect()
+    rows = result.collect()
     assert sorted(row[:2] for row in rows) == sorted((e, f) for e in eras for f in FEATURES)
     for era, feature, n_tracks, *estimates in rows:
         values = np.sort([track[feature] for track in eras[era]])
@@ -219,12 +225,12 @@ def test_approx_feature_quantiles(spark, data_dir):
             assert np.abs(places - level * n_tracks).min() <= 0.01 * n_tracks + 1
 
 
-def test_artist_audience_is_exact_while_small(spark, data_dir):
+@pytest.mark.job("approx_artist_audience")
+def test_artist_audience_is_exact_while_small(result, data_dir):
     exact = """SELECT lower(trim(artist, ' ')) AS artist_key, count(*) AS n_rows,
         count(DISTINCT listener_id) AS n_listeners, count(DISTINCT nullif(spotify_id, '')) n_tracks
         FROM saved_tracks WHERE artist_key <> '' GROUP BY ALL"""
-    estimated = records(libraries.approx_artist_audience(spark, data_dir))
-    assert_same_rows(estimated, query(data_dir, exact))
+    assert_same_rows(records(result), query(data_dir, exact))
 
 
 def test_large_artist_audience_is_close_and_ignores_repeats(spark, tmp_path):

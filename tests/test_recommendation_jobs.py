@@ -41,9 +41,10 @@ def streamed_recommendations(data_dir: str) -> list[tuple]:
     ]
 
 
-def test_fit_taste_is_settled_and_described_truly(spark, data_dir):
+@pytest.mark.job("fit_taste")
+def test_fit_taste_is_settled_and_described_truly(result, data_dir):
     points = vectors(query(data_dir, SAVED_POINTS))
-    fit = sorted(jobs.fit_taste(spark, data_dir).collect())
+    fit = sorted(result.collect())
     centres = [row.centroid for row in fit]
     assert centres[0][DURATION_AXIS] < centres[1][DURATION_AXIS]
     assert brute_force.gain_from_moving(points, centres) <= 0.002
@@ -84,7 +85,8 @@ def test_recommend_tracks_exports_the_nearest_unsaved(spark, data_dir, out):
     assert [(*line[:3], *map(float, line[3:])) for line in lines] == [row[1:-1] for row in best]
 
 
-def test_fit_listener_tastes(spark, data_dir):
+@pytest.mark.job("fit_listener_tastes")
+def test_fit_listener_tastes(result, data_dir):
     tracks = Tracks(data_dir)
     expected = [
         (listener, *cluster)
@@ -92,7 +94,7 @@ def test_fit_listener_tastes(spark, data_dir):
         if len(tracks.points_of(library))
         for cluster in brute_force.two_means(tracks.points_of(library))
     ]
-    assert_same_rows(jobs.fit_listener_tastes(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
 def test_recommend_per_listener_is_exact_and_stamped(spark, data_dir, out):
@@ -108,9 +110,10 @@ def test_recommend_per_listener_is_exact_and_stamped(spark, data_dir, out):
     assert stamps.collect() == [("2026-03-04", len(expected))]
 
 
-def test_recommend_standardized_finds_nearly_all_true_neighbours(spark, data_dir):
+@pytest.mark.job("recommend_standardized")
+def test_recommend_standardized_finds_nearly_all_true_neighbours(result, data_dir):
     tracks = Tracks(data_dir, standardize=True)
-    found = grouped(records(jobs.recommend_standardized(spark, data_dir)), "listener_id")
+    found = grouped(records(result), "listener_id")
     close_enough = []
     for listener, library in libraries_in(data_dir).items():
         truth, rows = tracks.recommend(library), found.pop(listener, [])
@@ -125,7 +128,8 @@ def test_recommend_standardized_finds_nearly_all_true_neighbours(spark, data_dir
     assert np.mean(close_enough) >= 0.97
 
 
-def test_backtest_recommendations(spark, data_dir):
+@pytest.mark.job("backtest_recommendations")
+def test_backtest_recommendations(result, data_dir):
     tracks, expected = Tracks(data_dir), []
     for listener, rows in grouped(query(data_dir, "FROM saved_tracks"), "listener_id").items():
         snapshots = grouped(rows, "exported_at", "spotify_id")
@@ -136,9 +140,10 @@ def test_backtest_recommendations(spark, data_dir):
             apart = tracks.distances_for(first)[[tracks.place[saved] for saved in later]].mean()
             figures = (len(first), len(later), len(hits), min(hits, default=None), apart)
             expected.append((listener, *figures))
-    assert_same_rows(jobs.backtest_recommendations(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
-def test_stream_recommendations(spark, data_dir):
-    found = jobs.stream_recommendations(spark, data_dir).collect()
+@pytest.mark.job("stream_recommendations")
+def test_stream_recommendations(result, data_dir):
+    found = result.collect()
     assert_same_rows(found, streamed_recommendations(data_dir))

@@ -227,5 +227,7 @@ def test_a_cluster_gets_no_machine_local_fallback():
 def test_default_settings_yield_to_the_session_and_do_not_linger(spark):
     wanted = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
     with default_settings(spark, wanted):
+        with default_settings(spark, wanted):
+            pass
         assert [spark.conf.get(name) for name in wanted] == ["8", "3"]
     assert [spark.conf.get(name, None) for name in wanted] == ["8", None]

@@ -20,12 +20,15 @@ from tracklake.sources.batches import read_batches
 from tracklake.streaming import library_files
 from tracklake.streaming.arrivals import SOLE_LISTENER, DropFolder
 
-# Each streaming job whose result SQL can state, with the table that it streams.
+# The streaming jobs, with the table that each streams.
 STREAMED_TABLES = {
     "ingest_saved_tracks": "saved_files",
     "ingest_saved_archive": "saved_files",
     "enrich_saved_stream": "saved_files",
+    "stream_recommendations": "saved_files",
     "refine_saved_tracks": "saved_tracks",
+    "stream_distinct_saves": "saved_tracks",
+    "stream_song_table": "saved_tracks",
     "stream_current_libraries": "saved_tracks",
     "stream_artist_reach": "saved_tracks",
     "stream_trends_mart": "catalog_files",
@@ -44,42 +47,50 @@ def forget_last_commits(out: str) -> None:
             (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_in_pieces(spark, name: str, streamed: str, folder: Path, out: str):
-    """Run a job after each third of a shuffled table has arrived, crashing after the second."""
-    tables = made_up.odd_tables()
+def run_in_pieces(job, spark, odd_dir: str):
+    """Run a job after each third of a shuffled odd table has arrived, crashing after the second."""
+    tables, streamed = made_up.odd_tables(), STREAMED_TABLES[job.__name__]
     rows = tables.pop(streamed)
-    random.Random(name).shuffle(rows)
-    made_up.write_tables(folder, **tables)
+    random.Random(job.__name__).shuffle(rows)
+    data_dir = made_up.write_tables(f"{odd_dir}-{job.__name__}", **tables)
     for piece in range(3):
-        data_dir = made_up.write_tables(folder, **{streamed: rows[piece::3]})
-        result = JOBS[name](spark, data_dir, out)
+        made_up.write_tables(data_dir, **{streamed: rows[piece::3]})
+        result = job(spark, data_dir, f"{data_dir}/lake a+b")
         if piece == 1:
-            forget_last_commits(out)
+            forget_last_commits(data_dir)
     return result
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_pieces_and_a_crash_change_nothing(spark, odd_dir, tmp_path, out, name):
-    result = run_in_pieces(spark, name, STREAMED_TABLES[name], tmp_path, out)
-    assert_same_rows(records(result), query(odd_dir, STATEMENTS[name]))
+odd_tables_only = pytest.mark.parametrize("data_dir", ["odd_dir"], indirect=True)
 
 
-def test_recommendations_follow_the_newest_file_in_any_order(spark, odd_dir, tmp_path, out):
-    result = run_in_pieces(spark, "stream_recommendations", "saved_files", tmp_path, out)
-    assert_same_rows(result.collect(), streamed_recommendations(odd_dir))
+@odd_tables_only
+@pytest.mark.job(how=run_in_pieces)
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name in STATEMENTS])
+def test_pieces_and_a_crash_change_nothing(result, data_dir, name):
+    assert_same_rows(records(result), query(data_dir, STATEMENTS[name]))
 
 
-def test_each_save_is_announced_once(spark, odd_dir, tmp_path, out):
-    announced = run_in_pieces(spark, "stream_distinct_saves", "saved_tracks", tmp_path, out)
+@odd_tables_only
+@pytest.mark.job("stream_recommendations", how=run_in_pieces)
+def test_recommendations_follow_the_newest_file_in_any_order(result, data_dir):
+    assert_same_rows(result.collect(), streamed_recommendations(data_dir))
+
+
+@odd_tables_only
+@pytest.mark.job("stream_distinct_saves", how=run_in_pieces)
+def test_each_save_is_announced_once(result, odd_dir):
     saves = "SELECT listener_id, spotify_id, exported_at FROM saved_tracks WHERE spotify_id <> ''"
     sightings = {tuple(row.values()) for row in query(odd_dir, saves)}
-    announced = [tuple(row.values()) for row in records(announced)]
+    announced = [tuple(row.values()) for row in records(result)]
     assert set(announced) <= sightings
     assert sorted(row[:2] for row in announced) == sorted({row[:2] for row in sightings})
 
 
-def test_each_unseen_song_is_inserted_once(spark, odd_dir, tmp_path, out):
-    songs = records(run_in_pieces(spark, "stream_song_table", "saved_tracks", tmp_path, out))
+@odd_tables_only
+@pytest.mark.job("stream_song_table", how=run_in_pieces)
+def test_each_unseen_song_is_inserted_once(result, odd_dir):
+    songs = records(result)
     found = grouped(songs, "is_new")
     expected = grouped(query(odd_dir, INSERT_NEW_SONGS_SQL), "is_new")
     assert_same_rows(found[False], expected[False])

@@ -1,7 +1,10 @@
 """Session set-up. Jobs run in any session; these settings only make them run better."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_defaults_lock = RLock()
+_default_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,12 +45,18 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those of ``settings`` that the session leaves unset, while any such block is open."""
+    with _defaults_lock:
+        users = _default_users.setdefault(spark, Counter())
+        applied = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        users.update(applied)
+        for name in applied:
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            users.subtract(applied)
+            for name in applied:
+                if not users[name]:
+                    spark.conf.unset(name)

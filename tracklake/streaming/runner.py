@@ -7,6 +7,7 @@ until it is stopped.
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# PySpark sets up its batch callbacks on first use, which two threads must not do at once.
+_callback_lock = Lock()
+
 
 class Running:
     """The started queries of one job, and the way to ``read`` what they have stored so far."""
@@ -99,7 +103,8 @@ def for_each_batch(
         with working_scope():
             handle(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    with _callback_lock:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     return _start(stream.sparkSession, writer, read, out, interval)
 
 

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
+            # A join that has lost its condition then fails instead of multiplying its inputs.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

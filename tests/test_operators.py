@@ -1,7 +1,8 @@
 """The operators against brute force, with hot keys and with their data spread over partitions."""
 
 import random
-from itertools import combinations, pairwise, product
+from itertools import combinations, groupby, islice, pairwise, permutations, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,13 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert max(loads) < sum(loads) / 4
 
 
+@pytest.mark.parametrize("side", [20, 1000])
+def test_tiled_join_shuffles_each_side_once(spark, side):
+    left, right = (spark.range(600).selectExpr("id % 9 AS k", f"id AS {name}") for name in "ab")
+    plan = final_plan(joins.tiled_join(left, right.where("b > 5"), ["k"], side))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = list(range(3000))
     random.Random(1).shuffle(nodes)
@@ -130,16 +138,29 @@ def members(spark, sets):
     return table(spark, rows, "set_id element")
 
 
-def test_pairs_sharing_several(spark, sets):
-    pairs = combinations(enumerate(sets), 2)
-    shared = [(a, b, len(x), len(y), len(x & y)) for (a, x), (b, y) in pairs]
-    found = overlap.pairs_sharing_several(members(spark, sets))
-    assert_same_rows(found.collect(), [pair for pair in shared if pair[-1] >= 2])
+@pytest.mark.parametrize("hub_frequency", [1000, 60, 0])
+def test_frequent_partners_include_the_best_at_their_true_counts(spark, sets, hub_frequency):
+    pairs = permutations(enumerate(sets), 2)
+    truth = {(a, len(x), b, len(y), len(x & y)) for (a, x), (b, y) in pairs if len(x & y) >= 2}
+
+    def best_three(rows) -> list[tuple]:
+        ranked = sorted(rows, key=lambda row: (row[0], -row[4], row[2]))
+        return [row for _, own in groupby(ranked, itemgetter(0)) for row in islice(own, 3)]
+
+    partners = overlap.frequent_partners(members(spark, sets), 3, ["set_id_b"], hub_frequency)
+    found = list(map(tuple, partners.collect()))
+    assert set(found) <= truth and len(set(found)) == len(found)
+    assert best_three(found) == best_three(truth)
+    if hub_frequency > len(sets):
+        assert set(found) == truth
 
 
-def test_an_element_in_every_set_pairs_nothing(spark):
-    rows = spark.range(100_000).selectExpr("id set_id", "explode(array(-1, id DIV 2)) element")
-    assert overlap.pairs_sharing_several(rows).count() == 50_000
+@pytest.mark.parametrize("hubs, partners_each", [("-1", 1), ("-1, -2, -3", 5)])
+def test_elements_in_every_set_are_not_expanded_into_pairs(spark, hubs, partners_each):
+    elements = f"explode(array({hubs}, id DIV 2)) AS element"
+    rows = spark.range(100_000).selectExpr("id AS set_id", elements)
+    found = overlap.frequent_partners(rows, 3, ["set_id_b"])
+    assert found.count() == pytest.approx(100_000 * partners_each, abs=10)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

@@ -85,6 +85,18 @@ def test_recommend_tracks_exports_the_nearest_unsaved(spark, data_dir, out):
     assert [(*line[:3], *map(float, line[3:])) for line in lines] == [row[1:-1] for row in best]
 
 
+def test_standardizing_lets_sound_outweigh_length(spark, tmp_path):
+    catalog = [
+        made_up.track("saved", duration_ms=200_000),
+        made_up.track("saved", id="same sound", duration_ms=210_000),
+        made_up.track("same length", duration_ms=200_000),
+    ]
+    saved = made_up.snapshot(1, 0, "saved")
+    data_dir = made_up.write_tables(tmp_path, track_catalog=catalog, saved_tracks=saved)
+    assert jobs.recommend_tracks(spark, data_dir, n=1).first().id == "same length"
+    assert jobs.recommend_tracks(spark, data_dir, n=1, standardize=True).first().id == "same sound"
+
+
 @pytest.mark.job("fit_listener_tastes")
 def test_fit_listener_tastes(result, data_dir):
     tracks = Tracks(data_dir)

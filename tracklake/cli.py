@@ -47,6 +47,8 @@ def _instant(text: str) -> datetime:
 
 
 def _argument_kind(annotation: type) -> dict:
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is Literal:
         return {"choices": get_args(annotation)}
     kind = (get_args(annotation) or [annotation])[0]

@@ -2,11 +2,12 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import run_stamp
 from tracklake.jobs.catalog import CLEAN_CATALOG_SQL, HAS_FEATURES_SQL, canonical_tracks
+from tracklake.operators.linear import standardized_vector
 from tracklake.plans import catalog, libraries, matching, personal, predictions, taste
 from tracklake.plans.personal import Recommender
 from tracklake.plans.predictions import DEFAULT_CUT
@@ -23,11 +24,13 @@ from tracklake.streaming.arrivals import DropFolder
 from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
 
 
-def _points_and_candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _points_and_candidates(
+    spark: SparkSession, data_dir: str, vector: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     saved = read_table(spark, data_dir, "saved_tracks")
     raw = read_table(spark, data_dir, "track_catalog")
     candidates = matching.unsaved(catalog.clean(raw), matching.saved_ids(saved))
-    return taste.saved_points(saved, raw), candidates
+    return taste.saved_points(saved, raw, vector), candidates
 
 
 def _libraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +75,16 @@ def recommend_tracks(
     run_date: date | None = None,
     k: int = N_TASTES,
     n: int = N_RECOMMENDATIONS,
+    standardize: bool = False,
 ) -> DataFrame:
-    """Cluster all saved tracks into tastes and export the unsaved tracks nearest to them."""
-    points, candidates = _points_and_candidates(spark, data_dir)
-    best = checkpoint(taste.nearest(candidates, taste.fit(points, k), n))
+    """Cluster all saved tracks into tastes and export the unsaved tracks nearest to them.
+
+    With ``standardize``, features are first scaled by their spread in the catalog.
+    """
+    tracks = canonical_tracks(spark, data_dir)
+    vector = standardized_vector(tracks, FEATURES) if standardize else None
+    points, candidates = _points_and_candidates(spark, data_dir, vector)
+    best = checkpoint(taste.nearest(candidates, taste.fit(points, k), n, vector))
     export_recommendations(best, f"{output_root(spark, out)}/exports", run_date)
     return best
 

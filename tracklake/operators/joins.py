@@ -4,8 +4,10 @@ Whether an input is broadcast is left to Spark, which does so only if it has fou
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.scratch import checkpoint
@@ -110,24 +112,31 @@ def tile(
 
     Both results gain the ``TILE`` columns and are partitioned by key and tile. Any left and right
     row of one key meet in exactly one tile, and rows equal in their salt columns stay together.
-    Only the rows of crowded keys are copied. Both inputs are read twice.
+    Only the rows of crowded keys are copied, and not even those if they also have values for the
+    other side's salt columns: they then meet just the rows with those values. Both inputs are
+    read twice.
     """
     crowded = _crowded_keys(left, right, on, side)
 
-    def spread(rows: DataFrame, salt: Sequence[str], split: str, copied: str) -> DataFrame:
-        if crowded is None:
-            tiled = rows.withColumns(dict.fromkeys(TILE, F.lit(0)))
-        else:
-            splits, copies = (F.greatest(f"{axis}s", F.lit(1)) for axis in (split, copied))
-            tiled = rows.join(crowded, list(on), "left").select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*salt), splits).alias(split),
-                F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied),
-            )
-        return tiled.repartition(shuffle_width(rows.sparkSession), *on, *TILE)
-
-    row, column = TILE
-    return spread(left, left_salt, row, column), spread(right, right_salt, column, row)
+    def positions(rows: DataFrame, axis: str, salt: Sequence[str]) -> Column:
+        count = F.greatest(f"{axis}s", F.lit(1))
+        every = F.sequence(F.lit(0), count - 1)
+        if not set(salt) <= set(rows.columns):
+            return every
+        has_salt = reduce(or_, (F.col(name).isNotNull() for name in salt))
+        return F.when(has_salt, F.array(F.pmod(F.xxhash64(*salt), count))).otherwise(every)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        # A literal zero would be folded out of the join keys, and the rows shuffled a second time.
+        tiled = rows.withColumns(dict.fromkeys(TILE, F.xxhash64(*on) % 1))
+        if crowded is not None:
+            tiled = tiled.join(crowded, list(on), "left")
+            for axis, salt in zip(TILE, (left_salt, right_salt)):
+                tiled = tiled.withColumn(axis, F.explode(positions(rows, axis, salt)))
+        width = shuffle_width(rows.sparkSession)
+        return tiled.select(*rows.columns, *TILE).repartition(width, *on, *TILE)
+
+    return spread(left), spread(right)
 
 
 def tiled_join(

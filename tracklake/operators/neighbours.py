@@ -55,8 +55,8 @@ def _shortlists(
     """Places in the query-by-point matrix that include each query's ``k`` nearest points.
 
     Points beyond the query's bound and ``barred`` places, which are sorted, are left out. With
-    the norms appended to the vectors, one matrix product gives all distances. It rounds worse
-    than subtracting does, hence the margins.
+    the norms appended to the vectors, one matrix product gives all distances. It is less
+    precise than subtracting, hence the margins.
     """
     centre = points.mean(axis=0)
     points, anchors = points - centre, anchors - centre
@@ -139,6 +139,7 @@ class NeighbourIndex:
         # No cut separates equal points, so a large group of them would be compared with every
         # query. Only its least ids can win: k of them, and one more for each that an owner bars.
         # The few owners who bar too many for that are searched against all points.
+        queries = checkpoint(queries)
         needs = checkpoint(
             barred.groupBy("owner", "twins")
             .agg((k + F.count("*")).alias("need"))
@@ -152,8 +153,8 @@ class NeighbourIndex:
         found = self._search(queries.join(hoarders, "owner", "anti"), barred, thinned, k, reach)
         if hoarders.isEmpty():
             return found
-        others = queries.join(hoarders, "owner", "semi")
-        return found.union(self._search(others, barred, self._points, k, reach))
+        queries, barred = (lookup(rows, hoarders, ["owner"], "semi") for rows in (queries, barred))
+        return found.union(self._search(queries, barred, self._points, k, reach))
 
     def _search(
         self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int, reach: float

@@ -8,13 +8,17 @@ paired through it; it is only looked up for pairs that rarer elements have propo
 The input is always a table of distinct ``set_id`` and ``element`` rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup, tiled_join
-from tracklake.operators.ranking import number_within
+from tracklake.operators.ranking import number_within, top_per_group
 from tracklake.scratch import checkpoint
 
+HUB_FREQUENCY = 2000
+_MAX_HUBS = 63
+_SET = ["set_id", "size", "hubs"]
+
 # Keeps a product such as 0.1 * 30 from being rounded up to the next whole number.
 _TOLERANCE = 1e-9
 
@@ -29,37 +33,95 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return lookup(members, frequencies, ["element"])
 
 
-def pairs_sharing_several(members: DataFrame) -> DataFrame:
-    """The sets ``set_id_a < set_id_b`` with two or more ``n_shared`` elements, and their sizes.
+def _hub_bit(placed: DataFrame, hub_frequency: int) -> Column:
+    """A bit of its own for each of the commonest elements above ``hub_frequency``; else 0."""
+    common = placed.where(F.col("frequency") > hub_frequency).select("frequency", "element")
+    hubs = common.distinct().orderBy(F.desc("frequency"), F.desc("element")).take(_MAX_HUBS)
+    bits = [F.when(F.col("element") == hub.element, 1 << place) for place, hub in enumerate(hubs)]
+    return F.coalesce(*bits, F.lit(0))
+
+
+def _pairs_beyond_hubs(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs, in both directions, that share two or more elements of which one is no hub.
 
-    Each set drops its commonest element. Of the two elements that a pair has dropped only the
-    earlier can be in both sets, so one lookup completes the count. ``members`` is read repeatedly.
+    Each set drops its hubs and its last element. Shared hubs are counted from the bit masks, and
+    of two last elements only the earlier can be in both sets, so one lookup completes the count.
     """
-    placed = checkpoint(_with_frequency(members))
-    sets = placed.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.max(F.struct("frequency", "element")).alias("last")
-    )
+    ordinary = placed.where("hub = 0 AND frequency > 1")
     prefixes = checkpoint(
-        lookup(placed, sets, ["set_id"])
-        .where("frequency > 1 AND element <> last.element")
-        .selectExpr("element", "set_id", "size", "last.frequency", "last.element AS dropped")
+        lookup(ordinary, sets, ["set_id"])
+        .where("element <> last.element")
+        .selectExpr("element", *_SET, "last.frequency", "last.element AS last")
     )
-    a_first = "if(frequency_a = frequency_b, dropped_a < dropped_b, frequency_a < frequency_b)"
-    pair = ["set_id_a", "set_id_b", "size_a", "size_b"]
+    a, b = ([f"{name}_{side}" for name in _SET] for side in "ab")
+    a_ends_first = "if(frequency_a = frequency_b, last_a < last_b, frequency_a < frequency_b)"
     proposed = (
         tiled_join(_side(prefixes, "a", "element"), _side(prefixes, "b", "element"), ["element"])
         .where("set_id_a < set_id_b")
-        .withColumn("ask_b", F.expr(a_first))
-        .groupBy(*pair, "ask_b", F.expr("if(ask_b, dropped_a, dropped_b)").alias("element"))
+        .withColumn("ask_b", F.expr(a_ends_first))
+        .groupBy(*a, *b, "ask_b", F.expr("if(ask_b, last_a, last_b)").alias("element"))
         .count()
         .withColumn("set_id", F.expr("if(ask_b, set_id_b, set_id_a)"))
     )
-    held = members.select("set_id", "element", F.lit(1).alias("held"))
+    held = ordinary.select("set_id", "element", F.lit(1).alias("held"))
+    both_ways = """stack(2, set_id_a, size_a, set_id_b, size_b, set_id_b, size_b, set_id_a, size_a)
+        AS (set_id_a, size_a, set_id_b, size_b)"""
     return (
         lookup(proposed, held, ["set_id", "element"], "left")
-        .selectExpr(*pair, "count + coalesce(held, 0) AS n_shared")
+        .withColumn("n_shared", F.expr("count + coalesce(held, 0) + bit_count(hubs_a & hubs_b)"))
+        .where("n_shared >= 2")
+        .selectExpr(both_ways, "n_shared")
+    )
+
+
+def _leaders_by_hubs(placed: DataFrame, sets: DataFrame, n: int, ties: list[str]) -> DataFrame:
+    """For each set, its first ``n`` or so partners at each count of two or more shared hubs.
+
+    Sets with the same hubs are interchangeable here, so one asks for all and only the first few
+    can be chosen. One more than ``n`` is kept, since a set may find itself.
+    """
+    sets = sets.select(_SET).where("bit_count(hubs) > 1")
+    leaders = top_per_group(_side(sets, "b"), ["hubs_b"], ties, n + 1).drop("rank")
+    offers = checkpoint(
+        leaders.join(placed.where("hub > 0").selectExpr("set_id AS set_id_b", "hub"), "set_id_b")
+    )
+    askers = offers.selectExpr("hubs_b AS hubs_a", "hub").distinct()
+    counted = (
+        tiled_join(askers, offers, ["hub"])
+        .groupBy("hubs_a", "set_id_b", "size_b")
+        .agg(F.count("*").alias("n_shared"))
         .where("n_shared >= 2")
     )
+    best = top_per_group(counted, ["hubs_a", "n_shared"], ties, n + 1).drop("rank")
+    return lookup(_side(sets, "a"), best, ["hubs_a"]).where("set_id_a <> set_id_b").drop("hubs_a")
+
+
+def frequent_partners(
+    members: DataFrame, n: int, ties: list[str], hub_frequency: int = HUB_FREQUENCY
+) -> DataFrame:
+    """Pairs of sets ``a`` and ``b``, with their ``size`` and two or more ``n_shared`` elements.
+
+    They include each set's best ``n`` partners in any ranking that favours more shared elements
+    and orders equal counts by the columns ``ties``. Hubs, the elements in a great many sets, pair
+    nothing up directly. ``members`` is read repeatedly.
+    """
+    placed = checkpoint(_with_frequency(members))
+    placed = placed.withColumn("hub", _hub_bit(placed, hub_frequency))
+    sets = checkpoint(
+        placed.groupBy("set_id").agg(
+            F.count("*").alias("size"),
+            F.bit_or("hub").alias("hubs"),
+            F.max(F.struct("frequency", "element")).alias("last"),
+        )
+    )
+    pairs = _pairs_beyond_hubs(placed, sets)
+    if sets.where("bit_count(hubs) > 1").isEmpty():
+        return pairs
+    return (
+        pairs.unionByName(_leaders_by_hubs(placed, sets, n, ties))
+        .groupBy("set_id_a", "size_a", "set_id_b", "size_b")
+        .agg(F.max("n_shared").alias("n_shared"))
+    )
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:

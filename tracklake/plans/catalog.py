@@ -1,6 +1,6 @@
 """From the raw track catalog to the clean one, and on to one row per track."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.payloads import later_lines, with_csv_fields
@@ -46,9 +46,10 @@ def canonical(raw: DataFrame) -> DataFrame:
     return first_per_group(complete_rows(raw).select(CLEAN_COLUMNS), ["id"], _preference())
 
 
-def feature_rows(rows: DataFrame) -> DataFrame:
-    """The ``id`` and ``features`` of each row that lacks no feature."""
-    return rows.dropna(subset=list(FEATURES)).select("id", feature_vector())
+def feature_rows(rows: DataFrame, vector: Column | None = None) -> DataFrame:
+    """The ``id`` and ``features`` of each row that lacks none: unscaled, or as ``vector``."""
+    vector = feature_vector() if vector is None else vector
+    return rows.dropna(subset=list(FEATURES)).select("id", vector)
 
 
 def rejects(raw: DataFrame) -> DataFrame:

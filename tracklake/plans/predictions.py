@@ -112,8 +112,8 @@ def _affinities(libraries: DataFrame) -> DataFrame:
     """The model: each track's closest partners by a shrunk, asymmetric cosine of their holders."""
     scale = F.pow("n_own", 1 - POPULARITY_DISCOUNT) * F.pow("n_other", POPULARITY_DISCOUNT)
     affinity = F.col("n_both") / (scale + SHRINKAGE)
-    weighted = held_together(libraries).withColumn("affinity", affinity)
-    order = [F.desc("affinity"), "other_id"]
+    pairs = held_together(libraries, MODEL_NEIGHBOURS, rarest_first=True)
+    weighted, order = pairs.withColumn("affinity", affinity), [F.desc("affinity"), "other_id"]
     return top_per_group(weighted, ["spotify_id"], order, MODEL_NEIGHBOURS)
 
 

@@ -1,9 +1,9 @@
 """One taste model for all saved tracks together, and the recommendations it gives.
 
-Features are unscaled here, so duration, in milliseconds, outweighs the others.
+Features are unscaled unless a ``vector`` says otherwise, so duration outweighs the others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.vectors import (
@@ -27,10 +27,10 @@ TRACK_DETAILS = ["id", "name", "artists", "valence", "energy", "danceability", "
 RECOMMENDATION = [*TRACK_DETAILS, "min_dist"]
 
 
-def saved_points(saved: DataFrame, catalog: DataFrame) -> DataFrame:
+def saved_points(saved: DataFrame, catalog: DataFrame, vector: Column | None = None) -> DataFrame:
     """The sound of everything saved, weighted by how often. Repeats are counted before the join."""
     saves = saved.groupBy(F.col("spotify_id").alias("id")).agg(F.count("*").alias("n_saves"))
-    listings = feature_rows(catalog).groupBy("id", "features").count()
+    listings = feature_rows(catalog, vector).groupBy("id", "features").count()
     joined = lookup(listings, saves, ["id"])
     return checkpoint(distinct_points(joined, F.col("n_saves") * F.col("count")))
 
@@ -61,9 +61,10 @@ def split_by_duration(points: DataFrame) -> Vectors:
     return [centroid for _, centroid in sorted(halves)]
 
 
-def _scored(candidates: DataFrame, centroids: Vectors) -> DataFrame:
+def _scored(candidates: DataFrame, centroids: Vectors, vector: Column | None = None) -> DataFrame:
     """Add ``dist0``, ``dist1`` and so on, and ``min_dist``. Without a centroid no row is left."""
-    scored = candidates.where(F.lit(bool(centroids))).select("*", feature_vector())
+    vector = feature_vector() if vector is None else vector
+    scored = candidates.where(F.lit(bool(centroids))).select("*", vector)
     names = [f"dist{cluster}" for cluster in range(max(len(centroids), N_TASTES))]
     model = constant(centroids, VECTORS)
     scored = scored.withColumns({name: F.get(model, place) for place, name in enumerate(names)})
@@ -77,8 +78,13 @@ def rank_all(candidates: DataFrame, centroids: Vectors) -> DataFrame:
     return number_rows(scored, ["min_dist", "id", "dist0", "dist1"], "rank")
 
 
-def nearest(candidates: DataFrame, centroids: Vectors, n: int = N_RECOMMENDATIONS) -> DataFrame:
+def nearest(
+    candidates: DataFrame,
+    centroids: Vectors,
+    n: int = N_RECOMMENDATIONS,
+    vector: Column | None = None,
+) -> DataFrame:
     """The ``n`` candidates nearest to any centroid, each with the model that chose it."""
-    scored = _scored(candidates, centroids).select(RECOMMENDATION)
+    scored = _scored(candidates, centroids, vector).select(RECOMMENDATION)
     best = top_rows(scored, ["min_dist", *TRACK_DETAILS], n)
     return best.withColumn("centroids", constant(centroids, VECTORS))

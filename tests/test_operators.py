@@ -1,8 +1,7 @@
 """The operators against brute force, with hot keys and with their data spread over partitions."""
 
 import random
-from itertools import combinations, groupby, islice, pairwise, permutations, product
-from operator import itemgetter
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -138,29 +137,25 @@ def members(spark, sets):
     return table(spark, rows, "set_id element")
 
 
-@pytest.mark.parametrize("hub_frequency", [1000, 60, 0])
-def test_frequent_partners_include_the_best_at_their_true_counts(spark, sets, hub_frequency):
-    pairs = permutations(enumerate(sets), 2)
-    truth = {(a, len(x), b, len(y), len(x & y)) for (a, x), (b, y) in pairs if len(x & y) >= 2}
-
-    def best_three(rows) -> list[tuple]:
-        ranked = sorted(rows, key=lambda row: (row[0], -row[4], row[2]))
-        return [row for _, own in groupby(ranked, itemgetter(0)) for row in islice(own, 3)]
-
-    partners = overlap.frequent_partners(members(spark, sets), 3, ["set_id_b"], hub_frequency)
-    found = list(map(tuple, partners.collect()))
-    assert set(found) <= truth and len(set(found)) == len(found)
-    assert best_three(found) == best_three(truth)
-    if hub_frequency > len(sets):
-        assert set(found) == truth
-
-
-@pytest.mark.parametrize("hubs, partners_each", [("-1", 1), ("-1, -2, -3", 5)])
-def test_elements_in_every_set_are_not_expanded_into_pairs(spark, hubs, partners_each):
+@pytest.mark.parametrize("hub_frequency, by_share", [(1000, False), (60, True), (0, False)])
+def test_best_partners_are_exact_with_and_without_hubs(spark, sets, hub_frequency, by_share):
+    expected = []
+    for a, own in enumerate(sets):
+        shared = {b: len(own & other) for b, other in enumerate(sets) if b != a}
+        scores = {b: n / len(sets[b]) if by_share else n for b, n in shared.items() if n >= 2}
+        best = sorted(scores, key=lambda b: -scores[b])[:3]
+        expected += [(a, rank, b, len(own), shared[b], scores[b]) for rank, b in enumerate(best, 1)]
+    score = F.expr("n_shared / size_b") if by_share else None
+    found = overlap.best_partners(members(spark, sets), 3, score, hub_frequency)
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("hubs, counts", [("-1", [2]), ("-1, -2, -3", [4, 3, 3])])
+def test_elements_in_every_set_are_not_expanded_into_pairs(spark, hubs, counts):
     elements = f"explode(array({hubs}, id DIV 2)) AS element"
-    rows = spark.range(100_000).selectExpr("id AS set_id", elements)
-    found = overlap.frequent_partners(rows, 3, ["set_id_b"])
-    assert found.count() == pytest.approx(100_000 * partners_each, abs=10)
+    found = overlap.best_partners(spark.range(100_000).selectExpr("id AS set_id", elements), 3)
+    tally = found.groupBy("rank", "n_shared").count().collect()
+    assert sorted(tally) == [(rank, count, 100_000) for rank, count in enumerate(counts, 1)]
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup, tiled_join
-from tracklake.operators.ranking import number_within, top_per_group
+from tracklake.operators.ranking import number_rows, number_within, top_per_group
 from tracklake.scratch import checkpoint
 
 HUB_FREQUENCY = 2000
 _MAX_HUBS = 63
-_SET = ["set_id", "size", "hubs"]
+_SET = ["code", "size", "hubs"]
 
 # Keeps a product such as 0.1 * 30 from being rounded up to the next whole number.
 _TOLERANCE = 1e-9
@@ -33,95 +33,94 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return lookup(members, frequencies, ["element"])
 
 
-def _hub_bit(placed: DataFrame, hub_frequency: int) -> Column:
+def _hub_bit(members: DataFrame, hub_frequency: int) -> Column:
     """A bit of its own for each of the commonest elements above ``hub_frequency``; else 0."""
-    common = placed.where(F.col("frequency") > hub_frequency).select("frequency", "element")
+    common = members.where(F.col("frequency") > hub_frequency).select("frequency", "element")
     hubs = common.distinct().orderBy(F.desc("frequency"), F.desc("element")).take(_MAX_HUBS)
     bits = [F.when(F.col("element") == hub.element, 1 << place) for place, hub in enumerate(hubs)]
     return F.coalesce(*bits, F.lit(0))
 
 
-def _pairs_beyond_hubs(placed: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_beyond_hubs(members: DataFrame) -> DataFrame:
     """The pairs, in both directions, that share two or more elements of which one is no hub.
 
     Each set drops its hubs and its last element. Shared hubs are counted from the bit masks, and
     of two last elements only the earlier can be in both sets, so one lookup completes the count.
     """
-    ordinary = placed.where("hub = 0 AND frequency > 1")
-    prefixes = checkpoint(
-        lookup(ordinary, sets, ["set_id"])
-        .where("element <> last.element")
-        .selectExpr("element", *_SET, "last.frequency", "last.element AS last")
-    )
+    ordinary = members.where("hub = 0")
+    prefixes = ordinary.where("element <> last.element").select("element", *_SET, "last")
     a, b = ([f"{name}_{side}" for name in _SET] for side in "ab")
-    a_ends_first = "if(frequency_a = frequency_b, last_a < last_b, frequency_a < frequency_b)"
     proposed = (
         tiled_join(_side(prefixes, "a", "element"), _side(prefixes, "b", "element"), ["element"])
-        .where("set_id_a < set_id_b")
-        .withColumn("ask_b", F.expr(a_ends_first))
-        .groupBy(*a, *b, "ask_b", F.expr("if(ask_b, last_a, last_b)").alias("element"))
+        .where("code_a < code_b")
+        .withColumn("code", F.expr("if(last_a < last_b, code_b, code_a)"))
+        .groupBy(*a, *b, "code", F.least("last_a", "last_b")["element"].alias("element"))
         .count()
-        .withColumn("set_id", F.expr("if(ask_b, set_id_b, set_id_a)"))
     )
-    held = ordinary.select("set_id", "element", F.lit(1).alias("held"))
-    both_ways = """stack(2, set_id_a, size_a, set_id_b, size_b, set_id_b, size_b, set_id_a, size_a)
-        AS (set_id_a, size_a, set_id_b, size_b)"""
+    held = ordinary.select("code", "element", F.lit(1).alias("held"))
+    both_ways = """stack(2, code_a, size_a, code_b, size_b, code_b, size_b, code_a, size_a)
+        AS (code_a, size_a, code_b, size_b)"""
     return (
-        lookup(proposed, held, ["set_id", "element"], "left")
+        lookup(proposed, held, ["code", "element"], "left")
         .withColumn("n_shared", F.expr("count + coalesce(held, 0) + bit_count(hubs_a & hubs_b)"))
         .where("n_shared >= 2")
         .selectExpr(both_ways, "n_shared")
     )
 
 
-def _leaders_by_hubs(placed: DataFrame, sets: DataFrame, n: int, ties: list[str]) -> DataFrame:
-    """For each set, its first ``n`` or so partners at each count of two or more shared hubs.
+def _leaders_by_hubs(members: DataFrame, sets: DataFrame, n: int, ties: list[str]) -> DataFrame:
+    """For each of ``sets``, its first partners at each count of two or more shared hubs.
 
     Sets with the same hubs are interchangeable here, so one asks for all and only the first few
     can be chosen. One more than ``n`` is kept, since a set may find itself.
     """
-    sets = sets.select(_SET).where("bit_count(hubs) > 1")
     leaders = top_per_group(_side(sets, "b"), ["hubs_b"], ties, n + 1).drop("rank")
-    offers = checkpoint(
-        leaders.join(placed.where("hub > 0").selectExpr("set_id AS set_id_b", "hub"), "set_id_b")
-    )
-    askers = offers.selectExpr("hubs_b AS hubs_a", "hub").distinct()
+    hubs = members.where("hub > 0").selectExpr("code AS code_b", "hub")
+    offers = checkpoint(leaders.join(hubs, "code_b"))
     counted = (
-        tiled_join(askers, offers, ["hub"])
-        .groupBy("hubs_a", "set_id_b", "size_b")
+        tiled_join(offers.selectExpr("hubs_b AS hubs_a", "hub").distinct(), offers, ["hub"])
+        .groupBy("hubs_a", "code_b", "size_b")
         .agg(F.count("*").alias("n_shared"))
         .where("n_shared >= 2")
     )
     best = top_per_group(counted, ["hubs_a", "n_shared"], ties, n + 1).drop("rank")
-    return lookup(_side(sets, "a"), best, ["hubs_a"]).where("set_id_a <> set_id_b").drop("hubs_a")
+    return lookup(_side(sets, "a"), best, ["hubs_a"]).where("code_a <> code_b").drop("hubs_a")
 
 
-def frequent_partners(
-    members: DataFrame, n: int, ties: list[str], hub_frequency: int = HUB_FREQUENCY
+def best_partners(
+    members: DataFrame, n: int, score: Column | None = None, hub_frequency: int = HUB_FREQUENCY
 ) -> DataFrame:
-    """Pairs of sets ``a`` and ``b``, with their ``size`` and two or more ``n_shared`` elements.
+    """For each ``set_id_a``, the best ``n`` sets ``set_id_b`` that share two or more elements.
 
-    They include each set's best ``n`` partners in any ranking that favours more shared elements
-    and orders equal counts by the columns ``ties``. Hubs, the elements in a great many sets, pair
-    nothing up directly. ``members`` is read repeatedly.
+    Partners get their ``rank`` by ``n_shared``, or by a ``score`` that rises with ``n_shared``,
+    falls with ``size_b`` and may use ``size_a``. Ties go to the least id. Hubs, the elements in a
+    great many sets, pair nothing up directly. ``members`` is read repeatedly.
     """
-    placed = checkpoint(_with_frequency(members))
-    placed = placed.withColumn("hub", _hub_bit(placed, hub_frequency))
-    sets = checkpoint(
-        placed.groupBy("set_id").agg(
-            F.count("*").alias("size"),
-            F.bit_or("hub").alias("hubs"),
-            F.max(F.struct("frequency", "element")).alias("last"),
-        )
-    )
-    pairs = _pairs_beyond_hubs(placed, sets)
-    if sets.where("bit_count(hubs) > 1").isEmpty():
-        return pairs
-    return (
-        pairs.unionByName(_leaders_by_hubs(placed, sets, n, ties))
-        .groupBy("set_id_a", "size_a", "set_id_b", "size_b")
-        .agg(F.max("n_shared").alias("n_shared"))
+    members = checkpoint(_with_frequency(members))
+    members = members.withColumn("hub", _hub_bit(members, hub_frequency))
+    sets = members.groupBy("set_id").agg(
+        F.count("*").alias("size"),
+        F.bit_or("hub").alias("hubs"),
+        F.max(F.struct("frequency", "element")).alias("last"),
     )
+    # Pairs far outnumber sets, so they travel as numbers that sort like the ids.
+    sets = number_rows(sets.where("size > 1"), ["set_id"], "code")
+    members = checkpoint(lookup(members.where("frequency > 1"), sets, ["set_id"]).drop("set_id"))
+
+    pairs, with_hubs = _pairs_beyond_hubs(members), sets.where("bit_count(hubs) > 1").select(_SET)
+    if not with_hubs.isEmpty():
+        ties = ["code_b"] if score is None else ["size_b", "code_b"]
+        pairs = (
+            pairs.unionByName(_leaders_by_hubs(members, with_hubs, n, ties))
+            .groupBy("code_a", "size_a", "code_b", "size_b")
+            .agg(F.max("n_shared").alias("n_shared"))
+        )
+
+    scored = pairs.withColumn("score", F.col("n_shared") if score is None else score)
+    best = top_per_group(scored, ["code_a"], [F.desc("score"), "code_b"], n)
+    ids = sets.select("code", "set_id")
+    named = lookup(best.join(_side(ids, "a"), "code_a"), _side(ids, "b"), ["code_b"])
+    return named.select("set_id_a", "rank", "set_id_b", "size_a", "n_shared", "score")
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:

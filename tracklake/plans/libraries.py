@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.text import is_filled, match_key
 from tracklake.operators.joins import lookup
-from tracklake.operators.overlap import frequent_partners, similar_sets
+from tracklake.operators.overlap import best_partners, similar_sets
 from tracklake.operators.ranking import top_per_group, top_rows
 from tracklake.operators.snapshots import membership_changes, membership_periods
 from tracklake.plans.marts import SOUND_MEASURES, averages
@@ -105,23 +105,19 @@ def profiles(saved: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def held_together(libraries: DataFrame, n: int, rarest_first: bool = False) -> DataFrame:
-    """For each ``spotify_id``, partners (``other_id``) that include its best ``n``.
-
-    ``n_both`` counts the libraries that hold both and is at least two; ``n_own`` and ``n_other``
-    count all that hold either. Equal counts go to the least id, or first to the rarest track.
-    ``libraries`` is read repeatedly.
-    """
-    holders = libraries.selectExpr("spotify_id AS set_id", "listener_id AS element")
-    pairs = frequent_partners(holders, n, ["size_b", "set_id_b"] if rarest_first else ["set_id_b"])
-    return pairs.toDF("spotify_id", "n_own", "other_id", "n_other", "n_both")
+def holders_as_sets(libraries: DataFrame) -> DataFrame:
+    """Each track as the set of listeners who hold it."""
+    return libraries.selectExpr("spotify_id AS set_id", "listener_id AS element")
 
 
 def companions(saved: DataFrame, n: int) -> DataFrame:
-    """For each track, the ``n`` tracks most often held with it."""
-    pairs = held_together(checkpoint(current(saved)), n)
-    return top_per_group(pairs, ["spotify_id"], [F.desc("n_both"), "other_id"], n).selectExpr(
-        "spotify_id", "rank", "other_id", "n_both", "n_both / n_own AS confidence"
+    """For each track, the ``n`` tracks most often held with it, by two listeners at least."""
+    return best_partners(checkpoint(holders_as_sets(current(saved))), n).selectExpr(
+        "set_id_a AS spotify_id",
+        "rank",
+        "set_id_b AS other_id",
+        "n_shared AS n_both",
+        "n_shared / size_a AS confidence",
     )
 
 

@@ -10,8 +10,9 @@ from tracklake.functions.text import match_key
 from tracklake.operators.joins import lookup, tiled_join
 from tracklake.operators.linear import cross_fitted_least_squares, standardized_vector
 from tracklake.operators.logistic import cross_fitted_probability
+from tracklake.operators.overlap import best_partners
 from tracklake.operators.ranking import number_rows, top_per_group
-from tracklake.plans.libraries import held_together
+from tracklake.plans.libraries import holders_as_sets
 from tracklake.schemas import FEATURES
 from tracklake.scratch import checkpoint
 
@@ -110,11 +111,13 @@ def saves(saved: DataFrame, tracks: DataFrame, cut: datetime = DEFAULT_CUT) -> D
 
 def _affinities(libraries: DataFrame) -> DataFrame:
     """The model: each track's closest partners by a shrunk, asymmetric cosine of their holders."""
-    scale = F.pow("n_own", 1 - POPULARITY_DISCOUNT) * F.pow("n_other", POPULARITY_DISCOUNT)
-    affinity = F.col("n_both") / (scale + SHRINKAGE)
-    pairs = held_together(libraries, MODEL_NEIGHBOURS, rarest_first=True)
-    weighted, order = pairs.withColumn("affinity", affinity), [F.desc("affinity"), "other_id"]
-    return top_per_group(weighted, ["spotify_id"], order, MODEL_NEIGHBOURS)
+    scale = F.pow("size_a", 1 - POPULARITY_DISCOUNT) * F.pow("size_b", POPULARITY_DISCOUNT)
+    affinity = F.col("n_shared") / (scale + SHRINKAGE)
+    partners = best_partners(holders_as_sets(libraries), MODEL_NEIGHBOURS, affinity)
+    # Decimals add up exactly, so equal scores stay equal whichever order the rows come in.
+    return partners.selectExpr(
+        "set_id_a AS spotify_id", "set_id_b AS other_id", "CAST(score AS decimal(8, 7)) AS affinity"
+    )
 
 
 def _chart_toppers(libraries: DataFrame, chart: DataFrame, n: int) -> DataFrame:
@@ -149,10 +152,8 @@ def collaborative(
     holders = libraries.groupBy("spotify_id").agg(F.count("*").alias("n_holders"))
     chart = number_rows(holders, [F.desc("n_holders"), "spotify_id"], "place")
     n_listeners = libraries.select("listener_id").distinct().count()
-    # Decimals add up exactly, so equal scores stay equal whichever order the rows come in.
-    votes = lookup(libraries, _affinities(libraries), ["spotify_id"]).selectExpr(
-        "listener_id", "other_id AS spotify_id", "CAST(affinity AS decimal(8, 7)) AS affinity"
-    )
+    vouched = lookup(libraries, _affinities(libraries), ["spotify_id"])
+    votes = vouched.selectExpr("listener_id", "other_id AS spotify_id", "affinity")
     candidates = (
         votes.unionByName(_chart_toppers(libraries, chart, n), allowMissingColumns=True)
         .unionByName(libraries.withColumn("held", F.lit(True)), allowMissingColumns=True)

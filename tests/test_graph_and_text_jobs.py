@@ -24,12 +24,7 @@ def test_artist_influence(result, data_dir):
 
 @pytest.mark.job("recording_groups")
 def test_recording_groups(result, data_dir):
-    labels = query(
-        data_dir,
-        f"""SELECT id, join_name, join_artist FROM ({matching.LABELLED_TRACKS_SQL})
-        UNION SELECT spotify_id, join_name, join_artist FROM ({matching.LABELLED_SAVES_SQL})
-        WHERE spotify_id <> ''""",
-    )
+    labels = query(data_dir, matching.ID_LABELS_SQL)
     whole = [
         {"id": row["id"], "label": (row["join_name"], row["join_artist"])}
         for row in labels

@@ -10,24 +10,17 @@ from tests import brute_force, made_up
 from tests.brute_force import Tracks, area_under_curve, distances, grouped
 from tests.comparison import assert_same_rows, query, records
 from tracklake.jobs import libraries, recommendations, sound, trends
-from tracklake.jobs.catalog import CANONICAL_TRACKS_SQL
-from tracklake.jobs.landing import ERA_SQL
-from tracklake.jobs.matching import LABELLED_TRACKS_SQL
 from tracklake.plans import predictions
 from tracklake.schemas import FEATURES
 
-KNOWN_SAVES = f"""
-SELECT DISTINCT listener_id, id, join_artist, exported_at < '2026-01-01 00:00:00Z' AS is_early
-FROM saved_tracks JOIN ({LABELLED_TRACKS_SQL}) ON id = spotify_id
-"""
-
 
 def by_id(rows) -> list[dict]:
     return sorted(records(rows), key=lambda row: row["id"])
 
 
 def saves_in(data_dir: str, condition: str) -> dict[int, set[str]]:
-    return grouped(query(data_dir, f"FROM ({KNOWN_SAVES}) WHERE {condition}"), "listener_id", "id")
+    saves = query(data_dir, f"FROM ({recommendations.KNOWN_SAVES_SQL}) WHERE {condition}")
+    return grouped(saves, "listener_id", "id")
 
 
 @pytest.mark.job("similar_tracks")
@@ -136,16 +129,7 @@ def test_a_lone_track_gets_the_middle_popularity(spark, tmp_path):
 
 @pytest.mark.job("predict_saves")
 def test_predict_saves_covers_every_pair_and_beats_popularity(result, data_dir):
-    expected = query(
-        data_dir,
-        f"""WITH saves AS ({KNOWN_SAVES}), early AS (FROM saves WHERE is_early)
-        SELECT listener_id, id, (listener_id, id) IN (
-            SELECT (listener_id, id) FROM saves WHERE NOT is_early) AS saved_later
-        FROM (SELECT DISTINCT listener_id, join_artist FROM early)
-        JOIN ({LABELLED_TRACKS_SQL}) USING (join_artist) ANTI JOIN early USING (listener_id, id)
-        WHERE listener_id IN (
-            SELECT listener_id FROM saved_tracks WHERE exported_at >= '2026-01-01 00:00:00Z')""",
-    )
+    expected = query(data_dir, recommendations.SAVE_CANDIDATES_SQL)
     rows = records(result)
     scores, labels = [row.pop("score") for row in rows], [row["saved_later"] for row in rows]
     assert_same_rows(rows, expected)
@@ -213,8 +197,7 @@ def test_collaborative_recommendations_hit_later_saves_with_more_variety_than_a_
 
 @pytest.mark.job("approx_feature_quantiles")
 def test_approx_feature_quantiles(result, data_dir):
-    with_era = f"SELECT *, release_year::INT annee, {ERA_SQL} era FROM ({CANONICAL_TRACKS_SQL})"
-    eras = grouped(query(data_dir, with_era), "era")
+    eras = grouped(query(data_dir, trends.TRACK_ERAS_SQL), "era")
     rows = result.collect()
     assert sorted(row[:2] for row in rows) == sorted((e, f) for e in eras for f in FEATURES)
     for era, feature, n_tracks, *estimates in rows:
@@ -227,10 +210,7 @@ def test_approx_feature_quantiles(result, data_dir):
 
 @pytest.mark.job("approx_artist_audience")
 def test_artist_audience_is_exact_while_small(result, data_dir):
-    exact = """SELECT lower(trim(artist, ' ')) AS artist_key, count(*) AS n_rows,
-        count(DISTINCT listener_id) AS n_listeners, count(DISTINCT nullif(spotify_id, '')) n_tracks
-        FROM saved_tracks WHERE artist_key <> '' GROUP BY ALL"""
-    assert_same_rows(records(result), query(data_dir, exact))
+    assert_same_rows(records(result), query(data_dir, libraries.EXACT_ARTIST_AUDIENCE_SQL))
 
 
 def test_large_artist_audience_is_close_and_ignores_repeats(spark, tmp_path):

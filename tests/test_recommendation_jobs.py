@@ -11,14 +11,11 @@ from tests import brute_force, made_up
 from tests.brute_force import Tracks, distances, grouped, vectors
 from tests.comparison import assert_same_rows, query, records
 from tracklake.jobs import recommendations as jobs
-from tracklake.jobs.catalog import CLEAN_CATALOG_SQL, HAS_FEATURES_SQL
-from tracklake.jobs.landing import LIBRARY_RECORDS_SQL, TRIAGE_SAVED_FILES_SQL
+from tracklake.jobs.landing import LIBRARY_RECORDS_SQL
 from tracklake.jobs.libraries import CURRENT_LIBRARIES_SQL
 from tracklake.plans.taste import RECOMMENDATION, TRACK_DETAILS
 from tracklake.schemas import DURATION_AXIS
 
-SAVED_POINTS = f"FROM saved_tracks JOIN track_catalog ON id = spotify_id WHERE {HAS_FEATURES_SQL}"
-
 
 def libraries_in(data_dir: str) -> dict[int, set[str]]:
     return grouped(query(data_dir, CURRENT_LIBRARIES_SQL), "listener_id", "spotify_id")
@@ -28,12 +25,7 @@ def streamed_recommendations(data_dir: str) -> list[tuple]:
     tracks = Tracks(data_dir)
     lines = query(data_dir, f"FROM ({LIBRARY_RECORDS_SQL}) WHERE NOT corrupt")
     ids = grouped(lines, "path", "spotify_id")
-    newest = query(
-        data_dir,
-        f"""SELECT listener_id, last(path ORDER BY arrived_at, path) AS path
-        FROM saved_files JOIN ({TRIAGE_SAVED_FILES_SQL}) USING (path, listener_id)
-        WHERE status = 'admitted' GROUP BY listener_id""",
-    )
+    newest = query(data_dir, jobs.NEWEST_ADMITTED_FILES_SQL)
     return [
         (listener, row["rank"], path, row["id"], row["name"], row["artists"], row["min_dist"])
         for listener, path in map(dict.values, newest)
@@ -43,7 +35,7 @@ def streamed_recommendations(data_dir: str) -> list[tuple]:
 
 @pytest.mark.job("fit_taste")
 def test_fit_taste_is_settled_and_described_truly(result, data_dir):
-    points = vectors(query(data_dir, SAVED_POINTS))
+    points = vectors(query(data_dir, jobs.SAVED_POINTS_SQL))
     fit = sorted(result.collect())
     centres = [row.centroid for row in fit]
     assert centres[0][DURATION_AXIS] < centres[1][DURATION_AXIS]
@@ -70,10 +62,9 @@ def test_one_or_two_distinct_points_are_the_centroids(spark, tmp_path, saved):
 
 def test_recommend_tracks_exports_the_nearest_unsaved(spark, data_dir, out):
     best = sorted(jobs.recommend_tracks(spark, data_dir, out, date(2026, 3, 4)).collect())
-    centres = best[0].centroids
-    assert brute_force.gain_from_moving(vectors(query(data_dir, SAVED_POINTS)), centres) <= 0.002
-    candidates = f"FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id = spotify_id"
-    unsaved = query(data_dir, candidates)
+    centres, points = best[0].centroids, vectors(query(data_dir, jobs.SAVED_POINTS_SQL))
+    assert brute_force.gain_from_moving(points, centres) <= 0.002
+    unsaved = query(data_dir, jobs.UNSAVED_TRACKS_SQL)
     apart = distances(vectors(unsaved), centres).min(axis=1).tolist()
     nearest = sorted(zip(apart, ([row[name] for name in TRACK_DETAILS] for row in unsaved)))
     ranked = enumerate(nearest[:10], 1)

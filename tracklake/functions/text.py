@@ -1,4 +1,4 @@
-"""Keys and predicates on text."""
+"""Keys by which rows are matched."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,9 @@ def match_key(text: Column | str) -> Column:
 def is_filled(name: str) -> Column:
     """Whether a text column is neither null nor empty. Never null itself."""
     return F.col(name).isNotNull() & (F.col(name) != "")
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash that can stand in for a wide row without nulls in a shuffle or in state."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in range(2))
+    return F.unhex(F.concat(*halves))

@@ -156,3 +156,10 @@ GROUP BY listener_a, listener_b, a.size, b.size HAVING jaccard >= 0.5
 def approx_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each artist's distinct listeners and tracks across the whole saved history."""
     return libraries.artist_audiences(read_table(spark, data_dir, "saved_tracks"))
+
+
+EXACT_ARTIST_AUDIENCE_SQL = """
+SELECT lower(trim(artist, ' ')) AS artist_key, count(*) AS n_rows,
+    count(DISTINCT listener_id) AS n_listeners, count(DISTINCT nullif(spotify_id, '')) AS n_tracks
+FROM saved_tracks WHERE artist_key <> '' GROUP BY ALL
+"""

@@ -105,6 +105,13 @@ def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.recording_groups(saved, canonical_tracks(spark, data_dir))
 
 
+ID_LABELS_SQL = f"""
+SELECT id, join_name, join_artist FROM ({LABELLED_TRACKS_SQL})
+UNION
+SELECT spotify_id, join_name, join_artist FROM ({LABELLED_SAVES_SQL}) WHERE spotify_id <> ''
+"""
+
+
 def exclude_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalog rows that nobody has ever saved."""
     raw = read_table(spark, data_dir, "track_catalog").select("id", "name", "artists", "popularity")

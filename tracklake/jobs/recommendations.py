@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.times import run_stamp
 from tracklake.jobs.catalog import CLEAN_CATALOG_SQL, HAS_FEATURES_SQL, canonical_tracks
+from tracklake.jobs.landing import TRIAGE_SAVED_FILES_SQL
+from tracklake.jobs.matching import LABELLED_TRACKS_SQL
 from tracklake.operators.linear import standardized_vector
 from tracklake.plans import catalog, libraries, matching, personal, predictions, taste
 from tracklake.plans.personal import Recommender
@@ -23,6 +25,12 @@ from tracklake.streaming import library_files
 from tracklake.streaming.arrivals import DropFolder
 from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
 
+SAVED_POINTS_SQL = f"""
+SELECT {", ".join(FEATURES)}
+FROM saved_tracks JOIN track_catalog ON id = spotify_id WHERE {HAS_FEATURES_SQL}
+"""
+UNSAVED_TRACKS_SQL = f"FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id = spotify_id"
+
 
 def _points_and_candidates(
     spark: SparkSession, data_dir: str, vector: Column | None = None
@@ -52,12 +60,11 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 _DISTANCE = " + ".join(f"pow(track.{name} - {{0}}.{name}, 2)" for name in FEATURES)
 SCORE_CANDIDATES_SQL = f"""
 WITH points AS (
-    SELECT {", ".join(FEATURES)}, duration_ms > avg(duration_ms) OVER () AS is_long
-    FROM saved_tracks JOIN track_catalog ON id = spotify_id WHERE {HAS_FEATURES_SQL}
+    SELECT *, duration_ms > avg(duration_ms) OVER () AS is_long FROM ({SAVED_POINTS_SQL})
 ),
 short AS (SELECT avg(COLUMNS(* EXCLUDE is_long)) FROM points WHERE NOT is_long),
 long AS (SELECT avg(COLUMNS(* EXCLUDE is_long)) FROM points WHERE is_long),
-track AS (FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id = spotify_id)
+track AS ({UNSAVED_TRACKS_SQL})
 SELECT *, row_number() OVER (ORDER BY min_dist, id, dist0, dist1) AS rank
 FROM (
     SELECT id, (SELECT {_DISTANCE.format("short")} FROM short) AS dist0,
@@ -146,6 +153,20 @@ def predict_saves(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CU
     return predictions.saves(saved, canonical_tracks(spark, data_dir), cut)
 
 
+KNOWN_SAVES_SQL = f"""
+SELECT DISTINCT listener_id, id, join_artist, exported_at < '{DEFAULT_CUT}' AS is_early
+FROM saved_tracks JOIN ({LABELLED_TRACKS_SQL}) ON id = spotify_id
+"""
+SAVE_CANDIDATES_SQL = f"""
+WITH saves AS ({KNOWN_SAVES_SQL}), early AS (FROM saves WHERE is_early)
+SELECT listener_id, id,
+    (listener_id, id) IN (SELECT (listener_id, id) FROM saves WHERE NOT is_early) AS saved_later
+FROM (SELECT DISTINCT listener_id, join_artist FROM early)
+JOIN ({LABELLED_TRACKS_SQL}) USING (join_artist) ANTI JOIN early USING (listener_id, id)
+WHERE listener_id IN (SELECT listener_id FROM saved_tracks WHERE exported_at >= '{DEFAULT_CUT}')
+"""
+
+
 def stream_recommendations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refresh a listener's recommendations whenever a newer library file of theirs arrives."""
     out = output_root(spark, out)
@@ -156,6 +177,13 @@ def stream_recommendations(spark: SparkSession, data_dir: str, out: str | None =
     ).result()
 
 
+NEWEST_ADMITTED_FILES_SQL = f"""
+SELECT listener_id, last(path ORDER BY arrived_at, path) AS path
+FROM saved_files JOIN ({TRIAGE_SAVED_FILES_SQL}) USING (path, listener_id)
+WHERE status = 'admitted' GROUP BY listener_id
+"""
+
+
 def stream_taste_drift(
     spark: SparkSession,
     data_dir: str,

@@ -89,6 +89,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.feature_quantiles(canonical_tracks(spark, data_dir))
 
 
+TRACK_ERAS_SQL = f"""
+SELECT *, release_year::INT AS annee, {ERA_SQL} AS era FROM ({CANONICAL_TRACKS_SQL})
+"""
+
+
 def stream_trends_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the yearly trends up to date as catalog files arrive, ignoring redelivered rows."""
     out = output_root(spark, out)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.payloads import later_lines, with_csv_fields
+from tracklake.functions.text import fingerprint
 from tracklake.functions.times import day_start, era_columns, release_day, release_year
 from tracklake.functions.vectors import feature_vector
 from tracklake.operators.joins import lookup
@@ -23,13 +24,13 @@ def with_era(raw: DataFrame, date_column: str = "release_date") -> DataFrame:
     return dated.withColumns(era_columns("timestamp"))
 
 
-def _reshaped(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("release_year", release_year("release_date")).drop(*UNUSED_COLUMNS)
+def _dated(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("release_year", release_year("release_date"))
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:
     """The rows without a null or NaN in a clean column, repeats included."""
-    return _reshaped(raw).dropna(subset=CLEAN_COLUMNS)
+    return _dated(raw).drop(*UNUSED_COLUMNS).dropna(subset=CLEAN_COLUMNS)
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -52,29 +53,32 @@ def feature_rows(rows: DataFrame, vector: Column | None = None) -> DataFrame:
     return rows.dropna(subset=list(FEATURES)).select("id", vector)
 
 
+def _missing_columns() -> Column:
+    """The names of a row's clean columns that are null or NaN; null if there are none."""
+    doubles = {field.name for field in CATALOG if field.dataType == DOUBLE}
+    names = [
+        F.when(F.isnull(name) | F.isnan(name) if name in doubles else F.isnull(name), name)
+        for name in sorted(CLEAN_COLUMNS)
+    ]
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
 def rejects(raw: DataFrame) -> DataFrame:
     """The rows that cleaning discards, each with its ``reason`` and any ``bad_columns``.
 
     ``raw`` carries a unique ``row_key``. Naming the one copy that survives lets the others be
     picked out where they lie, however many there are.
     """
-    rows = raw.withColumn("release_year", release_year("release_date"))
-    doubles = {field.name for field in CATALOG if field.dataType == DOUBLE}
-    faults = [
-        f"if({f'isnan({name}) OR ' if name in doubles else ''}{name} IS NULL, '{name}', NULL)"
-        for name in sorted(CLEAN_COLUMNS)
-    ]
-    rows = rows.withColumn("bad_columns", F.expr(f"nullif(concat_ws(',', {','.join(faults)}), '')"))
-    complete = rows.dropna(subset=CLEAN_COLUMNS)
-    survivors = (
-        complete.groupBy(*CLEAN_COLUMNS)
+    rows = _dated(raw).withColumn("bad_columns", _missing_columns())
+    complete = rows.dropna(subset=CLEAN_COLUMNS).withColumn("content", fingerprint(*CLEAN_COLUMNS))
+    survivors = checkpoint(
+        complete.groupBy("content")
         .agg(F.min("row_key").alias("survivor"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    duplicates = lookup(complete, survivors, CLEAN_COLUMNS).where("row_key <> survivor")
-    incomplete = rows.where("bad_columns IS NOT NULL")
+    duplicates = lookup(complete, survivors, ["content"]).where("row_key <> survivor")
+    discarded = rows.where("bad_columns IS NOT NULL").union(duplicates.select(rows.columns))
     reason = F.expr("if(bad_columns IS NULL, 'duplicate', 'incomplete') AS reason")
-    discarded = incomplete.unionByName(duplicates.select(rows.columns))
     return discarded.select(*CATALOG.names, reason, "bad_columns")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.text import fingerprint
 from tracklake.plans.catalog import CLEAN_COLUMNS, complete_rows
 from tracklake.plans.marts import TREND_MEASURES, averages
 from tracklake.streaming.repeats import first_sightings
@@ -11,7 +12,7 @@ from tracklake.streaming.runner import Running, keep_up_to_date
 
 def keep_yearly_trends(raw: DataFrame, out: str, interval: str | None = None) -> Running:
     """Keep each release year's track count and averages. A redelivered row counts once."""
-    clean = first_sightings(complete_rows(raw), CLEAN_COLUMNS)
+    key, content = ["release_year"], fingerprint(*CLEAN_COLUMNS).alias("content")
+    clean = first_sightings(complete_rows(raw).select(content, *key, *TREND_MEASURES), ["content"])
     figures = [F.count("*").alias("n_tracks"), *averages(TREND_MEASURES)]
-    key = ["release_year"]
     return keep_up_to_date(clean.groupBy(key).agg(*figures), key, out, interval)

@@ -68,7 +68,8 @@ def build_parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **kind)
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, default=parameter.default, help="%(default)s", **kind)
+                hint = f"default: {parameter.default}"
+                command.add_argument(option, default=parameter.default, help=hint, **kind)
         command.add_argument("--save", metavar="FOLDER", help="store the result in a new folder")
     return parser
 

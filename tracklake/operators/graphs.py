@@ -20,19 +20,25 @@ _ITERATIONS_PER_CHECKPOINT = 5
 _HUB_SLICE = 100_000
 
 
+def least_roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The least node connected to each of ``n_nodes``, given the two rows of link ends."""
+    root = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each bounded run of links, point every node at the least node it is connected to."""
     for run in batched(batches, _BATCHES_PER_MERGE):
         links = pa.Table.from_batches(run)
         nodes = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
         ends = np.array([pc.index_in(links[end], nodes).to_numpy() for end in ("node", "parent")])
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        root = least_roots(ends, len(nodes))
         moved = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(moved), "parent": nodes.take(root[moved])})
 

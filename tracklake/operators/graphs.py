@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.operators.kernels import ship_with_tasks
-from tracklake.scratch import checkpoint
+from tracklake.scratch import RollingCheckpoint, checkpoint
 
 ship_with_tasks(__name__)
 
@@ -68,25 +68,32 @@ def _is_settled(links: DataFrame) -> bool:
     return rivals.where("torn").isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each distinct ``node``, the least node of its ``component`` and the component's ``size``.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that ``edges`` (``a``, ``b``) link to another, and its ``component``'s least.
 
-    ``edges`` has the columns ``a`` and ``b``. The large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond", shorten even long chains geometrically
-    and never add links. Merging what each task can see first saves most of the iterations.
+    The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond", shorten even long chains geometrically and never add links. Merging what each task can
+    see first saves most of the iterations.
     """
     links = edges.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
+    latest = RollingCheckpoint()
     while True:
-        links = checkpoint(links.distinct().mapInArrow(_merge_locally, links.schema))
+        links = latest(links.distinct().mapInArrow(_merge_locally, links.schema))
         if _is_settled(links):
-            break
+            roots = links.select("parent", "parent").distinct()
+            return links.distinct().union(roots).toDF("node", "component")
         links = _small_star(_large_star(links))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each distinct ``node``, the least node of its ``component`` and its ``size``."""
     members = (
-        links.union(nodes.select("node", "node"))
+        linked_components(edges)
+        .union(nodes.select("node", "node"))
         .groupBy("node")
-        .agg(F.min("parent").alias("component"))
+        .agg(F.min("component").alias("component"))
     )
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(members, sizes, ["component"]).select("node", "component", "size")
@@ -123,6 +130,7 @@ def page_rank(
     each_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
     next_score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = nodes.select("node", "degree", F.lit(1.0).alias("score"))
+    latest = RollingCheckpoint()
     try:
         for done in range(1, iterations + 1):
             scores = (
@@ -131,7 +139,7 @@ def page_rank(
                 .agg(next_score)
             )
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = checkpoint(scores)
+                scores = latest(scores)
     finally:
         shares.unpersist()
     return scores

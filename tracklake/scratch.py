@@ -13,10 +13,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake import filesystem
-from tracklake.session import is_single_process
+from tracklake.session import default_settings, is_single_process
 
 _scope: ContextVar[ExitStack] = ContextVar("working_scope")
 _application_folders: dict[str, str] = {}
+# Nothing reads the shuffles behind a written checkpoint again, so they need not wait for a GC.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,18 +55,36 @@ def _discard(spark: SparkSession, own_path: str) -> None:
     system.delete(location, True)
 
 
+def _store(rows: DataFrame, own_path: str) -> DataFrame:
+    spark = rows.sparkSession
+    if scope := _scope.get(None):
+        scope.callback(_discard, spark, own_path)
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(own_path)
+    return spark.read.schema(rows.schema).parquet(own_path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
     They are written as Parquet, so later steps prune columns and the planner chooses between a
     broadcast and a shuffle join from their true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "checkpoint")
-    if scope := _scope.get(None):
-        scope.callback(_discard, spark, path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "checkpoint"))
+
+
+class RollingCheckpoint:
+    """``checkpoint`` for the state of a loop: each call discards what the one before it wrote."""
+
+    def __init__(self) -> None:
+        self._own_path = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        earlier, self._own_path = self._own_path, scratch_path(rows.sparkSession, "checkpoint")
+        stored = _store(rows, self._own_path)
+        if earlier:
+            _discard(rows.sparkSession, earlier)
+        return stored
 
 
 def cached(rows: DataFrame) -> DataFrame:

@@ -19,25 +19,33 @@ ROWS_PER_SLICE = 100_000
 _MAX_BROADCAST_KEYS = 10_000
 
 
+def _key_list(keys: DataFrame) -> DataFrame | None:
+    """A few keys as a broadcast table, any more as a stored one, and none as None."""
+    listed = keys.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(listed) > _MAX_BROADCAST_KEYS:
+        return checkpoint(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(listed)) if len(listed) else None
+
+
 def hot_keys(
-    rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    on: Sequence[str],
+    rows_per_slice: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame | None:
     """The keys worth salting in a ``lookup``, each with its number of slices; None without any.
 
-    Only the hottest are listed, which bounds the broadcast. Adaptive execution covers the rest.
+    A key gets a slice for every ``rows_per_slice`` rows, by default ``ROWS_PER_SLICE``. If ``rows``
+    are counts already, ``weight`` names the column that holds them.
     """
-    spark = rows.sparkSession
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(shuffle_width(spark)))
-    listed = (
+    needed = F.ceil(F.col("count") / (rows_per_slice or ROWS_PER_SLICE))
+    slices = F.least(needed, F.lit(shuffle_width(rows.sparkSession)))
+    return _key_list(
         rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .where(slices > 1)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_BROADCAST_KEYS)
         .select("_key_hash", slices.alias("_slices"))
-        .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(listed)) if len(listed) else None
 
 
 def lookup(
@@ -86,7 +94,7 @@ def _crowded_keys(
 ) -> DataFrame | None:
     """The keys that need more than one tile, with their number of tile rows and columns."""
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    crowded = (
+    return _key_list(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if("_left") / side).alias("_tile_rows"),
@@ -94,10 +102,6 @@ def _crowded_keys(
         )
         .where("greatest(_tile_rows, _tile_columns) > 1")
     )
-    listed = crowded.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-    if len(listed) > _MAX_BROADCAST_KEYS:
-        return checkpoint(crowded)
-    return F.broadcast(left.sparkSession.createDataFrame(listed)) if len(listed) else None
 
 
 def tile(

@@ -22,7 +22,8 @@ def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] =
     check_replaceable(rows.sparkSession, folder)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*quoted)
 
 
 def read_committed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,8 +1,8 @@
 """Toxicity scores for texts whose disguised words have first been restored.
 
 The score is a logistic regression on *markers*: the words and four-byte pieces of words that toxic
-examples hold far more often than clean ones. A marker counts once and can only raise a score, so a
-short insult is not drowned by a long harmless text around it.
+examples hold far more often than clean ones. A marker can only raise a score, so a short insult is
+not drowned by a long harmless text around it.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.arrays import as_lists, changes, owners
+from tracklake.llm.arrays import as_lists, as_structs, changes, owners
 from tracklake.llm.columns import bring_back, set_aside
 from tracklake.llm.deobfuscation import RESTORE_CHUNK_BYTES, CharacterModel, fit_character_model
 from tracklake.llm.texts import Words, text_function, translate, windows
@@ -24,7 +24,9 @@ _FEATURE_BITS = 22
 _NON_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in ascii_lowercase)
 _BLANK_NON_LETTERS = bytes.maketrans(_NON_LETTERS, bytes(len(_NON_LETTERS)))
 _GOLDEN_32 = np.uint32(0x9E3779B1)
-_SPARSITY, _SHRINKAGE = 0.1, 0.02
+_COUNTED = "array<struct<value: int, count: int>>"
+_MOST_REPEATS = 4
+_SPARSITY, _SHRINKAGE, _DROPOUT = 0.2, 0.02, 0.7
 _STEPS, _RATE = 300, 0.3
 
 
@@ -39,14 +41,23 @@ def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(holders), np.concatenate([pieces, wholes])
 
 
-def _sets(holder: np.ndarray, values: np.ndarray, n_texts: int) -> pa.ListArray:
+def _counted(holder: np.ndarray, values: np.ndarray, n_texts: int) -> pa.ListArray:
+    """Each text's distinct values, with the count of each."""
     pairs = np.sort(holder << 32 | values)
-    pairs = pairs.compress(changes(pairs))
-    return as_lists(pairs.astype(np.int32), pairs.searchsorted(np.arange(n_texts + 1) << 32))
+    firsts = np.flatnonzero(changes(pairs))
+    pairs, counts = pairs[firsts], np.diff(firsts, append=len(pairs))
+    counted = as_structs(value=pairs.astype(np.int32), count=counts.astype(np.int32))
+    return as_lists(counted, pairs.searchsorted(np.arange(n_texts + 1) << 32))
+
+
+def _inputs(held: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counted markers as a sparse matrix: the text, the marker and the strength of each cell."""
+    marker, count = map(np.asarray, held.flatten().flatten())
+    return owners(held.value_lengths()), marker, np.sqrt(np.minimum(count, _MOST_REPEATS))
 
 
 def _feature_sets(restored: pa.Array) -> pa.ListArray:
-    return _sets(*_features(restored), len(restored))
+    return _counted(*_features(restored), len(restored))
 
 
 def _marker_sets(restored: pa.Array, markers: np.ndarray) -> pa.ListArray:
@@ -55,7 +66,7 @@ def _marker_sets(restored: pa.Array, markers: np.ndarray) -> pa.ListArray:
     is_marker[markers] = True
     holder, features = _features(restored)
     found = np.flatnonzero(is_marker[features])
-    return _sets(holder[found], markers.searchsorted(features[found]), len(restored))
+    return _counted(holder[found], markers.searchsorted(features[found]), len(restored))
 
 
 def _choose_markers(examples: DataFrame, n_markers: int) -> np.ndarray:
@@ -64,10 +75,10 @@ def _choose_markers(examples: DataFrame, n_markers: int) -> np.ndarray:
     toxic, clean = F.col("toxic"), F.col("held") - F.col("toxic")
     share = (toxic + base) / (F.col("held") + 1)
     evidence = toxic * F.log(share / base) + clean * F.log((1 - share) / (1 - base))
-    features = text_function(_feature_sets, "array<int>")("text")
+    features = text_function(_feature_sets, _COUNTED)("text")
     chosen = (
         examples.select("label", features.alias("features"))
-        .select("label", F.explode("features").alias("feature"))
+        .select("label", F.explode("features.value").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("held"))
         .where((toxic > 1) & (share > (1 + base) / 2))
@@ -80,15 +91,21 @@ def _choose_markers(examples: DataFrame, n_markers: int) -> np.ndarray:
 def _fit_weights(
     held: pa.ListArray, labels: np.ndarray, n_markers: int
 ) -> tuple[np.ndarray, float]:
-    """An elastic-net logistic regression without negative weights, and its intercept."""
-    holder, marker = owners(held.value_lengths().to_numpy()), held.flatten().to_numpy()
+    """An elastic-net logistic regression without negative weights, and its intercept.
+
+    Each step hides most of every example's markers, so the model learns to need only a few.
+    """
+    holder, marker, strength = _inputs(held)
     weights, intercept = np.zeros(n_markers), np.array([prior_logit(labels)])
+    random = np.random.default_rng(0)
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
-        errors = sigmoid(intercept + np.bincount(holder, weights[marker], len(labels))) - labels
-        penalty = _SPARSITY + _SHRINKAGE * weights
+        shown = strength * (random.random(len(strength)) >= _DROPOUT)
+        evidence = np.bincount(holder, weights[marker] * shown, len(labels))
+        errors = sigmoid(intercept + evidence) - labels
+        slopes = np.bincount(marker, errors[holder] * shown, n_markers)
         smoothing = sigmoid(intercept) - 0.5
-        return np.bincount(marker, errors[holder], n_markers) + penalty, errors.sum() + smoothing
+        return slopes + _SPARSITY + _SHRINKAGE * weights, errors.sum() + smoothing
 
     descend([weights, intercept], gradients, _STEPS, _RATE, lambda: weights.clip(0, out=weights))
     return weights, intercept.item()
@@ -105,8 +122,8 @@ class ToxicityModel:
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         held = _marker_sets(self.characters.restore(texts), self.markers)
-        holder = owners(held.value_lengths().to_numpy())
-        evidence = np.bincount(holder, self.weights[held.flatten().to_numpy()], len(texts))
+        holder, marker, strength = _inputs(held)
+        evidence = np.bincount(holder, self.weights[marker] * strength, len(texts))
         return pa.array(sigmoid(self.intercept + evidence))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -131,7 +148,7 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, max_examples)
     examples = checkpoint(sample.withColumn("text", characters.restored("text")))
     markers = _choose_markers(examples, n_markers)
-    held = text_function(lambda texts: _marker_sets(texts, markers), "array<int>")
+    held = text_function(lambda texts: _marker_sets(texts, markers), _COUNTED)
     table = examples.select("draw", "label", held("text").alias("held")).toArrow().sort_by("draw")
     fitted = _fit_weights(table["held"].combine_chunks(), table["label"].to_numpy(), len(markers))
     return ToxicityModel(characters, markers, *fitted)

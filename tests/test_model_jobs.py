@@ -38,7 +38,7 @@ def test_similar_tracks(result, data_dir):
         true_distances = apart[[tracks.place[other] for other in others]]
         assert np.allclose([row["dist"] for row in rows], true_distances)
         close_enough.extend(true_distances <= np.sort(apart)[5] + 1e-9)
-    assert np.mean(close_enough) >= 0.97
+    assert all(close_enough)
 
 
 @pytest.mark.job("cluster_catalog")

@@ -114,7 +114,7 @@ def test_recommend_per_listener_is_exact_and_stamped(spark, data_dir, out):
 
 
 @pytest.mark.job("recommend_standardized")
-def test_recommend_standardized_finds_nearly_all_true_neighbours(result, data_dir):
+def test_recommend_standardized_finds_the_true_neighbours(result, data_dir):
     tracks = Tracks(data_dir, standardize=True)
     found = grouped(records(result), "listener_id")
     close_enough = []
@@ -128,7 +128,7 @@ def test_recommend_standardized_finds_nearly_all_true_neighbours(result, data_di
             assert row["min_dist"] == pytest.approx(true_distance, abs=1e-9)
             close_enough.append(true_distance <= truth[-1]["min_dist"] + 1e-9)
     assert not found
-    assert np.mean(close_enough) >= 0.97
+    assert all(close_enough)
 
 
 @pytest.mark.job("backtest_recommendations")

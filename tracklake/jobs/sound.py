@@ -12,11 +12,9 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound.standardized(canonical_tracks(spark, data_dir))
 
 
-def similar_tracks(
-    spark: SparkSession, data_dir: str, n: int = 5, reach: float = sound.STANDARDIZED_REACH
-) -> DataFrame:
-    """Find, for every track, the others that sound most like it. A ``reach`` of 1 is exact."""
-    return sound.soundalikes(_points(spark, data_dir), n, reach)
+def similar_tracks(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Find, for every track, the others that sound most like it."""
+    return sound.soundalikes(_points(spark, data_dir), n)
 
 
 def cluster_catalog(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

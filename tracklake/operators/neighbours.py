@@ -1,4 +1,4 @@
-"""A k-nearest-neighbour join between two large tables.
+"""An exact k-nearest-neighbour join between two large tables.
 
 Points are partitioned into cells. A query first visits its own cell, which bounds the distance
 of its k-th neighbour, and then every other cell within that bound. Both visits are equi-joins on
@@ -31,9 +31,9 @@ _PRODUCT_ERROR = 1e-13
 
 
 def _route(
-    tree: SharedTree, reach: float | None, batches: Iterator[pa.RecordBatch]
+    tree: SharedTree, at_home: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``cells``: those of a query's anchors, or, given ``reach``, the others in its range."""
+    """Add ``cells``: those of a query's anchors, or else all others within its bound."""
     cells = tree.value
     span = 2 << cells.depth
     for batch in batches:
@@ -42,8 +42,8 @@ def _route(
             anchors, counts = to_groups(queries["anchors"])
             query = np.repeat(np.arange(len(queries)), counts)
             visits = np.unique(query * span + cells.locate(anchors))
-            if reach is not None:
-                anchor, cell = cells.within(anchors, np.asarray(queries["bound"])[query] * reach**2)
+            if not at_home:
+                anchor, cell = cells.within(anchors, np.asarray(queries["bound"])[query])
                 visits = np.setdiff1d(query[anchor] * span + cell, visits)
             offsets = np.searchsorted(visits, np.arange(len(queries) + 1) * span).astype(np.int32)
             yield queries.append_column("cells", pa.ListArray.from_arrays(offsets, visits % span))
@@ -82,14 +82,22 @@ def _shortlists(
 def _search_tile(k: int, requests: pa.Table, points: pa.Table) -> pa.Table:
     """Answer the queries of one tile. A request with an ``id`` bars that point for its owner."""
     queries, points = requests.filter(pc.is_null(requests["id"])), points.sort_by("id")
-    owners, ids = queries["owner"], points["id"]
+    ids = points["id"]
+    nothing = pa.table({"owner": queries["owner"][:0], "id": ids[:0], "dist": np.empty(0)})
     if not (len(queries) and len(points)):
-        return pa.table({"owner": owners[:0], "id": ids[:0], "dist": np.empty(0)})
+        return nothing
 
     vectors, (anchors, counts) = to_matrix(points["features"]), to_groups(queries["anchors"])
     # One layer per anchor; a query with fewer anchors repeats its last.
     layers = np.minimum(np.arange(counts.max())[:, None], counts - 1)
     anchors = anchors[counts.cumsum() - counts + layers]
+    # The box around a cell's points is tighter than the cell, which may have no outer walls.
+    gaps = squared_gaps(anchors, anchors.clip(vectors.min(axis=0), vectors.max(axis=0)))
+    in_range = gaps.min(axis=0) <= queries["bound"].to_numpy()
+    if not in_range.any():
+        return nothing
+    queries, anchors = queries.filter(in_range), anchors[:, in_range]
+    owners = queries["owner"]
     rows = pc.multiply(pc.index_in(requests["owner"], owners), len(points))
     barred = np.sort(pc.add(rows, pc.index_in(requests["id"], ids)).drop_null())
 
@@ -118,23 +126,17 @@ class NeighbourIndex:
         sizes = self._points.groupBy("cell").count()
         self._has_overfull_cell = not sizes.where(F.col("count") > 2 * cell_size).isEmpty()
 
-    def search(
-        self, queries: DataFrame, excluded: DataFrame, k: int, reach: float = 1.0
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest points of each query, as ``owner``, ``id``, ``dist`` and ``rank``.
 
         ``queries`` has a unique ``owner`` and its ``anchors``, one or more vectors. ``dist`` is the
         squared distance to the nearest of them, and ties go to the least id. ``excluded`` lists
         the ``owner`` and ``id`` pairs that must not be returned.
-
-        The search is exact with a ``reach`` of 1. A lesser one skips the cells beyond that
-        fraction of the bounding radius, which in many dimensions are numerous but hold few
-        neighbours. The distances returned are exact either way.
         """
         places = self._points.select("id", "cell", F.xxhash64("features").alias("twins"))
         barred = checkpoint(lookup(excluded.select("owner", "id"), places, ["id"]))
         if not self._has_overfull_cell:
-            return self._search(queries, barred, self._points, k, reach)
+            return self._search(queries, barred, self._points, k)
 
         # No cut separates equal points, so a large group of them would be compared with every
         # query. Only its least ids can win: k of them, and one more for each that an owner bars.
@@ -150,30 +152,30 @@ class NeighbourIndex:
         kept = needs.where(modest).agg(F.max("need")).first()[0] or k
         thinned = checkpoint(top_per_group(self._points, ["features"], ["id"], kept).drop("rank"))
         hoarders = needs.where(~modest)
-        found = self._search(queries.join(hoarders, "owner", "anti"), barred, thinned, k, reach)
+        found = self._search(queries.join(hoarders, "owner", "anti"), barred, thinned, k)
         if hoarders.isEmpty():
             return found
         queries, barred = (lookup(rows, hoarders, ["owner"], "semi") for rows in (queries, barred))
-        return found.union(self._search(queries, barred, self._points, k, reach))
+        return found.union(self._search(queries, barred, self._points, k))
 
     def _search(
-        self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int, reach: float
+        self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int
     ) -> DataFrame:
         def best(hits: DataFrame) -> DataFrame:
             return top_per_group(hits, ["owner"], ["dist", "id"], k)
 
         unbounded = queries.select("owner", "anchors", F.lit(np.inf).alias("bound"))
-        at_home = self._with_cells(unbounded, None)
+        at_home = self._with_cells(unbounded, at_home=True)
         first = checkpoint(best(self._visit(at_home, barred, points, k)))
         bounded = at_home.join(first.where(F.col("rank") == k), "owner", "left").select(
             "owner", "anchors", F.coalesce("dist", "bound").alias("bound")
         )
-        further = self._visit(self._with_cells(bounded, reach), barred, points, k)
+        further = self._visit(self._with_cells(bounded, at_home=False), barred, points, k)
         return best(first.drop("rank").unionByName(further))
 
-    def _with_cells(self, queries: DataFrame, reach: float | None) -> DataFrame:
+    def _with_cells(self, queries: DataFrame, at_home: bool) -> DataFrame:
         schema = StructType([*queries.schema, *record(cells=ArrayType(BIGINT))])
-        return checkpoint(queries.mapInArrow(partial(_route, self._tree, reach), schema))
+        return checkpoint(queries.mapInArrow(partial(_route, self._tree, at_home), schema))
 
     def _visit(self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int) -> DataFrame:
         visits = queries.select("owner", "anchors", "bound", F.explode("cells").alias("cell"))

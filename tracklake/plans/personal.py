@@ -8,7 +8,6 @@ from tracklake.operators.joins import lookup
 from tracklake.operators.linear import standardized_vector
 from tracklake.operators.neighbours import NeighbourIndex
 from tracklake.operators.two_means import two_means_per_owner
-from tracklake.plans.sound import STANDARDIZED_REACH
 from tracklake.plans.taste import N_RECOMMENDATIONS, RECOMMENDATION, TRACK_DETAILS
 from tracklake.schemas import DURATION_AXIS, FEATURES
 from tracklake.scratch import checkpoint
@@ -49,12 +48,11 @@ class Recommender:
         vector = standardized_vector(self._tracks, FEATURES) if standardize else feature_vector()
         self._points = self._tracks.select("id", vector)
         self._index = NeighbourIndex(self._points)
-        self._reach = STANDARDIZED_REACH if standardize else 1.0
 
     def nearest(self, libraries: DataFrame, n: int = N_RECOMMENDATIONS) -> DataFrame:
         """The ``rank``, ``id`` and ``min_dist`` of each listener's ``n`` recommendations."""
         held = _known(libraries, self._points)
-        found = self._index.search(_anchors(held), held, n, self._reach)
+        found = self._index.search(_anchors(held), held, n)
         return found.selectExpr("owner AS listener_id", "rank", "id", "dist AS min_dist")
 
     def recommend(self, libraries: DataFrame, n: int = N_RECOMMENDATIONS) -> DataFrame:
@@ -70,7 +68,7 @@ class Recommender:
         ever = _known(ever.drop("seen", "start"), self._points)
         first = ever.where("NOT is_later")
         anchors = checkpoint(_anchors(first))
-        offered = self._index.search(anchors, first, n, self._reach)
+        offered = self._index.search(anchors, first, n)
         return (
             lookup(ever.where("is_later"), anchors, ["owner"])
             .withColumn("later_dist", F.array_min(squared_distances("features", "anchors")))

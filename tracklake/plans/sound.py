@@ -12,9 +12,6 @@ from tracklake.operators.ranking import top_rows
 from tracklake.schemas import FEATURES
 from tracklake.scratch import checkpoint
 
-# The share of the bounding radius that neighbour searches cover in these ten equal dimensions.
-STANDARDIZED_REACH = 0.6
-
 
 def standardized(tracks: DataFrame) -> DataFrame:
     """The ``id`` and standardized ``features`` of each track."""
@@ -22,10 +19,10 @@ def standardized(tracks: DataFrame) -> DataFrame:
     return tracks.select("id", standardized_vector(tracks, FEATURES))
 
 
-def soundalikes(points: DataFrame, n: int, reach: float = STANDARDIZED_REACH) -> DataFrame:
-    """The ``n`` other tracks nearest to each track. A ``reach`` of 1 makes the search exact."""
+def soundalikes(points: DataFrame, n: int) -> DataFrame:
+    """The ``n`` other tracks nearest to each track."""
     queries = points.selectExpr("id AS owner", "array(features) AS anchors")
-    found = NeighbourIndex(points).search(queries, points.selectExpr("id AS owner", "id"), n, reach)
+    found = NeighbourIndex(points).search(queries, points.selectExpr("id AS owner", "id"), n)
     return found.selectExpr("owner AS id", "rank", "id AS other_id", "dist")
 
 

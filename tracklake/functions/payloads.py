@@ -6,9 +6,9 @@ and projections above it, so a payload is parsed once however many of its fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from tracklake.schemas import STRING, record
+from tracklake.schemas import BIGINT, STRING, record
 
 # Quotes are escaped by doubling; backslashes and outer spaces are ordinary characters.
 CSV_DIALECT = {
@@ -26,20 +26,18 @@ def with_json(rows: DataFrame, payload: str, schema: StructType, name: str) -> D
 
     A field of the wrong kind becomes null alone, but a syntax error anywhere voids the whole
     object. Spark's parser would keep the fields before such an error and overlook text after the
-    object, so the payload is parsed inside an envelope whose last field shows a clean passage.
+    object, so the payload is parsed inside an envelope. That must come out with its own two keys
+    and end in the payload's hash, which no payload can hold.
     """
     text = F.col(payload).cast("string")
-    envelope = F.from_json(
-        F.concat(F.lit('{"_body":'), text, F.lit(',"_closed":true}')),
-        record(_body=schema, _closed=BooleanType(), _fault=STRING),
-        {**_STRICT_JSON, **_KEEP_FAULTS},
-    )
-    only_mistyped = F.col("_fault").isNull() | F.json_object_keys(text).isNotNull()
-    well_formed = F.col("_closed") & only_mistyped & F.is_valid_utf8(text)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"_body":'), text, F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.from_json(sealed, record(_body=schema, _seal=BIGINT), _STRICT_JSON)
+    intact = (F.col("_seal") == seal) & (F.array_size(F.json_object_keys(sealed)) == 2)
     return (
         rows.select("*", F.inline(F.array(envelope)))
-        .withColumn(name, F.when(well_formed, F.col("_body")))
-        .drop("_body", "_closed", "_fault")
+        .withColumn(name, F.when(intact & F.is_valid_utf8(text), F.col("_body")))
+        .drop("_body", "_seal")
     )
 
 

@@ -48,9 +48,13 @@ def canonical(raw: DataFrame) -> DataFrame:
 
 
 def feature_rows(rows: DataFrame, vector: Column | None = None) -> DataFrame:
-    """The ``id`` and ``features`` of each row that lacks none: unscaled, or as ``vector``."""
+    """The ``id`` and ``features`` of each row that lacks none: unscaled, or as ``vector``.
+
+    A feature that is no number, such as a word in a column of text, counts as lacking.
+    """
     vector = feature_vector() if vector is None else vector
-    return rows.dropna(subset=list(FEATURES)).select("id", vector)
+    numbers = rows.withColumns({name: F.col(name).try_cast(DOUBLE) for name in FEATURES})
+    return numbers.dropna(subset=list(FEATURES)).select("id", vector)
 
 
 def _missing_columns() -> Column:

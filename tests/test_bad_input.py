@@ -1,5 +1,7 @@
 """Values that look nearly right. All of them are made up for the tests."""
 
+import pytest
+
 from tests import made_up
 from tests.test_jobs import JOBS
 from tracklake.functions.payloads import with_json
@@ -23,3 +25,36 @@ def test_a_word_among_inferred_features_drops_its_row_only(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, catalog_files=[file])
     landed = JOBS["land_catalog_inferred"](spark, data_dir)
     assert [row.id for row in feature_rows(landed).collect()] == ["b"]
+
+
+def delivered(tmp_path, table: str, files: list[dict], in_folder: bool) -> dict:
+    """The arguments that give a job these files, in their table or in a real folder."""
+    if not in_folder:
+        return {"data_dir": made_up.write_tables(tmp_path, **{table: files})}
+    for file in files:
+        (tmp_path / file["path"]).write_bytes(file["content"].encode())
+    return {"data_dir": "unused", "folder": str(tmp_path)}
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_number_suffixes_are_no_numbers_and_a_lone_cr_ends_no_record(spark, tmp_path, in_folder):
+    rows = [
+        made_up.track("a", tempo="120f", name="x\ry"),
+        made_up.track("b", tempo="3d", name='say "hi", twice'),
+        made_up.track("#c", tempo="1e2", name=" \\ "),
+    ]
+    files = [made_up.catalog_file("data.csv", 0, *rows)]
+    arguments = delivered(tmp_path, "catalog_files", files, in_folder)
+    landed = JOBS["land_catalog"](spark, **arguments)["id", "name", "tempo"].collect()
+    assert landed == [("a", "x\ry", None), ("b", 'say "hi", twice', None), ("#c", " \\ ", 100)]
+    assert JOBS["stream_trends_mart"](spark, **arguments).first().avg_tempo == 100
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_a_library_file_lands_whatever_its_suffix(spark, tmp_path, in_folder):
+    names = ["b.csv.gz", "b.csv.bz2"] + ["b.csv._COPYING_"] * (not in_folder)
+    files = [made_up.library_file(name, 0, 0, "t0") for name in names]
+    files.append(files[0] | {"path": "noise.gz", "content": "\x1f\x8b\x00"})
+    arguments = delivered(tmp_path, "saved_files", files, in_folder)
+    landed = JOBS["ingest_saved_tracks"](spark, **arguments)
+    assert sorted(row.path for row in landed.collect()) == sorted(names)

@@ -16,7 +16,7 @@ from tracklake.publishing import layers
 from tracklake.schemas import CATALOG, LIBRARY_HEADER
 from tracklake.sources.database import USER_VARIABLE
 from tracklake.sources.text_formats import read_csv_export
-from tracklake.streaming.arrivals import DropFolder
+from tracklake.streaming.arrivals import dropped_files
 from tracklake.streaming.library_files import ingest
 
 
@@ -96,7 +96,7 @@ def test_only_changed_whole_fetches_are_published_and_only_once(spark, odd_dir,
 def test_published_snapshots_feed_the_bronze_stream(spark, tmp_path, out):
     data_dir = made_up.write_tables(tmp_path, saved_pages=calls((42, 1, 0, page("a", "b"))))
     JOBS["refresh_snapshot"](spark, data_dir, out)
-    dropped = DropFolder(spark, f"{out}/exports/snapshots")
+    dropped = dropped_files(spark, f"{out}/exports/snapshots")
     landed = ingest(dropped, f"{out}/bronze", f"{out}/rejects").result()
     assert sorted(landed["listener_id", "spotify_id"].collect()) == [(42, "a"), (42, "b")]
 
@@ -163,6 +163,36 @@ def test_the_command_line_runs_all_layers_over_plain_folders(spark, tmp_path, ou
     with Path(out, "exports/recommendations_2026-03-04.csv").open() as exported:
         assert {row["id"] for row in csv.DictReader(exported)} == {"b", "c"}
 
+    # Later jobs take the lake itself as their input.
+    assert [row.spotify_id for row in JOBS["library_history"](spark, out).collect()] == ["a"]
+    assert JOBS["refine_saved_tracks"](spark, out, out).first().line_no == 1
+    tracks = JOBS["canonical_tracks"](spark, out)
+    assert tracks.count() == 3 and all("/silver/catalog/" in file for file in tracks.inputFiles())
+
+
+def test_the_command_line_insists_on_a_place_for_stored_output():
+    with pytest.raises(SystemExit):
+        cli.build_parser(JOBS).parse_args(["clean_catalog", "tables"])
+
+
+def test_landing_again_follows_changed_and_removed_files(spark, tmp_path, out):
+    for run, files in enumerate([{"data.csv": "old", "gone.csv": "gone"}, {"data.csv": "new"}]):
+        rows = [made_up.catalog_file(path, 0, made_up.track(id_)) for path, id_ in files.items()]
+        data_dir = made_up.write_tables(tmp_path / str(run), catalog_files=rows)
+        landed = JOBS["land_catalog"](spark, data_dir, out)
+        assert {row.id for row in landed.collect()} == set(files.values())
+
+
+def test_changes_are_told_against_the_starting_catalog(spark, tmp_path, out):
+    first, revised = made_up.track("a"), made_up.track("a", name="Revised")
+    made_up.write_tables(tmp_path, track_catalog=[first])
+    deliveries = [(revised, made_up.track("b")), (first, made_up.track("c", id="b"))]
+    for day, rows in enumerate(deliveries):
+        file = made_up.catalog_file(f"{day}.csv", day, *rows)
+        data_dir = made_up.write_tables(tmp_path, catalog_files=[file])
+        merged = JOBS["merge_catalog_delivery"](spark, data_dir, out)
+    assert dict(merged["id", "change"].collect()) == {"a": "unchanged", "b": "inserted"}
+
 
 def test_every_job_has_help():
     assert all(name in cli.build_parser(JOBS).format_help() for name in JOBS)

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -88,13 +89,12 @@ def test_leftovers_of_a_crash_are_files_but_not_committed(spark, odd_dir, out):
     assert sorted(counts.collect()) == [(3, 1, 2), (40, 1, 1)]
 
 
-def test_an_archive_restores_inside_its_folder_and_packs_again(spark, odd_dir, tmp_path):
-    files, folder = read_table(spark, odd_dir, "saved_files"), str(tmp_path / "inbox")
-    names = dict(archive.restore(files, folder)["path", "file"].collect())
-    assert os.listdir(tmp_path) == ["inbox"]
-    assert names["old/a.csv"] == "old/a.csv" and names["header only.csv"] == "header only.csv"
-    expected = [(names[file.path], file.content) for file in files.collect() if file.content]
-    assert_same_rows(archive.pack(spark, folder)["path", "content"].collect(), expected)
+def test_a_folder_packs_into_an_archive(spark, out):
+    files = {"old/a.csv": "1\r\n", "b c+d%20.csv.gz": "é"}
+    for name, content in files.items():
+        Path(out, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(out, name).write_bytes(content.encode())
+    assert dict(archive.pack(spark, out)["path", "content"].collect()) == files
 
 
 def test_responses_landed_as_json_files_can_be_flattened(spark, tmp_path):
@@ -193,16 +193,22 @@ def test_credentials_come_from_the_environment(spark):
     assert "hush" not in repr(database)
 
 
-def test_broker_records_feed_the_landing_stream(spark, tmp_path, out):
+def test_the_topic_is_subscribed_to_and_landed_once(spark, tmp_path, out):
     columns = "key binary, value binary, topic string, partition int, offset long, "
     columns += "timestamp timestamp"
     sent = spark.createDataFrame([(None, made_up.payment("a"), "t", 3, 9, made_up.at(0))], columns)
     sent.write.parquet(str(tmp_path / "topic"))
     stream = parquet.stream_parquet(spark, str(tmp_path / "topic"), sent.schema)
-    landed = transactions.land(broker.as_messages(stream), out).result()
+    reader = Mock(**{"format.return_value.options.return_value.load.return_value": stream})
+    session = SimpleNamespace(readStream=reader, sparkContext=spark.sparkContext)
+    for _ in range(2):
+        landed = transactions.consume_topic(session, "host:9092", out).result()
     message = landed.select("log_shard", "log_offset", "transaction_id", "annee")
     assert message.collect() == [(3, 9, "a", 2026)]
-    assert broker.subscription("host:9092", "t")["startingOffsets"] == "earliest"
+    reader.format.assert_called_with("kafka")
+    options = reader.format.return_value.options.call_args.kwargs
+    asked = [options[name] for name in ("kafka.bootstrap.servers", "subscribe", "startingOffsets")]
+    assert asked == ["host:9092", "transaction_log", "earliest"]
 
 
 def test_checkpoints_lie_in_the_shared_folder_until_their_scope_ends(spark):

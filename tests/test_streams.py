@@ -18,7 +18,7 @@ from tracklake.jobs.songs import INSERT_NEW_SONGS_SQL
 from tracklake.schemas import SAVED_TRACK
 from tracklake.sources.batches import read_batches
 from tracklake.streaming import library_files
-from tracklake.streaming.arrivals import SOLE_LISTENER, DropFolder
+from tracklake.streaming.arrivals import SOLE_LISTENER, dropped_files
 
 # The streaming jobs, with the table that each streams.
 STREAMED_TABLES = {
@@ -151,7 +151,7 @@ def test_a_running_stream_picks_up_new_files_and_names_their_listeners(spark, tm
 
     drop("saved_17_monday.csv")
     drop("day=1/ignored.csv")
-    dropped = DropFolder(spark, str(folder))
+    dropped = dropped_files(spark, str(folder))
     with library_files.ingest(dropped, out, f"{out}-rejects", "1 second") as running:
         running.queries[0].processAllAvailable()
         drop("saved_tracks.csv")

@@ -13,6 +13,8 @@ from tracklake.publishing.layers import row_counts, run_layers
 from tracklake.session import build_session
 from tracklake.sources.broker import TRANSACTION_TOPIC
 from tracklake.sources.database import Database
+from tracklake.sources.text_formats import read_csv_lines
+from tracklake.streaming.arrivals import dropped_files
 from tracklake.streaming.transactions import consume_topic
 
 
@@ -26,8 +28,8 @@ def layers(
 ) -> DataFrame:
     """Run every layer over folders of raw catalog and library files."""
     database = Database.at(spark, url) if url else None
-    datasets = run_layers(spark, catalog_folder, saved_folder, out, run_date, database=database)
-    return row_counts(datasets)
+    lines, dropped = read_csv_lines(spark, catalog_folder), dropped_files(spark, saved_folder)
+    return row_counts(run_layers(lines, dropped, out, run_date, database))
 
 
 def consume(
@@ -66,6 +68,8 @@ def build_parser(commands: dict[str, Job]) -> argparse.ArgumentParser:
             kind = _argument_kind(parameter.annotation)
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **kind)
+            elif parameter.name == "out":
+                command.add_argument("--out", required=True, help="the root folder of the lake")
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
                 hint = f"default: {parameter.default}"

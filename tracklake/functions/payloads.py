@@ -77,7 +77,8 @@ def first_line(content: str) -> Column:
     return without_carriage_return(F.substring_index(content, "\n", 1))
 
 
-def later_lines(content: str) -> Column:
-    """Expand a file's text into one ``line`` for each line after the first."""
-    lines = F.split(F.get(F.split(content, "\n", 2), 1), r"\r?\n")
-    return F.explode(lines).alias("line")
+def later_lines(files: DataFrame, *kept: str) -> DataFrame:
+    """Each ``line`` of each file's ``content`` after the first, with its ``line_no`` from 1."""
+    lines = F.split(F.get(F.split("content", "\n", 2), 1), r"\r?\n")
+    numbered = files.select(*kept, F.posexplode(lines).alias("line_no", "line"))
+    return numbered.withColumn("line_no", F.col("line_no") + 1)

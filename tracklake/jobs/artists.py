@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.jobs.catalog import CANONICAL_TRACKS_SQL, CLEAN_CATALOG_SQL, canonical_tracks
-from tracklake.plans import artists, catalog
+from tracklake.plans import artists
 from tracklake.plans.marts import SOUND_MEASURES
+from tracklake.publishing.silver import clean_rows
 from tracklake.scratch import output_root
 from tracklake.sources.tables import read_table
 from tracklake.sources.text_formats import read_csv_export, write_csv
@@ -19,7 +20,7 @@ SOUND_AVERAGES_SQL = ", ".join(f"avg({name}) AS avg_{name}" for name in SOUND_ME
 
 def collaboration_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the clean catalog as CSV with each track's artist count and a featuring flag."""
-    table = artists.with_lineup_size(catalog.clean(read_table(spark, data_dir, "track_catalog")))
+    table = artists.with_lineup_size(clean_rows(spark, data_dir))
     folder = f"{output_root(spark, out)}/exports/collaborations"
     write_csv(table, folder)
     return read_csv_export(spark, folder, table.schema)

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions.payloads import later_lines
 from tracklake.jobs.landing import CATALOG_RECORDS_SQL, RELEASE_DAY_SQL
-from tracklake.operators.joins import lookup
 from tracklake.operators.profile import profile
 from tracklake.operators.ranking import top_rows
 from tracklake.plans import catalog
 from tracklake.plans.catalog import CLEAN_COLUMNS
+from tracklake.publishing.silver import canonical_rows, clean_rows
 from tracklake.schemas import CATALOG, DOUBLE, FEATURES
-from tracklake.scratch import output_root
-from tracklake.sources.archive import restore_table, scanned_name
+from tracklake.scratch import checkpoint, output_root
+from tracklake.sources.archive import pack
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.parquet import replace_parquet, row_key
 from tracklake.sources.tables import read_table
-from tracklake.sources.text_formats import read_csv
 from tracklake.sources.warehouse import Warehouse
 
 _DOUBLES = [field.name for field in CATALOG if field.dataType == DOUBLE]
@@ -90,7 +90,7 @@ TRACKS_OF_YEAR_SQL = f"WITH raw AS (FROM track_catalog WHERE year = 1921) {CLEAN
 
 def preview_catalog(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Show the first rows of the clean catalog, in an order that does not depend on its layout."""
-    clean = catalog.clean(read_table(spark, data_dir, "track_catalog"))
+    clean = clean_rows(spark, data_dir)
     return top_rows(clean, CLEAN_COLUMNS, n, rank="row_no")
 
 
@@ -120,13 +120,13 @@ def publish_catalog_table(
 ) -> DataFrame:
     """Publish the clean catalog as the warehouse table ``catalog`` and profile it by name."""
     warehouse = Warehouse(spark, f"{output_root(spark, out)}/warehouse", database)
-    warehouse.replace("catalog", catalog.clean(read_table(spark, data_dir, "track_catalog")))
+    warehouse.replace("catalog", clean_rows(spark, data_dir))
     return profile(warehouse.read("catalog")).drop("n_rows")
 
 
 def canonical_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the clean catalog to one row per id, the base of per-track and per-listener work."""
-    return catalog.canonical(read_table(spark, data_dir, "track_catalog"))
+    return canonical_rows(spark, data_dir)
 
 
 CANONICAL_TRACKS_SQL = f"""
@@ -135,17 +135,20 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY popularity DESC, {_CLEAN_LIS
 """
 
 
-def merge_catalog_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the delivered catalog files into the stored table of one row per track."""
-    out = output_root(spark, out)
-    initial = canonical_tracks(spark, data_dir).withColumn("change", F.lit("unchanged"))
-    table = KeyedTable(spark, f"{out}/silver/tracks", ["id"], initial.schema)
+def merge_catalog_delivery(
+    spark: SparkSession, data_dir: str, out: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Upsert the delivered catalog files into the stored table of one row per track.
+
+    ``change`` compares each row with the catalog as it was before any delivery.
+    """
+    initial = checkpoint(canonical_rows(spark, data_dir))
+    table = KeyedTable(spark, f"{output_root(spark, out)}/silver/tracks", ["id"], initial.schema)
     table.merge(0, initial)
-    inbox, files = restore_table(spark, data_dir, "catalog_files", out)
-    records = read_csv(spark, inbox, CATALOG).withColumn("file", scanned_name(spark, inbox))
-    changes = catalog.delivery_changes(table.read(), lookup(records, files, ["file"]))
-    table.merge(table.next_batch_id(), changes)
-    return table.read()
+    files = pack(spark, folder) if folder else read_table(spark, data_dir, "catalog_files")
+    records = catalog.parse_records(later_lines(files, "path", "arrived_at"), "path", "arrived_at")
+    table.merge(table.next_batch_id(), catalog.delivery_changes(table.read(), records))
+    return catalog.with_change(table.read(), initial)
 
 
 MERGE_CATALOG_DELIVERY_SQL = f"""

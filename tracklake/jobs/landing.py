@@ -1,21 +1,21 @@
 """Landing and examining delivered CSV files.
 
-The input tables archive the files. Jobs that read files first restore them under ``out/inbox``.
+The files are parsed where they lie: in their input table, or in the ``folder`` that a job is given.
 """
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake.functions.payloads import later_lines
 from tracklake.functions.times import ERA_BOUNDS, UNKNOWN_ERA
 from tracklake.plans import catalog, library_files
-from tracklake.schemas import CATALOG, DOUBLE, INT, LIBRARY_HEADER, STRING
+from tracklake.schemas import BRONZE_SAVED_TRACK, CATALOG, DOUBLE, INT, LIBRARY_HEADER, STRING
 from tracklake.scratch import output_root
-from tracklake.sources.archive import restore_table
 from tracklake.sources.parquet import replace_parquet
 from tracklake.sources.tables import read_table, stream_table
-from tracklake.sources.text_formats import read_csv
-from tracklake.streaming.arrivals import DropFolder, FileArchive
+from tracklake.sources.text_formats import read_csv, read_csv_lines
+from tracklake.streaming.arrivals import arriving_files
 from tracklake.streaming.library_files import ingest
 
 # The era of the column ``annee``.
@@ -26,11 +26,14 @@ ERA_SQL = "CASE {} ELSE '{}' END".format(
 
 # Each record of the table ``files``, as a list of ``fields``.
 CSV_RECORDS_SQL = r"""
-SELECT * EXCLUDE (content, line), [
+SELECT * EXCLUDE (content, lines, line), [
     nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
     FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
 ] AS fields
-FROM (SELECT *, unnest(regexp_split_to_array(content, '\r?\n')[2:]) AS line FROM files)
+FROM (
+    SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no
+    FROM (SELECT *, regexp_split_to_array(content, '\r?\n')[2:] AS lines FROM files)
+)
 WHERE regexp_matches(line, '\S')
 """
 _INTEGER_PATTERN = r"[+-]?\d+"
@@ -52,38 +55,51 @@ _HAS_HEADER = rf"regexp_matches(content, '^{LIBRARY_HEADER}(\r?\n|$)')"
 LIBRARY_RECORDS_SQL = f"""
 WITH files AS (FROM saved_files WHERE path NOT LIKE '%/%' AND {_HAS_HEADER})
 SELECT path, listener_id, arrived_at, fields[1] AS title, fields[2] AS artist, fields[3] AS album,
-    fields[4] AS spotify_id, len(fields) <> 4 AS corrupt
+    fields[4] AS spotify_id, line_no, len(fields) <> 4 AS corrupt
 FROM ({CSV_RECORDS_SQL})
 """
 
 
-def land_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def _catalog_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    if folder:
+        return read_csv_lines(spark, folder)
+    return later_lines(read_table(spark, data_dir, "catalog_files"))
+
+
+def land_catalog(
+    spark: SparkSession, data_dir: str, out: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Land the catalog CSV files, typed and otherwise unchanged, as the bronze catalog."""
-    out = output_root(spark, out)
-    inbox, _ = restore_table(spark, data_dir, "catalog_files", out)
-    return replace_parquet(read_csv(spark, inbox, CATALOG), f"{out}/bronze/catalog")
+    raw = catalog.parse_records(_catalog_lines(spark, data_dir, folder))
+    return replace_parquet(raw, f"{output_root(spark, out)}/bronze/catalog")
 
 
 LAND_CATALOG_SQL = f"SELECT * EXCLUDE (path, arrived_at) FROM ({CATALOG_RECORDS_SQL})"
 
 
-def land_catalog_inferred(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def land_catalog_inferred(
+    spark: SparkSession, data_dir: str, out: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Land the catalog files under inferred types, so that no value is lost to a fixed schema.
 
     One stray word widens its whole column to text. ``infer_catalog_types`` shows where it stands.
+    The files in a ``folder`` may have any columns, as their header names them.
     """
-    out = output_root(spark, out)
-    inbox, files = restore_table(spark, data_dir, "catalog_files", out)
-    rows = read_csv(spark, inbox, CATALOG if files.isEmpty() else None)
-    return replace_parquet(rows, f"{out}/bronze/catalog_inferred")
+    if folder:
+        rows = read_csv(spark, folder)
+    else:
+        lines = _catalog_lines(spark, data_dir)
+        rows = catalog.parse_records(lines, types=catalog.lossless_types(lines))
+    return replace_parquet(rows, f"{output_root(spark, out)}/bronze/catalog_inferred")
 
 
-def land_catalog_by_era(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def land_catalog_by_era(
+    spark: SparkSession, data_dir: str, out: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Land the catalog in one folder per 30-year era, so that a query on an era reads only it."""
-    out = output_root(spark, out)
-    inbox, _ = restore_table(spark, data_dir, "catalog_files", out)
-    dated = catalog.with_era(read_csv(spark, inbox, CATALOG))
-    return replace_parquet(dated, f"{out}/bronze/catalog_by_era", ["periode_30_ans"])
+    dated = catalog.with_era(catalog.parse_records(_catalog_lines(spark, data_dir, folder)))
+    target = f"{output_root(spark, out)}/bronze/catalog_by_era"
+    return replace_parquet(dated, target, ["periode_30_ans"])
 
 
 RELEASE_DAY_SQL = r"""
@@ -124,24 +140,37 @@ FROM (SELECT *, max(width) OVER (PARTITION BY column_name) AS overall FROM wides
 """
 
 
-def ingest_saved_tracks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ingest_saved_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Stream dropped library files into the bronze layer, each once, reporting wrong headers."""
-    out = output_root(spark, out)
-    dropped = DropFolder(spark, *restore_table(spark, data_dir, "saved_files", out))
-    return ingest(dropped, f"{out}/bronze/saved_tracks", f"{out}/rejects/saved_files").result()
+    out, files = output_root(spark, out), arriving_files(spark, data_dir, folder)
+    landing = ingest(files, f"{out}/bronze/saved_tracks", f"{out}/rejects/saved_files", interval)
+    return landing.result().select(BRONZE_SAVED_TRACK.names)
 
 
-INGEST_SAVED_TRACKS_SQL = f"SELECT * EXCLUDE (arrived_at, corrupt) FROM ({LIBRARY_RECORDS_SQL})"
+INGEST_SAVED_TRACKS_SQL = f"""
+SELECT * EXCLUDE (arrived_at, line_no, corrupt) FROM ({LIBRARY_RECORDS_SQL})
+"""
 
 
-def ingest_saved_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream library files into the bronze layer straight from their archive, however many."""
-    out = output_root(spark, out)
-    archive = FileArchive(stream_table(spark, data_dir, "saved_files"))
-    return ingest(archive, f"{out}/bronze/saved_archive", f"{out}/rejects/saved_archive").result()
+def ingest_saved_archive(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Stream archived library files into a history of snapshots, with times and line numbers."""
+    out, files = output_root(spark, out), stream_table(spark, data_dir, "saved_files")
+    history, rejects = f"{out}/bronze/saved_archive", f"{out}/rejects/saved_archive"
+    return ingest(files, history, rejects, interval).result()
 
 
-INGEST_SAVED_ARCHIVE_SQL = INGEST_SAVED_TRACKS_SQL
+INGEST_SAVED_ARCHIVE_SQL = f"""
+SELECT * EXCLUDE (arrived_at, line_no, corrupt), arrived_at AS exported_at, arrived_at, line_no
+FROM ({LIBRARY_RECORDS_SQL})
+"""
 
 
 def triage_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:

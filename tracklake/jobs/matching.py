@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.jobs.artists import ARTIST_NAMES_SQL
 from tracklake.jobs.catalog import CANONICAL_TRACKS_SQL, CLEAN_CATALOG_SQL, canonical_tracks
 from tracklake.jobs.landing import LIBRARY_RECORDS_SQL
-from tracklake.plans import catalog, matching
+from tracklake.plans import matching
 from tracklake.plans.matching import LABEL, SAVED_COLUMNS, ArtistKey
+from tracklake.publishing.silver import clean_rows
 from tracklake.schemas import SAVED_TRACK
 from tracklake.scratch import output_root
-from tracklake.sources.archive import restore_table
 from tracklake.sources.tables import read_table
 from tracklake.sources.text_formats import read_csv_export, write_csv
 from tracklake.streaming import library_files
-from tracklake.streaming.arrivals import DropFolder
+from tracklake.streaming.arrivals import arriving_files
 
 LABELLED_SAVES_SQL = """
 SELECT *, lower(trim(title, ' ')) AS join_name, lower(trim(artist, ' ')) AS join_artist
@@ -48,7 +48,7 @@ def match_library(
     spark: SparkSession, data_dir: str, artist_key: ArtistKey = "literal"
 ) -> DataFrame:
     """Match catalog and saved tracks on title and whole artist text, keeping both sides."""
-    clean = catalog.clean(read_table(spark, data_dir, "track_catalog"))
+    clean = clean_rows(spark, data_dir)
     saved = read_table(spark, data_dir, "saved_tracks")
     return matching.match_library(clean, saved, artist_key).select(_MATCH_COLUMNS)
 
@@ -124,14 +124,21 @@ SELECT id, name, artists, popularity FROM track_catalog ANTI JOIN saved_tracks O
 """
 
 
-def enrich_saved_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def enrich_saved_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Add the catalog's columns to each arriving library file and write the result as CSV."""
     out = output_root(spark, out)
     return library_files.enrich(
-        DropFolder(spark, *restore_table(spark, data_dir, "saved_files", out)),
+        arriving_files(spark, data_dir, folder),
         lambda: read_table(spark, data_dir, "track_catalog"),
         f"{out}/silver/enriched_saved_tracks",
         f"{out}/rejects/saved_lines",
+        interval,
     ).result()
 
 

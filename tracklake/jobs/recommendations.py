@@ -10,19 +10,19 @@ from tracklake.jobs.catalog import CLEAN_CATALOG_SQL, HAS_FEATURES_SQL, canonica
 from tracklake.jobs.landing import TRIAGE_SAVED_FILES_SQL
 from tracklake.jobs.matching import LABELLED_TRACKS_SQL
 from tracklake.operators.linear import standardized_vector
-from tracklake.plans import catalog, libraries, matching, personal, predictions, taste
+from tracklake.plans import libraries, matching, personal, predictions, taste
 from tracklake.plans.personal import Recommender
 from tracklake.plans.predictions import DEFAULT_CUT
 from tracklake.plans.taste import N_RECOMMENDATIONS, N_TASTES
 from tracklake.publishing.exports import export_recommendations
+from tracklake.publishing.silver import clean_rows
 from tracklake.schemas import FEATURES
 from tracklake.scratch import checkpoint, output_root
-from tracklake.sources.archive import restore_table
 from tracklake.sources.database import Database
 from tracklake.sources.tables import read_table, stream_table
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming import library_files
-from tracklake.streaming.arrivals import DropFolder
+from tracklake.streaming.arrivals import arriving_files
 from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
 
 SAVED_POINTS_SQL = f"""
@@ -37,7 +37,7 @@ def _points_and_candidates(
 ) -> tuple[DataFrame, DataFrame]:
     saved = read_table(spark, data_dir, "saved_tracks")
     raw = read_table(spark, data_dir, "track_catalog")
-    candidates = matching.unsaved(catalog.clean(raw), matching.saved_ids(saved))
+    candidates = matching.unsaved(clean_rows(spark, data_dir), matching.saved_ids(saved))
     return taste.saved_points(saved, raw, vector), candidates
 
 
@@ -167,13 +167,20 @@ WHERE listener_id IN (SELECT listener_id FROM saved_tracks WHERE exported_at >=
 """
 
 
-def stream_recommendations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Refresh a listener's recommendations whenever a newer library file of theirs arrives."""
     out = output_root(spark, out)
     return library_files.recommend(
-        DropFolder(spark, *restore_table(spark, data_dir, "saved_files", out)),
+        arriving_files(spark, data_dir, folder),
         Recommender(canonical_tracks(spark, data_dir)),
         f"{out}/gold/live_recommendations",
+        interval,
     ).result()
 
 
@@ -190,8 +197,9 @@ def stream_taste_drift(
     out: str | None = None,
     k: int = N_TASTES,
     half_life_days: float = HALF_LIFE_DAYS,
+    interval: str | None = None,
 ) -> DataFrame:
     """Update the taste centroids as saves arrive, letting old ones fade, and trace them by day."""
     saved, tracks = stream_table(spark, data_dir, "saved_tracks"), canonical_tracks(spark, data_dir)
     folder = f"{output_root(spark, out)}/gold/taste_drift"
-    return follow_tastes(saved, tracks, folder, k, half_life_days).result()
+    return follow_tastes(saved, tracks, folder, k, half_life_days, interval).result()

@@ -1,4 +1,7 @@
-"""Streams over the saved-track history. Each run takes up what has arrived since the last."""
+"""Streams over the saved-track history. Each run takes up what has arrived since the last.
+
+With an ``interval``, such as ``"30 seconds"``, a job keeps running until it is stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,30 +12,37 @@ from tracklake.streaming import saved_tracks
 
 
 def refine_saved_tracks(
-    spark: SparkSession, data_dir: str, out: str | None = None, drop: str = "album"
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    drop: str = "album",
+    interval: str | None = None,
 ) -> DataFrame:
     """Stream the bronze saved tracks into the silver layer without one of their columns."""
     saved = stream_table(spark, data_dir, "saved_tracks")
     folder = f"{output_root(spark, out)}/silver/saved_history"
-    return saved_tracks.refine(saved, folder, [drop]).result()
+    return saved_tracks.refine(saved, folder, [drop], interval).result()
 
 
 REFINE_SAVED_TRACKS_SQL = "SELECT * EXCLUDE (album) FROM saved_tracks"
 
 
-def stream_distinct_saves(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_distinct_saves(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Turn repeated full snapshots into a feed that announces each listener's track once."""
     saved = stream_table(spark, data_dir, "saved_tracks")
-    return saved_tracks.announce_saves(saved, f"{output_root(spark, out)}/silver/saves").result()
+    folder = f"{output_root(spark, out)}/silver/saves"
+    return saved_tracks.announce_saves(saved, folder, interval).result()
 
 
 def stream_current_libraries(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a table of each listener's current library, in which removals take effect."""
     saved = stream_table(spark, data_dir, "saved_tracks")
     folder = f"{output_root(spark, out)}/silver/libraries"
-    return saved_tracks.keep_current_libraries(saved, folder).result()
+    return saved_tracks.keep_current_libraries(saved, folder, interval).result()
 
 
 STREAM_CURRENT_LIBRARIES_SQL = f"""
@@ -42,11 +52,13 @@ QUALIFY row_number() OVER (PARTITION BY listener_id, spotify_id ORDER BY line_no
 """
 
 
-def stream_artist_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_artist_reach(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a daily count of the listeners whose exported libraries hold each artist."""
     saved = stream_table(spark, data_dir, "saved_tracks")
     folder = f"{output_root(spark, out)}/gold/artist_reach"
-    return saved_tracks.count_artist_reach(saved, folder).result()
+    return saved_tracks.count_artist_reach(saved, folder, interval).result()
 
 
 STREAM_ARTIST_REACH_SQL = """

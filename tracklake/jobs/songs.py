@@ -50,10 +50,15 @@ FROM unseen
 
 
 def stream_song_table(
-    spark: SparkSession, data_dir: str, out: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    database: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the song table up to date from the saved-track stream, adding each id once."""
     out, stored = output_root(spark, out), read_table(spark, data_dir, "songs")
     table = _loaded_table(stored, out, database)
     saved = stream_table(spark, data_dir, "saved_tracks")
-    return _marking_new(insert_songs(saved, table, f"{out}/rejects/song_stream").result(), stored)
+    inserting = insert_songs(saved, table, f"{out}/rejects/song_stream", interval)
+    return _marking_new(inserting.result(), stored)

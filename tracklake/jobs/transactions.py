@@ -34,10 +34,13 @@ FROM ({_DECODED_MESSAGES})
 """
 
 
-def ingest_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ingest_transactions(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Decode the transaction feed and land it as a stream, one folder per 30-year era."""
     messages = stream_table(spark, data_dir, "transaction_log")
-    return transactions.land(messages, f"{output_root(spark, out)}/bronze/transactions").result()
+    folder = f"{output_root(spark, out)}/bronze/transactions"
+    return transactions.land(messages, folder, interval=interval).result()
 
 
 INGEST_TRANSACTIONS_SQL = f"""
@@ -48,12 +51,12 @@ FROM ({_TIMED_MESSAGES})
 
 
 def ingest_transactions_raw(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Decode the transaction feed and land it in one folder, keeping its times as text."""
     messages = stream_table(spark, data_dir, "transaction_log")
     folder = f"{output_root(spark, out)}/bronze/transactions_raw"
-    return transactions.land(messages, folder, by_era=False).result()
+    return transactions.land(messages, folder, by_era=False, interval=interval).result()
 
 
 INGEST_TRANSACTIONS_RAW_SQL = f"""
@@ -78,12 +81,12 @@ FROM ({_TIMED_MESSAGES}) GROUP BY log_shard
 
 
 def stream_latest_transactions(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Upsert the feed into a table of each transaction's latest state."""
     out, messages = output_root(spark, out), stream_table(spark, data_dir, "transaction_log")
     return transactions.keep_latest_states(
-        messages, f"{out}/silver/transactions", f"{out}/rejects/transactions"
+        messages, f"{out}/silver/transactions", f"{out}/rejects/transactions", interval
     ).result()
 
 
@@ -98,12 +101,12 @@ QUALIFY 1 = row_number() OVER (
 
 
 def stream_hourly_transactions(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep totals of completed transactions per hour, currency and type, ignoring resends."""
     messages = stream_table(spark, data_dir, "transaction_log")
     folder = f"{output_root(spark, out)}/gold/hourly_transactions"
-    return transactions.keep_hourly_totals(messages, folder).result()
+    return transactions.keep_hourly_totals(messages, folder, interval).result()
 
 
 STREAM_HOURLY_TRANSACTIONS_SQL = f"""

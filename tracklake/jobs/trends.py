@@ -4,6 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake.functions.payloads import later_lines
 from tracklake.jobs.artists import COLLABORATION_TABLE_SQL
 from tracklake.jobs.catalog import (
     CANONICAL_TRACKS_SQL,
@@ -15,11 +16,11 @@ from tracklake.jobs.landing import ERA_SQL, LAND_CATALOG_SQL
 from tracklake.jobs.marts import TREND_AVERAGES_SQL
 from tracklake.operators.linear import correlation_pairs
 from tracklake.plans import catalog, trends
-from tracklake.schemas import CATALOG, FEATURES
+from tracklake.publishing.silver import clean_rows
+from tracklake.schemas import FEATURES
 from tracklake.scratch import checkpoint, output_root
-from tracklake.sources.archive import restore_table
-from tracklake.sources.tables import read_table
-from tracklake.sources.text_formats import stream_csv
+from tracklake.sources.tables import read_table, stream_table
+from tracklake.sources.text_formats import stream_csv_lines
 from tracklake.streaming.trends import keep_yearly_trends
 
 _CORRELATED = sorted([*FEATURES, "popularity"])
@@ -28,7 +29,7 @@ _CORRELATION = "if(min({0}) < max({0}) AND min({1}) < max({1}), corr({0}, {1}),
 
 def era_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare solo and featuring tracks across the 30-year eras, with subtotals."""
-    return trends.by_era_and_lineup(catalog.clean(read_table(spark, data_dir, "track_catalog")))
+    return trends.by_era_and_lineup(clean_rows(spark, data_dir))
 
 
 ERA_TRENDS_SQL = f"""
@@ -45,7 +46,7 @@ GROUP BY CUBE (era, kind) HAVING n_tracks > 0
 
 def duration_popularity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how track length relates to popularity, per release year and overall."""
-    return trends.duration_effect(catalog.clean(read_table(spark, data_dir, "track_catalog")))
+    return trends.duration_effect(clean_rows(spark, data_dir))
 
 
 DURATION_POPULARITY_CORRELATION_SQL = f"""
@@ -94,11 +95,20 @@ SELECT *, release_year::INT AS annee, {ERA_SQL} AS era FROM ({CANONICAL_TRACKS_S
 """
 
 
-def stream_trends_mart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_trends_mart(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
     """Keep the yearly trends up to date as catalog files arrive, ignoring redelivered rows."""
-    out = output_root(spark, out)
-    inbox, _ = restore_table(spark, data_dir, "catalog_files", out)
-    return keep_yearly_trends(stream_csv(spark, inbox, CATALOG), f"{out}/gold/live_trends").result()
+    if folder:
+        lines = stream_csv_lines(spark, folder)
+    else:
+        lines = later_lines(stream_table(spark, data_dir, "catalog_files"))
+    mart = f"{output_root(spark, out)}/gold/live_trends"
+    return keep_yearly_trends(catalog.parse_records(lines), mart, interval).result()
 
 
 STREAM_TRENDS_MART_SQL = f"""

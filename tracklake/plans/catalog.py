@@ -1,5 +1,7 @@
 """From the raw track catalog to the clean one, and on to one row per track."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tracklake.functions.text import fingerprint
 from tracklake.functions.times import day_start, era_columns, release_day, release_year
 from tracklake.functions.vectors import feature_vector
 from tracklake.operators.joins import lookup
-from tracklake.operators.profile import type_name, widest_types
+from tracklake.operators.profile import parsed, type_name, widest_types
 from tracklake.operators.ranking import Order, first_per_group
 from tracklake.schemas import CATALOG, DOUBLE, FEATURES, STRING, record
 from tracklake.scratch import checkpoint
@@ -17,6 +19,15 @@ from tracklake.scratch import checkpoint
 UNUSED_COLUMNS = ("year", "release_date", "mode", "explicit")
 CLEAN_COLUMNS = [*(name for name in CATALOG.names if name not in UNUSED_COLUMNS), "release_year"]
 
+_AS_TEXT = record(**dict.fromkeys(CATALOG.names, STRING))
+_TYPES = {field.name: field.dataType.simpleString() for field in CATALOG}
+
+
+def parse_records(lines: DataFrame, *kept: str, types: Mapping[str, str] = _TYPES) -> DataFrame:
+    """Each non-blank ``line`` as a raw catalog row. A value that does not fit is null alone."""
+    typed = (parsed(name, types[name]).alias(name) for name in CATALOG.names)
+    return with_csv_fields(lines, _AS_TEXT).select(*kept, *typed)
+
 
 def with_era(raw: DataFrame, date_column: str = "release_date") -> DataFrame:
     """Add the first instant of the release date as ``timestamp``, and its year and era."""
@@ -44,7 +55,12 @@ def _preference() -> Order:
 
 def canonical(raw: DataFrame) -> DataFrame:
     """One clean row per id: the most popular, then the first by the other columns."""
-    return first_per_group(complete_rows(raw).select(CLEAN_COLUMNS), ["id"], _preference())
+    return one_per_id(complete_rows(raw))
+
+
+def one_per_id(complete: DataFrame) -> DataFrame:
+    """Like ``canonical``, for rows that are clean already."""
+    return first_per_group(complete.select(CLEAN_COLUMNS), ["id"], _preference())
 
 
 def feature_rows(rows: DataFrame, vector: Column | None = None) -> DataFrame:
@@ -86,27 +102,39 @@ def rejects(raw: DataFrame) -> DataFrame:
     return discarded.select(*CATALOG.names, reason, "bad_columns")
 
 
+def with_change(tracks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add how each track differs from its ``earlier`` row. Both tables have one row per id."""
+    values = F.struct(*CLEAN_COLUMNS)
+    change = (
+        F.when(F.col("earlier").isNull(), "inserted")
+        .when(values == F.col("earlier"), "unchanged")
+        .otherwise("updated")
+    )
+    compared = tracks.join(earlier.select("id", values.alias("earlier")), "id", "left")
+    return compared.select(*CLEAN_COLUMNS, change.alias("change"))
+
+
 def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered rows that alter a one-row-per-id catalog, with the kind of ``change``.
+    """The delivered rows that alter a one-row-per-id catalog.
 
     ``delivered`` holds raw records with the ``path`` and ``arrived_at`` of their file. For each id
     the latest file with a complete record wins.
     """
     newest_first = [F.desc("arrived_at"), F.desc("path"), *_preference()]
     incoming = first_per_group(complete_rows(delivered), ["id"], newest_first)
-    values = F.struct(*CLEAN_COLUMNS)
-    change = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    return (
-        incoming.join(stored.select("id", values.alias("stored")), "id", "left")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .select(*CLEAN_COLUMNS, change.alias("change"))
-    )
+    return with_change(incoming, stored).where("change <> 'unchanged'").drop("change")
+
+
+def lossless_types(lines: DataFrame) -> dict[str, str]:
+    """For each catalog column, the narrowest type that holds its value in every ``line``."""
+    records = with_csv_fields(lines, _AS_TEXT).withColumn("everywhere", F.lit(True))
+    widest = widest_types(records, "everywhere", CATALOG.names)
+    return _TYPES | dict(widest.select("column_name", type_name("rung")).collect())
 
 
 def inferred_types(archive: DataFrame) -> DataFrame:
     """For each archived file and catalog column, the narrowest type for it and for all files."""
-    as_text = record(**dict.fromkeys(CATALOG.names, STRING))
-    records = with_csv_fields(archive.select("path", later_lines("content")), as_text)
+    records = with_csv_fields(later_lines(archive, "path"), _AS_TEXT)
     every_file = records.unionByName(archive.select("path"), allowMissingColumns=True)
     per_file = checkpoint(widest_types(every_file, "path", CATALOG.names))
     overall = per_file.groupBy("column_name").agg(F.max("rung").alias("overall_rung"))

@@ -1,4 +1,4 @@
-"""Library files examined in their archive, without restoring them to a folder."""
+"""Library files held as rows of ``path``, ``listener_id``, ``arrived_at`` and ``content``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,7 @@ def _status() -> Column:
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """Each non-blank line after a file's first, split into its fields."""
-    lines = archive.select(*ORIGIN, later_lines("content"))
-    return with_csv_fields(lines, SAVED_TRACK)
+    return with_csv_fields(later_lines(archive, *ORIGIN), SAVED_TRACK)
 
 
 def triage(archive: DataFrame) -> DataFrame:

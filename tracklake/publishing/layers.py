@@ -3,45 +3,43 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.plans import catalog, matching, taste
 from tracklake.publishing.exports import export_recommendations
 from tracklake.publishing.marts import publish_all
-from tracklake.schemas import BRONZE_SAVED_TRACK, CATALOG
+from tracklake.schemas import STORED_SAVED_TRACK
 from tracklake.sources.database import Database
 from tracklake.sources.parquet import replace_parquet, stream_parquet
-from tracklake.sources.text_formats import read_csv, read_csv_export
+from tracklake.sources.text_formats import read_csv_export
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming.arrivals import DropFolder
 from tracklake.streaming.library_files import enrich, ingest
 from tracklake.streaming.saved_tracks import refine
 
 
 def run_layers(
-    spark: SparkSession,
-    catalog_folder: str,
-    saved_folder: str,
+    catalog_lines: DataFrame,
+    dropped: DataFrame,
     out: str,
     run_date: date | None = None,
-    uploads: DataFrame | None = None,
     database: Database | None = None,
 ) -> dict[str, DataFrame]:
     """Run every layer in order under ``out`` and return each dataset as read back.
 
+    ``catalog_lines`` are the records of the catalog files, and ``dropped`` streams library files.
     A layer reads only what earlier ones wrote, and a failure ends the run. Streams resume from
     their checkpoints and batch outputs are replaced whole, so the cure is to run again. The marts
-    go to ``database``, or to warehouse tables without one. ``uploads`` is as for ``DropFolder``.
+    go to ``database``, or to warehouse tables without one.
     """
-    dropped = DropFolder(spark, saved_folder, uploads)
+    spark = dropped.sparkSession
     bronze, silver, rejects = f"{out}/bronze", f"{out}/silver", f"{out}/rejects"
 
     with ingest(dropped, f"{bronze}/saved_tracks", f"{rejects}/saved_files") as landing:
-        raw = replace_parquet(read_csv(spark, catalog_folder, CATALOG), f"{bronze}/catalog")
+        raw = replace_parquet(catalog.parse_records(catalog_lines), f"{bronze}/catalog")
         landed = landing.result()
 
-    arriving = stream_parquet(spark, f"{bronze}/saved_tracks", BRONZE_SAVED_TRACK)
+    arriving = stream_parquet(spark, f"{bronze}/saved_tracks", STORED_SAVED_TRACK)
     enriched_folder = f"{silver}/enriched_saved_tracks"
     with (
         enrich(dropped, lambda: raw, enriched_folder, f"{rejects}/saved_lines") as enriching,

@@ -64,6 +64,10 @@ LIBRARY_HEADER = "Title,Artist,Album,Spotify ID"
 SAVED_TRACK = record(title=STRING, artist=STRING, album=STRING, spotify_id=STRING)
 
 BRONZE_SAVED_TRACK = StructType([*record(path=STRING, listener_id=BIGINT), *SAVED_TRACK])
+# As stored, a bronze row also has its place in the history of snapshots.
+STORED_SAVED_TRACK = StructType(
+    [*BRONZE_SAVED_TRACK, *record(exported_at=TIMESTAMP, arrived_at=TIMESTAMP, line_no=INT)]
+)
 ENRICHED_SAVED_TRACK = StructType(
     [*(field for field in BRONZE_SAVED_TRACK if field.name != "spotify_id"), *CATALOG]
 )

@@ -1,57 +1,32 @@
-"""Archives: many small delivered files kept as one table of ``path``, ``arrived_at``, ``content``.
+"""Archives: many small delivered files seen as one table of ``path``, ``arrived_at``, ``content``.
 
-An archive can be examined as it is, or restored to a folder to run the file jobs over it again.
+A folder is read as it lies, whatever its files are called, so a name never chooses a codec.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake import filesystem
-from tracklake.sources.named_files import write_files
-from tracklake.sources.tables import read_table
+from tracklake.sources.text_formats import STREAM_OPTIONS
 
-# What Spark would take for a URI scheme, a hidden file or the root.
-_ESCAPES = {
-    "%": "%25",
-    ":": "%3A",
-    r"(?<![^/])\.": "%2E",
-    r"(?<![^/])_": "%5F",
-    r"(?<![^/])(?![^/])": "%2F",
-}
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def restored_name(path: str) -> Column:
-    """The name under which an archived file is restored. Ordinary paths stay as they are."""
-    name = F.col(path)
-    for pattern, escape in _ESCAPES.items():
-        name = F.regexp_replace(name, pattern, escape)
-    return name
-
-
-def scanned_name(spark: SparkSession, folder: str) -> Column:
-    """The path, relative to ``folder``, of the file that a scanned row comes from."""
+def _as_archive(files: DataFrame, folder: str) -> DataFrame:
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(filesystem.qualified(spark, folder)) + 2))
-
-
-def restore(archive: DataFrame, folder: str) -> DataFrame:
-    """Write the files that ``folder`` lacks, and return what is known of each restored ``file``."""
-    files = archive.withColumn("file", restored_name("path"))
-    write_files(files.withColumnRenamed("content", "text"), folder, replace=False)
-    return files.drop("content")
-
-
-def restore_table(spark: SparkSession, data_dir: str, name: str, out: str) -> tuple[str, DataFrame]:
-    """Restore an input table under ``out/inbox``, and return its folder and its list of files."""
-    folder = f"{out}/inbox/{name}"
-    return folder, restore(read_table(spark, data_dir, name), folder)
-
-
-def pack(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files in and below ``folder`` as an archive."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    prefix = filesystem.qualified(files.sparkSession, folder)
     return files.select(
-        scanned_name(spark, folder).alias("path"),
+        F.substr(path, F.lit(len(prefix) + 2)).alias("path"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string"),
     )
+
+
+def pack(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files in and below ``folder`` as an archive."""
+    return _as_archive(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+
+
+def stream_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``pack``, as a stream of the folder's present and future files."""
+    return _as_archive(spark.readStream.load(folder, "binaryFile", _FILE, **STREAM_OPTIONS), folder)

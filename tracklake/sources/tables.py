@@ -1,4 +1,8 @@
-"""The input tables. Each is a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables. Each is a Parquet file or folder named ``<table>.parquet``.
+
+The folder of tables may also be a lake that earlier jobs wrote. Its bronze layer then stands in for
+the raw catalog and the saved tracks, so that each layer builds on the one before.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,25 +11,35 @@ from tracklake import filesystem
 from tracklake.schemas import TABLES
 from tracklake.sources.parquet import stream_parquet
 
+_BRONZE = {"track_catalog": "bronze/catalog", "saved_tracks": "bronze/saved_tracks"}
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    places = [f"{name}.parquet", _BRONZE.get(name)]
+    return next((p for p in places if p and filesystem.exists(spark, f"{data_dir}/{p}")), None)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
     """An input table. With ``missing_ok``, one that is not there yet counts as empty."""
-    path = f"{data_dir}/{name}.parquet"
-    if missing_ok and not filesystem.exists(spark, path):
+    if place := _locate(spark, data_dir, name):
+        reader = spark.read.schema(TABLES[name])
+        return reader.parquet(f"{data_dir}/{place}", recursiveFileLookup=place == _BRONZE.get(name))
+    if missing_ok:
         return no_rows(spark, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(path)
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its present and future files."""
-    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+    if not (place := _locate(spark, data_dir, name)):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
-    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+    parent, _, last = f"{data_dir}/{place}".rpartition("/")
+    return stream_parquet(spark, f"{parent}/{{{last}}}", TABLES[name])

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tracklake.filesystem import check_replaceable
-from tracklake.functions.payloads import CSV_DIALECT
+from tracklake.functions.payloads import CSV_DIALECT, without_carriage_return
 from tracklake.sources.parquet import FILE_STREAM_OPTIONS
 
 _READ_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 TEXT_FILES_PER_BATCH = 100_000
-_STREAM_OPTIONS = {**FILE_STREAM_OPTIONS, "maxFilesPerTrigger": str(TEXT_FILES_PER_BATCH)}
+STREAM_OPTIONS = {**FILE_STREAM_OPTIONS, "maxFilesPerTrigger": str(TEXT_FILES_PER_BATCH)}
 
 # A file with line breaks inside fields is read by one task, so exports are kept to this length.
 _RECORDS_PER_FILE = 1_000_000
@@ -21,6 +21,9 @@ _RECORDS_PER_FILE = 1_000_000
 # text, as by default, a quoted empty field becomes null too.
 _NEVER_WRITTEN = "\0null\0"
 
+# With no quotes and no separator to find, the CSV source only cuts lines and skips each header.
+_WHOLE_LINES = {**_READ_OPTIONS, "sep": "\x1f\x1e", "quote": "", "escape": "", "lineSep": "\n"}
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Headed CSV files with one record per line, which Spark can split between tasks.
@@ -31,15 +34,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return spark.read.options(**_READ_OPTIONS).csv(path, schema, inferSchema=schema is None)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Like ``read_csv``, as a stream of the folder's present and future files."""
-    return spark.readStream.options(**_READ_OPTIONS | _STREAM_OPTIONS).csv(folder, schema)
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` after a header in a folder of CSV files, which Spark can split between tasks.
+
+    Only LF and CRLF end a line. A lone CR is part of its field.
+    """
+    lines = spark.read.options(**_WHOLE_LINES).csv(folder, "line string")
+    return lines.withColumn("line", without_carriage_return("line"))
 
 
-def stream_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files in and below ``folder`` whose name matches ``pattern``, cut at each line feed."""
-    reader = spark.readStream.options(**_STREAM_OPTIONS)
-    return reader.text(folder, lineSep="\n", pathGlobFilter=pattern)
+def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_csv_lines``, as a stream of the folder's present and future files."""
+    lines = spark.readStream.options(**_WHOLE_LINES | STREAM_OPTIONS).csv(folder, "line string")
+    return lines.withColumn("line", without_carriage_return("line"))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

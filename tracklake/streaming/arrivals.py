@@ -6,12 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.payloads import with_csv_fields, without_carriage_return
 from tracklake.plans.library_files import ORIGIN, archived_records, has_header, in_subfolder
-from tracklake.schemas import LIBRARY_HEADER, SAVED_TRACK
-from tracklake.scratch import cached
-from tracklake.sources.archive import scanned_name
-from tracklake.sources.text_formats import stream_lines
+from tracklake.sources.archive import stream_packed
+from tracklake.sources.tables import stream_table
 from tracklake.streaming.runner import Reader, Running, for_each_batch
 
 # The owner of a file that names no listener, as in a lake with a single user.
@@ -31,97 +28,30 @@ class Arrivals:
     """Each non-blank later ``line`` of the admitted files, its fields, and if it is ``corrupt``."""
 
     @classmethod
-    def of(cls, files: DataFrame, records: DataFrame) -> "Arrivals":
-        """Sort ``files`` by their ``has_header`` column."""
-        admitted, refused = files.where("has_header"), files.where("NOT has_header")
-        return cls(admitted.select(ORIGIN), refused.select(ORIGIN), records)
+    def of(cls, files: DataFrame) -> "Arrivals":
+        """Check each file's header, and split the other lines of those that pass."""
+        admitted, refused = files.where(has_header()), files.where(~has_header())
+        return cls(admitted.select(ORIGIN), refused.select(ORIGIN), archived_records(admitted))
 
 
-@dataclass(frozen=True)
-class DropFolder:
-    """A folder of library files.
-
-    They are streamed as lines rather than through Spark's CSV source, which on a wrong header
-    either shifts values or stops the stream. Lines also let tasks share a large file.
+def dropped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's library files as a stream in the shape of the ``saved_files`` table.
 
-    ``uploads`` gives the ``ORIGIN`` columns of each ``file``. Any file it does not list belongs to
-    the listener in its name, ``saved_<listener>_...``, and arrived when it was last modified.
+    A file belongs to the listener in its name, ``saved_<listener>_...``, and arrived when it was
+    last modified. Spark does not list hidden files or those still being copied (``._COPYING_``).
     """
-
-    spark: SparkSession
-    folder: str
-    uploads: DataFrame | None = None
-
-    def stream(self, suffix: str) -> DataFrame:
-        """The lines of the files directly in the folder whose name ends in ``suffix``."""
-        lines = stream_lines(self.spark, self.folder, f"*{suffix}").select(
-            scanned_name(self.spark, self.folder).alias("file"),
-            "_metadata.file_block_start",
-            "_metadata.file_size",
-            "_metadata.file_modification_time",
-            "value",
-        )
-        return lines.where(~in_subfolder("file"))
-
-    def unpack(self, batch: DataFrame) -> Arrivals:
-        """Check the header of each file in a batch of lines, and split the other lines."""
-        # A file scan always yields the same lines in the same order, so their places are stable.
-        lines = cached(batch.withColumn("place", F.monotonically_increasing_id()))
-        lines = lines.withColumn("line", without_carriage_return("value"))
-        early_place = F.when(F.col("file_block_start") == 0, F.col("place"))
-        header_place = F.when(F.col("line") == LIBRARY_HEADER, early_place)
-        # The reader drops a byte order mark silently, leaving bytes unaccounted for.
-        unmarked = F.sum(F.octet_length("value") + 1) >= F.max("file_size")
-        files = lines.groupBy("file").agg(
-            F.min(early_place).alias("first_place"),
-            (F.min(header_place).eqNullSafe(F.min(early_place)) & unmarked).alias("has_header"),
-            F.max("file_modification_time").alias("modified_at"),
-        )
-        files = cached(self._with_origin(files))
-        # A batch has at most TEXT_FILES_PER_BATCH files, so its lines need never be shuffled.
-        admitted = lines.join(F.broadcast(files.where("has_header")), "file")
-        later = admitted.where("place <> first_place").select(*ORIGIN, "line")
-        return Arrivals.of(files, with_csv_fields(later, SAVED_TRACK))
-
-    def _with_origin(self, files: DataFrame) -> DataFrame:
-        named = F.regexp_extract("file", _LISTENER_IN_NAME, 1).try_cast("bigint")
-        origin = {
-            "path": F.col("file"),
-            "listener_id": F.coalesce(named, F.lit(SOLE_LISTENER)),
-            "arrived_at": F.col("modified_at"),
-        }
-        if self.uploads is None:
-            return files.withColumns(origin)
-        listed = files.join(self.uploads, "file", "left")
-        return listed.withColumns({name: F.coalesce(name, own) for name, own in origin.items()})
-
-
-@dataclass(frozen=True)
-class FileArchive:
-    """A stream of archived library files, for when there are too many to list in a folder."""
-
-    files: DataFrame
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.files.sparkSession
-
-    def stream(self, suffix: str) -> DataFrame:
-        """The non-empty files outside subfolders whose path ends in ``suffix``."""
-        wanted = F.col("path").endswith(suffix) & ~in_subfolder("path")
-        return self.files.where(wanted & (F.col("content") != ""))
-
-    def unpack(self, batch: DataFrame) -> Arrivals:
-        """Check the header of each file in a batch, and split its other lines."""
-        files = cached(batch.withColumn("has_header", has_header()))
-        return Arrivals.of(files, archived_records(files.where("has_header")))
+    named = F.regexp_extract("path", _LISTENER_IN_NAME, 1).try_cast("bigint")
+    listener = F.coalesce(named, F.lit(SOLE_LISTENER))
+    return stream_packed(spark, folder).withColumn("listener_id", listener)
 
 
-FileSource = DropFolder | FileArchive
+def arriving_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    """The library files dropped into ``folder``, or without one those of the input table."""
+    return dropped_files(spark, folder) if folder else stream_table(spark, data_dir, "saved_files")
 
 
 def watch(
-    source: FileSource,
+    files: DataFrame,
     suffix: str,
     handle: Callable[[Arrivals, int], None],
     read: Reader,
@@ -134,6 +64,7 @@ def watch(
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(source.unpack(batch), batch_id)
+        handle(Arrivals.of(batch), batch_id)
 
-    return for_each_batch(source.stream(suffix), handle_batch, read, out, interval)
+    wanted = F.col("path").endswith(suffix) & ~in_subfolder("path") & (F.col("content") != "")
+    return for_each_batch(files.where(wanted), handle_batch, read, out, interval)

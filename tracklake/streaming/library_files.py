@@ -1,4 +1,4 @@
-"""Streams over arriving library files."""
+"""Streams over arriving library files. Their ``source`` has the shape of ``saved_files``."""
 
 from collections.abc import Callable
 from functools import partial
@@ -17,6 +17,7 @@ from tracklake.schemas import (
     DOUBLE,
     ENRICHED_SAVED_TRACK,
     INT,
+    STORED_SAVED_TRACK,
     STRING,
     TIMESTAMP,
     record,
@@ -25,7 +26,7 @@ from tracklake.scratch import cached, checkpoint
 from tracklake.sources.batches import batch_name, publish_once, read_batches
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.text_formats import read_csv_export, write_csv
-from tracklake.streaming.arrivals import Arrivals, FileSource, watch
+from tracklake.streaming.arrivals import Arrivals, watch
 from tracklake.streaming.runner import Running
 
 REJECTED_LINE = record(path=STRING, listener_id=BIGINT, reason=STRING, line=STRING)
@@ -46,20 +47,24 @@ def _corrupt_lines(arrivals: Arrivals) -> DataFrame:
     return corrupt.select(REJECTED_LINE.names)
 
 
-def ingest(source: FileSource, out: str, rejects: str, interval: str | None = None) -> Running:
-    """Land every record of each file with the right header, and report the other files."""
+def ingest(source: DataFrame, out: str, rejects: str, interval: str | None = None) -> Running:
+    """Land every record of each file with the right header, and report the other files.
+
+    A file is one snapshot. It states no time of export, so that of its arrival stands in.
+    """
 
     def land(arrivals: Arrivals, batch_id: int) -> None:
         if not arrivals.refused.isEmpty():
             publish_once(_wrong_headers(arrivals), rejects, batch_name(batch_id))
-        publish_once(arrivals.records.select(BRONZE_SAVED_TRACK.names), out, batch_name(batch_id))
+        dated = arrivals.records.withColumn("exported_at", F.col("arrived_at"))
+        publish_once(dated.select(STORED_SAVED_TRACK.names), out, batch_name(batch_id))
 
-    read = partial(read_batches, source.spark, out, BRONZE_SAVED_TRACK)
+    read = partial(read_batches, source.sparkSession, out, STORED_SAVED_TRACK)
     return watch(source, "", land, read, out, interval)
 
 
 def enrich(
-    source: FileSource,
+    source: DataFrame,
     load_catalog: Callable[[], DataFrame],
     out: str,
     rejects: str,
@@ -76,7 +81,7 @@ def enrich(
         saved = cached(arrivals.records.where("NOT corrupt").select(BRONZE_SAVED_TRACK.names))
         publish_once(matching.enrich(saved, load_catalog()), out, batch_name(batch_id), write_csv)
 
-    read = partial(read_csv_export, source.spark, out, ENRICHED_SAVED_TRACK)
+    read = partial(read_csv_export, source.sparkSession, out, ENRICHED_SAVED_TRACK)
     return watch(source, ".csv", export, read, out, interval)
 
 
@@ -89,14 +94,14 @@ def _superseding(files: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def recommend(
-    source: FileSource, recommender: Recommender, out: str, interval: str | None = None
+    source: DataFrame, recommender: Recommender, out: str, interval: str | None = None
 ) -> Running:
     """Keep each listener's recommendations in step with their newest library file.
 
     The table has one row per listener, so a batch replaces only the listeners it brings. A row
     without picks remembers a file that had no known track, which an older one must not override.
     """
-    table = KeyedTable(source.spark, out, ["listener_id"], _LISTENER_PICKS)
+    table = KeyedTable(source.sparkSession, out, ["listener_id"], _LISTENER_PICKS)
 
     def refresh(arrivals: Arrivals, batch_id: int) -> None:
         files = checkpoint(_superseding(arrivals.admitted, table))

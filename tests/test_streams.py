@@ -186,3 +186,24 @@ def test_tastes_drift_towards_new_saves_and_survive_restarts(spark, tmp_path, ou
             (0, made_up.at(14).date(), drifted.tolist(), 0.75, 1, np.linalg.norm(drifted - short)),
         ],
     )
+
+
+def test_taste_drift_ignores_the_order_of_rows_and_never_looks_ahead(spark, tmp_path):
+    dice, names = random.Random(0), [f"t{number}" for number in range(30)]
+    saves = [
+        row
+        for day in range(4)
+        for listener in range(3)
+        for row in made_up.snapshot(listener, day, *dice.sample(names, 12))
+    ]
+
+    def history(label: str, rows: list) -> list:
+        tables = {"track_catalog": list(map(made_up.track, names)), "saved_tracks": rows[::2]}
+        made_up.write_tables(tmp_path / label, **tables)
+        data_dir = made_up.write_tables(tmp_path / label, saved_tracks=rows[1::2])
+        return JOBS["stream_taste_drift"](spark, data_dir).collect()
+
+    whole = history("reversed", saves[::-1])
+    assert sum(row.n_saves for row in whole) == len({(s["listener_id"], s["title"]) for s in saves})
+    early = [row for row in whole if row.day <= made_up.at(2).date()]
+    assert_same_rows(history("early", saves[: 3 * 3 * 12]), early)

@@ -1,8 +1,8 @@
 """Taste centroids that follow the saves as they arrive: mini-batch k-means that forgets.
 
-A save weighs 1 on the day it was exported and half as much every half-life after. Spark assigns a
-batch's saves to the current centroids and averages them per day of arrival and cluster. Only
-those few means are gathered and folded into the model.
+A save weighs 1 on the day it was exported and half as much every half-life after. Day by day, Spark
+assigns the arriving saves to the centroids of the day before and averages them per cluster. Only
+those few means are gathered and folded into the model, so no day depends on a later one.
 """
 
 import math
@@ -10,21 +10,26 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.text import is_filled
 from tracklake.functions.times import utc_day
 from tracklake.functions.vectors import feature_vector, mean_vector
 from tracklake.operators.joins import lookup
-from tracklake.operators.kmeans import Vectors, assign, distinct_points
+from tracklake.operators.kmeans import Vectors, assign, distinct_points, settle
 from tracklake.operators.ranking import first_per_group
 from tracklake.plans import taste
-from tracklake.scratch import checkpoint
+from tracklake.schemas import DURATION_AXIS
+from tracklake.scratch import cached, checkpoint
 from tracklake.sources.batches import batch_name, publish_once, read_batches
 from tracklake.streaming.runner import Running, for_each_batch
-from tracklake.streaming.saved_tracks import new_saves
+from tracklake.streaming.saved_tracks import SAVE
 
 HALF_LIFE_DAYS = 14.0
+# However old a save is, it still counts and leaves its cluster a mean.
+_LEAST_WEIGHT = 2.0**-500
 _HISTORY = (
     "batch_id bigint, cluster int, day date, centroid array<double>, weight double, "
     "n_saves bigint, shift double"
@@ -62,16 +67,44 @@ def _daily_means(points: DataFrame, centroids: Vectors) -> list[Taste]:
     return sorted(Taste(*mean) for mean in means.collect())
 
 
+def _seeds(points: DataFrame, k: int) -> Vectors:
+    """Up to ``k`` centroids, settled from a start that no order of the rows can affect."""
+    points = checkpoint(distinct_points(points, F.col("n_saves")))
+    spread = F.stddev_pop(F.col("features")[DURATION_AXIS])
+    mean, spread, n_points = points.agg(mean_vector("features"), spread, F.count("*")).first()
+    starts = np.tile(mean, (min(k, n_points), 1))
+    starts[:, DURATION_AXIS] += spread * np.linspace(-0.5, 0.5, len(starts))
+    return settle(points, starts.tolist(), len(starts), DURATION_AXIS).centroids
+
+
 def _centroids(model: dict[int, Taste], points: DataFrame, k: int) -> Vectors:
-    """The model's centroids, topped up from a fit on ``points`` while it has fewer than ``k``."""
+    """The model's centroids, topped up from ``points`` while it has fewer than ``k``."""
     known = [model[cluster].centroid for cluster in sorted(model)]
     if len(known) >= k:
         return known
-    fitted = taste.fit(checkpoint(distinct_points(points, F.col("n_saves"))), k)
+    fitted = _seeds(points, k)
     fitted.sort(key=lambda new: -min((math.dist(new, old) for old in known), default=0))
     return (known + fitted)[:k]
 
 
+def _first_arrivals(saved: DataFrame) -> DataFrame:
+    """Each listener's track with its earliest times, in the batch that first brings it.
+
+    In a stream the current time is that of the batch, so it tells the batches apart.
+    """
+    return (
+        saved.where(is_filled("spotify_id"))
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(SAVE)
+        .agg(
+            F.min(F.struct("arrived_at", "exported_at")).alias("first"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("spotify_id", "first.*")
+    )
+
+
 def _updates(model: dict[int, Taste], means: Iterable[Taste], half_life: float) -> Iterator[Taste]:
     for saves in means:
         before = model.get(saves.cluster)
@@ -104,17 +137,18 @@ def follow_tastes(
         # The model's clock never runs backwards: a straggling file counts on the model's own day.
         today = F.lit(max((state.day for state in model.values()), default=None)).cast("date")
         age = F.greatest(F.date_diff("day", utc_day("exported_at")), F.lit(0))
-        weight = 0.5 ** (age / half_life_days)
-        saves = (
+        weight = F.greatest(0.5 ** (age / half_life_days), F.lit(_LEAST_WEIGHT))
+        saves = checkpoint(
             batch.withColumn("day", F.greatest(utc_day("arrived_at"), today))
             .groupBy("spotify_id", "day")
             .agg(F.sum(weight).alias("weight"), F.count("*").alias("n_saves"))
-            .where("weight > 0")
         )
-        points = checkpoint(lookup(saves, sounds, ["spotify_id"]))
-        means = _daily_means(points, _centroids(model, points, k))
-        states = [(batch_id, *state) for state in _updates(model, means, half_life_days)]
+        points = cached(lookup(saves, sounds, ["spotify_id"]).sortWithinPartitions("day"))
+        states = []
+        for (day,) in sorted(points.select("day").distinct().collect()):
+            arrived = points.where(F.col("day") == day)
+            means = _daily_means(arrived, _centroids(model, arrived, k))
+            states += [(batch_id, *state) for state in _updates(model, means, half_life_days)]
         publish_once(spark.createDataFrame(states, _HISTORY), out, batch_name(batch_id))
 
-    arriving = new_saves(saved, "exported_at", "arrived_at")
-    return for_each_batch(arriving, update, history, out, interval)
+    return for_each_batch(_first_arrivals(saved), update, history, out, interval, "update")

@@ -12,10 +12,12 @@ from tests import made_up
 from tests.comparison import assert_same_rows, records
 from tracklake import filesystem, scratch
 from tracklake.plans import audio_features, pages
-from tracklake.schemas import BIGINT, DOUBLE, INT, STRING, record
+from tracklake.publishing.song_table import SongInserter, SongTable
+from tracklake.schemas import BIGINT, DOUBLE, INT, STRING, TABLES, record
 from tracklake.session import default_settings
 from tracklake.sources import archive, broker, parquet, text_formats
 from tracklake.sources.batches import publish_once, read_batches
+from tracklake.sources.buckets import BucketedCopy
 from tracklake.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
 from tracklake.sources.keyed_table import DELETED, KeyedTable
 from tracklake.sources.named_files import write_files
@@ -147,6 +149,40 @@ def test_keyed_table_follows_a_dict_through_replays_and_compaction(spark, out):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_a_bucketed_table_reads_one_bucket_per_key_and_sheds_old_copies(spark, out):
+    table = KeyedTable(spark, out, ["k"], record(k=BIGINT, v=INT), max_batches=1, bucketed=True)
+    for batch_id, size in enumerate([100, 50, 10]):
+        table.merge(batch_id, spark.range(size).selectExpr("id AS k", f"{batch_id} AS v"))
+    found = table.read(matching=spark.sql("SELECT 20L AS k"))
+    assert found.collect() == [(20, 1)] and table.read().count() == 100
+    assert len(found.inputFiles()) == 1 and len(table.read().inputFiles()) == 8
+    assert not list(Path(out).glob("batch-*0-full")) and len(list(Path(out).glob("batch-*"))) == 3
+
+
+def test_a_bucketed_copy_follows_its_table(spark, out):
+    copy = BucketedCopy(lambda: spark.read.parquet(out), "id")
+    for version in (1, 2):
+        parquet.replace_parquet(spark.range(400).selectExpr("id", f"{version} AS v"), out)
+        near = copy.around(spark.range(7, 8))
+        assert (7, version) in near.collect() and near.count() < 100
+        assert copy.around(spark.range(7, 8)).inputFiles() == near.inputFiles()
+
+
+def test_songs_are_keyed_on_from_batch_to_batch(spark, out):
+    table = SongTable(Warehouse(spark, out))
+    inserter = SongInserter(table)
+    for day, ids in enumerate(["ab", "bc", "ca"]):
+        rows = made_up.snapshot(1, day, *ids)
+        inserter.insert_unseen(spark.createDataFrame(rows, TABLES["saved_tracks"]))
+    assert sorted(table.read()["id", "spotify_id"].collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    latest = scratch.RollingCheckpoint()
+    first = latest(spark.range(3))
+    assert latest(first).count() == 3 and not filesystem.exists(spark, first.inputFiles()[0])
+
+
 def test_a_warehouse_table_is_external_and_replaced(spark, out):
     for size in (3, 2):
         Warehouse(spark, out, "music").replace("numbers", spark.range(size))

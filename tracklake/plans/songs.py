@@ -31,8 +31,8 @@ def last_key(songs: DataFrame) -> int:
     return songs.agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
-def unseen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The first storable row of each id that is not stored, keyed in order of arrival."""
+def unseen(stored: DataFrame, incoming: DataFrame, after: int) -> DataFrame:
+    """The first storable row of each id not stored, keyed on from ``after`` as they arrived."""
     firsts = first_per_group(incoming.where(is_storable()), ["spotify_id"], ARRIVAL_ORDER)
     new = without_keys_of(firsts, stored, ["spotify_id"])
-    return number_rows(new, ARRIVAL_ORDER, "id", start=last_key(stored) + 1).select(SONG.names)
+    return number_rows(new, ARRIVAL_ORDER, "id", start=after + 1).select(SONG.names)

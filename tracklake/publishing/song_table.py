@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from tracklake.plans import songs
 from tracklake.schemas import SONG
+from tracklake.scratch import scratch_path
+from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.warehouse import Warehouse
 
 
@@ -20,8 +22,38 @@ class SongTable:
 
     def load(self, keyed: DataFrame) -> None:
         """Take over songs that already have their keys, skipping those taken over before."""
-        self._warehouse.append(self._name, keyed.join(self.read(), "id", "left_anti"))
+        self.append(keyed.join(self.read(), "id", "left_anti"))
+
+    def append(self, keyed: DataFrame) -> None:
+        """Add songs that have their keys."""
+        self._warehouse.append(self._name, keyed)
 
     def insert_unseen(self, saved: DataFrame) -> None:
         """Add the saved tracks whose id is not stored yet. Doing so again adds nothing."""
-        self._warehouse.append(self._name, songs.unseen(self.read(), saved))
+        stored = self.read()
+        self.append(songs.unseen(stored, saved, songs.last_key(stored)))
+
+
+class SongInserter:
+    """``insert_unseen`` for many batches in a row, at the price of one scan of the table.
+
+    It keeps the stored ids in buckets and carries the last key forward. Both are taken from the
+    table anew in each run, so a crash cannot leave them out of step with it.
+    """
+
+    def __init__(self, table: SongTable):
+        stored = table.read()
+        spark, ids = stored.sparkSession, stored.select("spotify_id").distinct()
+        self._table, self._last_key = table, songs.last_key(stored)
+        folder = scratch_path(spark, "song-ids")
+        self._ids = KeyedTable(spark, folder, ids.columns, ids.schema, bucketed=True)
+        self._ids.merge(0, ids)
+
+    def insert_unseen(self, saved: DataFrame) -> None:
+        """Add the saved tracks whose id is not stored yet."""
+        known = self._ids.read(matching=saved.select("spotify_id").distinct())
+        new = songs.unseen(known, saved, self._last_key)
+        if n_new := new.count():
+            self._table.append(new)
+            self._ids.merge(self._ids.next_batch_id(), new)
+            self._last_key += n_new

@@ -50,7 +50,8 @@ def output_root(spark: SparkSession, out: str | None) -> str:
     return out or scratch_path(spark, "out")
 
 
-def _discard(spark: SparkSession, own_path: str) -> None:
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a folder that the caller has made during this run."""
     system, location = filesystem.resolve(spark, own_path)
     system.delete(location, True)
 
@@ -58,7 +59,7 @@ def _discard(spark: SparkSession, own_path: str) -> None:
 def _store(rows: DataFrame, own_path: str) -> DataFrame:
     spark = rows.sparkSession
     if scope := _scope.get(None):
-        scope.callback(_discard, spark, own_path)
+        scope.callback(discard, spark, own_path)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(own_path)
     return spark.read.schema(rows.schema).parquet(own_path)
@@ -83,7 +84,7 @@ class RollingCheckpoint:
         earlier, self._own_path = self._own_path, scratch_path(rows.sparkSession, "checkpoint")
         stored = _store(rows, self._own_path)
         if earlier:
-            _discard(rows.sparkSession, earlier)
+            discard(rows.sparkSession, earlier)
         return stored
 
 

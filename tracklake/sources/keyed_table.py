@@ -1,7 +1,8 @@
 """Upserts and deletes on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from tracklake import filesystem
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_group
 from tracklake.schemas import BIGINT, record
+from tracklake.scratch import discard
+from tracklake.session import shuffle_width
 from tracklake.sources.batches import batch_name, publish_once
+from tracklake.sources.buckets import Buckets, read_folders
 from tracklake.sources.tables import no_rows
 
 DELETED = "_deleted"
 _FULL = "-full"
+_BUCKET_COUNT = "_buckets-"
 
 
 @dataclass(frozen=True)
@@ -23,8 +28,11 @@ class KeyedTable:
     """A table with one row per key, stored as a full copy followed by batches of changes.
 
     A merge writes only the rows it changes, so its cost does not grow with the table. After
-    ``max_batches`` of them a new full copy keeps reads short. Nothing is rewritten in place, and
-    folders older than the newest full copy are no longer read.
+    ``max_batches`` of them a new full copy keeps reads short. Nothing is rewritten in place.
+    What this run wrote is removed once two newer full copies exist, which gives readers time.
+
+    A ``bucketed`` table is split by its first key column, into as many buckets as the session has
+    shuffle partitions when it is created. A read of some keys then opens only their buckets.
     """
 
     spark: SparkSession
@@ -32,6 +40,8 @@ class KeyedTable:
     key: Sequence[str]
     schema: StructType
     max_batches: int = 32
+    bucketed: bool = False
+    _own_batches: list[str] = field(default_factory=list, init=False, repr=False)
 
     def has(self, batch_id: int) -> bool:
         """Whether that batch has been merged."""
@@ -48,30 +58,50 @@ class KeyedTable:
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         if not earlier:
             rows = changes.where(~deleted).select(self.schema.names)
-            publish_once(rows, self.folder, name + _FULL)
+            self._publish(rows, name + _FULL)
             return
         marks = [F.lit(batch_id).cast(BIGINT).alias("_batch"), deleted.alias(DELETED)]
-        publish_once(changes.select(*self.schema.names, *marks), self.folder, name)
+        self._publish(changes.select(*self.schema.names, *marks), name)
         if len(earlier) >= self.max_batches:
-            publish_once(self.read(), self.folder, name + _FULL)
+            self._publish(self.read(), name + _FULL)
+            while self._own_batches[0] < earlier[0]:
+                discard(self.spark, f"{self.folder}/{self._own_batches.pop(0)}")
+
+    def _publish(self, rows: DataFrame, name: str) -> None:
+        if self.bucketed and not self._batches() and not self._buckets():
+            count = shuffle_width(self.spark)
+            filesystem.make_folder(self.spark, f"{self.folder}/{_BUCKET_COUNT}{count}")
+        if buckets := self._buckets():
+            publish_once(rows, self.folder, name, buckets.write)
+        else:
+            publish_once(rows, self.folder, name)
+        self._own_batches.append(name)
+
+    def _buckets(self) -> Buckets | None:
+        for name in filesystem.list_names(self.spark, self.folder):
+            if name.startswith(_BUCKET_COUNT):
+                return Buckets(self.key[0], int(name.removeprefix(_BUCKET_COUNT)))
+        return None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match a row of ``matching``, a table of key columns."""
         folders = [f"{self.folder}/{name}" for name in self._current_batches()]
         if not folders:
             return no_rows(self.spark, self.schema)
+        buckets = matching is not None and self.key[0] in matching.columns and self._buckets()
+        places = buckets.holding(matching, folders) if buckets else [[path] for path in folders]
 
         def scan(schema: StructType, paths: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*paths)
+            rows = read_folders(self.spark, paths, schema)
             if matching is None:
                 return rows
             return lookup(rows, matching, matching.columns, "left_semi").select(schema.names)
 
-        full = scan(self.schema, folders[:1])
-        if len(folders) == 1:
+        full, later = scan(self.schema, places[0]), list(chain(*places[1:]))
+        if not later:
             return full
         marked = StructType([*self.schema, *record(_batch=BIGINT, _deleted=BooleanType())])
-        latest = first_per_group(scan(marked, folders[1:]), self.key, [F.desc("_batch")])
+        latest = first_per_group(scan(marked, later), self.key, [F.desc("_batch")])
         same_key = [full[name].eqNullSafe(latest[name]) for name in self.key]
         changed = latest.where(~F.col(DELETED)).select(self.schema.names)
         return full.join(latest, same_key, "left_anti").unionByName(changed)

@@ -24,6 +24,7 @@ from tracklake.schemas import (
 )
 from tracklake.scratch import cached, checkpoint
 from tracklake.sources.batches import batch_name, publish_once, read_batches
+from tracklake.sources.buckets import BucketedCopy
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.text_formats import read_csv_export, write_csv
 from tracklake.streaming.arrivals import Arrivals, watch
@@ -72,14 +73,17 @@ def enrich(
 ) -> Running:
     """Write each batch's sound records with their catalog columns as CSV, and set aside the rest.
 
-    The catalog is loaded anew for every batch, so it may be replaced while the stream runs.
+    The catalog is loaded anew for every batch, so it may be replaced while the stream runs. A
+    stream with an ``interval`` has small batches, and reads only the catalog's buckets they touch.
     """
+    by_id = BucketedCopy(load_catalog, "id")
 
     def export(arrivals: Arrivals, batch_id: int) -> None:
         set_aside = _wrong_headers(arrivals).union(_corrupt_lines(arrivals))
         publish_once(set_aside, rejects, batch_name(batch_id))
         saved = cached(arrivals.records.where("NOT corrupt").select(BRONZE_SAVED_TRACK.names))
-        publish_once(matching.enrich(saved, load_catalog()), out, batch_name(batch_id), write_csv)
+        catalog = by_id.around(saved.selectExpr("spotify_id AS id")) if interval else load_catalog()
+        publish_once(matching.enrich(saved, catalog), out, batch_name(batch_id), write_csv)
 
     read = partial(read_csv_export, source.sparkSession, out, ENRICHED_SAVED_TRACK)
     return watch(source, ".csv", export, read, out, interval)
@@ -101,7 +105,7 @@ def recommend(
     The table has one row per listener, so a batch replaces only the listeners it brings. A row
     without picks remembers a file that had no known track, which an older one must not override.
     """
-    table = KeyedTable(source.sparkSession, out, ["listener_id"], _LISTENER_PICKS)
+    table = KeyedTable(source.sparkSession, out, ["listener_id"], _LISTENER_PICKS, bucketed=True)
 
     def refresh(arrivals: Arrivals, batch_id: int) -> None:
         files = checkpoint(_superseding(arrivals.admitted, table))

@@ -10,7 +10,7 @@ from tracklake.functions.times import utc_day
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_group
 from tracklake.plans.songs import is_storable
-from tracklake.publishing.song_table import SongTable
+from tracklake.publishing.song_table import SongInserter, SongTable
 from tracklake.scratch import checkpoint
 from tracklake.sources.batches import batch_name, publish_once
 from tracklake.sources.keyed_table import DELETED, KeyedTable
@@ -85,7 +85,7 @@ def keep_current_libraries(saved: DataFrame, out: str, interval: str | None = No
     """
     columns = [*SAVE, "exported_at", "title", "artist", "line_no"]
     lines = saved.select(columns).fillna("", "spotify_id")
-    table = KeyedTable(saved.sparkSession, out, SAVE, lines.schema)
+    table = KeyedTable(saved.sparkSession, out, SAVE, lines.schema, bucketed=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, _library_changes(batch, table))
@@ -100,9 +100,10 @@ def insert_songs(
     saved: DataFrame, table: SongTable, rejects: str, interval: str | None = None
 ) -> Running:
     """Add each unseen id to the song table, and set aside the rows that cannot be stored."""
+    inserter = SongInserter(table)
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         publish_once(batch.where(~is_storable()), rejects, batch_name(batch_id))
-        table.insert_unseen(batch)
+        inserter.insert_unseen(batch)
 
     return for_each_batch(saved, insert, table.read, rejects, interval)

@@ -14,6 +14,7 @@ from tracklake.operators import cells, graphs, joins, kmeans, neighbours, overla
 from tracklake.operators.edits import within_edits
 from tracklake.operators.neighbours import NeighbourIndex
 from tracklake.operators.two_means import two_means_per_owner
+from tracklake.plans import libraries
 from tracklake.schemas import DURATION_AXIS
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -158,6 +159,22 @@ def test_elements_in_every_set_are_not_expanded_into_pairs(spark, hubs, counts):
     assert sorted(tally) == [(rank, count, 100_000) for rank, count in enumerate(counts, 1)]
 
 
+def test_any_number_of_hubs_is_counted_without_pairing_through_them(spark):
+    elements = "explode(array_append(sequence(-70L, -1L), id DIV 2)) AS element"
+    found = overlap.best_partners(spark.range(10_000).selectExpr("id AS set_id", elements), 2)
+    tally = found.groupBy("rank", "n_shared").count().collect()
+    assert sorted(tally) == [(1, 71, 10_000), (2, 70, 10_000)]
+
+
+def test_a_giant_library_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
+    saved = spark.range(9000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS listener_id", "id % 3 AS exported_at", "hex(id) AS spotify_id"
+    )
+    loads = libraries.current(saved).groupBy("listener_id", F.spark_partition_id()).count()
+    assert loads.agg(F.sum("count"), F.max("count") < 2000).first() == (9000, True)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similar_sets_misses_no_pair(spark, sets, threshold):
     pairs = combinations(enumerate(sets), 2)

@@ -11,13 +11,13 @@ The input is always a table of distinct ``set_id`` and ``element`` rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup, tiled_join
+from tracklake.operators.joins import hot_keys, lookup, tiled_join
 from tracklake.operators.ranking import number_rows, number_within, top_per_group
 from tracklake.scratch import checkpoint
 
 HUB_FREQUENCY = 2000
-_MAX_HUBS = 63
 _SET = ["code", "size", "hubs"]
+_SHARED_HUBS = "aggregate(zip_with(hubs_a, hubs_b, (a, b) -> bit_count(a & b)), 0, (n, m) -> n + m)"
 
 # Keeps a product such as 0.1 * 30 from being rounded up to the next whole number.
 _TOLERANCE = 1e-9
@@ -33,12 +33,22 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return lookup(members, frequencies, ["element"])
 
 
-def _hub_bit(members: DataFrame, hub_frequency: int) -> Column:
-    """A bit of its own for each of the commonest elements above ``hub_frequency``; else 0."""
-    common = members.where(F.col("frequency") > hub_frequency).select("frequency", "element")
-    hubs = common.distinct().orderBy(F.desc("frequency"), F.desc("element")).take(_MAX_HUBS)
-    bits = [F.when(F.col("element") == hub.element, 1 << place) for place, hub in enumerate(hubs)]
-    return F.coalesce(*bits, F.lit(0))
+def _sets_with_hubs(members: DataFrame, n_hubs: int) -> DataFrame:
+    """Each set's ``size``, ``last`` element, ``n_hubs`` and ``hubs``: a bit for each, in words."""
+    words = members.groupBy("set_id", F.expr("int(coalesce(hub DIV 64, -1)) AS word")).agg(
+        F.count("*").alias("size"),
+        F.count("hub").alias("n_hubs"),
+        F.expr("bit_or(shiftleft(1L, int(hub % 64))) AS bits"),
+        F.max(F.struct("frequency", "element")).alias("last"),
+    )
+    sets = words.groupBy("set_id").agg(
+        F.sum("size").alias("size"),
+        F.sum("n_hubs").alias("n_hubs"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("hubs"),
+        F.max("last").alias("last"),
+    )
+    every_word = f"transform(sequence(0, {n_hubs // 64}), word -> coalesce(hubs[word], 0L))"
+    return sets.withColumn("hubs", F.expr(every_word))
 
 
 def _pairs_beyond_hubs(members: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def _pairs_beyond_hubs(members: DataFrame) -> DataFrame:
     Each set drops its hubs and its last element. Shared hubs are counted from the bit masks, and
     of two last elements only the earlier can be in both sets, so one lookup completes the count.
     """
-    ordinary = members.where("hub = 0")
+    ordinary = members.where("hub IS NULL")
     prefixes = ordinary.where("element <> last.element").select("element", *_SET, "last")
     a, b = ([f"{name}_{side}" for name in _SET] for side in "ab")
     proposed = (
@@ -62,7 +72,7 @@ def _pairs_beyond_hubs(members: DataFrame) -> DataFrame:
         AS (code_a, size_a, code_b, size_b)"""
     return (
         lookup(proposed, held, ["code", "element"], "left")
-        .withColumn("n_shared", F.expr("count + coalesce(held, 0) + bit_count(hubs_a & hubs_b)"))
+        .withColumn("n_shared", F.expr(f"count + coalesce(held, 0) + {_SHARED_HUBS}"))
         .where("n_shared >= 2")
         .selectExpr(both_ways, "n_shared")
     )
@@ -75,7 +85,7 @@ def _leaders_by_hubs(members: DataFrame, sets: DataFrame, n: int, ties: list[str
     can be chosen. One more than ``n`` is kept, since a set may find itself.
     """
     leaders = top_per_group(_side(sets, "b"), ["hubs_b"], ties, n + 1).drop("rank")
-    hubs = members.where("hub > 0").selectExpr("code AS code_b", "hub")
+    hubs = members.where("hub IS NOT NULL").selectExpr("code AS code_b", "hub")
     offers = checkpoint(leaders.join(hubs, "code_b"))
     counted = (
         tiled_join(offers.selectExpr("hubs_b AS hubs_a", "hub").distinct(), offers, ["hub"])
@@ -97,17 +107,15 @@ def best_partners(
     great many sets, pair nothing up directly. ``members`` is read repeatedly.
     """
     members = checkpoint(_with_frequency(members))
-    members = members.withColumn("hub", _hub_bit(members, hub_frequency))
-    sets = members.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        F.bit_or("hub").alias("hubs"),
-        F.max(F.struct("frequency", "element")).alias("last"),
-    )
+    common = members.where(F.col("frequency") > hub_frequency).select("element").distinct()
+    hubs = number_rows(common, ["element"], "hub", start=0)
+    members = lookup(members, hubs, ["element"], "left")
+    sets = _sets_with_hubs(members, hubs.count())
     # Pairs far outnumber sets, so they travel as numbers that sort like the ids.
     sets = number_rows(sets.where("size > 1"), ["set_id"], "code")
     members = checkpoint(lookup(members.where("frequency > 1"), sets, ["set_id"]).drop("set_id"))
 
-    pairs, with_hubs = _pairs_beyond_hubs(members), sets.where("bit_count(hubs) > 1").select(_SET)
+    pairs, with_hubs = _pairs_beyond_hubs(members), sets.where("n_hubs > 1").select(_SET)
     if not with_hubs.isEmpty():
         ties = ["code_b"] if score is None else ["size_b", "code_b"]
         pairs = (
@@ -159,7 +167,8 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     members = members.select("set_id", "element")
-    listed = lookup(candidates, _side(members, "a", "element"), ["set_id_a"])
+    large = hot_keys(members, ["set_id"])
+    listed = lookup(_side(members, "a", "element"), candidates, ["set_id_a"], hot=large)
     return (
         listed.join(_side(members, "b", "element"), ["set_id_b", "element"])
         .groupBy(*candidates.columns)
@@ -179,7 +188,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     originals = sets.groupBy("content").agg(F.min("set_id").alias("original"))
     sets = checkpoint(lookup(sets, originals, ["content"]).drop("content"))
     distinct_sets = sets.where("set_id = original").select("set_id", "size")
-    members = checkpoint(lookup(members, distinct_sets, ["set_id"]))
+    large = hot_keys(sets, ["set_id"], weight="size")
+    members = checkpoint(lookup(members, distinct_sets, ["set_id"], hot=large))
     matches = (
         _verified(_candidates(members, threshold), members, threshold)
         .selectExpr("set_id_a AS original_a", "set_id_b AS original_b", "n_shared", "jaccard")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.vectors import constant
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import hot_keys, lookup
 from tracklake.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -59,4 +59,5 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     numbered = number_rows(rows, [*keys, *order], name)
     firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
     place = F.col(name) - F.col("_first") + 1
-    return lookup(numbered, firsts, keys).select(*rows.columns, place.alias(name))
+    joined = lookup(numbered, firsts, keys, hot=hot_keys(numbered, keys))
+    return joined.select(*rows.columns, place.alias(name))

@@ -10,6 +10,7 @@ from tracklake.operators.joins import hot_keys, lookup
 from tracklake.operators.ranking import first_per_group
 from tracklake.plans.libraries import latest_rows
 from tracklake.schemas import AUDIO_FEATURES, FEATURE_RESPONSE, FEATURES
+from tracklake.scratch import checkpoint
 
 
 def flatten(responses: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def _newest(features: DataFrame) -> DataFrame:
 def for_latest_snapshots(saved: DataFrame, responses: DataFrame) -> DataFrame:
     """The newest features of each row in the listeners' latest snapshots that has any."""
     requests = latest_rows(saved).where(is_filled("spotify_id"))
-    requests = requests.selectExpr("listener_id", "spotify_id AS id")
-    hits = hot_keys(saved, ["spotify_id"])
+    requests = checkpoint(requests.selectExpr("listener_id", "spotify_id AS id"))
+    hits = hot_keys(requests, ["id"])
     found = lookup(requests, _newest(flatten(responses)), ["id"], hot=hits)
     return found.select("listener_id", *AUDIO_FEATURES.names)
 

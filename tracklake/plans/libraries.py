@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import is_filled, match_key
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import hot_keys, lookup
 from tracklake.operators.overlap import best_partners, similar_sets
 from tracklake.operators.ranking import top_per_group, top_rows
 from tracklake.operators.snapshots import membership_changes, membership_periods
@@ -40,7 +40,8 @@ def current(saved: DataFrame, *details: str) -> DataFrame:
         .groupBy(*columns)
         .agg(F.max("exported_at").alias("exported_at"))
     )
-    return lookup(last_seen, _latest_snapshots(saved), SNAPSHOT).select(columns)
+    giants = hot_keys(saved, SNAPSHOT)
+    return lookup(last_seen, _latest_snapshots(saved), SNAPSHOT, hot=giants).select(columns)
 
 
 def _changes(saved: DataFrame) -> DataFrame:

@@ -101,6 +101,16 @@ def test_published_snapshots_feed_the_bronze_stream(spark, tmp_path, out):
     assert sorted(landed["listener_id", "spotify_id"].collect()) == [(42, "a"), (42, "b")]
 
 
+def test_pages_are_taken_from_a_folder_and_a_range_of_days(spark, tmp_path, out):
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    for day, track_id in enumerate("abc"):
+        (folder / f"page_7_{made_up.at(day).timestamp():.0f}_0.json").write_text(page(track_id))
+    day = made_up.at(1).date()
+    JOBS["refresh_snapshot"](spark, "unused", out, str(folder), first_day=day, last_day=day)
+    assert list(library_files_in(Path(out)).values()) == [["b"]]
+
+
 def test_a_daily_export_replaces_its_own_day_only(spark, tmp_path, out):
     morning = calls((1, 0.1, 0, page("a")), (1, 1.1, 0, page("b")), (2, 1.1, 0, page("c")))
     evening = calls((1, 1.9, 0, page("e", "d")), (2, 1.9, 0, page()), (1, 0.9, 0, None))
@@ -108,9 +118,9 @@ def test_a_daily_export_replaces_its_own_day_only(spark, tmp_path, out):
         data_dir = made_up.write_tables(tmp_path / str(run), saved_pages=pages)
         JOBS["export_daily_snapshot"](spark, data_dir, out)
     assert library_files_in(Path(out, "exports/daily")) == {
-        "snapshot_day=2026-01-01/listener_id=1/saved_tracks.csv": ["a"],
-        "snapshot_day=2026-01-02/listener_id=1/saved_tracks.csv": ["e", "d"],
-        "snapshot_day=2026-01-02/listener_id=2/saved_tracks.csv": [],
+        "snapshot_day=2026-01-01/saved_1_tracks.csv": ["a"],
+        "snapshot_day=2026-01-02/saved_1_tracks.csv": ["e", "d"],
+        "snapshot_day=2026-01-02/saved_2_tracks.csv": [],
     }
 
 

@@ -1,4 +1,10 @@
-"""Landed web responses: library pages and audio features."""
+"""Landed web responses: library pages and audio features.
+
+Pages come from their input table, or from a ``folder`` of JSON files. Days do not depend on each
+other, so a daily run can confine itself to ``first_day`` and ``last_day``.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +21,7 @@ from tracklake.plans.pages import FETCH, LISTENER_DAY
 from tracklake.publishing.exports import publish_snapshots, replace_daily_exports
 from tracklake.schemas import AUDIO_FEATURES, DOUBLE, INT, SAVED_TRACK, STRING
 from tracklake.scratch import checkpoint, output_root
+from tracklake.sources.archive import pack
 from tracklake.sources.tables import read_table
 from tracklake.sources.text_formats import write_csv
 
@@ -37,13 +44,23 @@ QUALIFY call_id = max(call_id) OVER (PARTITION BY listener_id, fetched_at, page_
 """
 
 
-def _decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.decode(read_table(spark, data_dir, "saved_pages"))
+def _decoded_pages(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    if folder:
+        calls = pages.calls_in_files(pack(spark, folder))
+    else:
+        calls = read_table(spark, data_dir, "saved_pages")
+    return pages.decode(pages.within_days(calls, first_day, last_day))
 
 
-def flatten_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_saved_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn raw library pages into one row per saved item, with its first artist."""
-    items = pages.items(_decoded_pages(spark, data_dir))
+    items = pages.items(_decoded_pages(spark, data_dir, folder))
     return items.select("call_id", "item_no", *FETCH, "added_at", *SAVED_TRACK.names)
 
 
@@ -57,9 +74,9 @@ FROM (
 """
 
 
-def audit_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_page_fetches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check that each paged fetch is whole, so that a lost page never looks like removed tracks."""
-    return pages.audit(_decoded_pages(spark, data_dir))
+    return pages.audit(_decoded_pages(spark, data_dir, folder))
 
 
 AUDIT_PAGE_FETCHES_SQL = f"""
@@ -87,9 +104,16 @@ JOIN (SELECT call_id, page_no FROM ({_CHOSEN_PAGES})) USING (call_id)
 """
 
 
-def refresh_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def refresh_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Publish a fetched library as a new file, but only if its ids have changed that day."""
-    decoded = checkpoint(_decoded_pages(spark, data_dir))
+    decoded = checkpoint(_decoded_pages(spark, data_dir, folder, first_day, last_day))
     fetches = checkpoint(pages.complete_fetches(decoded))
     items = checkpoint(pages.fetched_items(decoded, fetches))
     verdicts = checkpoint(pages.with_changes(fetches, items))
@@ -116,9 +140,16 @@ FROM (
 """
 
 
-def export_daily_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def export_daily_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Export each listener's last whole fetch of each day, replacing that day's earlier file."""
-    decoded = checkpoint(_decoded_pages(spark, data_dir))
+    decoded = checkpoint(_decoded_pages(spark, data_dir, folder, first_day, last_day))
     fetches = checkpoint(pages.last_of_each_day(pages.complete_fetches(decoded)))
     lines = pages.with_line_numbers(pages.fetched_items(decoded, fetches))
     replace_daily_exports(fetches, lines, f"{output_root(spark, out)}/exports/daily")

@@ -4,6 +4,8 @@ A fetch is all calls that share a listener and a start time. Calls fail and are
 page is taken from its last good call, and only fetches with no page missing are believed.
 """
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,34 @@ FETCH = ["listener_id", "fetched_at"]
 LISTENER_DAY = ["listener_id", "snapshot_day"]
 ITEM_ORDER = ["page_no", "item_no"]
 
+_CALL_IN_NAME = r"(?:^|/)page_(-?\d+)_(\d+)_(\d+)[^/]*\.json$"
+
+
+def calls_in_files(archive: DataFrame) -> DataFrame:
+    """The responses in files named ``page_<listener>_<start in epoch seconds>_<page>*.json``.
+
+    Of several tries at one page, the file that arrived later is the later call.
+    """
+    listener, start, page = (
+        F.regexp_extract("path", _CALL_IN_NAME, part).try_cast("bigint") for part in (1, 2, 3)
+    )
+    return archive.where(F.col("path").rlike(_CALL_IN_NAME)).select(
+        F.unix_micros("arrived_at").alias("call_id"),
+        listener.alias("listener_id"),
+        F.timestamp_seconds(start).alias("fetched_at"),
+        page.cast("int").alias("page_no"),
+        F.col("content").alias("body"),
+    )
+
+
+def within_days(calls: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The calls of fetches that began in a range of days, by a filter that reaches the scan."""
+    if first_day:
+        calls = calls.where(F.col("fetched_at") >= datetime.combine(first_day, time.min, UTC))
+    if last_day:
+        calls = calls.where(F.col("fetched_at") <= datetime.combine(last_day, time.max, UTC))
+    return calls
+
 
 def decode(calls: DataFrame) -> DataFrame:
     """Replace each call's ``body`` by its ``items``, null if it failed, and ``is_last``."""

@@ -32,7 +32,7 @@ def publish_snapshots(fetches: DataFrame, items: DataFrame, folder: str) -> int:
 
 def replace_daily_exports(fetches: DataFrame, items: DataFrame, folder: str) -> int:
     """Replace the library file of each fetch's listener and day. All others stay as they are."""
-    layout = "snapshot_day=%s/listener_id=%d/saved_tracks.csv"
+    layout = "snapshot_day=%s/saved_%d_tracks.csv"
     name = F.format_string(layout, F.col("snapshot_day").cast("string"), "listener_id")
     return _write_libraries(fetches, items, folder, name, replace=True)
 

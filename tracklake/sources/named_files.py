@@ -6,7 +6,7 @@ and a repeated task only writes the same files again.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
@@ -14,6 +14,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,24 +25,30 @@ from tracklake.operators.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BUFFER_BYTES = 1 << 16
+
+def _joined_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """The text of each run of rows with the same file, as one buffer."""
+    runs = pc.run_end_encode(batch["file"])
+    offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["text"]), b"")
+    return zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
 
 def _write_partition(
     uri: str, replace: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
-    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
-    written = 0
+    pieces = (piece for batch in batches for piece in _joined_runs(batch))
+    written, make_folder = 0, cache(system.create_dir)
     for name, texts in groupby(pieces, itemgetter(0)):
         if ".." in name.split("/"):
             raise ValueError(f"{name} lies outside the target folder")
         target = f"{root}/{name}"
         if not replace and system.get_file_info(target).is_file:
             continue
-        system.create_dir(dirname(target))
+        make_folder(dirname(target))
         pending = f"{dirname(target)}/.{uuid4().hex}.pending"
-        with system.open_output_stream(pending, buffer_size=_BUFFER_BYTES) as stream:
+        with system.open_output_stream(pending) as stream:
             for _, text in texts:
                 stream.write(text)
         system.move(pending, target)

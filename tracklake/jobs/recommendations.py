@@ -35,10 +35,9 @@ UNSAVED_TRACKS_SQL = f"FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id =
 def _points_and_candidates(
     spark: SparkSession, data_dir: str, vector: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    saved = read_table(spark, data_dir, "saved_tracks")
-    raw = read_table(spark, data_dir, "track_catalog")
-    candidates = matching.unsaved(clean_rows(spark, data_dir), matching.saved_ids(saved))
-    return taste.saved_points(saved, raw, vector), candidates
+    saves = taste.save_counts(read_table(spark, data_dir, "saved_tracks"))
+    points = taste.saved_points(saves, read_table(spark, data_dir, "track_catalog"), vector)
+    return points, matching.unsaved(clean_rows(spark, data_dir), saves.select("id"))
 
 
 def _libraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +87,9 @@ def recommend_tracks(
 
     With ``standardize``, features are first scaled by their spread in the catalog.
     """
-    tracks = canonical_tracks(spark, data_dir)
-    vector = standardized_vector(tracks, FEATURES) if standardize else None
+    vector = None
+    if standardize:
+        vector = standardized_vector(canonical_tracks(spark, data_dir), FEATURES)
     points, candidates = _points_and_candidates(spark, data_dir, vector)
     best = checkpoint(taste.nearest(candidates, taste.fit(points, k), n, vector))
     export_recommendations(best, f"{output_root(spark, out)}/exports", run_date)
@@ -118,7 +118,7 @@ def recommend_per_listener(
     gold = f"{output_root(spark, out)}/gold"
     store = Database.at(spark, url) if url else Warehouse(spark, gold, database)
     best = Recommender(canonical_tracks(spark, data_dir)).recommend(_libraries(spark, data_dir), n)
-    stamped = best.withColumn("run_date", F.lit(run_stamp(run_date)))
+    stamped = checkpoint(best).withColumn("run_date", F.lit(run_stamp(run_date)))
     store.replace("recommendations", stamped.orderBy("listener_id", "rank"))
     return store.read("recommendations").drop("run_date")
 

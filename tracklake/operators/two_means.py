@@ -17,7 +17,7 @@ from tracklake.functions.vectors import mean_vector, squared_distance
 from tracklake.operators.joins import lookup
 from tracklake.operators.kernels import ship_with_tasks, squared_gaps, to_groups, to_vectors
 from tracklake.operators.ranking import first_per_group
-from tracklake.scratch import checkpoint
+from tracklake.scratch import RollingCheckpoint, checkpoint
 
 ship_with_tasks(__name__)
 
@@ -80,11 +80,12 @@ def _fit_across_tasks(points: DataFrame, start_axis: int) -> DataFrame:
         ["owner"],
         [squared_distance("features", "c0").desc(), "id"],
     )
-    model = checkpoint(model.selectExpr("owner", "c0", "features AS c1", "bigint(NULL) AS split"))
+    latest = RollingCheckpoint()
+    model = latest(model.selectExpr("owner", "c0", "features AS c1", "bigint(NULL) AS split"))
     nearer = squared_distance("features", "c1") < squared_distance("features", "c0")
     cluster = F.coalesce(nearer, F.col("c0").isNull()).cast("int")
     for _ in range(MAX_ITERATIONS):
-        model = checkpoint(
+        model = latest(
             lookup(points, model, ["owner"])
             .withColumn("cluster", cluster)
             .groupBy("owner", F.col("split").alias("previous_split"))

@@ -27,9 +27,14 @@ TRACK_DETAILS = ["id", "name", "artists", "valence", "energy", "danceability", "
 RECOMMENDATION = [*TRACK_DETAILS, "min_dist"]
 
 
-def saved_points(saved: DataFrame, catalog: DataFrame, vector: Column | None = None) -> DataFrame:
-    """The sound of everything saved, weighted by how often. Repeats are counted before the join."""
-    saves = saved.groupBy(F.col("spotify_id").alias("id")).agg(F.count("*").alias("n_saves"))
+def save_counts(saved: DataFrame) -> DataFrame:
+    """Each saved ``id`` with its ``n_saves``: all that the model needs of the history."""
+    counts = saved.groupBy(F.col("spotify_id").alias("id")).agg(F.count("*").alias("n_saves"))
+    return checkpoint(counts)
+
+
+def saved_points(saves: DataFrame, catalog: DataFrame, vector: Column | None = None) -> DataFrame:
+    """The sound of everything in ``save_counts``, weighted by how often it was saved."""
     listings = feature_rows(catalog, vector).groupBy("id", "features").count()
     joined = lookup(listings, saves, ["id"])
     return checkpoint(distinct_points(joined, F.col("n_saves") * F.col("count")))

@@ -7,7 +7,10 @@ import numpy as np
 
 from tests.comparison import query
 from tracklake.jobs.catalog import CANONICAL_TRACKS_SQL
-from tracklake.schemas import DURATION_AXIS, FEATURES
+
+FEATURES = """valence acousticness danceability duration_ms energy instrumentalness liveness
+    loudness speechiness tempo""".split()
+DURATION_AXIS = 3
 
 
 def grouped(rows: Iterable[dict], key: str, value: str | None = None) -> dict:

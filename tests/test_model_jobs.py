@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from tests import brute_force, made_up
-from tests.brute_force import Tracks, area_under_curve, distances, grouped
+from tests.brute_force import FEATURES, Tracks, area_under_curve, distances, grouped
 from tests.comparison import assert_same_rows, query, records
 from tracklake.jobs import libraries, recommendations, sound, trends
-from tracklake.plans import predictions
-from tracklake.schemas import FEATURES
+from tracklake.operators import factors
+from tracklake.scratch import checkpoint
 
 
 def by_id(rows) -> list[dict]:
@@ -151,27 +151,27 @@ def test_a_listener_is_scored_without_their_own_later_saves(spark, tmp_path):
 
 
 @pytest.mark.job("recommend_collaborative")
-def test_collaborative_recommendations_are_the_true_top_of_their_model(result, data_dir):
+def test_collaborative_recommendations_are_ten_tracks_that_only_others_held(result, data_dir):
     early = saves_in(data_dir, "is_early")
-    ids = sorted(set().union(*early.values()))
-    held = np.array([[track in library for track in ids] for library in early.values()], float)
-    holders, together = held.sum(axis=0), held.T @ held
-    together[(together < 2) | np.eye(len(ids), dtype=bool)] = 0
-    discount = predictions.POPULARITY_DISCOUNT
-    expected = np.outer(holders ** (1 - discount), holders**discount)
-    affinity = together / (expected + predictions.SHRINKAGE)
-    beyond = np.argsort(-affinity, axis=1, kind="stable")[:, predictions.MODEL_NEIGHBOURS :]
-    np.put_along_axis(affinity, beyond, 0, axis=1)
-    scores = held @ affinity + holders / len(early)
-
-    found = grouped(records(result), "listener_id")
+    ids, found = set().union(*early.values()), grouped(records(result), "listener_id")
     assert found.keys() == early.keys()
-    for (listener, library), own_scores in zip(early.items(), scores):
-        offers = {track: score for track, score in zip(ids, own_scores) if track not in library}
+    for listener, library in early.items():
         rows = sorted(found[listener], key=lambda row: (-row["score"], row["id"]))
-        assert [row["rank"] for row in rows] == list(range(1, len({r["id"] for r in rows}) + 1))
-        given = pytest.approx([row["score"] for row in rows], abs=1e-4)
-        assert [offers[row["id"]] for row in rows] == given
+        assert [row["rank"] for row in rows] == list(range(1, min(10, len(ids - library)) + 1))
+        assert len({row["id"] for row in rows} & ids - library) == len(rows)
+
+
+def test_collaborative_recommendations_are_the_true_top_of_their_model(spark, sample_dir):
+    early = saves_in(sample_dir, "is_early")
+    pairs = [(listener, track) for listener, library in early.items() for track in library]
+    held = checkpoint(spark.createDataFrame(pairs, "owner bigint, id string"))
+    model = factors.factorise(held)
+    owners, items = ({row[0]: np.array(row.features) for row in side.collect()} for side in model)
+    found = grouped(records(factors.top_products(*model, held, 10).orderBy("rank")), "owner")
+    for listener, library in early.items():
+        offers = {track: owners[listener] @ items[track] for track in items.keys() - library}
+        given = pytest.approx([row["score"] for row in found[listener]], abs=1e-9)
+        assert [offers[row["id"]] for row in found[listener]] == given
         assert sorted(offers.values(), reverse=True)[:10] == given
 
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.artists import lead_artist
 from tracklake.functions.text import match_key
+from tracklake.operators.factors import preferred
 from tracklake.operators.joins import lookup, tiled_join
 from tracklake.operators.linear import cross_fitted_least_squares, standardized_vector
 from tracklake.operators.logistic import cross_fitted_probability
-from tracklake.operators.overlap import best_partners
-from tracklake.operators.ranking import number_rows, top_per_group
-from tracklake.plans.libraries import holders_as_sets
 from tracklake.schemas import FEATURES
 from tracklake.scratch import checkpoint
 
@@ -33,12 +31,6 @@ SAVE_SIGNALS = (
     "ln(artist_holders)",
 )
 
-# The item-based model: how many partners a track vouches for, how far a partner's own popularity
-# is discounted, and how many listeners' worth of doubt is cast on thin evidence.
-MODEL_NEIGHBOURS = 20
-POPULARITY_DISCOUNT = 0.25
-SHRINKAGE = 5
-
 
 def _fold(key: str, n_folds: int) -> Column:
     """A fold that a key keeps however the data grows."""
@@ -109,59 +101,10 @@ def saves(saved: DataFrame, tracks: DataFrame, cut: datetime = DEFAULT_CUT) -> D
     return scored.drop("fold", "features")
 
 
-def _affinities(libraries: DataFrame) -> DataFrame:
-    """The model: each track's closest partners by a shrunk, asymmetric cosine of their holders."""
-    scale = F.pow("size_a", 1 - POPULARITY_DISCOUNT) * F.pow("size_b", POPULARITY_DISCOUNT)
-    affinity = F.col("n_shared") / (scale + SHRINKAGE)
-    partners = best_partners(holders_as_sets(libraries), MODEL_NEIGHBOURS, affinity)
-    # Decimals add up exactly, so equal scores stay equal whichever order the rows come in.
-    return partners.selectExpr(
-        "set_id_a AS spotify_id", "set_id_b AS other_id", "CAST(score AS decimal(8, 7)) AS affinity"
-    )
-
-
-def _chart_toppers(libraries: DataFrame, chart: DataFrame, n: int) -> DataFrame:
-    """Tracks that include, for each listener, the ``n`` most held ones outside their library.
-
-    Those lie within the library's size plus ``n`` places of the top, and at most ``n`` places
-    behind either the top or a track of the library.
-    """
-    sizes = libraries.groupBy("listener_id").agg(F.count("*").alias("size"))
-    held = lookup(lookup(libraries, chart, ["spotify_id"]), sizes, ["listener_id"])
-    starts = held.where(F.col("place") < F.col("size") + n).select("listener_id", "place")
-    places = (
-        starts.union(sizes.select("listener_id", F.lit(0)))
-        .selectExpr("listener_id", f"explode(sequence(place + 1, place + {n})) AS place")
-        .distinct()
-    )
-    return lookup(places, chart, ["place"]).select("listener_id", "spotify_id")
-
-
 def collaborative(
     saved: DataFrame, tracks: DataFrame, n: int, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Each listener's ``n`` best new tracks by item-based collaborative filtering.
-
-    A track scores the share of listeners who hold it, plus its affinity from each track in the
-    library. Any track without affinity scores that share alone, so trying the most held ones
-    gives the exact top ``n`` of the whole catalog.
-    """
+    """Each listener's ``n`` best new tracks, by factorising who saved what before ``cut``."""
     early = saved.where(F.col("exported_at") < cut).select("listener_id", "spotify_id").distinct()
-    known = tracks.selectExpr("id AS spotify_id")
-    libraries = checkpoint(lookup(early, known, ["spotify_id"], "left_semi"))
-    holders = libraries.groupBy("spotify_id").agg(F.count("*").alias("n_holders"))
-    chart = number_rows(holders, [F.desc("n_holders"), "spotify_id"], "place")
-    n_listeners = libraries.select("listener_id").distinct().count()
-    vouched = lookup(libraries, _affinities(libraries), ["spotify_id"])
-    votes = vouched.selectExpr("listener_id", "other_id AS spotify_id", "affinity")
-    candidates = (
-        votes.unionByName(_chart_toppers(libraries, chart, n), allowMissingColumns=True)
-        .unionByName(libraries.withColumn("held", F.lit(True)), allowMissingColumns=True)
-        .groupBy("listener_id", "spotify_id")
-        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("held").alias("held"))
-        .where("held = 0")
-    )
-    score = F.col("affinity").cast("double") + F.col("n_holders") / n_listeners
-    scored = lookup(candidates, chart, ["spotify_id"]).withColumn("score", score)
-    best = top_per_group(scored, ["listener_id"], [F.desc("score"), "spotify_id"], n)
-    return best.selectExpr("listener_id", "rank", "spotify_id AS id", "score")
+    held = checkpoint(lookup(early.toDF("owner", "id"), tracks.select("id"), ["id"]))
+    return preferred(held, n).withColumnRenamed("owner", "listener_id")

@@ -1,8 +1,10 @@
 """Every job against its SQL statement, and on empty tables."""
 
 import sys
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.comparison import assert_same_rows, query, records
 from tracklake.jobs import all_jobs
@@ -13,6 +15,9 @@ STATEMENTS = {
     for name, job in JOBS.items()
     if (statement := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
 }
+# The columns that readers of each job's result rely on.
+COLUMN_LINES = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
+COLUMNS = dict(line.split(": ", 1) for line in COLUMN_LINES)
 # The jobs that report on a fixed list of columns or datasets even when there is no data.
 ROWS_WITHOUT_DATA = {
     "feature_correlations": 55,
@@ -34,5 +39,7 @@ def test_job_returns_what_its_sql_states(result, data_dir, name):
 @pytest.mark.job
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
-def test_job_runs_on_empty_tables(result, name):
+def test_job_has_its_columns_even_on_empty_tables(result, name):
     assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)
+    if name in COLUMNS:
+        assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()

@@ -4,7 +4,6 @@ import csv
 from datetime import date
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from tests import brute_force, made_up

@@ -15,7 +15,7 @@ from tracklake.plans import audio_features, pages
 from tracklake.publishing.song_table import SongInserter, SongTable
 from tracklake.schemas import BIGINT, DOUBLE, INT, STRING, TABLES, record
 from tracklake.session import default_settings
-from tracklake.sources import archive, broker, parquet, text_formats
+from tracklake.sources import archive, parquet, text_formats
 from tracklake.sources.batches import publish_once, read_batches
 from tracklake.sources.buckets import BucketedCopy
 from tracklake.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database

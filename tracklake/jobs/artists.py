@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.jobs.catalog import CANONICAL_TRACKS_SQL, CLEAN_CATALOG_SQL, canonical_tracks
 from tracklake.plans import artists
-from tracklake.plans.marts import SOUND_MEASURES
 from tracklake.publishing.silver import clean_rows
 from tracklake.scratch import output_root
-from tracklake.sources.tables import read_table
 from tracklake.sources.text_formats import read_csv_export, write_csv
 
 _QUOTED_NAME = r"""(?s:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
@@ -15,7 +13,10 @@ _QUOTED_NAMES = f"regexp_extract_all(artists, $${_QUOTED_NAME}$$)"
 _IS_LIST = rf"""
 regexp_full_match(artists, $$\s*\[\s*({_QUOTED_NAME}\s*(,\s*{_QUOTED_NAME}\s*)*)?\]\s*$$)
 """
-SOUND_AVERAGES_SQL = ", ".join(f"avg({name}) AS avg_{name}" for name in SOUND_MEASURES)
+SOUND_AVERAGES_SQL = """
+avg(energy) AS avg_energy, avg(valence) AS avg_valence, avg(danceability) AS avg_danceability,
+avg(tempo) AS avg_tempo, avg(acousticness) AS avg_acousticness, avg(speechiness) AS avg_speechiness
+"""
 
 
 def collaboration_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

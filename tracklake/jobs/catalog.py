@@ -10,7 +10,6 @@ from tracklake.operators.ranking import top_rows
 from tracklake.plans import catalog
 from tracklake.plans.catalog import CLEAN_COLUMNS
 from tracklake.publishing.silver import canonical_rows, clean_rows
-from tracklake.schemas import CATALOG, DOUBLE, FEATURES
 from tracklake.scratch import checkpoint, output_root
 from tracklake.sources.archive import pack
 from tracklake.sources.keyed_table import KeyedTable
@@ -18,10 +17,13 @@ from tracklake.sources.parquet import replace_parquet, row_key
 from tracklake.sources.tables import read_table
 from tracklake.sources.warehouse import Warehouse
 
-_DOUBLES = [field.name for field in CATALOG if field.dataType == DOUBLE]
+FEATURE_LIST_SQL = """valence, acousticness, danceability, duration_ms, energy, instrumentalness,
+    liveness, loudness, speechiness, tempo"""
+_CLEAN_LIST = """id, valence, acousticness, artists, danceability, duration_ms, energy,
+    instrumentalness, key, liveness, loudness, name, popularity, speechiness, tempo, release_year"""
 _FAULTS = ", ".join(
-    f"""if("{name}" IS NULL{f" OR isnan({name})" if name in _DOUBLES else ""}, '{name}', NULL)"""
-    for name in sorted(CLEAN_COLUMNS)
+    f"if({name} IS NULL OR typeof({name}) = 'DOUBLE' AND {name}::TEXT LIKE '%nan', '{name}', NULL)"
+    for name in sorted(map(str.strip, _CLEAN_LIST.split(",")))
 )
 # The rows of the table ``raw`` in their clean shape, with the names of their faulty columns.
 RESHAPED_SQL = f"""
@@ -35,9 +37,8 @@ FROM (
 CLEANED_SQL = f"""
 SELECT DISTINCT * EXCLUDE (bad_columns) FROM ({RESHAPED_SQL}) WHERE bad_columns IS NULL
 """
-FEATURE_VECTOR_SQL = f"[{', '.join(FEATURES)}]::DOUBLE[]"
-HAS_FEATURES_SQL = f"NOT isnan({' + '.join(FEATURES)})"
-_CLEAN_LIST = ", ".join(f'"{name}"' for name in CLEAN_COLUMNS)
+FEATURE_VECTOR_SQL = f"[{FEATURE_LIST_SQL}]::DOUBLE[]"
+HAS_FEATURES_SQL = f"NOT isnan({FEATURE_LIST_SQL.replace(',', ' +')})"
 _TEXT_COLUMNS = "('id', 'artists', 'name', 'release_date', 'release_year')"
 
 # One row of statistics per column of the table ``profiled``.

@@ -3,14 +3,11 @@
 The files are parsed where they lie: in their input table, or in the ``folder`` that a job is given.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.payloads import later_lines
-from tracklake.functions.times import ERA_BOUNDS, UNKNOWN_ERA
 from tracklake.plans import catalog, library_files
-from tracklake.schemas import BRONZE_SAVED_TRACK, CATALOG, DOUBLE, INT, LIBRARY_HEADER, STRING
+from tracklake.schemas import BRONZE_SAVED_TRACK, CATALOG, DOUBLE, INT, STRING
 from tracklake.scratch import output_root
 from tracklake.sources.parquet import replace_parquet
 from tracklake.sources.tables import read_table, stream_table
@@ -19,10 +16,12 @@ from tracklake.streaming.arrivals import arriving_files
 from tracklake.streaming.library_files import ingest
 
 # The era of the column ``annee``.
-ERA_SQL = "CASE {} ELSE '{}' END".format(
-    " ".join(f"WHEN annee >= {a} AND annee < {b} THEN '{a}-{b}'" for a, b in pairwise(ERA_BOUNDS)),
-    UNKNOWN_ERA,
-)
+ERA_SQL = """CASE
+    WHEN annee BETWEEN 1920 AND 1949 THEN '1920-1950'
+    WHEN annee BETWEEN 1950 AND 1979 THEN '1950-1980'
+    WHEN annee BETWEEN 1980 AND 2009 THEN '1980-2010'
+    WHEN annee BETWEEN 2010 AND 2039 THEN '2010-2040'
+    ELSE 'inconnue' END"""
 
 # Each record of the table ``files``, as a list of ``fields``.
 CSV_RECORDS_SQL = r"""
@@ -51,7 +50,7 @@ CATALOG_RECORDS_SQL = f"""
 WITH files AS (FROM catalog_files)
 SELECT path, arrived_at, {_TYPED_FIELDS} FROM ({CSV_RECORDS_SQL})
 """
-_HAS_HEADER = rf"regexp_matches(content, '^{LIBRARY_HEADER}(\r?\n|$)')"
+_HAS_HEADER = r"regexp_matches(content, '^Title,Artist,Album,Spotify ID(\r?\n|$)')"
 LIBRARY_RECORDS_SQL = f"""
 WITH files AS (FROM saved_files WHERE path NOT LIKE '%/%' AND {_HAS_HEADER})
 SELECT path, listener_id, arrived_at, fields[1] AS title, fields[2] AS artist, fields[3] AS album,

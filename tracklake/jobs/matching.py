@@ -54,7 +54,8 @@ def match_library(
 
 
 MATCH_LIBRARY_SQL = f"""
-SELECT {", ".join(_MATCH_COLUMNS)}
+SELECT join_name, join_artist, id, name, artists, popularity, release_year,
+    title, artist, spotify_id
 FROM ({LITERAL_LABELS_SQL}) FULL JOIN ({DEDUP_SAVED_TRACKS_SQL}) USING (join_name, join_artist)
 """
 
@@ -66,7 +67,8 @@ def match_library_primary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATCH_LIBRARY_PRIMARY_SQL = f"""
 WITH tracks AS ({CLEAN_CATALOG_SQL})
-SELECT {", ".join(_MATCH_COLUMNS)}
+SELECT join_name, join_artist, id, name, artists, popularity, release_year,
+    title, artist, spotify_id
 FROM ({PRIMARY_LABELS_SQL}) FULL JOIN ({DEDUP_SAVED_TRACKS_SQL}) USING (join_name, join_artist)
 """
 

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import run_stamp
-from tracklake.jobs.catalog import CLEAN_CATALOG_SQL, HAS_FEATURES_SQL, canonical_tracks
+from tracklake.jobs.catalog import (
+    CLEAN_CATALOG_SQL,
+    FEATURE_LIST_SQL,
+    HAS_FEATURES_SQL,
+    canonical_tracks,
+)
 from tracklake.jobs.landing import TRIAGE_SAVED_FILES_SQL
 from tracklake.jobs.matching import LABELLED_TRACKS_SQL
 from tracklake.operators.linear import standardized_vector
@@ -26,7 +31,7 @@ from tracklake.streaming.arrivals import arriving_files
 from tracklake.streaming.taste_drift import HALF_LIFE_DAYS, follow_tastes
 
 SAVED_POINTS_SQL = f"""
-SELECT {", ".join(FEATURES)}
+SELECT {FEATURE_LIST_SQL}
 FROM saved_tracks JOIN track_catalog ON id = spotify_id WHERE {HAS_FEATURES_SQL}
 """
 UNSAVED_TRACKS_SQL = f"FROM ({CLEAN_CATALOG_SQL}) ANTI JOIN saved_tracks ON id = spotify_id"
@@ -56,7 +61,9 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return taste.rank_all(candidates, taste.split_by_duration(points))
 
 
-_DISTANCE = " + ".join(f"pow(track.{name} - {{0}}.{name}, 2)" for name in FEATURES)
+_DISTANCE = " + ".join(
+    f"pow(track.{name} - {{0}}.{name}, 2)" for name in map(str.strip, FEATURE_LIST_SQL.split(","))
+)
 SCORE_CANDIDATES_SQL = f"""
 WITH points AS (
     SELECT *, duration_ms > avg(duration_ms) OVER () AS is_long FROM ({SAVED_POINTS_SQL})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.plans.songs import ARRIVAL_ORDER, is_storable, last_key
+from tracklake.plans.songs import is_storable, last_key
 from tracklake.publishing.song_table import SongTable
 from tracklake.scratch import output_root
 from tracklake.sources.parquet import replace_parquet
@@ -34,16 +34,17 @@ def insert_new_songs(
     return _marking_new(table.read(), stored)
 
 
+_BY_ARRIVAL = "arrived_at, listener_id, exported_at, line_no, spotify_id, title, artist, album"
 INSERT_NEW_SONGS_SQL = f"""
 WITH unseen AS (
     FROM saved_tracks ANTI JOIN songs USING (spotify_id)
     WHERE spotify_id <> '' AND title || artist || album IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY spotify_id ORDER BY {", ".join(ARRIVAL_ORDER)}) = 1
+    QUALIFY row_number() OVER (PARTITION BY spotify_id ORDER BY {_BY_ARRIVAL}) = 1
 )
 SELECT id, title, artist, album, spotify_id, false AS is_new FROM songs
 UNION ALL
 SELECT (SELECT coalesce(max(id), 0) FROM songs)
-        + row_number() OVER (ORDER BY {", ".join(ARRIVAL_ORDER)}),
+        + row_number() OVER (ORDER BY {_BY_ARRIVAL}),
     title, artist, album, spotify_id, true
 FROM unseen
 """

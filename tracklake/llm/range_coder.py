@@ -24,6 +24,7 @@ BLOCK_IDS = 4096
 MAX_VOCABULARY = 1 << 20
 
 _FORMAT, _HEADER, _HEADER_BYTES = b"CMR1", "<4sIII", 16
+_GROUP_LANES = 32
 _SCALE_BITS = 25
 _SCALE = 1 << _SCALE_BITS
 _LEAST_RANGE, _FIRST_RANGE = 1 << 30, 1 << 32
@@ -48,6 +49,11 @@ def checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
+def _lane_groups(lanes: int) -> list[slice]:
+    """Few enough lanes at a time for their whole blocks to be turned over in the cache."""
+    return [slice(first, first + _GROUP_LANES) for first in range(0, lanes, _GROUP_LANES)]
+
+
 def _ones(flags: np.ndarray) -> np.ndarray:
     return flags.astype(np.int32)
 
@@ -81,13 +87,14 @@ class _Model:
 
     def _refresh_counts(self) -> None:
         """Recount order 0. Doing so only as the block doubles spares a running total per id."""
-        seen = np.sort(np.ascontiguousarray(self._history[: self._step].T, np.int32), axis=1)
-        width = int(self.known.max()) + 1
-        cells = (seen + self._lane[:, None] * width).ravel()
-        counts = np.int32(np.bincount(cells, minlength=self._lanes * width)).reshape(-1, width)
-        packed = ((counts.cumsum(axis=1, dtype=np.int32) - counts) << 16) * np.sign(counts) | counts
-        self._below_and_count[: packed.size] = packed.T.ravel()
-        self._rank_at[: seen.size] = seen.astype(np.int16).T.ravel()
+        for lanes in _lane_groups(self._lanes):
+            seen = np.sort(np.ascontiguousarray(self._history[: self._step, lanes].T, np.int32))
+            width = int(seen.max()) + 1
+            cells = (seen + np.arange(len(seen))[:, None] * width).ravel()
+            counts = np.int32(np.bincount(cells, minlength=len(seen) * width)).reshape(-1, width)
+            below = (counts.cumsum(axis=1, dtype=np.int32) - counts) * np.sign(counts)
+            self._below_and_count.reshape(-1, self._lanes)[:width, lanes] = (below << 16 | counts).T
+            self._rank_at.reshape(-1, self._lanes)[: self._step, lanes] = seen.T
         self._total[:] = self._step
         self._refresh_at *= 2
 
@@ -162,12 +169,18 @@ class _Model:
         return starts, sizes
 
 
-def _ranks_of(ids: np.ndarray, first_place: np.ndarray) -> np.ndarray:
-    places = np.arange(len(ids))
-    first_place[ids] = len(ids)
-    np.minimum.at(first_place, ids, places)
-    firsts = first_place[ids]
-    return np.cumsum(firsts == places)[firsts]
+def _symbols(blocks: Sequence[np.ndarray], steps: int, vocabulary: int) -> np.ndarray:
+    """A row per block in which each id shares a word with its rank, padded with the first rank."""
+    symbols, first_place = np.zeros((len(blocks), steps), np.uint32), np.zeros(vocabulary, np.int64)
+    for row, block in zip(symbols, blocks):
+        ids, places = np.asarray(block, np.int64), np.arange(len(block))
+        if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary:
+            raise ValueError(f"an id lies outside the vocabulary of {vocabulary}")
+        first_place[ids] = len(ids)
+        np.minimum.at(first_place, ids, places)
+        firsts = first_place[ids]
+        row[: len(ids)] = ids * BLOCK_IDS + np.cumsum(firsts == places)[firsts] - 1
+    return symbols
 
 
 def _code_bytes(sums: np.ndarray) -> bytes:
@@ -182,15 +195,11 @@ def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
     steps = int(lengths.max(initial=0))
     if steps > BLOCK_IDS or not 0 < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"a block holds {BLOCK_IDS} ids below {MAX_VOCABULARY} at most")
-    # Each id and its rank share a word. Short blocks are padded with their first rank.
-    symbols, first_place = np.zeros((lanes, steps), np.uint32), np.zeros(vocabulary, np.int64)
-    for row, block in zip(symbols, blocks):
-        ids = np.asarray(block, np.int64)
-        if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary:
-            raise ValueError(f"an id lies outside the vocabulary of {vocabulary}")
-        row[: len(ids)] = ids * BLOCK_IDS + _ranks_of(ids, first_place) - 1
+    symbols = np.empty((steps, lanes), np.uint32)
+    for group in _lane_groups(lanes):
+        symbols[:, group] = _symbols(blocks[group], steps, vocabulary).T
 
-    model, symbols = _Model(np.full(lanes, vocabulary), steps), symbols.T.copy()
+    model = _Model(np.full(lanes, vocabulary), steps)
     sums, n_words = np.zeros((steps + 1, lanes), np.int64), np.zeros(lanes, np.int64)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FIRST_RANGE)
     for step, column in enumerate(symbols):
@@ -247,7 +256,9 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
         at[narrow] += 1
         code[narrow] = code[narrow] << 32 | words.take(at[narrow], mode="clip")
         span[narrow] <<= 32
-    found = [row[:length] for row, length in zip(ids.T.copy(), lengths)]
+    del model, id_of, words
+    rows = (row for group in _lane_groups(lanes) for row in ids[:, group].T.copy())
+    found = [row[:length] for row, length in zip(rows, lengths)]
     if [checksum(block) for block in found] != checksums.tolist():
         raise CorruptBlock("a block's ids do not match its checksum")
     return found

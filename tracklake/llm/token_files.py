@@ -72,7 +72,9 @@ def _plain_frames(
             encoded = encoder.encode(docs["text"])
             lengths = encoded.value_lengths().to_numpy() + np.int64(1)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
-            firsts = offsets_of(lengths)
+            ids, firsts = ids.astype(np.min_scalar_type(ids.max())), offsets_of(lengths)
+            # Arrow's allocator would sit on the chunk's freed buffers while the coder needs room.
+            pa.default_memory_pool().release_unused()
             for rows in portions(lengths, _FRAME_IDS):
                 own = ids[firsts[rows.start] : firsts[rows.stop]]
                 yield {
@@ -93,6 +95,7 @@ def _recoded(frames: Iterable[dict], code: Callable[[list], list]) -> Iterator[l
         for frame in load:
             frame["blocks"] = list(islice(coded, len(frame["blocks"])))
         yield load
+        del coded, load[:]
 
 
 def write_token_files(

@@ -190,7 +190,7 @@ def find_vector_duplicates(
     vectors: DataFrame,
     threshold: float = 0.93,
     recall: float = 0.95,
-    cell_rows: int = 128,
+    cell_rows: int = 1024,
     sample_size: int = 20_000,
     tile_side: int = 1024,
     seed: int = 0,
@@ -205,7 +205,8 @@ def find_vector_duplicates(
     ``cell_rows`` vectors to a cell; every row is indexed. Enough cells are visited to find the
     share ``recall`` of the pairs right on the threshold, which are the hardest. The recall of some
     sampled rows is then measured against all rows by brute force, and the search deepened if it
-    falls short. No pair below the threshold is ever linked.
+    falls short. No pair below the threshold is ever linked. Cells are large by default, since a
+    visit costs as much as thousands of comparisons and a finer grid needs more visits.
 
     A row is linked with nothing if its label or vector is null, or the vector is empty, zero or
     holds a null or non-finite value. Vectors of different lengths are never linked. Repeated rows

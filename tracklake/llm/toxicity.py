@@ -10,6 +10,7 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,13 @@ _BLANK_NON_LETTERS = bytes.maketrans(_NON_LETTERS, bytes(len(_NON_LETTERS)))
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 _COUNTED = "array<struct<value: int, count: int>>"
 _MOST_REPEATS = 4
+# Features below this log-likelihood ratio are chance, and a long clean text would gather many.
+_LEAST_EVIDENCE = 6
 _SPARSITY, _SHRINKAGE, _DROPOUT = 0.2, 0.02, 0.7
 _STEPS, _RATE = 300, 0.3
 
+_Sparse = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, and of every four bytes of a word and its borders."""
@@ -50,10 +55,21 @@ def _counted(holder: np.ndarray, values: np.ndarray, n_texts: int) -> pa.ListArr
     return as_lists(counted, pairs.searchsorted(np.arange(n_texts + 1) << 32))
 
 
-def _inputs(held: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counted markers as a sparse matrix: the text, the marker and the strength of each cell."""
+def _clean_rates(held: pa.ListArray, sizes: np.ndarray, n_markers: int) -> np.ndarray:
+    """How often each marker occurs per byte of clean texts."""
+    marker, count = map(np.asarray, held.flatten().flatten())
+    return np.bincount(marker, count, n_markers) / max(sizes.sum(), 1)
+
+
+def _inputs(held: pa.ListArray, sizes: np.ndarray, clean_rates: np.ndarray) -> _Sparse:
+    """Counted markers as a sparse matrix: the text, the marker and the strength of each cell.
+
+    A marker counts only as far as a clean text of that size would lack it.
+    """
+    holder = owners(held.value_lengths())
     marker, count = map(np.asarray, held.flatten().flatten())
-    return owners(held.value_lengths()), marker, np.sqrt(np.minimum(count, _MOST_REPEATS))
+    surprise = np.exp(-clean_rates[marker] * sizes[holder])
+    return holder, marker, surprise * np.sqrt(np.minimum(count, _MOST_REPEATS))
 
 
 def _feature_sets(restored: pa.Array) -> pa.ListArray:
@@ -81,21 +97,19 @@ def _choose_markers(examples: DataFrame, n_markers: int) -> np.ndarray:
         .select("label", F.explode("features.value").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("held"))
-        .where((toxic > 1) & (share > (1 + base) / 2))
+        .where((evidence > _LEAST_EVIDENCE) & (share > (1 + base) / 2))
         .orderBy(evidence.desc(), "feature")
         .limit(n_markers)
     )
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 
 
-def _fit_weights(
-    held: pa.ListArray, labels: np.ndarray, n_markers: int
-) -> tuple[np.ndarray, float]:
+def _fit_weights(inputs: _Sparse, labels: np.ndarray, n_markers: int) -> tuple[np.ndarray, float]:
     """An elastic-net logistic regression without negative weights, and its intercept.
 
     Each step hides most of every example's markers, so the model learns to need only a few.
     """
-    holder, marker, strength = _inputs(held)
+    holder, marker, strength = inputs
     weights, intercept = np.zeros(n_markers), np.array([prior_logit(labels)])
     random = np.random.default_rng(0)
 
@@ -117,12 +131,14 @@ class ToxicityModel:
 
     characters: CharacterModel
     markers: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        held = _marker_sets(self.characters.restore(texts), self.markers)
-        holder, marker, strength = _inputs(held)
+        restored = self.characters.restore(texts)
+        held, sizes = _marker_sets(restored, self.markers), pc.binary_length(restored).to_numpy()
+        holder, marker, strength = _inputs(held, sizes, self.clean_rates)
         evidence = np.bincount(holder, self.weights[marker] * strength, len(texts))
         return pa.array(sigmoid(self.intercept + evidence))
 
@@ -148,7 +164,11 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, max_examples)
     examples = checkpoint(sample.withColumn("text", characters.restored("text")))
     markers = _choose_markers(examples, n_markers)
-    held = text_function(lambda texts: _marker_sets(texts, markers), _COUNTED)
-    table = examples.select("draw", "label", held("text").alias("held")).toArrow().sort_by("draw")
-    fitted = _fit_weights(table["held"].combine_chunks(), table["label"].to_numpy(), len(markers))
-    return ToxicityModel(characters, markers, *fitted)
+    find = text_function(lambda texts: _marker_sets(texts, markers), _COUNTED)
+    described = examples.withColumns({"held": find("text"), "size": F.octet_length("text")})
+    table = described.drop("text").toArrow().sort_by("draw")
+    held = table["held"].combine_chunks()
+    sizes, known = table["size"].to_numpy(), table["label"].to_numpy()
+    rates = _clean_rates(held.filter(known == 0), sizes[known == 0], len(markers))
+    fitted = _fit_weights(_inputs(held, sizes, rates), known, len(markers))
+    return ToxicityModel(characters, markers, rates, *fitted)

@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.llm.arrays import as_lists, offsets_of
 from tracklake.llm.columns import bring_back, set_aside
 from tracklake.llm.groups import is_kept, with_component_ids
 from tracklake.llm.multi_index import MultiIndex, unit_rows
 from tracklake.operators.graphs import least_roots
 from tracklake.operators.joins import TILE, hot_keys, lookup, tile
-from tracklake.operators.kernels import to_vectors
 from tracklake.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
@@ -97,13 +97,14 @@ def _visits(points: DataFrame, index: MultiIndex, depth: int) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def route(vectors: pa.Array) -> pa.Array:
-        return to_vectors(index.nearest_cells(unit_rows(vectors, index.width), depth))
+        cells = index.nearest_cells(unit_rows(vectors, index.width), depth)
+        visited = cells >= cells[:, :1]
+        return as_lists(cells[visited], offsets_of(visited.sum(axis=1)))
 
     columns = [*_POINT, "label", "width"]
     return (
         checkpoint(points.select(*columns, route("vector").alias("route")))
         .withColumn("cell", F.explode("route"))
-        .where("cell >= route[0]")
         .selectExpr(*columns, "cell", "cell = route[0] AS home")
     )
 

@@ -1,6 +1,9 @@
 import math
 import random
 import re
+from itertools import pairwise
+
+import pytest
 
 from tests.comparison import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unclashed, with_clashes, words
@@ -8,30 +11,52 @@ from tracklake.llm.repeated_spans import remove_repeated_spans
 from tracklake.operators import joins
 
 SENTENCE = re.compile(r"""\S.*?(?:(?<=[.!?])["')\]]?(?=\s)|(?=\n)|\Z)\s*""", re.ASCII | re.DOTALL)
+WORD = re.compile(r"\S+\s*", re.ASCII)
 
 
-def by_brute_force(rows):
-    def spans(text):
-        sentences = [tuple(own.encode().split()) for own in SENTENCE.findall(text or "")]
-        for first in range(len(sentences)):
-            for length, least in ((1, 30), (2, 30), (3, 15)):
-                run = tuple(sentences[first : first + length])
-                if len(run) == length and sum(map(len, run)) >= least:
-                    yield run, range(first, first + length)
+def pieces_of(sentence):
+    own, cuts = WORD.findall(sentence), set()
+    sizes = [len(word.encode().strip()) for word in own]
+    if len(own) > 40:
+        cuts = {max(range(at, at + 10), key=sizes.__getitem__) for at in range(len(own) - 9)}
+    return ["".join(own[a:b]) for a, b in pairwise(sorted({0, len(own), *cuts}))]
+
+
+def sentences_of(text):
+    return [piece for whole in SENTENCE.findall(text or "") for piece in pieces_of(whole)]
+
 
+def spans(text):
+    sentences = [tuple(own.encode().split()) for own in sentences_of(text)]
+
+    def enough(runs, least):
+        inside = ((a, b) for a, b in runs if 0 <= a and b <= len(sentences))
+        return [(a, b) for a, b in inside if sum(map(len, sentences[a:b])) >= least]
+
+    found = set()
+    for at in range(len(sentences)):
+        found.update(enough([(at, at + 1), (at, at + 2)], 30), enough([(at, at + 3)], 15))
+        if (at, at + 3) not in found:
+            found.update(enough([(at, at + 3 + more) for more in range(30)], 30)[:1])
+            found.update(enough([(at - more, at + 3) for more in range(30)], 30)[:1])
+    return [(tuple(sentences[a:b]), range(a, b)) for a, b in sorted(found)]
+
+
+def by_brute_force(rows):
     owner = {}
     for doc_id, text in rows:
         for run, _ in spans(text):
             owner[run] = min(owner.get(run, math.inf), math.inf if doc_id is None else doc_id)
     for doc_id, text in rows:
-        seen, gone = set(), set()
+        seen, gone = {}, set()
+        uncut = [at for at, own in enumerate(SENTENCE.findall(text or "")) for _ in pieces_of(own)]
         for run, places in spans(text):
-            if run in seen or owner[run] < (math.inf if doc_id is None else doc_id):
+            again = seen.setdefault(run, uncut[places[0]]) < uncut[places[0]]
+            if again or owner[run] < (math.inf if doc_id is None else doc_id):
                 gone.update(places)
-            seen.add(run)
-        sentences = SENTENCE.findall(text or "")
-        place = iter(range(len(sentences)))
-        left = text and SENTENCE.sub(lambda own: "" if next(place) in gone else own[0], text)
+        sentences = sentences_of(text)
+        kept = (own for at, own in enumerate(sentences) if at not in gone)
+        left = text and SENTENCE.sub("", text) + "".join(kept)
         n_words = sum(len(sentences[at].encode().split()) for at in gone)
         yield doc_id, left, len(sentences), len(gone), n_words
 
@@ -44,6 +69,35 @@ def test_a_shared_passage_stays_only_where_it_comes_first(spark):
     assert [row["n_removed_words"] for row in cleaned] == [0, 56, 0]
 
 
+@pytest.mark.parametrize("sentence_words", [1, 2, 4])
+def test_a_passage_of_terse_sentences_goes_whole(spark, sentence_words):
+    lines = (" ".join(words(sentence_words, line)) + "\n" for line in range(52 // sentence_words))
+    passage = "".join(lines)
+    rows = [(number, f"{prose(16, number)} {passage}{prose(16, -number)}") for number in (1, 2)]
+    cleaned = records(remove_repeated_spans(documents(spark, rows)).orderBy("doc_id"))
+    assert [row["text"] for row in cleaned] == [rows[0][1], f"{prose(16, 2)} {prose(16, -2)}"]
+
+
+def test_a_passage_without_punctuation_is_found_inside_any_sentence(spark):
+    own = [(words(number % 17, -number), words(number % 13, 0.5 + number)) for number in range(200)]
+    rows = [
+        (number, " ".join([*before, *words(51, f"shared {number // 2}"), *after]))
+        for number, (before, after) in enumerate(own)
+    ]
+    cleaned = records(remove_repeated_spans(documents(spark, rows)).orderBy("doc_id"))
+    assert [row["text"] for row in cleaned[::2]] == [text for _, text in rows[::2]]
+    for row, (before, after) in zip(cleaned[1::2], own[1::2]):
+        left = row["text"].split()
+        assert 30 <= row["n_removed_words"] <= 51
+        assert left[: len(before)] == before and left[len(left) - len(after) :] == after
+
+
+def test_a_sentence_is_no_copy_of_itself(spark):
+    rows = [(1, "no " * 90), (2, "no " * 60)]
+    cleaned = records(remove_repeated_spans(documents(spark, rows)).orderBy("doc_id"))
+    assert [row["text"] for row in cleaned] == [rows[0][1], ""]
+
+
 def test_removal_equals_brute_force(spark, scattered, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
     draw = random.Random(0)
@@ -51,12 +105,14 @@ def test_removal_equals_brute_force(spark, scattered, monkeypatch):
         " ".join(words(length, length)) + ending
         for length, ending in zip((1, 4, 6, 9, 17, 31), (".", "!", '?"', "", ".", ".)"))
     ]
+    terse = [" ".join(draw.choices(stock[:2], k=40)) for _ in range(20)]
+    run_on = [" ".join(words(n, n) + words(40 + n, "run-on") + ["on"] * 3 * n) for n in range(20)]
     texts = [
         "".join(draw.choice(stock) + draw.choice([" ", "  ", "\n", " \r\n"]) for _ in range(n % 14))
         for n in range(90)
     ]
     texts += [*ODD_TEXTS, " " + prose(8000, 1) + "\n" + prose(8000, 1), *[prose(40, "hot")] * 40]
-    rows = [*enumerate(texts), (5, texts[5]), (5, texts[13])]
+    rows = [*enumerate(texts + terse + run_on), (5, texts[5]), (5, texts[13])]
     rows += [(None, texts[12]), (None, prose(40, 2))]
     cleaned = unclashed(remove_repeated_spans(with_clashes(documents(spark, rows))))
     assert_same_rows([list(row.values()) for row in cleaned], by_brute_force(rows))

@@ -28,19 +28,37 @@ from tracklake.scratch import checkpoint
 
 _ENDINGS = byte_classes(b".!?", b"\"')]")
 _STOP, _CLOSER = 0, 1
+_RUN_ON_WORDS, _PIECE_WORDS = 40, 10
 _LAST_ID = 2**63 - 1
 _HASH = ["high", "low"]
 _SPANS = "array<struct<high: bigint, low: bigint, first: int, length: int, again: boolean>>"
 _CLEANED = "struct<text: string, n_sentences: bigint, n_removed: bigint, n_removed_words: bigint>"
 
 
+def _run_on_cuts(words: Words, bounds: np.ndarray) -> np.ndarray:
+    """Where run-on sentences are cut: before the first longest of any ``_PIECE_WORDS`` in a row.
+
+    That depends on nearby words alone, so all copies of a passage are cut alike but for its edges.
+    """
+    lengths, sizes = np.diff(bounds), words.ends - words.starts
+    run_on = lengths > _RUN_ON_WORDS
+    cuts = starts = ranges(bounds[:-1][run_on], lengths[run_on] - _PIECE_WORDS + 1)
+    for step in range(1, _PIECE_WORDS):
+        cuts = np.where(sizes[starts + step] > sizes[cuts], starts + step, cuts)
+    return cuts
+
+
 @dataclass(frozen=True)
 class _Sentences:
-    """``bounds`` has each sentence's first word and ``firsts`` each text's first sentence."""
+    """``bounds`` has each sentence's first word and ``firsts`` each text's first sentence.
+
+    The pieces of one run-on sentence have the same number in ``uncut``.
+    """
 
     words: Words
     bounds: np.ndarray
     firsts: np.ndarray
+    uncut: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Sentences":
@@ -48,24 +66,37 @@ class _Sentences:
         last, before = (translate(words.data[words.ends - back], _ENDINGS) for back in (1, 2))
         opens = np.append(True, (last == _STOP) | (last == _CLOSER) & (before == _STOP))
         opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
+        whole = np.flatnonzero(opens)
+        opens[_run_on_cuts(words, whole)] = True
         bounds = np.flatnonzero(opens)
-        return cls(words, bounds, np.searchsorted(bounds, words.firsts))
+        uncut = whole.searchsorted(bounds, "right")
+        return cls(words, bounds, bounds.searchsorted(words.firsts), uncut)
 
     @property
     def text(self) -> np.ndarray:
         return owners(np.diff(self.firsts))
 
+    def runs(self, count: int, min_words: int, long_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence and the length of every span, in order."""
+        bounds, text = self.bounds, self.text
+        first, more = np.divmod(np.arange(len(text) * count), count)
+        end, full = first + more + 1, more + 1 == count
+        start_word, end_word = bounds[first], bounds.take(end, mode="clip")
+        enough = end_word - start_word >= np.where(full, min_words, long_words)
+        terse = full & ~enough
+        later_end = bounds.searchsorted(start_word[terse] + long_words)
+        earlier_first = bounds.searchsorted(end_word[terse] - long_words, "right") - 1
+        first = np.concatenate([first[enough], first[terse], earlier_first])
+        end = np.concatenate([end[enough], later_end, end[terse]])
+        in_one_text = (first >= 0) & (end <= self.firsts[text[first] + 1])
+        return np.divmod(np.unique((first << 32 | end - first)[in_one_text]), 1 << 32)
+
 
 def _spans(texts: pa.Array, span_sentences: int, min_words: int, long_words: int) -> pa.ListArray:
-    """The spans of each text, and whether each has occurred in that text before."""
+    """The spans of each text, and whether each has occurred in an earlier sentence of it."""
     sentences = _Sentences.of(texts)
-    bounds, text = sentences.bounds, sentences.text
-    first, length = np.divmod(np.arange(len(text) * span_sentences), span_sentences)
-    length += 1
-    n_words = bounds.take(first + length, mode="clip") - bounds[first]
-    is_span = n_words >= np.where(length == span_sentences, min_words, long_words)
-    is_span &= first + length <= sentences.firsts[text[first] + 1]
-    first, length, text = first[is_span], length[is_span], text[first[is_span]]
+    first, length = sentences.runs(span_sentences, min_words, long_words)
+    bounds, text = sentences.bounds, sentences.text[first]
 
     word_hashes, parts = sentences.words.hashes(), ranges(first, length)
     high, low = (
@@ -73,7 +104,9 @@ def _spans(texts: pa.Array, span_sentences: int, min_words: int, long_words: int
         for seed in (1, 2)
     )
     order, again = np.lexsort((high, low)), np.zeros(len(first), bool)
-    again[order] = ~(changes(high[order]) | changes(low[order]) | changes(text[order]))
+    earliest = changes(high[order]) | changes(low[order]) | changes(text[order])
+    uncut = sentences.uncut[first[order]]
+    again[order] = uncut > uncut[earliest][earliest.cumsum() - 1]
     place = (first - sentences.firsts[text]).astype(np.int32)
     spans = as_structs(high=high, low=low, first=place, length=length.astype(np.int32), again=again)
     return as_lists(spans, np.searchsorted(first, sentences.firsts))
@@ -104,10 +137,14 @@ def remove_repeated_spans(
     """Remove from each ``text`` the sentences of every span that has occurred before.
 
     A sentence ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a
-    closing quote or bracket. A span is any run of ``span_sentences`` sentences with ``min_words``
-    words or more, which keeps stock phrases from counting as copies. A shorter run is a span too if
-    it has ``long_words``. Spans are equal if their sentences have the same words, and the first
-    one is that with the least ``doc_id`` and then the earliest place.
+    closing quote or bracket. One of over 40 words counts as several of at most ten, so that text
+    without punctuation is compared too, though never with the rest of its own sentence.
+
+    A span is any run of ``span_sentences`` sentences with ``min_words`` words or more, which keeps
+    stock phrases from counting as copies. Fewer sentences are a span if they have ``long_words``,
+    and a run with too few words is extended to ``long_words``, once at each end. Spans are equal if
+    their sentences have the same words, and the first one is that with the least ``doc_id`` and
+    then the earliest place.
 
     This replaces ``text`` and adds ``n_sentences``, ``n_removed`` and ``n_removed_words``. A text
     without repeats stays the same to the byte, and a null text stays null. Rows that share an id

@@ -48,12 +48,12 @@ def by_brute_force(rows):
         for run, _ in spans(text):
             owner[run] = min(owner.get(run, math.inf), math.inf if doc_id is None else doc_id)
     for doc_id, text in rows:
-        seen, gone = {}, set()
-        uncut = [at for at, own in enumerate(SENTENCE.findall(text or "")) for _ in pieces_of(own)]
+        seen, gone = set(), set()
         for run, places in spans(text):
-            again = seen.setdefault(run, uncut[places[0]]) < uncut[places[0]]
+            again = run in seen and len(run) <= 3
             if again or owner[run] < (math.inf if doc_id is None else doc_id):
                 gone.update(places)
+            seen.add(run)
         sentences = sentences_of(text)
         kept = (own for at, own in enumerate(sentences) if at not in gone)
         left = text and SENTENCE.sub("", text) + "".join(kept)
@@ -92,10 +92,10 @@ def test_a_passage_without_punctuation_is_found_inside_any_sentence(spark):
         assert left[: len(before)] == before and left[len(left) - len(after) :] == after
 
 
-def test_a_sentence_is_no_copy_of_itself(spark):
-    rows = [(1, "no " * 90), (2, "no " * 60)]
+def test_short_lines_may_repeat_within_a_document_but_not_between_two(spark):
+    rows = [(1, "no " * 90), (2, "no " * 60), (3, "0 1\n" * 50), (4, "0 1\n" * 30)]
     cleaned = records(remove_repeated_spans(documents(spark, rows)).orderBy("doc_id"))
-    assert [row["text"] for row in cleaned] == [rows[0][1], ""]
+    assert [row["text"] for row in cleaned] == [rows[0][1], "", rows[2][1], ""]
 
 
 def test_removal_equals_brute_force(spark, scattered, monkeypatch):

@@ -50,15 +50,11 @@ def _run_on_cuts(words: Words, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Sentences:
-    """``bounds`` has each sentence's first word and ``firsts`` each text's first sentence.
-
-    The pieces of one run-on sentence have the same number in ``uncut``.
-    """
+    """``bounds`` has each sentence's first word and ``firsts`` each text's first sentence."""
 
     words: Words
     bounds: np.ndarray
     firsts: np.ndarray
-    uncut: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Sentences":
@@ -66,11 +62,9 @@ class _Sentences:
         last, before = (translate(words.data[words.ends - back], _ENDINGS) for back in (1, 2))
         opens = np.append(True, (last == _STOP) | (last == _CLOSER) & (before == _STOP))
         opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
-        whole = np.flatnonzero(opens)
-        opens[_run_on_cuts(words, whole)] = True
+        opens[_run_on_cuts(words, np.flatnonzero(opens))] = True
         bounds = np.flatnonzero(opens)
-        uncut = whole.searchsorted(bounds, "right")
-        return cls(words, bounds, bounds.searchsorted(words.firsts), uncut)
+        return cls(words, bounds, np.searchsorted(bounds, words.firsts))
 
     @property
     def text(self) -> np.ndarray:
@@ -93,7 +87,7 @@ class _Sentences:
 
 
 def _spans(texts: pa.Array, span_sentences: int, min_words: int, long_words: int) -> pa.ListArray:
-    """The spans of each text, and whether each has occurred in an earlier sentence of it."""
+    """The spans of each text, and whether each repeats an earlier one of that text."""
     sentences = _Sentences.of(texts)
     first, length = sentences.runs(span_sentences, min_words, long_words)
     bounds, text = sentences.bounds, sentences.text[first]
@@ -104,9 +98,8 @@ def _spans(texts: pa.Array, span_sentences: int, min_words: int, long_words: int
         for seed in (1, 2)
     )
     order, again = np.lexsort((high, low)), np.zeros(len(first), bool)
-    earliest = changes(high[order]) | changes(low[order]) | changes(text[order])
-    uncut = sentences.uncut[first[order]]
-    again[order] = uncut > uncut[earliest][earliest.cumsum() - 1]
+    again[order] = ~(changes(high[order]) | changes(low[order]) | changes(text[order]))
+    again &= length <= span_sentences
     place = (first - sentences.firsts[text]).astype(np.int32)
     spans = as_structs(high=high, low=low, first=place, length=length.astype(np.int32), again=again)
     return as_lists(spans, np.searchsorted(first, sentences.firsts))
@@ -138,13 +131,14 @@ def remove_repeated_spans(
 
     A sentence ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a
     closing quote or bracket. One of over 40 words counts as several of at most ten, so that text
-    without punctuation is compared too, though never with the rest of its own sentence.
+    without punctuation is compared too.
 
     A span is any run of ``span_sentences`` sentences with ``min_words`` words or more, which keeps
     stock phrases from counting as copies. Fewer sentences are a span if they have ``long_words``,
-    and a run with too few words is extended to ``long_words``, once at each end. Spans are equal if
-    their sentences have the same words, and the first one is that with the least ``doc_id`` and
-    then the earliest place.
+    and a run with too few words is extended to ``long_words``, once at each end. Extended runs are
+    only compared between documents, as lists and tables repeat their own short lines. Spans are
+    equal if their sentences have the same words, and the first one is that with the least
+    ``doc_id`` and then the earliest place.
 
     This replaces ``text`` and adds ``n_sentences``, ``n_removed`` and ``n_removed_words``. A text
     without repeats stays the same to the byte, and a null text stays null. Rows that share an id

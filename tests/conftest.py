@@ -13,7 +13,6 @@ JOBS_AT_ONCE = 6
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

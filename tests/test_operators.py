@@ -166,6 +166,16 @@ def test_any_number_of_hubs_is_counted_without_pairing_through_them(spark):
     assert sorted(tally) == [(1, 71, 10_000), (2, 70, 10_000)]
 
 
+def test_equal_libraries_count_in_full_but_pair_tracks_only_twice(spark):
+    """Listeners 0 to 2999 hold tracks 0 to 2, two more hold tracks 1 to 3, and one holds all."""
+    tracks = "sequence(if(id IN (3000, 3001), 1L, 0L), if(id < 3000, 2L, 3L))"
+    holders = spark.range(3003).selectExpr(f"explode({tracks}) AS set_id", "id AS element")
+    assert overlap._weighted_elements(holders, overlap.HUB_FREQUENCY).count() == 5
+    found = overlap.best_partners(holders, 1).select("set_id_a", "set_id_b", "size_a", "n_shared")
+    expected = [(0, 1, 3001, 3001), (1, 2, 3003, 3003), (2, 1, 3003, 3003), (3, 1, 3, 3)]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_a_giant_library_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
     saved = spark.range(9000, numPartitions=8).selectExpr(

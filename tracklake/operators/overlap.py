@@ -33,10 +33,39 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return lookup(members, frequencies, ["element"])
 
 
+def _fingerprints(members: DataFrame, key: str = "set_id", part: str = "element") -> DataFrame:
+    """Each key's ``size`` and a 128-bit ``content`` hash of its parts that ignores order."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), part)) for seed in range(2)]
+    return members.groupBy(key).agg(
+        F.count("*").alias("size"), F.array(F.count("*"), *halves).alias("content")
+    )
+
+
+def _weighted_elements(members: DataFrame, hub_frequency: int) -> DataFrame:
+    """Each ``element`` with its ``frequency``, and the ``weight`` of those that it stands for.
+
+    Of elements that lie in exactly the same sets, two stand for all. With a single one, sets that
+    share only those would not be paired. Hubs cost one bit each, so they stand for themselves.
+    """
+    hub = F.when(F.col("size") > hub_frequency, F.col("element"))
+    two = "stack(2, least, 1L, greatest, copies - 1) AS (element, weight)"
+    return (
+        _fingerprints(members.where("element IS NOT NULL"), "element", "set_id")
+        .groupBy("content", "size", hub)
+        .agg(
+            F.min("element").alias("least"),
+            F.max("element").alias("greatest"),
+            F.count("*").alias("copies"),
+        )
+        .selectExpr("size AS frequency", two)
+        .where("weight > 0")
+    )
+
+
 def _sets_with_hubs(members: DataFrame, n_hubs: int) -> DataFrame:
     """Each set's ``size``, ``last`` element, ``n_hubs`` and ``hubs``: a bit for each, in words."""
     words = members.groupBy("set_id", F.expr("int(coalesce(hub DIV 64, -1)) AS word")).agg(
-        F.count("*").alias("size"),
+        F.sum("weight").alias("size"),
         F.count("hub").alias("n_hubs"),
         F.expr("bit_or(shiftleft(1L, int(hub % 64))) AS bits"),
         F.max(F.struct("frequency", "element")).alias("last"),
@@ -58,16 +87,16 @@ def _pairs_beyond_hubs(members: DataFrame) -> DataFrame:
     of two last elements only the earlier can be in both sets, so one lookup completes the count.
     """
     ordinary = members.where("hub IS NULL")
-    prefixes = ordinary.where("element <> last.element").select("element", *_SET, "last")
+    prefixes = ordinary.where("element <> last.element").select("element", *_SET, "last", "weight")
     a, b = ([f"{name}_{side}" for name in _SET] for side in "ab")
     proposed = (
         tiled_join(_side(prefixes, "a", "element"), _side(prefixes, "b", "element"), ["element"])
         .where("code_a < code_b")
         .withColumn("code", F.expr("if(last_a < last_b, code_b, code_a)"))
         .groupBy(*a, *b, "code", F.least("last_a", "last_b")["element"].alias("element"))
-        .count()
+        .agg(F.sum("weight_a").alias("count"))
     )
-    held = ordinary.select("code", "element", F.lit(1).alias("held"))
+    held = ordinary.selectExpr("code", "element", "weight AS held")
     both_ways = """stack(2, code_a, size_a, code_b, size_b, code_b, size_b, code_a, size_a)
         AS (code_a, size_a, code_b, size_b)"""
     return (
@@ -104,9 +133,10 @@ def best_partners(
 
     Partners get their ``rank`` by ``n_shared``, or by a ``score`` that rises with ``n_shared``,
     falls with ``size_b`` and may use ``size_a``. Ties go to the least id. Hubs, the elements in a
-    great many sets, pair nothing up directly. ``members`` is read repeatedly.
+    great many sets, pair nothing up directly, and any number of elements that lie in the same sets
+    pair them up only twice. ``members`` is read repeatedly.
     """
-    members = checkpoint(_with_frequency(members))
+    members = checkpoint(lookup(members, _weighted_elements(members, hub_frequency), ["element"]))
     common = members.where(F.col("frequency") > hub_frequency).select("element").distinct()
     hubs = number_rows(common, ["element"], "hub", start=0)
     members = lookup(members, hubs, ["element"], "left")
@@ -131,14 +161,6 @@ def best_partners(
     return named.select("set_id_a", "rank", "set_id_b", "size_a", "n_shared", "score")
 
 
-def _fingerprints(members: DataFrame) -> DataFrame:
-    """Each set's ``size`` and a 128-bit ``content`` hash that ignores order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2)]
-    return members.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.array(F.count("*"), *halves).alias("content")
-    )
-
-
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of sets, the smaller as ``a``, that no prefix, length or position filter rules out.
 

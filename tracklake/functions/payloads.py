@@ -19,6 +19,7 @@ CSV_DIALECT = {
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KEEP_FAULTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_fault"}
+_NOT_BLANK = r"\S"
 
 
 def with_json(rows: DataFrame, payload: str, schema: StructType, name: str) -> DataFrame:
@@ -55,7 +56,7 @@ def with_csv_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     fields = StructType([*schema, *record(_fault=STRING)]).simpleString()
     parsed = F.from_csv("line", fields, {**CSV_DIALECT, **_KEEP_FAULTS})
     return (
-        lines.where(F.col("line").rlike(r"\S"))
+        lines.where(F.col("line").rlike(_NOT_BLANK))
         .select("*", F.inline(F.array(parsed)))
         .withColumn("corrupt", F.col("_fault").isNotNull())
         .drop("_fault")
@@ -77,8 +78,10 @@ def first_line(content: str) -> Column:
     return without_carriage_return(F.substring_index(content, "\n", 1))
 
 
-def later_lines(files: DataFrame, *kept: str) -> DataFrame:
+def later_lines(files: DataFrame, *kept: str, count_blank: bool = True) -> DataFrame:
     """Each ``line`` of each file's ``content`` after the first, with its ``line_no`` from 1."""
     lines = F.split(F.get(F.split("content", "\n", 2), 1), r"\r?\n")
+    if not count_blank:
+        lines = F.filter(lines, lambda line: line.rlike(_NOT_BLANK))
     numbered = files.select(*kept, F.posexplode(lines).alias("line_no", "line"))
     return numbered.withColumn("line_no", F.col("line_no") + 1)

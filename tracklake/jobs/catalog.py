@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.payloads import later_lines
 from tracklake.jobs.landing import CATALOG_RECORDS_SQL, RELEASE_DAY_SQL
 from tracklake.operators.profile import profile
 from tracklake.operators.ranking import top_rows
@@ -147,11 +146,16 @@ def merge_catalog_delivery(
     table = KeyedTable(spark, f"{output_root(spark, out)}/silver/tracks", ["id"], initial.schema)
     table.merge(0, initial)
     files = pack(spark, folder) if folder else read_table(spark, data_dir, "catalog_files")
-    records = catalog.parse_records(later_lines(files, "path", "arrived_at"), "path", "arrived_at")
+    records = catalog.delivered_records(files)
     table.merge(table.next_batch_id(), catalog.delivery_changes(table.read(), records))
     return catalog.with_change(table.read(), initial)
 
 
+DELIVERED_TRACKS_SQL = f"""
+WITH raw AS ({CATALOG_RECORDS_SQL})
+FROM ({CLEANED_SQL})
+QUALIFY row_number() OVER (PARTITION BY id, path ORDER BY popularity DESC, {_CLEAN_LIST}) = 1
+"""
 MERGE_CATALOG_DELIVERY_SQL = f"""
 WITH stored AS ({CANONICAL_TRACKS_SQL}),
 incoming AS (

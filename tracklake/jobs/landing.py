@@ -9,6 +9,7 @@ from tracklake.functions.payloads import later_lines
 from tracklake.plans import catalog, library_files
 from tracklake.schemas import BRONZE_SAVED_TRACK, CATALOG, DOUBLE, INT, STRING
 from tracklake.scratch import output_root
+from tracklake.sources.archive import pack
 from tracklake.sources.parquet import replace_parquet
 from tracklake.sources.tables import read_table, stream_table
 from tracklake.sources.text_formats import read_csv, read_csv_lines
@@ -51,8 +52,9 @@ WITH files AS (FROM catalog_files)
 SELECT path, arrived_at, {_TYPED_FIELDS} FROM ({CSV_RECORDS_SQL})
 """
 _HAS_HEADER = r"regexp_matches(content, '^Title,Artist,Album,Spotify ID(\r?\n|$)')"
+LANDED_FILES_SQL = f"FROM saved_files WHERE path NOT LIKE '%/%' AND {_HAS_HEADER}"
 LIBRARY_RECORDS_SQL = f"""
-WITH files AS (FROM saved_files WHERE path NOT LIKE '%/%' AND {_HAS_HEADER})
+WITH files AS ({LANDED_FILES_SQL})
 SELECT path, listener_id, arrived_at, fields[1] AS title, fields[2] AS artist, fields[3] AS album,
     fields[4] AS spotify_id, line_no, len(fields) <> 4 AS corrupt
 FROM ({CSV_RECORDS_SQL})
@@ -139,6 +141,44 @@ FROM (SELECT *, max(width) OVER (PARTITION BY column_name) AS overall FROM wides
 """
 
 
+def cast_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Cast the audio features in catalog files to numbers, marking the records a model must drop.
+
+    Outer spaces are ignored, and what is no decimal number or NaN becomes null alone.
+    """
+    files = pack(spark, folder) if folder else read_table(spark, data_dir, "catalog_files")
+    return catalog.features_as_numbers(files)
+
+
+# The place of each audio feature in a catalog record.
+_FEATURE_PLACES = {
+    "valence": 2,
+    "acousticness": 4,
+    "danceability": 6,
+    "duration_ms": 7,
+    "energy": 8,
+    "instrumentalness": 10,
+    "liveness": 12,
+    "loudness": 13,
+    "speechiness": 18,
+    "tempo": 19,
+}
+_FEATURE_NUMBERS = ", ".join(
+    f"""{_CONVERSIONS[DOUBLE].format(f"trim(fields[{place}], ' ')")} AS {name}"""
+    for name, place in _FEATURE_PLACES.items()
+)
+_ANY_NAN = " OR ".join(f"isnan({name})" for name in _FEATURE_PLACES)
+CAST_FEATURES_SQL = f"""
+WITH files AS (FROM catalog_files)
+SELECT *, coalesce(NOT ({_ANY_NAN}), false) AS usable
+FROM (
+    SELECT path, (row_number() OVER (PARTITION BY path ORDER BY line_no))::INT AS record_no,
+        fields[1] AS id, {_FEATURE_NUMBERS}
+    FROM ({CSV_RECORDS_SQL})
+)
+"""
+
+
 def ingest_saved_tracks(
     spark: SparkSession,
     data_dir: str,

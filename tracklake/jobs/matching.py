@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.jobs.artists import ARTIST_NAMES_SQL
-from tracklake.jobs.catalog import CANONICAL_TRACKS_SQL, CLEAN_CATALOG_SQL, canonical_tracks
+from tracklake.jobs.catalog import (
+    CANONICAL_TRACKS_SQL,
+    CLEAN_CATALOG_SQL,
+    DELIVERED_TRACKS_SQL,
+    FEATURE_VECTOR_SQL,
+    canonical_tracks,
+)
 from tracklake.jobs.landing import LIBRARY_RECORDS_SQL
 from tracklake.plans import matching
 from tracklake.plans.matching import LABEL, SAVED_COLUMNS, ArtistKey
 from tracklake.publishing.silver import clean_rows
 from tracklake.schemas import SAVED_TRACK
 from tracklake.scratch import output_root
-from tracklake.sources.tables import read_table
+from tracklake.sources.archive import stream_packed
+from tracklake.sources.tables import read_table, stream_table
 from tracklake.sources.text_formats import read_csv_export, write_csv
 from tracklake.streaming import library_files
 from tracklake.streaming.arrivals import arriving_files
+from tracklake.streaming.deliveries import match_deliveries
 
 LABELLED_SAVES_SQL = """
 SELECT *, lower(trim(title, ' ')) AS join_name, lower(trim(artist, ' ')) AS join_artist
@@ -168,3 +176,44 @@ SELECT listener_id, nullif(title, '') AS title, nullif(artist, '') AS artist,
         nullif(release_date, '') AS release_date)
 FROM saved_tracks JOIN track_catalog ON id = spotify_id
 """
+
+
+def stream_match_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    folder: str | None = None,
+    catalog_folder: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Match each arriving save to its track as it then stood, or hold it until that is delivered.
+
+    ``folder`` and ``catalog_folder`` stand in for the tables of library and catalog files.
+    """
+    if catalog_folder:
+        delivered = stream_packed(spark, catalog_folder)
+    else:
+        delivered = stream_table(spark, data_dir, "catalog_files")
+    saved, tracks = arriving_files(spark, data_dir, folder), canonical_tracks(spark, data_dir)
+    target = f"{output_root(spark, out)}/silver/matched_saves"
+    return match_deliveries(saved, delivered, tracks, target, interval).result()
+
+
+STREAM_MATCH_DELIVERIES_SQL = f"""
+WITH saves AS (
+    SELECT DISTINCT path, spotify_id, listener_id, arrived_at AS saved_at
+    FROM ({LIBRARY_RECORDS_SQL}) WHERE path LIKE '%.csv' AND NOT corrupt AND spotify_id <> ''
+),
+versions AS (
+    SELECT id, path AS catalog_path, name, popularity, {FEATURE_VECTOR_SQL} AS features,
+        coalesce(arrived_at, '-infinity') AS since,
+        row_number() OVER (PARTITION BY id ORDER BY since, path) AS place
+    FROM (FROM ({CANONICAL_TRACKS_SQL}) UNION ALL BY NAME FROM ({DELIVERED_TRACKS_SQL}))
+)
+SELECT path, spotify_id, listener_id,
+    if(id IS NULL, 'waiting', if(since <= saved_at, 'known', 'late')) AS status,
+    catalog_path, name, popularity, features
+FROM saves LEFT JOIN versions ON id = spotify_id
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY path, spotify_id ORDER BY if(since <= saved_at, -place, place))
+"""

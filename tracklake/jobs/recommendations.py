@@ -13,7 +13,9 @@ from tracklake.jobs.catalog import (
     canonical_tracks,
 )
 from tracklake.jobs.landing import TRIAGE_SAVED_FILES_SQL
+from tracklake.jobs.libraries import CURRENT_LIBRARIES_SQL
 from tracklake.jobs.matching import LABELLED_TRACKS_SQL
+from tracklake.jobs.trends import TRACK_ERAS_SQL
 from tracklake.operators.linear import standardized_vector
 from tracklake.plans import libraries, matching, personal, predictions, taste
 from tracklake.plans.personal import Recommender
@@ -130,6 +132,51 @@ def recommend_per_listener(
     return store.read("recommendations").drop("run_date")
 
 
+def recommendation_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    refresh: bool = True,
+    database: str | None = None,
+    url: str | None = None,
+) -> DataFrame:
+    """Publish, per era, how much of the catalog the recommendations reach and how popular it is.
+
+    The stored recommendations are first made anew. Without ``refresh`` they are read as they are.
+    """
+    out = output_root(spark, out)
+    store = Database.at(spark, url) if url else Warehouse(spark, f"{out}/gold", database)
+    if refresh:
+        recommend_per_listener(spark, data_dir, out, database=database, url=url)
+    held, tracks = _libraries(spark, data_dir), canonical_tracks(spark, data_dir)
+    mart = personal.coverage(store.read("recommendations"), held, tracks)
+    store.replace("recommendation_coverage", mart)
+    return store.read("recommendation_coverage")
+
+
+# The coverage of the table ``recommendations``, which SQL cannot make itself.
+COVERAGE_SQL = f"""
+WITH tracks AS (
+    SELECT id, popularity, unnest([era, 'all']) AS periode_30_ans FROM ({TRACK_ERAS_SQL})
+),
+held AS (
+    SELECT periode_30_ans, count(*) AS n, avg(popularity) AS popularity
+    FROM ({CURRENT_LIBRARIES_SQL}) JOIN tracks ON id = spotify_id GROUP BY ALL
+),
+offered AS (
+    SELECT periode_30_ans, count(*) AS n, avg(popularity) AS popularity,
+        count(DISTINCT listener_id) AS listeners, count(DISTINCT id) AS reached
+    FROM recommendations JOIN tracks USING (id) GROUP BY ALL
+)
+SELECT periode_30_ans, n_tracks, coalesce(held.n, 0) AS n_holdings,
+    coalesce(offered.n, 0) AS n_recommendations, coalesce(listeners, 0) AS n_listeners,
+    coalesce(reached, 0) / n_tracks AS coverage, held.popularity AS avg_held_popularity,
+    offered.popularity AS avg_recommended_popularity
+FROM (SELECT periode_30_ans, count(*) AS n_tracks FROM tracks GROUP BY ALL)
+LEFT JOIN held USING (periode_30_ans) LEFT JOIN offered USING (periode_30_ans)
+"""
+
+
 def recommend_standardized(
     spark: SparkSession, data_dir: str, n: int = N_RECOMMENDATIONS
 ) -> DataFrame:

@@ -94,11 +94,11 @@ SELECT calls.*, coalesce(n_pages, 0) AS n_pages, coalesce(n_items, 0) AS n_items
     coalesce(complete, false) AS complete
 FROM calls LEFT JOIN chosen USING (listener_id, fetched_at)
 """
-_COMPLETE_FETCHES = f"""
+COMPLETE_FETCHES_SQL = f"""
 SELECT listener_id, fetched_at, timezone('UTC', fetched_at)::DATE AS snapshot_day, n_items
 FROM ({AUDIT_PAGE_FETCHES_SQL}) WHERE complete
 """
-_CHOSEN_ITEMS = f"""
+CHOSEN_ITEMS_SQL = f"""
 FROM ({FLATTEN_SAVED_PAGES_SQL})
 JOIN (SELECT call_id, page_no FROM ({_CHOSEN_PAGES})) USING (call_id)
 """
@@ -126,7 +126,7 @@ REFRESH_SNAPSHOT_SQL = f"""
 WITH sets AS (
     SELECT listener_id, fetched_at, snapshot_day, n_items,
         coalesce(list(DISTINCT spotify_id) FILTER (spotify_id <> ''), []) AS ids
-    FROM ({_COMPLETE_FETCHES}) LEFT JOIN ({_CHOSEN_ITEMS}) USING (listener_id, fetched_at)
+    FROM ({COMPLETE_FETCHES_SQL}) LEFT JOIN ({CHOSEN_ITEMS_SQL}) USING (listener_id, fetched_at)
     GROUP BY ALL
 )
 SELECT listener_id, fetched_at, snapshot_day, n_items AS n_songs,
@@ -158,12 +158,12 @@ def export_daily_snapshot(
 
 EXPORT_DAILY_SNAPSHOT_SQL = f"""
 WITH fetches AS (
-    FROM ({_COMPLETE_FETCHES})
+    FROM ({COMPLETE_FETCHES_SQL})
     QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY listener_id, snapshot_day)
 )
 SELECT listener_id, snapshot_day, (row_number() OVER lines)::INT AS line_no,
     title, artist, album, spotify_id
-FROM fetches JOIN ({_CHOSEN_ITEMS}) USING (listener_id, fetched_at)
+FROM fetches JOIN ({CHOSEN_ITEMS_SQL}) USING (listener_id, fetched_at)
 WINDOW lines AS (PARTITION BY listener_id, snapshot_day ORDER BY page_no, item_no)
 """
 

@@ -39,19 +39,33 @@ def top_rows(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataF
     return rows.orderBy(*order).limit(n).select(place.alias(rank), "*")
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows consecutively in ``order``.
+def _in_ranges(
+    rows: DataFrame, order: Order, counted: Column, name: str
+) -> tuple[DataFrame, Column, Column]:
+    """Sorted rows with an ascending id ``name``, their range, and the counted rows before it.
 
-    The rows are sorted into ranges and numbered within each; only the ranges' sizes are gathered.
-    The checkpoint fixes the ranges, which Spark would draw anew on every evaluation.
+    Only the ranges' sizes are gathered. The checkpoint fixes the ranges, which Spark would draw
+    anew on every evaluation.
     """
     placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    sizes = dict(placed.groupBy(partition).count().collect())
+    sizes = dict(placed.groupBy(partition).agg(F.count_if(counted)).collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = constant(list(accumulate(earlier, initial=start)), "array<bigint>")
-    return placed.withColumn(name, F.get(firsts, partition) + place)
+    offsets = constant(list(accumulate(earlier, initial=0)), "array<bigint>")
+    return placed, partition, F.get(offsets, partition)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Number all rows consecutively in ``order``, by sorting them into ranges."""
+    placed, _, offset = _in_ranges(rows, order, F.lit(True), name)
+    return placed.withColumn(name, start + offset + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+
+
+def running_count(rows: DataFrame, order: Order, counted: Column, name: str) -> DataFrame:
+    """Give each row the number of rows up to it in ``order`` for which ``counted`` holds."""
+    placed, partition, offset = _in_ranges(rows, order, counted, name)
+    so_far = Window.partitionBy(partition).orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumn(name, offset + F.count_if(counted).over(so_far))
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

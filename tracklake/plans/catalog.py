@@ -1,6 +1,8 @@
 """From the raw track catalog to the clean one, and on to one row per track."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +65,28 @@ def one_per_id(complete: DataFrame) -> DataFrame:
     return first_per_group(complete.select(CLEAN_COLUMNS), ["id"], _preference())
 
 
+def delivered_records(archive: DataFrame) -> DataFrame:
+    """The raw records of archived files, each with its file's ``path`` and ``arrived_at``."""
+    return parse_records(later_lines(archive, "path", "arrived_at"), "path", "arrived_at")
+
+
+def one_per_id_and_file(archive: DataFrame) -> DataFrame:
+    """Like ``canonical``, for each archived file by itself."""
+    return first_per_group(complete_rows(delivered_records(archive)), ["id", "path"], _preference())
+
+
+def features_as_numbers(archive: DataFrame) -> DataFrame:
+    """Each archived record's features as doubles, and whether a model can use all of them."""
+    records = with_csv_fields(later_lines(archive, "path", count_blank=False), _AS_TEXT)
+    numbers = (parsed(name, "double").alias(name) for name in FEATURES)
+    present = (F.isnotnull(name) & ~F.isnan(name) for name in FEATURES)
+    return (
+        records.withColumns({name: F.trim(name) for name in FEATURES})
+        .select("path", F.col("line_no").alias("record_no"), "id", *numbers)
+        .withColumn("usable", reduce(and_, present))
+    )
+
+
 def feature_rows(rows: DataFrame, vector: Column | None = None) -> DataFrame:
     """The ``id`` and ``features`` of each row that lacks none: unscaled, or as ``vector``.
 

@@ -23,12 +23,21 @@ def has_header() -> Column:
 
 
 def _status() -> Column:
+    other_suffix = ~in_subfolder("path") & ~F.col("path").endswith(".csv")
+    return F.coalesce(F.when(other_suffix, "suffix"), refusal(), F.lit("admitted"))
+
+
+def is_admitted() -> Column:
+    """Whether a file lies in the watched folder itself, ends in ``.csv`` and has the header."""
+    return _status() == "admitted"
+
+
+def refusal() -> Column:
+    """Why a file cannot be landed, which its suffix has no say in; null if it can."""
     return (
         F.when(in_subfolder("path"), "subfolder")
-        .when(~F.col("path").endswith(".csv"), "suffix")
         .when(F.col("content") == "", "empty")
         .when(~has_header(), "bad_header")
-        .otherwise("admitted")
     )
 
 

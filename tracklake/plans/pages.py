@@ -105,11 +105,14 @@ def complete_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
+def best_calls(pages: DataFrame) -> DataFrame:
+    """For each page of each fetch, its last good call, or its last one if all have failed."""
+    return first_per_group(pages, [*FETCH, "page_no"], [F.isnull("items"), F.desc("call_id")])
+
+
 def fetched_items(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """The items of the given fetches, with the fetches' columns."""
-    good = pages.where("items IS NOT NULL")
-    chosen = first_per_group(good, [*FETCH, "page_no"], [F.desc("call_id")])
-    return items(lookup(chosen, fetches, FETCH))
+    return items(lookup(best_calls(pages.where("items IS NOT NULL")), fetches, FETCH))
 
 
 def with_line_numbers(fetched: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.times import era
 from tracklake.functions.vectors import feature_vector, squared_distances
 from tracklake.operators.joins import lookup
 from tracklake.operators.linear import standardized_vector
@@ -35,6 +36,43 @@ def tastes(libraries: DataFrame, tracks: DataFrame) -> DataFrame:
     return fitted.toDF("listener_id", "cluster", "centroid", "n_tracks")
 
 
+def coverage(recommended: DataFrame, libraries: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per era and for ``all``, what the recommendations reach beside what the libraries hold.
+
+    Both are counted per track before they meet the catalog, so a hit is one row in that join.
+    """
+    period = "periode_30_ans"
+    dated = checkpoint(
+        tracks.select("id", "popularity", era(F.col("release_year").cast("int")).alias(period))
+    )
+    own_and_all = F.explode(F.array(period, F.lit("all")))
+    held = libraries.groupBy(F.col("spotify_id").alias("id")).agg(F.count("*").alias("held"))
+    offered = recommended.groupBy("id").agg(F.count("*").alias("offered"))
+    totals = (
+        dated.join(held, "id", "left")
+        .join(offered, "id", "left")
+        .withColumn(period, own_and_all)
+        .groupBy(period)
+        .agg(
+            F.count("*").alias("n_tracks"),
+            F.zeroifnull(F.sum("held")).alias("n_holdings"),
+            F.zeroifnull(F.sum("offered")).alias("n_recommendations"),
+            F.expr("count(offered) / count(*)").alias("coverage"),
+            F.expr("sum(held * popularity) / sum(held)").alias("avg_held_popularity"),
+            F.expr("sum(offered * popularity) / sum(offered)").alias("avg_recommended_popularity"),
+        )
+    )
+    audiences = (
+        lookup(recommended.select("listener_id", "id"), dated, ["id"])
+        .withColumn(period, own_and_all)
+        .groupBy(period)
+        .agg(F.count_distinct("listener_id").alias("n_listeners"))
+    )
+    counts, shares = totals.columns[:4], totals.columns[4:]
+    n_listeners = F.zeroifnull("n_listeners").alias("n_listeners")
+    return totals.join(audiences, period, "left").select(*counts, n_listeners, *shares)
+
+
 class Recommender:
     """Fits two tastes per listener and finds the nearest tracks outside their library.
 

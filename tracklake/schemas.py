@@ -3,7 +3,9 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -14,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 STRING, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-TIMESTAMP = TimestampType()
+BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -73,6 +75,23 @@ ENRICHED_SAVED_TRACK = StructType(
 )
 SONG = StructType([*record(id=BIGINT), *SAVED_TRACK])
 
+# The library history in its bronze, silver and gold form.
+_DELIVERED_SNAPSHOT = record(
+    listener_id=BIGINT, exported_at=TIMESTAMP, origin=STRING, delivery=STRING, complete=BOOLEAN
+)
+SNAPSHOT_LINE = StructType(
+    [*_DELIVERED_SNAPSHOT, *record(arrived_at=TIMESTAMP, line_no=INT), *SAVED_TRACK]
+)
+SNAPSHOT_MEMBER = StructType([*_DELIVERED_SNAPSHOT, *record(export_day=DATE, spotify_id=STRING)])
+HOLDING_PERIOD = record(
+    listener_id=BIGINT,
+    spotify_id=STRING,
+    valid_from=TIMESTAMP,
+    added_by=STRING,
+    valid_to=TIMESTAMP,
+    removed_by=STRING,
+)
+
 # Array elements are kept as JSON text and decoded one by one, so that an element of the wrong
 # shape cannot spoil its neighbours.
 LIBRARY_PAGE = record(items=ArrayType(STRING), next=STRING)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracklake import filesystem
+from tracklake.sources.parquet import stream_parquet
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -30,3 +31,9 @@ def publish_once(rows: DataFrame, folder: str, name: str, write: Writer = _write
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of all published Parquet subfolders."""
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def stream_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Like ``read_batches``, as a stream that may start before the first one is published."""
+    filesystem.make_folder(spark, folder)
+    return stream_parquet(spark, folder, schema)

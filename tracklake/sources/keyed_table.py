@@ -6,12 +6,12 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tracklake import filesystem
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import first_per_group
-from tracklake.schemas import BIGINT, record
+from tracklake.schemas import BIGINT, BOOLEAN, record
 from tracklake.scratch import discard
 from tracklake.session import shuffle_width
 from tracklake.sources.batches import batch_name, publish_once
@@ -67,6 +67,16 @@ class KeyedTable:
             while self._own_batches[0] < earlier[0]:
                 discard(self.spark, f"{self.folder}/{self._own_batches.pop(0)}")
 
+    def revise(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows ``old`` by ``new``, writing only what differs. No key is null."""
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        changes = (
+            old.select(*self.key, values.alias("_old"))
+            .join(new.select(*self.key, values.alias("_new")), list(self.key), "full")
+            .where("NOT _old <=> _new")
+        )
+        self.merge(batch_id, changes.select(*self.key, "_new.*", F.isnull("_new").alias(DELETED)))
+
     def _publish(self, rows: DataFrame, name: str) -> None:
         if self.bucketed and not self._batches() and not self._buckets():
             count = shuffle_width(self.spark)
@@ -100,7 +110,7 @@ class KeyedTable:
         full, later = scan(self.schema, places[0]), list(chain(*places[1:]))
         if not later:
             return full
-        marked = StructType([*self.schema, *record(_batch=BIGINT, _deleted=BooleanType())])
+        marked = StructType([*self.schema, *record(_batch=BIGINT, _deleted=BOOLEAN)])
         latest = first_per_group(scan(marked, later), self.key, [F.desc("_batch")])
         same_key = [full[name].eqNullSafe(latest[name]) for name in self.key]
         changed = latest.where(~F.col(DELETED)).select(self.schema.names)

@@ -24,6 +24,11 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((p for p in places if p and filesystem.exists(spark, f"{data_dir}/{p}")), None)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table is there."""
+    return _locate(spark, data_dir, name) is not None
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:

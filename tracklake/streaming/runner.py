@@ -7,13 +7,16 @@ until it is stopped.
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import partial, reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tracklake.scratch import working_scope
 from tracklake.session import default_settings
+from tracklake.sources.batches import batch_name, publish_once, read_batches
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.parquet import read_committed
 
@@ -50,13 +53,17 @@ class Running:
         self._on_stop.callback(other.stop)
         return self
 
-    def result(self) -> DataFrame:
-        """Wait for the queries to end and read their output. One failure stops them all."""
+    def wait(self) -> None:
+        """Wait for the queries to end. One failure stops them all."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
                 pass
         finally:
             self.stop()
+
+    def result(self) -> DataFrame:
+        """Wait for the queries to end and read their output."""
+        self.wait()
         return self.read()
 
     def stop(self) -> None:
@@ -108,6 +115,40 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, read, out, interval)
 
 
+def append_batches(
+    stream: DataFrame,
+    reshape: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+    out: str,
+    interval: str | None,
+) -> Running:
+    """Publish what ``reshape`` makes of each batch as a subfolder of ``out``, exactly once."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_once(reshape(batch), out, batch_name(batch_id))
+
+    read = partial(read_batches, stream.sparkSession, out, schema)
+    return for_each_batch(stream, publish, read, out, interval)
+
+
+def in_layers(
+    layers: Sequence[Sequence[Callable[[str | None], Running]]], interval: str | None
+) -> Running:
+    """Start layers of streams, each of which reads what the layer before it stores.
+
+    With an ``interval`` all run side by side. Without one, a layer has drained before the next
+    starts, so that everything reaches the last stream. That one's output is the result.
+    """
+    started = []
+    with ExitStack() as on_failure:
+        for layer in layers:
+            while started and not interval:
+                started.pop().wait()
+            started += [on_failure.enter_context(start(interval)) for start in layer]
+        on_failure.pop_all()
+    return reduce(Running.alongside, reversed(started))
+
+
 def keep_up_to_date(
     aggregate: DataFrame, key: Sequence[str], out: str, interval: str | None
 ) -> Running:

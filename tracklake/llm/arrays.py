@@ -47,6 +47,18 @@ def run_hashes(values: np.ndarray, offsets: np.ndarray, seed: int = 0) -> np.nda
     return run_sums(scramble(values + places * GOLDEN), offsets)
 
 
+def rolling_hashes(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int
+) -> np.ndarray:
+    """A polynomial hash of each short range of hashes, at a cost that ignores how they overlap."""
+    factor = int(GOLDEN) * seed % 2**64 | 1
+    powers, inverses = (
+        np.full(len(values), pow(factor, sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
+    )
+    sums = np.cumulative_sum(values * powers, include_initial=True)
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it. The first one does."""
     differs = np.ones(len(values), bool)

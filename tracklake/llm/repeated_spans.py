@@ -1,6 +1,7 @@
 """Removing repeated runs of sentences from a corpus, leaving the first occurrence of each.
 
-Only a 128-bit hash of each run is shuffled to find the repeats, and the texts once to be rewritten.
+To find the repeats, only a 128-bit hash of each distinct run of a text is shuffled. The texts are
+shuffled once, to be rewritten.
 """
 
 from dataclasses import dataclass
@@ -15,9 +16,9 @@ from tracklake.llm.arrays import (
     as_structs,
     changes,
     covered,
-    offsets_of,
     owners,
     ranges,
+    rolling_hashes,
     run_hashes,
     run_sums,
 )
@@ -31,7 +32,7 @@ _STOP, _CLOSER = 0, 1
 _RUN_ON_WORDS, _PIECE_WORDS = 40, 10
 _LAST_ID = 2**63 - 1
 _HASH = ["high", "low"]
-_SPANS = "array<struct<high: bigint, low: bigint, first: int, length: int, again: boolean>>"
+_SPANS = "array<struct<high: bigint, low: bigint, length: int, places: array<int>>>"
 _CLEANED = "struct<text: string, n_sentences: bigint, n_removed: bigint, n_removed_words: bigint>"
 
 
@@ -87,31 +88,32 @@ class _Sentences:
 
 
 def _spans(texts: pa.Array, span_sentences: int, min_words: int, long_words: int) -> pa.ListArray:
-    """The spans of each text, and whether each repeats an earlier one of that text."""
+    """The distinct spans of each text, with the ascending ``places`` at which each starts."""
     sentences = _Sentences.of(texts)
     first, length = sentences.runs(span_sentences, min_words, long_words)
     bounds, text = sentences.bounds, sentences.text[first]
 
-    word_hashes, parts = sentences.words.hashes(), ranges(first, length)
+    word_hashes, end = sentences.words.hashes(), first + length
     high, low = (
-        run_hashes(run_hashes(word_hashes, bounds, seed)[parts], offsets_of(length)).view(np.int64)
+        rolling_hashes(run_hashes(word_hashes, bounds, seed), first, end, seed).view(np.int64)
         for seed in (1, 2)
     )
-    order, again = np.lexsort((high, low)), np.zeros(len(first), bool)
-    again[order] = ~(changes(high[order]) | changes(low[order]) | changes(text[order]))
-    again &= length <= span_sentences
-    place = (first - sentences.firsts[text]).astype(np.int32)
-    spans = as_structs(high=high, low=low, first=place, length=length.astype(np.int32), again=again)
-    return as_lists(spans, np.searchsorted(first, sentences.firsts))
+    order = np.lexsort((low, text))
+    opens = np.flatnonzero(changes(high[order]) | changes(low[order]) | changes(text[order]))
+    place, own = (first - sentences.firsts[text]).astype(np.int32), order[opens]
+    places = as_lists(place[order], np.append(opens, len(order)))
+    spans = as_structs(high=high[own], low=low[own], length=np.int32(length[own]), places=places)
+    return as_lists(spans, text[own].searchsorted(np.arange(len(texts) + 1)))
 
 
 def _clean(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
     """Cut the sentences that ``repeats`` cover, each with the white space after it."""
     sentences = _Sentences.of(texts)
     words, bounds, text = sentences.words, sentences.bounds, sentences.text
-    first, length = map(np.asarray, repeats.flatten().flatten())
-    first = first + sentences.firsts[:-1].repeat(repeats.value_lengths().fill_null(0))
-    removed = covered(first, first + length, len(text))
+    length, places = repeats.flatten().flatten()
+    span, holder = owners(places.value_lengths()), owners(repeats.value_lengths().fill_null(0))
+    first = np.asarray(places.flatten()) + sentences.firsts[holder[span]]
+    removed = covered(first, first + np.asarray(length)[span], len(text))
     gone = np.flatnonzero(removed)
     begin, finish = words.offsets[text[gone]], words.offsets[text[gone] + 1] - 1
     starts = np.append(words.starts, len(words.data))[bounds]
@@ -157,11 +159,14 @@ def remove_repeated_spans(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
+    again = spans.where((F.size("places") > 1) & (F.col("length") <= span_sentences))
     repeats = checkpoint(
         lookup(spans, repeated, _HASH, hot=hot_keys(repeated, _HASH, weight="occurrences"))
-        .where("again OR id > first_id")
+        .where("id > first_id")
+        .select(*row, "length", "places")
+        .union(again.select(*row, "length", F.slice("places", 2, F.size("places"))))
         .groupBy(*row)
-        .agg(F.collect_set(F.struct("first", "length")).alias("repeats"))
+        .agg(F.collect_set(F.struct("length", "places")).alias("repeats"))
     )
     clean = text_function(_clean, _CLEANED)
     cleaned = lookup(keyed, repeats, row, "left").withColumn("cleaned", clean("text", "repeats"))

@@ -64,6 +64,13 @@ def test_each_order_of_context_earns_its_keep_and_blocks_stand_alone():
     assert encode_blocks(blocks[-1:], 50_000) == coded[-1:]
 
 
+def test_the_bytes_of_the_format_stay_as_stored_files_have_them():
+    blocks = [np.arange(lane * 59) ** 2 % (lane * 37 + 1) for lane in range(70)]
+    coded = encode_blocks(blocks, 5000)
+    assert zlib.crc32(b"".join(coded)) == 3204611937
+    assert all(map(np.array_equal, decode_blocks(coded), blocks))
+
+
 def test_damage_is_detected():
     (block,) = encode_blocks([np.random.default_rng(0).integers(300, size=60)], 300)
     # The flipped bits and the cuts are made up. The last word has bits to spare.

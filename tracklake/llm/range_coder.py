@@ -14,7 +14,7 @@ A block is a header (format, vocabulary size, number of ids, CRC-32 of the ids a
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -54,6 +54,13 @@ def _lane_groups(lanes: int) -> list[slice]:
     return [slice(first, first + _GROUP_LANES) for first in range(0, lanes, _GROUP_LANES)]
 
 
+def _by_lane(table: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The first ``lengths`` entries of each lane, from a table with a column for each."""
+    for group in _lane_groups(len(lengths)):
+        rows = table[: lengths[group].max(), group].copy().T.copy()
+        yield from (row[:length] for row, length in zip(rows, lengths[group]))
+
+
 def _ones(flags: np.ndarray) -> np.ndarray:
     return flags.astype(np.int32)
 
@@ -66,16 +73,17 @@ class _Model:
     everything is 32 bits wide, since NumPy takes a slow path for operands of mixed types.
     """
 
-    def __init__(self, vocabularies: np.ndarray, steps: int):
-        lanes = self._lanes = len(vocabularies)
+    def __init__(self, vocabularies: np.ndarray, history: np.ndarray):
+        """``history`` has a row of ranks for each step, filled in by the time it is observed."""
+        steps, lanes = history.shape
+        self._history, self._lanes = history, lanes
         self._lane, self._step, self._refresh_at = np.arange(lanes, dtype=np.int32), 0, 16
         self.known, self._total, self._last, self._before_last = np.zeros((4, lanes), np.int32)
-        self._last_cell = self.cell(self._last)
-        self._history = np.zeros((steps, lanes), np.int16)
-        self._after_one = np.zeros((steps + 1) * lanes, np.int16)
+        # A rank's counts and its successor are needed one step apart, so they share a cache line.
+        self._pairs, self._lane_pair = np.zeros((steps + 1, lanes, 2), np.int32), 2 * self._lane
+        self._below_and_count, self._after_one = self._pairs.ravel(), self._pairs.ravel()[1:]
+        self._last_pair = self._pair(self._last)
         self._after_two = np.zeros(_SLOTS * lanes, np.int32)
-        self._below_and_count = np.zeros((steps + 1) * lanes, np.int32)
-        self._rank_at = np.zeros((steps + 1) * lanes, np.int16)
         self._weights = np.repeat(_FIRST_WEIGHTS, lanes, axis=0)
         # Every id gets one unit on top of its share, and rounding has some room.
         self._budgets = np.tile((_SCALE - 2 * BLOCK_IDS - vocabularies).astype(np.float32), (4, 1))
@@ -85,16 +93,22 @@ class _Model:
         """Where each lane keeps its entry for a rank, in a table of all ranks and lanes."""
         return (ranks * self._lanes + self._lane).astype(np.intp)
 
+    def _pair(self, ranks: np.ndarray) -> np.ndarray:
+        return (ranks * (2 * self._lanes) + self._lane_pair).astype(np.intp)
+
+    def _recount(self, lanes: slice, seen: np.ndarray) -> None:
+        width, cells = seen.shape[1], seen.astype(np.intp)
+        cells *= width
+        cells += np.arange(width)
+        counts = np.bincount(cells.ravel(), minlength=(self.known[lanes].max() + 1) * width)
+        counts = counts.astype(np.int32).reshape(-1, width)
+        below = (counts.cumsum(axis=0, dtype=np.int32) - counts) * np.sign(counts)
+        self._pairs[: len(counts), lanes, 0] = below << 16 | counts
+
     def _refresh_counts(self) -> None:
         """Recount order 0. Doing so only as the block doubles spares a running total per id."""
         for lanes in _lane_groups(self._lanes):
-            seen = np.sort(np.ascontiguousarray(self._history[: self._step, lanes].T, np.int32))
-            width = int(seen.max()) + 1
-            cells = (seen + np.arange(len(seen))[:, None] * width).ravel()
-            counts = np.int32(np.bincount(cells, minlength=len(seen) * width)).reshape(-1, width)
-            below = (counts.cumsum(axis=1, dtype=np.int32) - counts) * np.sign(counts)
-            self._below_and_count.reshape(-1, self._lanes)[:width, lanes] = (below << 16 | counts).T
-            self._rank_at.reshape(-1, self._lanes)[: self._step, lanes] = seen.T
+            self._recount(lanes, self._history[: self._step, lanes].copy())
         self._total[:] = self._step
         self._refresh_at *= 2
 
@@ -106,7 +120,7 @@ class _Model:
         self._slot, self._tag = self.cell(context & _SLOTS - 1), context >> _SLOT_BITS << 16
         untagged = self._after_two.take(self._slot) ^ self._tag
         self._second = untagged * _ones(untagged < 1 << 16)
-        self._first = self._after_one.take(self._last_cell).astype(np.int32)
+        self._first = self._after_one.take(self._last_pair)
         agree = _ones(self._first == self._second)
         self._situation = self.cell(np.sign(self._first) + (np.sign(self._second) << agree))
         self._mix = self._weights.take(self._situation, axis=0).T.copy()
@@ -115,23 +129,6 @@ class _Model:
         self._units = shares.astype(np.int32)
         self._units[2:] += 1
 
-    def locate(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rank whose interval holds each target, the lanes where it is new, and their ids."""
-        second_size, first_size, per_count, per_id = self._units
-        past_first, past_second = (
-            targets - per_count * (self._below_and_count.take(self.cell(ranks)) >> 16)
-            for ranks in (self._first, self._second)
-        )
-        past_first -= second_size * _ones(self._second < self._first)
-        past_second -= first_size * _ones(self._first <= self._second)
-        for past, size in ((past_first, first_size), (past_second, second_size)):
-            targets = targets - np.minimum(past * _ones(past > 0), size)
-        place = np.minimum((targets.astype(float) / per_count).astype(np.int32), self._total)
-        ranks = self._rank_at.take(self.cell(place)).astype(np.int32)
-        (new,) = (place == self._total).nonzero()
-        ranks[new] = self.known[new] + 1
-        return ranks, new, (targets - per_count * self._total)[new] // per_id[new]
-
     def _learn_weights(self, parts: np.ndarray, sizes: np.ndarray) -> None:
         """Move each weight towards its prediction's part in the probability of what came."""
         self._mix *= 1 - _LEARNING_RATE
@@ -144,9 +141,9 @@ class _Model:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the id that came in each lane, and return its interval's start and size."""
         second_size, first_size, per_count, per_id = self._units
-        cell, total, per_new_id = self.cell(ranks), self._total[new], per_id[new]
-        self._below_and_count[cell[new]] = total << 16 | 1
-        packed = self._below_and_count.take(cell)
+        pair, total, per_new_id = self._pair(ranks), self._total[new], per_id[new]
+        self._below_and_count[pair[new]] = total << 16 | 1
+        packed = self._below_and_count.take(pair)
         starts = per_count * (packed >> 16)
         starts += second_size * _ones(self._second < ranks)
         starts += first_size * _ones(self._first < ranks)
@@ -160,27 +157,59 @@ class _Model:
         if self._step < _EAGER_STEPS or self._step % _LEARNING_PERIOD == 0:
             parts = np.array([second_part, first_part, count_part, new_part], np.float32)
             self._learn_weights(parts, sizes)
-        self._after_one[self._last_cell] = self._history[self._step] = ranks.astype(np.int16)
+        self._after_one[self._last_pair] = ranks
         self._after_two[self._slot] = self._tag | ranks
-        self._rank_at[total * self._lanes + new] = self.known[new] = ranks[new]
-        self._total[new] = total + 1
-        self._before_last, self._last, self._last_cell = self._last, ranks, cell
+        self.known, self._total[new] = np.maximum(self.known, ranks), total + 1
+        self._before_last, self._last, self._last_pair = self._last, ranks, pair
         self._step += 1
         return starts, sizes
 
 
-def _symbols(blocks: Sequence[np.ndarray], steps: int, vocabulary: int) -> np.ndarray:
-    """A row per block in which each id shares a word with its rank, padded with the first rank."""
-    symbols, first_place = np.zeros((len(blocks), steps), np.uint32), np.zeros(vocabulary, np.int64)
-    for row, block in zip(symbols, blocks):
+class _DecodingModel(_Model):
+    """A model that also finds the rank at any point of its interval, which no encoder needs."""
+
+    def __init__(self, vocabularies: np.ndarray, history: np.ndarray):
+        super().__init__(vocabularies, history)
+        self._rank_at = np.zeros(history.size + self._lanes, np.int16)
+
+    def _recount(self, lanes: slice, seen: np.ndarray) -> None:
+        super()._recount(lanes, seen)
+        in_order = np.sort(np.ascontiguousarray(seen.T, np.int32)).astype(np.int16)
+        self._rank_at.reshape(-1, self._lanes)[: len(seen), lanes] = in_order.T
+
+    def locate(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rank whose interval holds each target, the lanes where it is new, and their ids."""
+        second_size, first_size, per_count, per_id = self._units
+        past_first, past_second = (
+            targets - per_count * (self._below_and_count.take(self._pair(ranks)) >> 16)
+            for ranks in (self._first, self._second)
+        )
+        past_first -= second_size * _ones(self._second < self._first)
+        past_second -= first_size * _ones(self._first <= self._second)
+        for past, size in ((past_first, first_size), (past_second, second_size)):
+            targets = targets - np.minimum(past * _ones(past > 0), size)
+        place = np.minimum((targets.astype(float) / per_count).astype(np.int32), self._total)
+        cell, (new,) = self.cell(place), (place == self._total).nonzero()
+        ranks = self._rank_at.take(cell).astype(np.int32)
+        ranks[new] = self._rank_at[cell[new]] = self.known[new] + 1
+        return ranks, new, (targets - per_count * self._total)[new] // per_id[new]
+
+
+def _ranked(blocks: Sequence[np.ndarray], steps: int, vocabulary: int) -> tuple[np.ndarray, list]:
+    """A row of ranks per block, padded with the first rank, and each block's ids by their rank."""
+    ranks, first_place = np.ones((len(blocks), steps), np.int16), np.zeros(vocabulary, np.int64)
+    rank_of, distinct = np.zeros(vocabulary, np.int16), []
+    for row, block in zip(ranks, blocks):
         ids, places = np.asarray(block, np.int64), np.arange(len(block))
         if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary:
             raise ValueError(f"an id lies outside the vocabulary of {vocabulary}")
         first_place[ids] = len(ids)
         np.minimum.at(first_place, ids, places)
-        firsts = first_place[ids]
-        row[: len(ids)] = ids * BLOCK_IDS + np.cumsum(firsts == places)[firsts] - 1
-    return symbols
+        own = ids.compress(first_place.take(ids) == places)
+        rank_of[own] = np.arange(1, len(own) + 1, dtype=np.int16)
+        row[: len(ids)] = rank_of.take(ids)
+        distinct.append(own.astype(np.int32) if len(own) else np.zeros(1, np.int32))
+    return ranks, distinct
 
 
 def _code_bytes(sums: np.ndarray) -> bytes:
@@ -195,31 +224,36 @@ def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
     steps = int(lengths.max(initial=0))
     if steps > BLOCK_IDS or not 0 < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"a block holds {BLOCK_IDS} ids below {MAX_VOCABULARY} at most")
-    symbols = np.empty((steps, lanes), np.uint32)
+    history, by_rank = np.empty((steps, lanes), np.int16), []
     for group in _lane_groups(lanes):
-        symbols[:, group] = _symbols(blocks[group], steps, vocabulary).T
+        history.T[group], distinct = _ranked(blocks[group], steps, vocabulary)
+        by_rank += distinct
+    before_first = offsets_of([len(ids) for ids in by_rank]) - 1
+    by_rank = np.concatenate([*by_rank, np.zeros(0, np.int32)])
 
-    model = _Model(np.full(lanes, vocabulary), steps)
-    sums, n_words = np.zeros((steps + 1, lanes), np.int64), np.zeros(lanes, np.int64)
+    model = _Model(np.full(lanes, vocabulary), history)
+    sums, at = np.zeros((steps + 1) * lanes, np.int64), np.arange(lanes)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FIRST_RANGE)
-    for step, column in enumerate(symbols):
+    for step, row in enumerate(history):
         model.predict()
-        ranks = (column & BLOCK_IDS - 1).view(np.int32) + 1
+        ranks = row.astype(np.int32)
         (new,), (ended,) = (ranks > model.known).nonzero(), (lengths <= step).nonzero()
-        starts, sizes = model.observe(ranks, new, (column[new] // BLOCK_IDS).view(np.int32))
+        starts, sizes = model.observe(ranks, new, by_rank[before_first[new] + ranks[new]])
         starts[ended], sizes[ended] = 0, _SCALE
         span >>= _SCALE_BITS
         low += span * starts
         span *= sizes
         (narrow,) = (span < _LEAST_RANGE).nonzero()
-        sums[n_words[narrow], narrow], low[narrow] = low[narrow], 0
-        n_words[narrow] += 1
+        full = at[narrow]
+        sums[full], low[narrow], at[narrow] = low[narrow], 0, full + lanes
         span[narrow] <<= 32
-    sums[n_words, np.arange(lanes)] = low
+    sums[at] = low
+    del model, history
+    n_words = at // max(lanes, 1) + 1
+    rows = _by_lane(sums.reshape(steps + 1, lanes), n_words)
     return [
-        struct.pack(_HEADER, _FORMAT, vocabulary, len(block), checksum(block))
-        + _code_bytes(sums[: n_words[lane] + 1, lane].copy())
-        for lane, block in enumerate(blocks)
+        struct.pack(_HEADER, _FORMAT, vocabulary, len(block), checksum(block)) + _code_bytes(row)
+        for block, row in zip(blocks, rows)
     ]
 
 
@@ -239,26 +273,26 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     words = np.frombuffer(b"".join(blocks), ">u4").astype(np.uint32)
     at = offsets_of([len(block) // 4 for block in blocks])[:-1] + _HEADER_BYTES // 4
 
-    model = _Model(vocabularies, steps)
-    id_of, ids = np.zeros((steps + 1) * lanes, np.int32), np.zeros((steps, lanes), np.int32)
+    history, id_of = np.zeros((steps, lanes), np.int16), np.zeros((steps + 1) * lanes, np.int32)
+    model = _DecodingModel(vocabularies, history)
     code, span = words[at].astype(np.int64), np.full(lanes, _FIRST_RANGE)
-    for decoded in ids:
+    for step, row in enumerate(history):
         model.predict()
         span >>= _SCALE_BITS
+        # A lane that has ended keeps to its first rank, so that it touches no more of the tables.
+        code[lengths == step] = 0
         ranks, new, new_ids = model.locate((code // span).astype(np.int32) & _SCALE - 1)
-        cell = model.cell(ranks)
-        id_of[cell[new]] = new_ids
-        decoded[:] = id_of.take(cell)
+        row[:], id_of[ranks[new] * lanes + new] = ranks, new_ids
         starts, sizes = model.observe(ranks, new, new_ids)
         code -= span * starts
         span *= sizes
         (narrow,) = (span < _LEAST_RANGE).nonzero()
-        at[narrow] += 1
-        code[narrow] = code[narrow] << 32 | words.take(at[narrow], mode="clip")
+        at[narrow] = following = at[narrow] + 1
+        code[narrow] = code[narrow] << 32 | words.take(following, mode="clip")
         span[narrow] <<= 32
-    del model, id_of, words
-    rows = (row for group in _lane_groups(lanes) for row in ids[:, group].T.copy())
-    found = [row[:length] for row, length in zip(rows, lengths)]
+    by_rank = _by_lane(id_of.reshape(steps + 1, lanes), model.known + 1)
+    del model, words
+    found = [ids.take(ranks) for ids, ranks in zip(by_rank, _by_lane(history, lengths))]
     if [checksum(block) for block in found] != checksums.tolist():
         raise CorruptBlock("a block's ids do not match its checksum")
     return found

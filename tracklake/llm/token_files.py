@@ -37,7 +37,7 @@ FRAME = pa.schema(
     }
 )
 _FRAME_IDS = 32 * BLOCK_IDS
-_LANES = 2048
+_LANES = 4096
 _CHUNK_BYTES = 4 << 20
 # A shard spans this many shuffle partitions, since a longer task finds more words in its cache.
 _PARTITIONS_PER_SHARD = 4
@@ -73,8 +73,6 @@ def _plain_frames(
             lengths = encoded.value_lengths().to_numpy() + np.int64(1)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
             ids, firsts = ids.astype(np.min_scalar_type(ids.max())), offsets_of(lengths)
-            # Arrow's allocator would sit on the chunk's freed buffers while the coder needs room.
-            pa.default_memory_pool().release_unused()
             for rows in portions(lengths, _FRAME_IDS):
                 own = ids[firsts[rows.start] : firsts[rows.stop]]
                 yield {
@@ -91,6 +89,8 @@ def _plain_frames(
 def _recoded(frames: Iterable[dict], code: Callable[[list], list]) -> Iterator[list[dict]]:
     """Loads of frames, with ``code`` applied to all their blocks at once."""
     for load in _full_loads(frames, lambda frame: len(frame["blocks"])):
+        # Arrow's allocator would sit on its freed buffers while the coder needs room.
+        pa.default_memory_pool().release_unused()
         coded = iter(code([block for frame in load for block in frame["blocks"]]))
         for frame in load:
             frame["blocks"] = list(islice(coded, len(frame["blocks"])))

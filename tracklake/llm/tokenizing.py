@@ -51,7 +51,7 @@ _SPACE, _LETTER, _PUNCTUATION = range(3)
 _PLAIN_WORD = r"^[a-z\xDF-\xF6\xF8-\xFF]+$"
 # How byte-level vocabularies spell the bytes above ASCII that are no printable Latin-1 characters.
 _UNPRINTABLE = {byte: 0x122 + place for place, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
-_HIGH_BYTES = [_UNPRINTABLE.get(byte, byte) for byte in range(256)]
+_SPELLING = np.array([_UNPRINTABLE.get(byte, byte) for byte in range(256)], "<u2")
 _WORD_BATCH_BYTES = 1 << 14
 
 
@@ -97,7 +97,8 @@ class TextEncoder:
 
     def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
         """Lower-case Latin words pass the front end unchanged, but for the spelling of bytes."""
-        spelt = " ".join(words.to_pylist()).encode().decode("latin-1").translate(_HIGH_BYTES)
+        data, _ = to_bytes(pc.binary_join_element_wise(words, "", " "))
+        spelt = _SPELLING.take(data).tobytes().decode("utf-16-le")
         tokens = list(map(self._tokenizer.model.tokenize, spelt.split()))
         ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
         return as_lists(ids, offsets_of(np.fromiter(map(len, tokens), np.int64)))

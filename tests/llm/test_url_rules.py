@@ -1,6 +1,8 @@
 """All addresses here are made up for the tests."""
 
+import random
 import re
+from collections import Counter
 from itertools import combinations, product
 
 import pyarrow as pa
@@ -83,6 +85,71 @@ def test_a_long_common_address_does_not_explode_the_search(spark):
     assert [row["verdict"] for row in verdicts] == ["block"]
 
 
+def brute_force_rules(rows):
+    """Count every subset of every address. These have no query, and are 1,000 at most."""
+
+    def subsets(tokens):
+        return (own for size in range(len(tokens)) for own in combinations(tokens, size + 1))
+
+    counts = {"allow": Counter(), "block": Counter()}
+    for url, verdict in rows:
+        host, *path = url.split("/")[2:]
+        tokens = {f"host:{word}" for word in host.split(".")} | {f"path:{word}" for word in path}
+        counts[verdict].update(subsets(sorted(tokens)))
+    fitting = counts["allow"] + counts["block"]
+    return [
+        (list(own), verdict, count / len(rows), count / fitting[own])
+        for verdict, right in counts.items()
+        for own, count in right.items()
+        if count >= 5 and count / fitting[own] >= 0.9
+        if all(p == own or right[p] / fitting[p] < count / fitting[own] for p in subsets(own))
+    ]
+
+
+def rule_rows(rules):
+    return rules.select("combination", "verdict", "support", "confidence").collect()
+
+
+def test_a_long_address_keeps_the_rules_of_its_least_telling_tokens(spark):
+    # The site is blocked but for its help pages, and elsewhere "help" tells nothing.
+    stem = "https://hot/" + "/".join("abcdefghijk")
+    rows = [(f"{stem}/{n}", "block") for n in range(95)]
+    rows += [(f"{stem}/help/{n}", "allow") for n in range(100, 105)]
+    rows += [(f"https://good/help/{n}", "allow") for n in range(200, 255)]
+    rows += [(f"https://bad/help/{n}", "block") for n in range(300, 325)]
+    rows += [(f"https://good/{n}", "allow") for n in range(400, 520)]
+    rules = mine_url_rules(labelled(spark, rows))
+    assert_same_rows(rule_rows(rules), brute_force_rules(rows))
+    judged = filter_urls(pages(spark, [f"{stem}/help/999", f"{stem}/999"]), rules)
+    assert dict(judged["url", "verdict"].collect()) == {
+        f"{stem}/help/999": "allow",
+        f"{stem}/999": "block",
+    }
+
+
+@pytest.mark.parametrize("basket_size", [0, 5, 12])
+def test_the_rules_do_not_depend_on_which_addresses_count_as_long(spark, basket_size):
+    chance, rows = random.Random(1), []
+    for n in range(200):
+        path = [word for word in "abcdefg" if chance.random() < 0.6]
+        blocked = ({*"abc"} <= {*path}) != (chance.random() < 0.08)
+        rows.append(("/".join(["https://site", *path, str(n)]), "block" if blocked else "allow"))
+    rules = mine_url_rules(labelled(spark, rows), basket_size=basket_size)
+    assert_same_rows(rule_rows(rules), brute_force_rules(rows))
+
+
+def test_nested_paths_with_mixed_verdicts_do_not_explode_the_search(spark):
+    # No two folders occur in the same addresses, and only the deepest is always blocked.
+    folders = words(40, "path")
+    rows = [
+        ("/".join(["https://site", *folders[:depth], str(10 * depth + n)]), verdict)
+        for depth, n in product(range(1, 41), range(6))
+        for verdict in ["block" if depth == 40 or n % 2 else "allow"]
+    ]
+    rules = mine_url_rules(labelled(spark, rows))
+    assert_same_rows(rule_rows(rules), [([f"path:{folders[-1]}"], "block", 6 / 240, 1.0)])
+
+
 def test_empty_tables(spark):
     rules = mine_url_rules(labelled(spark, []))
     assert rules.count() == filter_urls(pages(spark, []), rules).count() == 0

@@ -3,7 +3,8 @@
 Everything here is DataFrame expressions and MLlib, so no Python runs on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.columns import bring_back, set_aside
-from tracklake.operators.joins import hot_keys, lookup
+from tracklake.operators.joins import hot_keys, lookup, tiled_join
 from tracklake.operators.ranking import first_per_group
 from tracklake.scratch import checkpoint
 from tracklake.session import shuffle_width
@@ -69,44 +70,112 @@ def listed_rule(host: Column, path: Column, listed: Sequence[ListedRule]) -> Col
     return F.coalesce(*fitting, F.lit(None)).cast("struct<rule: string, verdict: string>")
 
 
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def _matches(rows: DataFrame, rules: DataFrame, join: Callable = lookup) -> DataFrame:
     """Each row with every rule whose ``combination`` lies within the row's ``tokens``.
 
     The rules are an inverted index: each is filed under one ``token``, its rarest.
     """
     probes = rows.withColumn("token", F.explode("tokens"))
-    return lookup(probes, rules, ["token"]).where("size(array_except(combination, tokens)) = 0")
+    return join(probes, rules, ["token"]).where("size(array_except(combination, tokens)) = 0")
 
 
-def _frequent_tokens(examples: DataFrame, min_count: float, block_share: float) -> DataFrame:
-    """The tokens frequent enough for a rule, and how far each one moves the share blocked."""
-    shift = F.abs(F.avg((F.col("label") == "block").cast("int")) - block_share)
+def _frequent_tokens(examples: DataFrame, min_count: float) -> DataFrame:
+    """The tokens frequent enough for a rule."""
     return (
-        examples.select(F.explode("tokens").alias("token"), "label")
+        examples.select(F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.count("*").alias("frequency"), shift.alias("shift"))
+        .agg(F.count("*").alias("frequency"))
         .where(F.col("frequency") >= min_count)
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, basket_size: int) -> DataFrame:
-    """Each example's label and its most telling frequent tokens, as ``items``."""
+def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each example's ``label`` and all its frequent ``tokens``, sorted."""
     tokens = examples.select("url", "label", F.explode_outer("tokens").alias("token"))
-    ranked = F.when(F.col("shift").isNotNull(), F.struct("shift", "token"))
-    best = F.slice(F.sort_array(F.collect_list(ranked), asc=False), 1, basket_size)
+    kept = F.when(F.col("frequency").isNotNull(), F.col("token"))
     return (
         lookup(tokens, frequent, ["token"], "left")
         .groupBy("url", "label")
-        .agg(best.alias("best"))
-        .select(F.array_append("best.token", F.col("label")).alias("items"))
+        .agg(F.sort_array(F.collect_list(kept)).alias("tokens"))
+        .drop("url")
     )
 
 
+def _counted(rules: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add each rule's ``hits`` and ``errors``, and the size of the ``longest`` basket it fits.
+
+    ``tallies`` holds the distinct baskets, each with its ``count``.
+    """
+    right = F.col("label") == F.col("verdict")
+    return (
+        _matches(tallies, checkpoint(rules), tiled_join)
+        .groupBy(rules.columns)
+        .agg(
+            F.sum(right.cast("int") * F.col("count")).alias("hits"),
+            F.sum((~right).cast("int") * F.col("count")).alias("errors"),
+            F.max(F.size("tokens")).alias("longest"),
+        )
+    )
+
+
+def _extensions(rules: DataFrame) -> DataFrame:
+    """The rules that turn into one of ``rules`` whichever token they lose.
+
+    ``errors_before`` is the fewest errors that one of those shorter rules makes.
+    """
+    ends = rules.selectExpr(
+        "verdict",
+        "array_remove(combination, array_max(combination)) AS stem",
+        "array_max(combination) AS own",
+    )
+    parts = (
+        tiled_join(ends, ends.withColumnRenamed("own", "added"), ["verdict", "stem"])
+        .where("own < added")
+        .selectExpr("verdict", "concat(stem, array(own, added)) AS longer")
+        .selectExpr("*", "explode(transform(longer, t -> array_remove(longer, t))) AS combination")
+    )
+    return (
+        lookup(parts, rules, ["combination", "verdict"])
+        .groupBy("longer", "verdict")
+        .agg(
+            F.count("*").alias("n_parts"),
+            F.min(F.struct("frequency", "token")).alias("rarest"),
+            F.min("errors").alias("errors_before"),
+        )
+        .where("n_parts = size(longer)")
+        .selectExpr("longer AS combination", "verdict", "rarest.*", "errors_before")
+    )
+
+
+def _long_basket_rules(
+    tallies: DataFrame, frequent: DataFrame, min_count: float, basket_size: int
+) -> Iterator[DataFrame]:
+    """Counted rules that fit a basket of over ``basket_size`` tokens, one length after the other.
+
+    A token that rules out no error of a rule rules out none of a longer rule either. All of those
+    are then at least as confident without it, so leaving them out loses no most general rule.
+    """
+    if tallies.where(F.size("tokens") > basket_size).isEmpty():
+        return
+    candidates = frequent.select(
+        F.array("token").alias("combination"),
+        F.explode(F.lit(list(VERDICTS))).alias("verdict"),
+        "frequency",
+        "token",
+    )
+    useful = (F.col("hits") >= min_count) & (F.col("longest") > basket_size)
+    rules = checkpoint(_counted(candidates, tallies).where(useful))
+    while not rules.isEmpty():
+        yield rules
+        longer = _counted(_extensions(rules.where("errors > 0")), tallies)
+        rules = checkpoint(longer.where(useful).where("errors < errors_before"))
+
+
 def _most_general(rules: DataFrame) -> DataFrame:
     """Drop each rule that only adds tokens to an equally confident one with the same verdict."""
     rule = ["combination", "verdict"]
     narrow = rules.selectExpr("combination AS tokens", "verdict AS label", "confidence AS own")
-    implied = _matches(narrow, rules).where(
+    implied = _matches(narrow, rules, tiled_join).where(
         "label = verdict AND size(combination) < size(tokens) AND confidence >= own"
     )
     return rules.join(implied.select("tokens", "label").toDF(*rule), rule, "left_anti")
@@ -125,10 +194,13 @@ def mine_url_rules(
     (the share of examples that it fits and gets right, ``min_examples`` at least) and its
     ``confidence`` (the share it gets right of those it fits).
 
-    FP-growth lists every subset of a frequent set, so it is shown the ``basket_size`` most telling
-    frequent tokens of each URL. Support and confidence are then counted on all tokens of all
-    examples. Repeated rows count once, and rows without a URL or a known verdict not at all.
-    Without examples there are no rules.
+    Every rule that meets the thresholds is returned, unless a part of it is at least as confident.
+    FP-growth lists every subset of a frequent set, so it takes the URLs with up to ``basket_size``
+    frequent tokens, and the combinations in longer ones are searched length by length. All are
+    counted on all examples, so ``basket_size`` changes the cost but never the result.
+
+    Repeated rows count once, and rows without a URL or a known verdict not at all. Without
+    examples there are no rules.
     """
     examples = checkpoint(
         labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS))
@@ -136,37 +208,41 @@ def mine_url_rules(
         .distinct()
         .withColumn("tokens", tokens_of("url"))
     )
-    counted = F.greatest(F.count("*"), F.lit(min_examples), F.lit(1))
-    total, blocked = examples.agg(counted, F.count_if(F.col("label") == "block")).first()
+    total = max(examples.count(), min_examples, 1)
     min_count = max(min_support * total, min_examples - 0.5)
-    frequent = checkpoint(_frequent_tokens(examples, min_count, blocked / total))
+    frequent = checkpoint(_frequent_tokens(examples, min_count))
+    baskets = checkpoint(_baskets(examples, frequent))
+    tallies = checkpoint(baskets.groupBy("tokens", "label").count())
+    # A long basket stays as its bare label, since FP-growth takes support as a share of its rows.
+    short = F.when(F.size("tokens") <= basket_size, F.col("tokens")).otherwise(F.array())
     growth = FPGrowth(
         minSupport=min_count / total,
         minConfidence=min_confidence,
         numPartitions=shuffle_width(labelled.sparkSession),
     )
     mined = (
-        growth.fit(checkpoint(_baskets(examples, frequent, basket_size)))
+        growth.fit(baskets.select(F.array_append(short, F.col("label")).alias("items")))
         .associationRules.selectExpr(
             "sort_array(antecedent) AS combination",
             "consequent[0] AS verdict",
-            "confidence",
             "explode(antecedent) AS token",
         )
         .where(F.col("verdict").isin(*VERDICTS))
     )
-    filed = checkpoint(
+    filed = (
         lookup(mined, frequent, ["token"])
-        .groupBy("combination", "verdict", "confidence")
+        .groupBy("combination", "verdict")
         .agg(F.min_by("token", F.struct("frequency", "token")).alias("token"))
     )
-    right = F.count_if(F.col("label") == F.col("verdict"))
-    return checkpoint(
-        _matches(examples, checkpoint(_most_general(filed)))
-        .groupBy("combination", "verdict", "token")
-        .agg((right / total).alias("support"), (right / F.count("*")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+    from_long = _long_basket_rules(tallies, frequent, min_count, basket_size)
+    support = (F.col("hits") / total).alias("support")
+    confidence = F.expr("hits / (hits + errors)").alias("confidence")
+    rated = (
+        rules.select("combination", "verdict", "token", support, confidence)
+        for rules in (_counted(filed, tallies), *from_long)
     )
+    confident = reduce(DataFrame.union, rated).where(F.col("confidence") >= min_confidence)
+    return checkpoint(_most_general(checkpoint(confident.distinct())))
 
 
 def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from tests import made_up
 from tracklake.jobs import all_jobs
+from tracklake.operators import neighbours
 from tracklake.scratch import checkpoint
 from tracklake.session import build_session
 
@@ -107,3 +108,17 @@ def scattered(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def rows_searched(monkeypatch):
+    """The number of rows that neighbour searches shuffle into their tiles, visit by visit."""
+    counts, tile = [], neighbours.tile
+
+    def counted(*arguments):
+        sides = tile(*arguments)
+        counts.append(sum(side.count() for side in sides))
+        return sides
+
+    monkeypatch.setattr(neighbours, "tile", counted)
+    return counts

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tracklake.operators import cells, graphs, joins, kmeans, neighbours, overlap, ranking
+from tracklake.operators import boxes, cells, graphs, joins, kmeans, neighbours, overlap, ranking
 from tracklake.operators.edits import within_edits
 from tracklake.operators.neighbours import NeighbourIndex
 from tracklake.operators.two_means import two_means_per_owner
@@ -216,6 +216,34 @@ def test_neighbour_search_is_exact(spark, monkeypatch, stretch):
     assert_same_rows(index.search(queries, table(spark, pairs, "owner id"), 7).collect(), expected)
 
 
+def test_neighbour_search_shuffles_no_more_per_point_as_points_grow(spark, rows_searched):
+    per_point = []
+    for size in (32_000, 96_000):
+        features = F.array(*(F.randn(100 * axis) for axis in range(10))).alias("features")
+        points = spark.range(size, numPartitions=8).select("id", features)
+        queries = points.selectExpr("id AS owner", "array(features) AS anchors")
+        rows_searched.clear()
+        NeighbourIndex(points).search(queries, points.selectExpr("id AS owner", "id"), 5)
+        per_point.append(sum(rows_searched) / size)
+    assert per_point[1] <= per_point[0]
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+def test_skipping_boxes_loses_no_neighbour_and_no_tie(monkeypatch, k):
+    monkeypatch.setattr(boxes, "BOX_SIZE", 32)
+    dice = np.random.default_rng(6)
+    points, anchors = (dice.integers(8, size=shape) / 10 for shape in ((2000, 4), (2, 300, 4)))
+    apart = np.square(anchors[:, :, None] - points).cumsum(axis=-1)[..., -1].min(axis=0)
+    bounds = np.where(np.arange(300) % 2, np.inf, np.sort(apart)[:, 8])
+    is_barred = dice.random(apart.shape) < np.linspace(0, 1, 300)[:, None]
+    expected = []
+    for query, order in enumerate(apart.argsort(kind="stable")):
+        allowed = order[~is_barred[query, order] & (apart[query, order] <= bounds[query])]
+        expected += [(query, point, apart[query, point]) for point in allowed[:k]]
+    found = boxes.nearest(points, anchors, bounds, np.argwhere(is_barred).T, k)
+    assert list(zip(*found)) == expected
+
+
 def test_cells_are_about_equally_full(spark):
     points = spark.range(40_000).select(F.array(*map(F.randn, range(10))).alias("features"))
     tree = cells.grow_tree(points, cell_size=700)

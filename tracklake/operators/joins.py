@@ -90,7 +90,7 @@ def without_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
 
 
 def _crowded_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], side: int
+    left: DataFrame, right: DataFrame, on: Sequence[str], side: int, right_side: int
 ) -> DataFrame | None:
     """The keys that need more than one tile, with their number of tile rows and columns."""
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
@@ -98,7 +98,7 @@ def _crowded_keys(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if("_left") / side).alias("_tile_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / side).alias("_tile_columns"),
+            F.ceil(F.count_if(~F.col("_left")) / right_side).alias("_tile_columns"),
         )
         .where("greatest(_tile_rows, _tile_columns) > 1")
     )
@@ -111,6 +111,7 @@ def tile(
     left_salt: Sequence[str],
     right_salt: Sequence[str],
     side: int = TILE_SIDE,
+    right_side: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut each key's left and right rows into tiles of about ``side`` by ``side`` rows.
 
@@ -118,9 +119,9 @@ def tile(
     row of one key meet in exactly one tile, and rows equal in their salt columns stay together.
     Only the rows of crowded keys are copied, and not even those if they also have values for the
     other side's salt columns: they then meet just the rows with those values. Both inputs are
-    read twice.
+    read twice. ``right_side`` gives a tile another number of right rows than of left ones.
     """
-    crowded = _crowded_keys(left, right, on, side)
+    crowded = _crowded_keys(left, right, on, side, right_side or side)
 
     def positions(rows: DataFrame, axis: str, salt: Sequence[str]) -> Column:
         count = F.greatest(f"{axis}s", F.lit(1))

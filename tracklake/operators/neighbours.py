@@ -3,10 +3,14 @@
 Points are partitioned into cells. A query first visits its own cell, which bounds the distance
 of its k-th neighbour, and then every other cell within that bound. Both visits are equi-joins on
 the cell, tiled where a cell is crowded, so neither table is broadcast or scanned per query.
+
+Every visit shuffles a copy of the query, and in many dimensions a bound reaches into a great many
+small cells. So cells are few and as large as a task can hold, and the finer pruning happens there.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tracklake.operators.boxes import nearest
 from tracklake.operators.cells import SharedTree, grow_tree
 from tracklake.operators.joins import TILE, lookup, tile
-from tracklake.operators.kernels import ship_with_tasks, squared_gaps, to_groups, to_matrix
+from tracklake.operators.kernels import ship_with_tasks, to_groups, to_matrix
 from tracklake.operators.ranking import MAX_PRUNED_RANK, top_per_group
 from tracklake.schemas import BIGINT, DOUBLE, record
 from tracklake.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
-CELL_SIZE = 1024
+# The points are dealt into CELLS cells, unless that would take a cell's size out of this range.
+CELLS, MIN_CELL_SIZE, MAX_CELL_SIZE = 32, 1 << 10, 1 << 18
+_HITS_PER_TILE = 1 << 21
 _QUERIES_PER_STEP = 256
-_DISTANCES_PER_STEP = 1 << 16
-_PRODUCT_ERROR = 1e-13
 
 
 def _route(
@@ -49,36 +54,6 @@ def _route(
             yield queries.append_column("cells", pa.ListArray.from_arrays(offsets, visits % span))
 
 
-def _shortlists(
-    points: np.ndarray, anchors: np.ndarray, bounds: np.ndarray, barred: np.ndarray, k: int
-) -> Iterator[np.ndarray]:
-    """Places in the query-by-point matrix that include each query's ``k`` nearest points.
-
-    Points beyond the query's bound and ``barred`` places, which are sorted, are left out. With
-    the norms appended to the vectors, one matrix product gives all distances. It is less
-    precise than subtracting, hence the margins.
-    """
-    centre = points.mean(axis=0)
-    points, anchors = points - centre, anchors - centre
-    point_norms, anchor_norms = np.square(points).sum(axis=-1), np.square(anchors).sum(axis=-1)
-    right = np.vstack([-2 * points.T, point_norms, np.ones_like(point_norms)])
-    left = np.dstack([anchors, np.ones_like(anchor_norms), anchor_norms])
-    margins = _PRODUCT_ERROR * (anchor_norms.max(axis=0) + point_norms.max())
-    height = max(_DISTANCES_PER_STEP // len(points), 1)
-    for first in range(0, len(bounds), height):
-        step, offset = slice(first, first + height), first * len(points)
-        rough = reduce(np.minimum, (anchor[step] @ right for anchor in left))
-        start, end = np.searchsorted(barred, [offset, offset + rough.size])
-        rough.flat[barred[start:end] - offset] = np.nan
-        listed = np.flatnonzero(rough <= (bounds[step] + margins[step])[:, None])
-        if len(listed) > 4 * k * len(rough):
-            # The k-th least of a row's block minima bounds its k-th least value, and costs less.
-            blocks = np.arange(0, len(points), max(len(points) // (8 * k), 1))
-            kth = np.sort(np.fmin.reduceat(rough, blocks, axis=1))[:, k - 1] + margins[step]
-            listed = np.flatnonzero(rough <= (np.fmin(kth, bounds[step]) + margins[step])[:, None])
-        yield listed + offset
-
-
 def _search_tile(k: int, requests: pa.Table, points: pa.Table) -> pa.Table:
     """Answer the queries of one tile. A request with an ``id`` bars that point for its owner."""
     queries, points = requests.filter(pc.is_null(requests["id"])), points.sort_by("id")
@@ -91,40 +66,33 @@ def _search_tile(k: int, requests: pa.Table, points: pa.Table) -> pa.Table:
     # One layer per anchor; a query with fewer anchors repeats its last.
     layers = np.minimum(np.arange(counts.max())[:, None], counts - 1)
     anchors = anchors[counts.cumsum() - counts + layers]
-    # The box around a cell's points is tighter than the cell, which may have no outer walls.
-    gaps = squared_gaps(anchors, anchors.clip(vectors.min(axis=0), vectors.max(axis=0)))
-    in_range = gaps.min(axis=0) <= queries["bound"].to_numpy()
-    if not in_range.any():
-        return nothing
-    queries, anchors = queries.filter(in_range), anchors[:, in_range]
     owners = queries["owner"]
-    rows = pc.multiply(pc.index_in(requests["owner"], owners), len(points))
-    barred = np.sort(pc.add(rows, pc.index_in(requests["id"], ids)).drop_null())
+    bars = requests.select(["owner", "id"]).filter(pc.is_valid(requests["id"]))
+    places = {"query": pc.index_in(bars["owner"], owners), "point": pc.index_in(bars["id"], ids)}
+    barred = np.vstack([column.to_numpy() for column in pa.table(places).drop_null().columns])
 
-    listed = _shortlists(vectors, anchors, queries["bound"].to_numpy(), barred, k)
-    query, point = np.divmod(np.concatenate(list(listed)), len(points))
-    dist = squared_gaps(vectors[point], anchors[:, query]).min(axis=0)
-    order = np.lexsort((dist, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    return pa.table(
-        {"owner": owners.take(query[best]), "id": ids.take(point[best]), "dist": dist[best]}
-    )
+    query, point, dist = nearest(vectors, anchors, queries["bound"].to_numpy(), barred, k)
+    return pa.table({"owner": owners.take(query), "id": ids.take(point), "dist": dist})
 
 
 class NeighbourIndex:
     """Points, given as a unique ``id`` and ``features``, laid out for any number of searches.
 
-    The points are read several times while the index is built.
+    The points are read several times while the index is built. ``cell_size`` follows from their
+    number unless it is given, and has no effect on what a search returns.
     """
 
-    def __init__(self, points: DataFrame, cell_size: int = CELL_SIZE):
-        self._tile_side = 4 * cell_size
+    def __init__(self, points: DataFrame, cell_size: int | None = None):
+        if cell_size is None:
+            cell_size = min(max(math.ceil(points.count() / CELLS), MIN_CELL_SIZE), MAX_CELL_SIZE)
+        self._tile_side = min(4 * cell_size, 2 * MAX_CELL_SIZE)
         self._tree = grow_tree(points, cell_size)
         self._points = checkpoint(
             points.select("id", "features", self._tree.cell_of("features").alias("cell"))
         )
-        sizes = self._points.groupBy("cell").count()
-        self._has_overfull_cell = not sizes.where(F.col("count") > 2 * cell_size).isEmpty()
+        twins = self._points.groupBy(F.xxhash64("features")).count()
+        crowds = twins.where(F.col("count") > min(cell_size, MIN_CELL_SIZE))
+        self._has_many_twins = not crowds.isEmpty()
 
     def search(self, queries: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest points of each query, as ``owner``, ``id``, ``dist`` and ``rank``.
@@ -135,7 +103,7 @@ class NeighbourIndex:
         """
         places = self._points.select("id", "cell", F.xxhash64("features").alias("twins"))
         barred = checkpoint(lookup(excluded.select("owner", "id"), places, ["id"]))
-        if not self._has_overfull_cell:
+        if not self._has_many_twins:
             return self._search(queries, barred, self._points, k)
 
         # No cut separates equal points, so a large group of them would be compared with every
@@ -180,7 +148,8 @@ class NeighbourIndex:
     def _visit(self, queries: DataFrame, barred: DataFrame, points: DataFrame, k: int) -> DataFrame:
         visits = queries.select("owner", "anchors", "bound", F.explode("cells").alias("cell"))
         requests = visits.unionByName(barred.drop("twins"), allowMissingColumns=True)
-        requests, points = tile(requests, points, ["cell"], ["owner"], ["id"], self._tile_side)
+        sides = min(self._tile_side, math.ceil(_HITS_PER_TILE / max(k, 1))), self._tile_side
+        requests, points = tile(requests, points, ["cell"], ["owner"], ["id"], *sides)
         schema = StructType([visits.schema["owner"], points.schema["id"], *record(dist=DOUBLE)])
         return (
             requests.groupBy("cell", *TILE)

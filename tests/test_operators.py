@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tracklake.operators import boxes, cells, graphs, joins, kmeans, neighbours, overlap, ranking
+from tracklake.operators import (
+    boxes,
+    cells,
+    factors,
+    graphs,
+    joins,
+    kmeans,
+    neighbours,
+    overlap,
+    ranking,
+)
 from tracklake.operators.edits import within_edits
 from tracklake.operators.neighbours import NeighbourIndex
 from tracklake.operators.two_means import two_means_per_owner
@@ -244,6 +254,40 @@ def test_skipping_boxes_loses_no_neighbour_and_no_tie(monkeypatch, k):
     assert list(zip(*found)) == expected
 
 
+def assert_true_top_products(spark, owners, items, held) -> None:
+    def with_norms(vectors, key: str):
+        norms = np.sqrt(np.square(vectors).sum(axis=1))
+        return table(spark, zip(range(len(norms)), vectors.tolist(), norms), f"{key} features norm")
+
+    scores = owners @ items.T
+    scores[tuple(zip(*held))] = -np.inf
+    expected = [
+        (owner, rank, int(item), pytest.approx(scores[owner, item], abs=1e-9))
+        for owner, best in enumerate(np.argsort(-scores)[:, :10])
+        for rank, item in enumerate(best[np.isfinite(scores[owner, best])], 1)
+    ]
+    sides = with_norms(owners, "owner"), with_norms(items, "id"), table(spark, held, "owner id")
+    assert sorted(map(tuple, factors.top_products(*sides, 10).collect())) == expected
+
+
+def test_top_products_do_not_shuffle_vectors_too_short_to_win(spark, rows_searched):
+    dice = np.random.default_rng(7)
+    items = dice.normal(size=(40_000, 8)) / np.sqrt(np.arange(1, 40_001))[:, None]
+    held = [(owner, owner % 50) for owner in range(300)]
+    assert_true_top_products(spark, dice.normal(size=(300, 8)), items, held)
+    assert sum(rows_searched) < len(items) / 2
+
+
+def test_top_products_reach_the_shortest_vectors_when_those_win(spark, monkeypatch):
+    """One owner dislikes every item, and two hold the longest 30 and all but the shortest three."""
+    monkeypatch.setattr(factors, "LONGEST", 25)
+    dice = np.random.default_rng(8)
+    items = dice.uniform(1, 2, size=(1000, 8)) / np.arange(1, 1001)[:, None]
+    owners = np.vstack([-np.ones(8), dice.uniform(1, 2, size=(9, 8))])
+    held = [*product([1], range(30)), *product([2], range(997))]
+    assert_true_top_products(spark, owners, items, held)
+
+
 def test_cells_are_about_equally_full(spark):
     points = spark.range(40_000).select(F.array(*map(F.randn, range(10))).alias("features"))
     tree = cells.grow_tree(points, cell_size=700)

@@ -1,5 +1,8 @@
 """Top-n recommendations from implicit feedback, by matrix factorisation."""
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from tracklake.scratch import checkpoint
 from tracklake.session import shuffle_width
 
 RANK, CONFIDENCE, PENALTY, ITERATIONS, SEED = 8, 5.0, 0.1, 8, 42
+# The first search takes this many of the longest vectors, and each next one WIDENING times more.
+LONGEST, WIDENING = 4096, 32
+_ROUNDING_MARGIN = 1e-9
 
 
 def factorise(held: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,6 +48,33 @@ def factorise(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     return named(model.userFactors, "owner"), named(model.itemFactors, "id")
 
 
+def _longest_first(
+    queries: DataFrame, points: DataFrame, held: DataFrame, n: int
+) -> Iterator[DataFrame]:
+    """Each owner's ``n`` nearest points of the sphere, in parts that share no owner.
+
+    ``length`` is a point's norm without its last coordinate, in which the anchors are zero. Most
+    points are short, and so far from every anchor that no cut between cells rules them out. Their
+    length does: an owner is searched again among more points only if a shorter one could win.
+    """
+    lengths = number_rows(points.select("length"), [F.desc("length")], "place")
+    own = F.expr("sqrt(aggregate(anchors[0], 0D, (total, x) -> total + x * x))")
+    size, excluded = LONGEST, held
+    while edge := lengths.where(F.col("place") == size).first():
+        index = NeighbourIndex(points.where(F.col("length") >= edge.length))
+        found = checkpoint(index.search(queries, excluded, n))
+        last = found.where(F.col("rank") == n).select("owner", "dist")
+        best_of_rest = 1 + own * (own - 2 * edge.length) - _ROUNDING_MARGIN
+        is_open = F.col("dist").isNull() | (F.col("dist") >= best_of_rest)
+        queries = checkpoint(queries.join(last, "owner", "left").where(is_open).drop("dist"))
+        if queries.isEmpty():
+            yield found
+            return
+        yield found.join(queries, "owner", "anti")
+        size, excluded = size * WIDENING, lookup(held, queries, ["owner"], "semi")
+    yield NeighbourIndex(points).search(queries, excluded, n)
+
+
 def top_products(owners: DataFrame, items: DataFrame, held: DataFrame, n: int) -> DataFrame:
     """For each ``owner``, the ``n`` ids not ``held`` whose vectors give the highest ``score``.
 
@@ -55,9 +88,11 @@ def top_products(owners: DataFrame, items: DataFrame, held: DataFrame, n: int) -
         height = F.sqrt(1 - (F.col("norm") / scale) ** 2)
         return F.array_append(F.transform("features", lambda x: x / scale), height)
 
-    index = NeighbourIndex(items.select("id", on_sphere(radius).alias("features")))
+    length = (F.col("norm") / radius).alias("length")
+    points = items.select("id", on_sphere(radius).alias("features"), length)
     queries = owners.select("owner", F.array(on_sphere(F.col("norm"))).alias("anchors"))
-    found = index.search(queries, held, n).join(owners.select("owner", "norm"), "owner")
+    nearest = reduce(DataFrame.unionByName, _longest_first(queries, points, held, n))
+    found = nearest.join(owners.select("owner", "norm"), "owner")
     scored = found.withColumn("score", (1 - F.col("dist") / 2) * F.col("norm") * radius)
     best = top_per_group(scored, ["owner"], [F.desc("score"), "id"], n)
     return best.select("owner", "rank", "id", "score")

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import made_up
+from tracklake import scratch
 from tracklake.jobs import all_jobs
 from tracklake.operators import neighbours
 from tracklake.scratch import checkpoint
@@ -122,3 +123,17 @@ def rows_searched(monkeypatch):
 
     monkeypatch.setattr(neighbours, "tile", counted)
     return counts
+
+
+@pytest.fixture
+def rows_stored(monkeypatch):
+    """The number of rows in each checkpoint that is written."""
+    counts, store = [], scratch._store
+
+    def counted(*arguments):
+        stored = store(*arguments)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counted)
+    return counts

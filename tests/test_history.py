@@ -146,6 +146,27 @@ def test_real_folders_are_synced_without_any_table(result):
     assert_same_rows(values(result), periods)
 
 
+def test_a_first_sync_keeps_no_working_copy_of_members_or_changes(spark, tmp_path, rows_stored):
+    ids = [f"t{number}" for number in range(30)]
+    saved = [*snapshot(1, 0, *ids[:20]), *snapshot(1, 1, *ids[10:])]
+    periods = JOBS["sync_libraries"](spark, made_up.write_tables(tmp_path, saved_tracks=saved))
+    assert periods.count() == len(ids)
+    assert max(rows_stored) == len({row["exported_at"] for row in saved})
+
+
+@pytest.mark.parametrize("earlier", [[], snapshot(2, 0, "")], ids=["first sync", "later sync"])
+def test_a_sync_passes_over_repeats_and_lines_without_a_key(spark, tmp_path, out, earlier):
+    # Made up for the test: lines that have lost their listener, their time or their id.
+    (line,) = snapshot(1, 1, "x")
+    damaged = [line | {name: None} for name in ("listener_id", "exported_at", "spotify_id")]
+    saved = [*snapshot(1, 0, "a", "a", "") * 2, *damaged, *snapshot(1, 2, "a")]
+    for rows in filter(None, [earlier, saved]):
+        data_dir = made_up.write_tables(tmp_path / "tables", saved_tracks=rows)
+        result = JOBS["sync_libraries"](spark, data_dir, out)
+    periods = [(1, "a", at(0), "history", at(1), "history"), (1, "a", at(2), "history", None, None)]
+    assert_same_rows(values(result), periods)
+
+
 DELIVERIES = {
     "track_catalog": [track("old", popularity=1)],
     "catalog_files": [

@@ -1,7 +1,7 @@
 """The operators against brute force, with hot keys and with their data spread over partitions."""
 
 import random
-from itertools import combinations, pairwise, product
+from itertools import combinations, groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from tracklake.operators import (
     neighbours,
     overlap,
     ranking,
+    snapshots,
 )
 from tracklake.operators.edits import within_edits
 from tracklake.operators.neighbours import NeighbourIndex
@@ -98,6 +99,23 @@ def test_tiled_join_shuffles_each_side_once(spark, side):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("block", [1, 5, 1000])
+def test_periods_are_whole_wherever_blocks_of_snapshots_end(spark, monkeypatch, block):
+    """Member 0 comes and goes with every snapshot, and member 5 never leaves."""
+    monkeypatch.setattr(snapshots, "SNAPSHOTS_PER_BLOCK", block)
+    dice, times, rows, expected = random.Random(5), range(41), [], []
+    for owner, member in product(range(3), range(6)):
+        held = {at for at in times if (dice.random() < member / 5 if member else at % 2)}
+        rows += [(owner, at, member) for at in held] * 2
+        for run in (list(run) for present, run in groupby(times, held.__contains__) if present):
+            end = run[-1] + 1 if run[-1] + 1 in times else None
+            expected.append((owner, member, run[0], end, len(run)))
+    series = ["owner"], "at", "member"
+    taken = table(spark, product(range(3), times), "owner at")
+    changes = snapshots.membership_changes(taken, table(spark, rows, "owner at member"), *series)
+    assert_same_rows(snapshots.membership_periods(changes, *series).collect(), expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = list(range(3000))
     random.Random(1).shuffle(nodes)

@@ -6,12 +6,15 @@ busy client can produce a large share of all snapshots.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import number_rows
 
+# As many rows as a window keeps in memory before it turns to a spillable buffer.
+SNAPSHOTS_PER_BLOCK = 4096
+
 
 def membership_changes(
     snapshots: DataFrame, members: DataFrame, series: Sequence[str], at: str, member: str
@@ -39,17 +42,29 @@ def membership_changes(
     )
 
 
+def _close_entries(changes: DataFrame, group: Sequence[Column | str], at: str) -> DataFrame:
+    """Fold each exit into the entry before it in its group. One that comes first stays a row."""
+    in_order = Window.partitionBy(*group).orderBy("snapshot_no")
+    closed = {
+        "exit_no": F.coalesce("exit_no", F.lead("snapshot_no").over(in_order)),
+        "valid_to": F.coalesce("valid_to", F.lead(at).over(in_order)),
+        "comes_first": F.row_number().over(in_order) == 1,
+    }
+    return changes.withColumns(closed).where("entered OR comes_first")
+
+
 def membership_periods(
     changes: DataFrame, series: Sequence[str], at: str, member: str
 ) -> DataFrame:
-    """Pair each entry with its exit, as ``valid_from``, ``valid_to`` and ``n_snapshots``."""
-    numbered = number_rows(changes, [*series, member, "snapshot_no"], "change_no", start=0)
-    return (
-        numbered.groupBy(*series, member, F.expr("change_no DIV 2").alias("period"))
-        .agg(
-            F.min(at).alias("valid_from"),
-            F.max(F.when(~F.col("entered"), F.col(at))).alias("valid_to"),
-            F.expr("max(snapshot_no) - min(snapshot_no)").alias("n_snapshots"),
-        )
-        .drop("period")
+    """Pair each entry with its exit, as ``valid_from``, ``valid_to`` and ``n_snapshots``.
+
+    A member's changes are paired within blocks of snapshots first. That leaves at most two of a
+    block to be paired across blocks, so groups stay small however often a member comes and goes.
+    """
+    block = F.expr(f"snapshot_no DIV {SNAPSHOTS_PER_BLOCK}")
+    unpaired = changes.withColumns(dict.fromkeys(["exit_no", "valid_to"], F.lit(None)))
+    in_blocks = _close_entries(unpaired, [*series, member, block], at)
+    paired = F.col("entered") & F.col("exit_no").isNotNull()
+    return _close_entries(in_blocks, [*series, member, F.when(paired, block)], at).selectExpr(
+        *series, member, f"{at} AS valid_from", "valid_to", "exit_no - snapshot_no AS n_snapshots"
     )

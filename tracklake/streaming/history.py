@@ -73,22 +73,30 @@ def keep_periods(
     """Open and close holding periods as snapshot members are stored in ``silver``.
 
     A batch replays its listeners from their earliest new snapshot on, so one that is late rewrites
-    only the time after it. Parquet's statistics on ``export_day`` skip the older members.
+    only the time after it. Parquet's statistics on ``export_day`` skip the older members. The first
+    batch has no history to spare, so it replays the stored members where they lie.
     """
     key = ["listener_id", "spotify_id", "valid_from"]
     table = KeyedTable(spark, out, key, HOLDING_PERIOD, bucketed=True)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
+    def affected_by(batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         earliest = F.min("exported_at").alias("since"), F.min("export_day").alias("first_day")
         starts = checkpoint(batch.groupBy("listener_id").agg(*earliest))
         (first_day,) = starts.agg(F.min("first_day")).first()
-        stored = read_batches(spark, silver, SNAPSHOT_MEMBER)
         stored = stored.where(F.col("export_day") >= first_day)
         recent = checkpoint(lookup(stored, starts, ["listener_id"]).where("exported_at >= since"))
         periods = lookup(table.read(matching=starts.select("listener_id")), starts, ["listener_id"])
-        exposed = checkpoint(periods.where("valid_to IS NULL OR valid_to >= since"))
+        return recent, checkpoint(periods.where("valid_to IS NULL OR valid_to >= since"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            return
+        stored = read_batches(spark, silver, SNAPSHOT_MEMBER)
+        if table.next_batch_id() == 0:
+            recent = stored.where("listener_id IS NOT NULL AND exported_at IS NOT NULL")
+            exposed = table.read().withColumn("since", F.lit(None).cast("timestamp"))
+        else:
+            recent, exposed = affected_by(batch, stored)
         table.revise(batch_id, exposed, history.replay(recent, exposed.where("valid_from < since")))
 
     arriving = stream_batches(spark, silver, SNAPSHOT_MEMBER)

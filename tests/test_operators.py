@@ -179,6 +179,34 @@ def test_best_partners_are_exact_with_and_without_hubs(spark, sets, hub_frequenc
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("by_jaccard", [False, True])
+def test_shared_hubs_and_the_sizes_of_both_sets_reach_the_score(spark, sets, by_jaccard):
+    expected = []
+    for a, own in enumerate(sets):
+        shared = {b: n for b, other in enumerate(sets) if b != a and (n := len(own & other)) >= 2}
+        scores = {b: n / len(own | sets[b]) if by_jaccard else n for b, n in shared.items()}
+        best = sorted(scores, key=lambda b: -scores[b])[:3]
+        expected += [(a, rank, b, len(own), shared[b], scores[b]) for rank, b in enumerate(best, 1)]
+    score = F.expr("n_shared / (size_a + size_b - n_shared)") if by_jaccard else None
+    assert_same_rows(overlap.best_partners(members(spark, sets), 3, score, 60).collect(), expected)
+
+
+def test_pairs_are_shuffled_without_sizes_or_hub_masks(spark, sets):
+    plan = final_plan(overlap.best_partners(members(spark, sets), 3))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    (by_pair,) = (line for line in shuffles if "code_a" in line and "code_b" in line)
+    assert "size_" not in by_pair and "hubs_" not in by_pair
+
+
+def test_companions_pass_over_repeats_and_lines_without_a_key(spark):
+    # Made up for the test: repeated lines, and some without a listener, a time or an id.
+    held = {(1, 1): ["a", "a", "b", "c", "", None], (2, 1): ["a", "b", "", None], (3, 1): ["a"]}
+    held |= {key: ["a", "b", "c"] for key in [(None, 1), (4, None), (3, 0)]}
+    rows = [(*key, track) for key, tracks in held.items() for track in tracks]
+    found = libraries.companions(table(spark, rows * 2, "listener_id exported_at spotify_id"), 10)
+    assert_same_rows(found.collect(), [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 1.0)])
+
+
 @pytest.mark.parametrize("hubs, counts", [("-1", [2]), ("-1, -2, -3", [4, 3, 3])])
 def test_elements_in_every_set_are_not_expanded_into_pairs(spark, hubs, counts):
     elements = f"explode(array({hubs}, id DIV 2)) AS element"

@@ -80,30 +80,32 @@ def _sets_with_hubs(members: DataFrame, n_hubs: int) -> DataFrame:
     return sets.withColumn("hubs", F.expr(every_word))
 
 
-def _pairs_beyond_hubs(members: DataFrame) -> DataFrame:
+def _pairs_beyond_hubs(members: DataFrame, carried: list[str]) -> DataFrame:
     """The pairs, in both directions, that share two or more elements of which one is no hub.
 
-    Each set drops its hubs and its last element. Shared hubs are counted from the bit masks, and
-    of two last elements only the earlier can be in both sets, so one lookup completes the count.
+    Each set drops its hubs and its last element. Shared hubs are counted from the bit masks before
+    a pair is shuffled, so it takes along only the ``carried`` columns of its sets. Of two last
+    elements only the earlier, that of ``a``, can be in both, so one lookup completes the count.
     """
     ordinary = members.where("hub IS NULL")
-    prefixes = ordinary.where("element <> last.element").select("element", *_SET, "last", "weight")
-    a, b = ([f"{name}_{side}" for name in _SET] for side in "ab")
+    prefixes = ordinary.where("element <> last.element").select(
+        "element", *carried, "n_hubs", "hubs", "last", "weight"
+    )
+    a, b = ([f"{name}_{side}" for name in carried] for side in "ab")
     proposed = (
         tiled_join(_side(prefixes, "a", "element"), _side(prefixes, "b", "element"), ["element"])
-        .where("code_a < code_b")
-        .withColumn("code", F.expr("if(last_a < last_b, code_b, code_a)"))
-        .groupBy(*a, *b, "code", F.least("last_a", "last_b")["element"].alias("element"))
-        .agg(F.sum("weight_a").alias("count"))
+        .where("last_a < last_b OR last_a = last_b AND code_a < code_b")
+        .withColumn("shared_hubs", F.expr(f"if(n_hubs_a = 0, 0, {_SHARED_HUBS})"))
+        .groupBy(F.col("last_a.element").alias("element"), *a, *b)
+        .agg((F.sum("weight_a") + F.max("shared_hubs")).alias("count"))
     )
-    held = ordinary.selectExpr("code", "element", "weight AS held")
-    both_ways = """stack(2, code_a, size_a, code_b, size_b, code_b, size_b, code_a, size_a)
-        AS (code_a, size_a, code_b, size_b)"""
+    held = ordinary.selectExpr("code AS code_b", "element", "weight AS held")
+    both_ways = F.stack(F.lit(2), *a, *b, *b, *a).alias(*a, *b)
     return (
-        lookup(proposed, held, ["code", "element"], "left")
-        .withColumn("n_shared", F.expr(f"count + coalesce(held, 0) + {_SHARED_HUBS}"))
+        lookup(proposed, held, ["code_b", "element"], "left")
+        .withColumn("n_shared", F.expr("count + coalesce(held, 0)"))
         .where("n_shared >= 2")
-        .selectExpr(both_ways, "n_shared")
+        .select(both_ways, "n_shared")
     )
 
 
@@ -145,20 +147,22 @@ def best_partners(
     sets = number_rows(sets.where("size > 1"), ["set_id"], "code")
     members = checkpoint(lookup(members.where("frequency > 1"), sets, ["set_id"]).drop("set_id"))
 
-    pairs, with_hubs = _pairs_beyond_hubs(members), sets.where("n_hubs > 1").select(_SET)
+    # Sizes travel with every pair only if a score may need them. The best get theirs with the ids.
+    carried = ["code"] if score is None else ["size", "code"]
+    pairs, with_hubs = _pairs_beyond_hubs(members, carried), sets.where("n_hubs > 1").select(_SET)
     if not with_hubs.isEmpty():
         ties = ["code_b"] if score is None else ["size_b", "code_b"]
         pairs = (
-            pairs.unionByName(_leaders_by_hubs(members, with_hubs, n, ties))
-            .groupBy("code_a", "size_a", "code_b", "size_b")
+            pairs.unionByName(_leaders_by_hubs(members, with_hubs, n, ties).select(pairs.columns))
+            .groupBy(pairs.drop("n_shared").columns)
             .agg(F.max("n_shared").alias("n_shared"))
         )
 
-    scored = pairs.withColumn("score", F.col("n_shared") if score is None else score)
-    best = top_per_group(scored, ["code_a"], [F.desc("score"), "code_b"], n)
-    ids = sets.select("code", "set_id")
+    merit = F.col("n_shared") if score is None else score
+    best = top_per_group(pairs, ["code_a"], [merit.desc(), "code_b"], n).drop("size_a", "size_b")
+    ids = sets.select("code", "set_id", "size")
     named = lookup(best.join(_side(ids, "a"), "code_a"), _side(ids, "b"), ["code_b"])
-    return named.select("set_id_a", "rank", "set_id_b", "size_a", "n_shared", "score")
+    return named.select("set_id_a", "rank", "set_id_b", "size_a", "n_shared", merit.alias("score"))
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:

@@ -13,12 +13,13 @@ from tests.comparison import assert_same_rows, connect, query, records
 from tests.made_up import at, calls, catalog_file, library_file, page, snapshot, track
 from tests.test_jobs import JOBS, STATEMENTS
 from tests.test_streams import forget_last_commits
+from tracklake import filesystem
 from tracklake.jobs.recommendations import COVERAGE_SQL
 from tracklake.operators.as_of import as_of
 from tracklake.publishing import compaction
 from tracklake.schemas import SNAPSHOT_LINE
 from tracklake.sources.batches import read_batches
-from tracklake.sources.tables import no_rows
+from tracklake.sources.tables import no_rows, read_table
 from tracklake.streaming.arrivals import dropped_files
 from tracklake.streaming.momentum import follow_momentum
 
@@ -252,6 +253,84 @@ def test_compaction_replaces_only_changed_days_that_add_up(spark, tmp_path, out,
     assert not compact([], tmp_path / "no rows")
 
 
+def saved_table(spark, folder: Path, rows: list[dict]):
+    data_dir = made_up.write_tables(folder / "tables", saved_tracks=rows)
+    return read_table(spark, data_dir, "saved_tracks")
+
+
+def test_new_days_are_published_as_the_files_that_were_checked(spark, tmp_path, out, monkeypatch):
+    checked, ledger = [], compaction._ledger
+
+    def recorded(rows):
+        checked.append({Path(file).name for file in rows.inputFiles()})
+        return ledger(rows)
+
+    monkeypatch.setattr(compaction, "_ledger", recorded)
+    lines, published = ["a", "a", (None,) * 4, ("",) * 4], set()
+    for day in (0, 1):
+        rows = [*snapshot(1, day, *lines, late=2) * 2, *snapshot(1, day, *lines)]
+        result = compaction.compact(saved_table(spark, tmp_path, rows), out)
+        expected = query(tmp_path / "tables", STATEMENTS["compact_saved_history"])
+        assert_same_rows(records(result), expected)
+        published |= checked[-1]
+        assert {Path(file).name for file in result.inputFiles()} == published
+    assert sorted(os.listdir(out)) == ["export_day=2026-01-01", "export_day=2026-01-02"]
+
+
+@pytest.mark.parametrize("empty_folder", [False, True])
+def test_compaction_resumes_after_a_stop_among_new_days(
+    spark, tmp_path, out, monkeypatch, empty_folder
+):
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        raise InterruptedError
+
+    rename = filesystem.rename
+    saved = saved_table(spark, tmp_path, [*snapshot(1, 0, "a"), *snapshot(1, 1, "a", "b") * 2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "rename", rename_and_stop)
+        patch.setattr(compaction, "discard", lambda *_: None)
+        compaction.compact(saved, out)
+    if empty_folder:
+        Path(out, "export_day=2026-01-02").mkdir()
+    expected = query(tmp_path / "tables", STATEMENTS["compact_saved_history"])
+    assert_same_rows(records(compaction.compact(saved, out)), expected)
+
+
+@pytest.mark.parametrize(
+    "fault",
+    [
+        lambda rows: rows.where("spotify_id <> 'b'"),
+        lambda rows: rows.where("spotify_id IS NULL").distinct(),
+        lambda rows: rows.distinct(),
+        lambda rows: rows.replace("b", "c"),
+        lambda rows: rows.withColumn("export_day", rows.export_day + 1),
+    ],
+    ids=["line lost", "all lost", "delivery lost", "text altered", "wrong day"],
+)
+def test_a_first_compaction_that_does_not_add_up_writes_nothing(
+    spark, tmp_path, out, monkeypatch, fault
+):
+    monkeypatch.setattr(compaction, "merge_deliveries", fault)
+    with pytest.raises(compaction.RowsUnaccountedFor):
+        compaction.compact(saved_table(spark, tmp_path, snapshot(1, 0, "a", "b") * 2), out)
+    assert not os.listdir(out)
+
+
+def test_compaction_refuses_a_line_without_an_export_time(spark, tmp_path, out):
+    # Made up for the test: a line that has lost its time.
+    undated = [line | {"exported_at": None} for line in snapshot(1, 0, "a")]
+    with pytest.raises(compaction.RowsUnaccountedFor):
+        compaction.compact(saved_table(spark, tmp_path, undated), out)
+    assert not os.listdir(out)
+
+
+def test_a_first_compaction_of_no_rows_leaves_an_empty_dataset(spark, tmp_path, out):
+    saved = saved_table(spark, tmp_path, [])
+    for nothing in (saved, no_rows(spark, saved.schema)):
+        assert compaction.compact(nothing, out).isEmpty() and not os.listdir(out)
+
+
 def cover_stored_recommendations(job, spark, data_dir: str):
     lake = f"{spark.conf.get('spark.sql.warehouse.dir')}/coverage-{Path(data_dir).name}"
     recommended = JOBS["recommend_per_listener"](spark, data_dir, lake, n=3)

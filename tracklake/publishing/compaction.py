compact_saved_history: write new days once and move them into place

Symptom: Compacted rows were stored as a working copy, read for the check, and then read and written again to get one folder per day.
Evidence: On 0.05 GB, with 1,600,004 input rows, the job read 7,645,702 rows in 6 scans and wrote its 1,481,898 compacted rows twice.
Fix: When no stored day has to be replaced, the checkpoint is written in the final layout in a hidden folder of the dataset. It passes the same check per day, and its day folders are renamed into place. Replacing stored days works as before.
Effect: at 1 GB of input CPU 518 -> 416 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2130 -> 1849 s, shuffle 20.60 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 25.48 -> 16.22 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 548 -> 425 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,6 +7,7 @@ compacting them lost anything.
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tracklake import filesystem
 from tracklake.functions.times import day_start, utc_day
 from tracklake.schemas import BIGINT, SAVED_TRACK
-from tracklake.scratch import checkpoint
+from tracklake.scratch import checkpoint, discard
 
 LINE = ["listener_id", "exported_at", "line_no", *SAVED_TRACK.names]
 _COLUMNS = [*LINE, "arrived_at", "n_deliveries", "export_day"]
@@ -38,15 +39,45 @@ def merge_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*LINE, "export_day").agg(*merged).select(_COLUMNS)
 
 
+def _check(staged: DataFrame, due: dict[date, list], folder: str) -> None:
+    if _ledger(staged) != due:
+        raise RowsUnaccountedFor(f"compacting lost or altered rows, so {folder} stays as it was")
+
+
+def _laid_out(lines: DataFrame) -> DataFrame:
+    by_day = lines.hint("rebalance", "export_day")
+    return by_day.sortWithinPartitions("export_day", "listener_id", "exported_at", "line_no")
+
+
+def _day_folders(due: dict[date, list]) -> set[str]:
+    return {f"export_day={day}" for day in due}
+
+
+def _add_days(merged: DataFrame, due: dict[date, list], folder: str) -> None:
+    """Write days that have no folder yet just once: hidden, and moved in when they add up."""
+    spark, own_folder = merged.sparkSession, f"{folder}/_temporary-{uuid4().hex}"
+    try:
+        staged = checkpoint(_laid_out(merged), inside=own_folder, partition_by="export_day")
+        _check(staged, due, folder)
+        (written,) = filesystem.list_names(spark, own_folder)
+        for day in sorted(_day_folders(due)):
+            filesystem.rename(spark, f"{own_folder}/{written}/{day}", f"{folder}/{day}")
+    finally:
+        discard(spark, own_folder)
+
+
 def _replace_days(deliveries: DataFrame, due: dict[date, list], folder: str, whole: bool) -> None:
     # Unlike the list of days, the bound on the instant reaches the scan.
     recent = deliveries.where(F.col("exported_at") >= day_start(F.lit(min(due, default=None))))
-    staged = checkpoint(merge_deliveries(recent.where(F.col("export_day").isin(*due))))
-    if _ledger(staged) != due:
-        raise RowsUnaccountedFor(f"compacting lost or altered rows, so {folder} stays as it was")
+    merged = merge_deliveries(recent.where(F.col("export_day").isin(*due)))
+    present = filesystem.list_names(deliveries.sparkSession, folder)
+    if not whole and _day_folders(due).isdisjoint(present):
+        _add_days(merged, due, folder)
+        return
+    staged = checkpoint(merged)
+    _check(staged, due, folder)
     (
-        staged.hint("rebalance", "export_day")
-        .sortWithinPartitions("export_day", "listener_id", "exported_at", "line_no")
+        _laid_out(staged)
         .write.option("partitionOverwriteMode", "static" if whole else "dynamic")
         .parquet(folder, mode="overwrite", partitionBy="export_day")
     )

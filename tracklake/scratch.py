@@ -56,22 +56,27 @@ def discard(spark: SparkSession, own_path: str) -> None:
     system.delete(location, True)
 
 
-def _store(rows: DataFrame, own_path: str) -> DataFrame:
+def _store(rows: DataFrame, own_path: str, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     if scope := _scope.get(None):
         scope.callback(discard, spark, own_path)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(own_path)
+        rows.write.parquet(own_path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(own_path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(
+    rows: DataFrame, *, inside: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
     They are written as Parquet, so later steps prune columns and the planner chooses between a
-    broadcast and a shuffle join from their true size.
+    broadcast and a shuffle join from their true size. Rows bound for a dataset can be written in
+    its layout, ``partition_by`` a column, to a new folder ``inside`` one on its file system.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "checkpoint"))
+    if inside:
+        return _store(rows, f"{inside}/checkpoint-{uuid4().hex}", partition_by)
+    return _store(rows, scratch_path(rows.sparkSession, "checkpoint"), partition_by)
 
 
 class RollingCheckpoint:
